@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.analytics.tracking import complete_scans
+from freightloom.analytics.tracking import consecutive_scans
 from freightloom.functions.times import hours_between
 from freightloom.operators.graph import page_rank, shortest_paths
-from freightloom.operators.sliced_window import SlicedWindow, previous
 from freightloom.sources.scratch import materialize
 
 
 def moves(delivery_status: DataFrame) -> DataFrame:
     """Each step of a shipment from one location (``source``) to another (``target``), and its ``hours``."""
-    scans = complete_scans(delivery_status, "current_country", "current_postal_code").toDF(
-        "shipment_id", "time", "country", "postal_code"
-    )
-    order = ("time", "country", "postal_code")
-    paired = SlicedWindow(scans, ["shipment_id"], order).annotate(scans.distinct(), before=previous(*order))
-    return paired.where("before.country != country OR before.postal_code != postal_code").select(
+    steps = consecutive_scans(delivery_status, "current_country", "current_postal_code").select(
         "shipment_id",
-        F.struct("before.country", "before.postal_code").alias("source"),
-        F.struct("country", "postal_code").alias("target"),
-        hours_between(F.col("before.time"), F.col("time")).alias("hours"),
+        F.expr("struct(before.current_country AS country, before.current_postal_code AS postal_code) AS source"),
+        F.expr("struct(current_country AS country, current_postal_code AS postal_code) AS target"),
+        hours_between(F.col("before.last_updated"), F.col("last_updated")).alias("hours"),
     )
+    return steps.where("source != target")
 
 
 def hub_importance(delivery_status: DataFrame) -> DataFrame:

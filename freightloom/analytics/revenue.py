@@ -11,7 +11,7 @@ from freightloom.operators.calendar import fill_with_zeros
 from freightloom.operators.dedup import first_per_key
 from freightloom.operators.joins import salted_join
 from freightloom.operators.skew import HotKeys
-from freightloom.operators.sliced_window import SlicedWindow, position, running_sum, total
+from freightloom.operators.sliced_window import OrderedWindow, per_key_in_order, position, running_sum, total
 from freightloom.sources.scratch import materialize
 from freightloom.sources.store import TableStore
 
@@ -109,16 +109,18 @@ def monthly_revenue_growth(shipments: DataFrame, shipment_metadata: DataFrame) -
 
 def revenue_concentration(shipments: DataFrame) -> DataFrame:
     """All customers with positive revenue, ranked, with their own and the cumulative share of the total."""
+
+    def ranked(earners: DataFrame, window: OrderedWindow) -> DataFrame:
+        amount = F.col("amount")
+        return window.annotate(earners, revenue_rank=position(), so_far=running_sum(amount), overall=total(amount))
+
     earners = materialize(
         shipments.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(F.sum(exact_money(F.col("revenue_generated"))).alias("amount"))
         .where("amount > 0")
     ).withColumn("highest_first", -F.col("amount"))
-    ranked = SlicedWindow(earners, [], ["highest_first", "customer_id"]).annotate(
-        earners, revenue_rank=position(), so_far=running_sum(F.col("amount")), overall=total(F.col("amount"))
-    )
-    return ranked.selectExpr(
+    return per_key_in_order(earners, [], ["highest_first", "customer_id"], ranked).selectExpr(
         "customer_id",
         "double(amount) AS revenue",
         "revenue_rank",

@@ -1,31 +1,38 @@
 """Following each shipment through its scans. Repeated rows and row order never matter here.
 
 One tracked container can have a large share of all scans, so whatever depends on the order of a shipment's
-scans goes through ``SlicedWindow``, and tables are reduced to a row per shipment before they are joined.
+scans goes through ``per_key_in_order``, and tables are reduced to a row per shipment before they are joined.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightloom.functions.delivery import delivery_time, is_delivered
-from freightloom.functions.times import exact_seconds_between, to_hours
+from freightloom.functions.times import exact_seconds_between, hours_between, to_hours
 from freightloom.operators.calendar import fill_with_zeros
 from freightloom.operators.dedup import first_per_key
 from freightloom.operators.runs import runs_of_equal_values
-from freightloom.operators.sliced_window import SlicedWindow, following, previous
+from freightloom.operators.sliced_window import OrderedWindow, following, per_key_in_order, previous
 from freightloom.schema import DELAYED, DELIVERED, SENSITIVE
 
 
-def complete_scans(delivery_status: DataFrame, *columns: str) -> DataFrame:
-    """The id, time and ``columns`` of the status rows in which none of them is null."""
-    names = ("shipment_id", "last_updated", *columns)
-    return delivery_status.selectExpr(*names).where(" AND ".join(f"{name} IS NOT NULL" for name in names))
+def consecutive_scans(delivery_status: DataFrame, *columns: str) -> DataFrame:
+    """Each scan but a shipment's first, with the one ``before`` it as a struct.
+
+    A scan is a distinct combination of id, time and ``columns``, none of them null. Scans at the same time
+    are ordered by ``columns``.
+    """
+
+    def pairs(scans: DataFrame, window: OrderedWindow) -> DataFrame:
+        return window.annotate(scans.distinct(), before=previous(*window.order)).where("before IS NOT NULL")
+
+    return per_key_in_order(_scans(delivery_status, *columns), ["shipment_id"], ["last_updated", *columns], pairs)
 
 
 def latest_shipment_status(delivery_status: DataFrame) -> DataFrame:
     """Each shipment's status and location according to its newest row, and whether it is still active."""
     shown = ("current_status", "current_country", "current_address")
-    newest_first = [F.desc_nulls_last("last_updated"), *shown]
+    newest_first = ["last_updated DESC", *shown]
     newest = first_per_key(delivery_status.where("shipment_id IS NOT NULL"), ["shipment_id"], newest_first)
     is_active = ~F.col("current_status").eqNullSafe(DELIVERED)
     return newest.select("shipment_id", *shown, "last_updated", is_active.alias("is_active"))
@@ -33,8 +40,12 @@ def latest_shipment_status(delivery_status: DataFrame) -> DataFrame:
 
 def shipment_status_periods(delivery_status: DataFrame) -> DataFrame:
     """Each shipment's timeline: one row per unbroken run of a status, ending where the next one starts."""
-    scans, window = _one_status_per_time(delivery_status)
-    return runs_of_equal_values(scans, window, ["current_status"]).selectExpr(
+
+    def periods(scans: DataFrame, window: OrderedWindow) -> DataFrame:
+        return runs_of_equal_values(_one_status_per_time(scans), window, ["current_status"])
+
+    scans = _scans(delivery_status, "current_status")
+    return per_key_in_order(scans, ["shipment_id"], ["last_updated"], periods).selectExpr(
         "shipment_id",
         "int(run_no) AS period_no",
         "current_status",
@@ -46,18 +57,15 @@ def shipment_status_periods(delivery_status: DataFrame) -> DataFrame:
 
 def status_transitions(delivery_status: DataFrame) -> DataFrame:
     """How often a scan with one status is followed by a scan with another, and how long that takes."""
-    scans = complete_scans(delivery_status, "current_status")
-    order = ("last_updated", "current_status")
-    paired = SlicedWindow(scans, ["shipment_id"], order).annotate(scans.distinct(), before=previous(*order))
-    seconds = exact_seconds_between(F.col("before.last_updated"), F.col("last_updated"))
     return (
-        paired.where("before IS NOT NULL")
+        consecutive_scans(delivery_status, "current_status")
+        .withColumn("hours", hours_between(F.col("before.last_updated"), F.col("last_updated")))
         .groupBy(F.col("before.current_status").alias("from_status"), F.col("current_status").alias("to_status"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("shipment_id").alias("n_shipments"),
-            F.avg(to_hours(seconds)).alias("avg_hours"),
-            F.max(to_hours(seconds)).alias("max_hours"),
+            F.avg("hours").alias("avg_hours"),
+            F.max("hours").alias("max_hours"),
         )
     )
 
@@ -102,28 +110,29 @@ def daily_open_backlog(delivery_status: DataFrame) -> DataFrame:
 
 def estimate_revisions(delivery_status: DataFrame) -> DataFrame:
     """The shipments whose promised day was moved: how often, when last, and how far overall."""
-    scans = complete_scans(delivery_status, "estimated_delivery_date")
-    estimates = scans.groupBy("shipment_id", "last_updated").agg(
-        F.max("estimated_delivery_date").cast("date").alias("estimate")
-    )
-    paired = SlicedWindow(scans, ["shipment_id"], ["last_updated"]).annotate(estimates, before=previous("estimate"))
-    return (
-        paired.where("estimate != before.estimate")
-        .groupBy("shipment_id")
-        .agg(
-            F.count("*").alias("revisions"),
-            F.min_by("before.estimate", "last_updated").alias("first_estimate"),
-            F.max_by("estimate", "last_updated").alias("last_estimate"),
-            F.max("last_updated").alias("last_revised_at"),
-        )
-        .selectExpr(
-            "shipment_id",
-            "revisions",
-            "first_estimate",
-            "last_estimate",
-            "datediff(last_estimate, first_estimate) AS slip_days",
-            "last_revised_at",
+
+    def revisions(scans: DataFrame, window: OrderedWindow) -> DataFrame:
+        latest_day = F.max("estimated_delivery_date").cast("date").alias("estimate")
+        return (
+            window.annotate(scans.groupBy("shipment_id", "last_updated").agg(latest_day), before=previous("estimate"))
+            .where("estimate != before.estimate")
+            .groupBy("shipment_id")
+            .agg(
+                F.count("*").alias("revisions"),
+                F.min_by("before.estimate", "last_updated").alias("first_estimate"),
+                F.max_by("estimate", "last_updated").alias("last_estimate"),
+                F.max("last_updated").alias("last_revised_at"),
+            )
         )
+
+    scans = _scans(delivery_status, "estimated_delivery_date")
+    return per_key_in_order(scans, ["shipment_id"], ["last_updated"], revisions).selectExpr(
+        "shipment_id",
+        "revisions",
+        "first_estimate",
+        "last_estimate",
+        "datediff(last_estimate, first_estimate) AS slip_days",
+        "last_revised_at",
     )
 
 
@@ -133,31 +142,43 @@ def cold_chain_exposure(shipments: DataFrame, delivery_status: DataFrame) -> Dat
     A delayed period is the sum of the steps from each of its scans to the next, so periods need not be
     numbered. One that has not ended runs to the newest scan of any shipment.
     """
-    scans, window = _one_status_per_time(delivery_status)
-    until = F.coalesce("after.last_updated", _newest_scan_time(delivery_status))
-    exposure = (
-        window.annotate(scans, after=following("last_updated", "current_status"))
-        .where(F.col("current_status") == DELAYED)
-        .withColumn("seconds", exact_seconds_between(F.col("last_updated"), until))
-        .groupBy("shipment_id")
-        .agg(
-            F.count_if(~F.col("after.current_status").eqNullSafe(DELAYED)).alias("delay_periods"),
-            to_hours(F.sum("seconds")).alias("delayed_hours"),
-            F.bool_or(F.col("after").isNull()).alias("still_delayed"),
+
+    def delays(scans: DataFrame, window: OrderedWindow) -> DataFrame:
+        time = F.col("last_updated")
+        return (
+            window.annotate(_one_status_per_time(scans), after=following("last_updated", "current_status"))
+            .where(F.col("current_status") == DELAYED)
+            .groupBy("shipment_id")
+            .agg(
+                F.count_if(~F.col("after.current_status").eqNullSafe(DELAYED)).alias("delay_periods"),
+                F.sum(exact_seconds_between(time, F.col("after.last_updated"))).alias("past_seconds"),
+                F.max(F.when(F.col("after").isNull(), time)).alias("open_since"),
+            )
         )
-    )
+
+    delayed = per_key_in_order(_scans(delivery_status, "current_status"), ["shipment_id"], ["last_updated"], delays)
     bookings = shipments.groupBy("shipment_id").agg(
         F.bool_or(F.col("temperature_sensitivity") == SENSITIVE).alias("is_sensitive"),
         F.max("insurance_coverage").alias("insured_value"),
     )
-    return exposure.join(bookings.where("is_sensitive").drop("is_sensitive"), "shipment_id")
+    open_seconds = exact_seconds_between(F.col("open_since"), _newest_scan_time(delivery_status))
+    return delayed.join(bookings.where("is_sensitive"), "shipment_id").select(
+        "shipment_id",
+        "delay_periods",
+        to_hours(F.coalesce("past_seconds", F.lit(0)) + F.coalesce(open_seconds, F.lit(0))).alias("delayed_hours"),
+        F.col("open_since").isNotNull().alias("still_delayed"),
+        "insured_value",
+    )
+
+
+def _scans(delivery_status: DataFrame, *columns: str) -> DataFrame:
+    """The id, time and ``columns`` of the status rows in which none of them is null."""
+    names = ("shipment_id", "last_updated", *columns)
+    return delivery_status.selectExpr(*names).where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
-def _one_status_per_time(delivery_status: DataFrame) -> tuple[DataFrame, SlicedWindow]:
-    """A shipment's least status at each of its times, and the window that orders them."""
-    scans = complete_scans(delivery_status, "current_status")
-    unique = scans.groupBy("shipment_id", "last_updated").agg(F.min("current_status").alias("current_status"))
-    return unique, SlicedWindow(scans, ["shipment_id"], ["last_updated"])
+def _one_status_per_time(scans: DataFrame) -> DataFrame:
+    return scans.groupBy("shipment_id", "last_updated").agg(F.min("current_status").alias("current_status"))
 
 
 def _newest_scan_time(delivery_status: DataFrame) -> Column:

@@ -92,7 +92,7 @@ def default_delay_reason(rows: DataFrame) -> DataFrame:
 
 def cast_timestamps(rows: DataFrame, columns: Iterable[str] = DATE_TEXT_COLUMNS) -> DataFrame:
     """Turn the dates that travel as text into timestamps. Unreadable text gives null, never an error."""
-    return _apply(rows, columns, lambda name: iso_timestamp(F.col(name)))
+    return _apply(rows, columns, iso_timestamp)
 
 
 def _flat_columns(field: str) -> dict[str, str]:

@@ -1,6 +1,7 @@
 """Parsing payloads against the declared event schema. No payload can fail the job or be lost."""
 
 from collections.abc import Collection, Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +32,20 @@ def parse_events(messages: DataFrame, fields: Collection[str] | None = None) ->
 def with_event_fields(messages: DataFrame, fields: Collection[str] | None = None) -> DataFrame:
     """Like ``parse_events``, but keep ``payload`` and add ``is_object``, which is false if it is broken."""
     declared = [field for field in EVENT if fields is None or field.name in fields]
-    on_wire = record(**{field.name: TEXT if field.dataType == TIME else field.dataType for field in declared})
-    text, attempt, event = F.col("_text"), F.col("_attempt"), F.col("_event")
-
-    # The reader complains alike about bad syntax and a mistyped field; a second, strict look tells which.
-    is_object = is_single_object(text) & (attempt[_COMPLAINT].isNull() | F.try_parse_json(text).isNotNull())
-    typed = [
-        (iso_timestamp(event[field.name]) if field.dataType == TIME else event[field.name]).alias(field.name)
-        for field in declared
-    ]
-    # The fields leave through a generator, which the optimizer cannot push a later filter into. Otherwise
-    # each filtered field would parse the payload once more.
-    outputs = F.inline(F.array(F.struct(event.isNotNull().alias("is_object"), *typed)))
+    times = [field.name for field in declared if field.dataType == TIME]
+    on_wire = record(**{field.name: TEXT if field.name in times else field.dataType for field in declared})
+
+    # The event travels in a one-element array. The optimizer neither looks into a lambda nor pushes a
+    # filter through a generator, so the payload is parsed once however often its fields are used.
+    text = F.col("_text")
+    attempts = F.array(_read(text, on_wire))
+    events = F.transform(attempts, lambda attempt: _checked(attempt, text, on_wire))
+    marked = F.transform(events, lambda event: event.withField("is_object", F.lit(True)))
     return (
         messages.withColumn("_text", payload_text(F.col("payload")))
-        .withColumn("_attempt", _read(text, on_wire))
-        .withColumn("_event", F.when(is_object, _without_false_text(attempt, text, on_wire)))
-        .select(*messages.columns, outputs)
+        .select("*", F.inline(marked))
+        .withColumns({"is_object": F.expr("is_object IS TRUE"), **{name: iso_timestamp(name) for name in times}})
+        .drop("_text", _COMPLAINT)
     )
 
 
@@ -56,6 +54,15 @@ def _read(text: Column, on_wire: StructType) -> Column:
     return F.from_json(text, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _COMPLAINT})
 
 
+def _checked(attempt: Column, text: Column, on_wire: StructType) -> Column:
+    """The event, or null unless ``text`` is one well-formed object.
+
+    The reader complains alike about bad syntax and a mistyped field. A second, strict look tells which.
+    """
+    is_well_formed = attempt[_COMPLAINT].isNull() | F.try_parse_json(text).isNotNull()
+    return F.when(is_single_object(text) & is_well_formed, _without_false_text(attempt, text, on_wire))
+
+
 def _without_false_text(attempt: Column, text: Column, on_wire: StructType) -> Column:
     """Null the text fields that held a boolean, object or array, which Spark hands over as their JSON.
 
@@ -65,8 +72,8 @@ def _without_false_text(attempt: Column, text: Column, on_wire: StructType) -> C
     paths = list(_text_paths(on_wire))
     if not paths:
         return attempt
-    values = ", ".join(".".join(("_attempt", *path)) for path in paths)
-    is_suspect = F.expr(f"exists(array({values}), v -> v IN ('true', 'false') OR left(v, 1) IN ('{{', '['))")
+    values = F.array(*[reduce(Column.getField, path, attempt) for path in paths])
+    is_suspect = F.exists(values, lambda value: value.isin("true", "false") | F.left(value, F.lit(1)).isin("{", "["))
     names = "|".join(dict.fromkeys(path[-1] for path in paths))
     renamed = F.regexp_replace(text, rf'"(?:{names})"(?=\s*:\s*[tf{{\[])', '"ignored"')
     return F.when(is_suspect, _read(renamed, on_wire)).otherwise(attempt)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME_OF_DAY = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
-_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
-_LOCAL_PART = rf"^{_DATE}(?:\z|{_TIME_OF_DAY}(?=(?:{_ZONE})?\z))"
+_TIME_OF_DAY = r"[T ]\d\d(:\d\d(:\d\d(\.\d+)?)?)?"
+_ZONE = r"(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)\z"
 
 
 def _epoch() -> Column:
@@ -24,17 +23,22 @@ def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {int(count)} HOURS")
 
 
-def iso_timestamp(text: Column) -> Column:
-    """Read an ISO-8601 date (midnight) or date-time as UTC; any other text gives null.
+def iso_timestamp(column: str) -> Column:
+    """Read a column of ISO-8601 dates (midnight) or date-times as UTC; any other text gives null.
 
     A plain cast would accept text such as ``2025`` or ``2025-7-1``, and would drop a stated zone offset
     instead of applying it.
     """
-    local = F.regexp_extract(text, _LOCAL_PART, 0)
-    zone = F.substr(text, F.length(local) + 1)
-    signed_hhmm = F.rpad(F.replace(zone, F.lit(":")), 5, "0").try_cast("int")
-    offset = F.make_dt_interval(F.lit(0), (signed_hhmm / 100).cast("int"), signed_hhmm % 100)
-    return local.try_cast("timestamp_ntz") - F.coalesce(offset, hours(0))
+    text = f"`{column}`"
+    signed_hhmm = f"int(rpad(translate(regexp_substr({text}, r'{_ZONE}'), 'Z:', '0'), 5, '0'))"
+    return F.expr(
+        rf"""CASE
+        WHEN {text} RLIKE r'^{_DATE}({_TIME_OF_DAY})?\z' THEN try_cast({text} AS TIMESTAMP_NTZ)
+        WHEN {text} RLIKE r'^{_DATE}{_TIME_OF_DAY}{_ZONE}'
+            THEN try_cast(regexp_replace({text}, r'{_ZONE}', '') AS TIMESTAMP_NTZ)
+                - make_dt_interval(0, int({signed_hhmm} / 100), {signed_hhmm} % 100)
+        END"""
+    )
 
 
 def as_utc(instant: Column) -> Column:

@@ -5,7 +5,7 @@ row. A load with a ``label`` can be repeated after a failure: tables that alread
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +21,18 @@ from freightloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-BY_EVENT_TIME = ("last_updated",)
-BY_ARRIVAL = ("msg_offset",)
+Precedence = Callable[[Table], Sequence[str]]
+"""The sort columns that decide which of a key's rows in one batch is stored."""
+
+
+def by_event_time(table: Table) -> list[str]:
+    """The earliest event wins, and among equally early ones the least row, so row order never matters."""
+    return ["last_updated", *table.value_columns]
+
+
+def by_arrival(table: Table) -> list[str]:
+    """The first message to arrive wins, as it does between batches, so batch boundaries never matter."""
+    return ["msg_offset"]
 
 
 @dataclass(frozen=True)
@@ -42,13 +52,13 @@ class Batch:
         return narrow_to_batch(stored, self.rows, keys, self.size)
 
 
-def dedup_batch(events: DataFrame, table: Table, order_by: Sequence[str] = BY_EVENT_TIME) -> DataFrame:
-    """One ``table`` row per key: the first by ``order_by``, then the least, so row order never matters."""
-    return first_per_key(events, [table.key], [*order_by, *table.value_columns]).selectExpr(*table.columns)
+def dedup_batch(events: DataFrame, table: Table, precedence: Precedence = by_event_time) -> DataFrame:
+    """One ``table`` row per key of the cleaned ``events``. Null counts as a key."""
+    return first_per_key(events, [table.key], precedence(table)).selectExpr(*table.columns)
 
 
 def insert_if_absent(
-    batch: Batch, store: TableStore, table: Table, order_by: Sequence[str] = BY_EVENT_TIME, null_key: bool = True
+    batch: Batch, store: TableStore, table: Table, precedence: Precedence = by_event_time, null_key: bool = True
 ) -> int:
     """Append one row for each key that the table lacks, and return how many that were.
 
@@ -57,7 +67,7 @@ def insert_if_absent(
     """
     offered = batch.rows if null_key else batch.rows.where(F.col(table.key).isNotNull())
     stored = batch.narrow(store.read(table.name), table.key)
-    return _append(new_keys_only(dedup_batch(offered, table, order_by), stored, [table.key]), batch, store, table)
+    return _append(new_keys_only(dedup_batch(offered, table, precedence), stored, [table.key]), batch, store, table)
 
 
 def append_history(batch: Batch, store: TableStore, table: Table) -> int:
@@ -69,11 +79,11 @@ def load_batch(
     batch: Batch,
     store: TableStore,
     tables: Iterable[Table] = STORED_TABLES.values(),
-    order_by: Sequence[str] = BY_EVENT_TIME,
+    precedence: Precedence = by_event_time,
     null_key: bool = True,
 ) -> dict[str, int]:
     """Load all ``tables`` side by side and return the rows written to each. Cache the batch beforehand."""
-    insert = partial(insert_if_absent, order_by=order_by, null_key=null_key)
+    insert = partial(insert_if_absent, precedence=precedence, null_key=null_key)
     loads = {table.name: partial(insert if table.key else append_history, batch, store, table) for table in tables}
     written = dict(zip(loads, run_together(store.spark, loads.values())))
     log.info("Batch %s: received %d rows, wrote %s", batch.label, batch.size, written)

@@ -1,12 +1,11 @@
 """Keeping up with customers' details, which the insert-only load freezes at their first event."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from freightloom.events.cleaning import clean_messages
 from freightloom.operators.dedup import first_per_key
 from freightloom.operators.runs import runs_of_equal_values
-from freightloom.operators.sliced_window import SlicedWindow
+from freightloom.operators.sliced_window import OrderedWindow, per_key_in_order
 from freightloom.schema import CUSTOMERS
 from freightloom.sources.scratch import materialize
 from freightloom.sources.store import TableStore
@@ -22,7 +21,7 @@ def upsert_customer_profiles(events: DataFrame, store: TableStore) -> DataFrame:
     """
     customers = store.table(CUSTOMERS.name)
     stored = customers.snapshot()
-    newest_first = [F.desc_nulls_last("last_updated"), *CUSTOMERS.value_columns]
+    newest_first = ["last_updated DESC", *CUSTOMERS.value_columns]
     newest = first_per_key(events.where("customer_id IS NOT NULL"), ["customer_id"], newest_first)
     known = stored.rows.selectExpr("customer_id", "'replaced' AS change_kind").distinct()
     # As a table of known size, the changes are broadcast if they are few. If not, adaptive execution can
@@ -42,13 +41,15 @@ def customer_change_history(messages: DataFrame) -> DataFrame:
     Messages count by their event time, so a late one takes its proper place. Of several at one time, the
     last to arrive wins.
     """
-    statements = materialize(
-        clean_messages(messages.select("msg_offset", "payload"), ["customer_id", "last_updated", *TRACKED_DETAILS])
-        .dropna(subset=["customer_id", "last_updated"])
-    )
-    window = SlicedWindow(statements, ["customer_id"], ["last_updated"])
-    one_per_time = first_per_key(statements, ["customer_id", "last_updated"], [F.desc("msg_offset")])
-    return runs_of_equal_values(one_per_time, window, TRACKED_DETAILS).selectExpr(
+
+    def versions(statements: DataFrame, window: OrderedWindow) -> DataFrame:
+        one_per_time = first_per_key(statements, ["customer_id", "last_updated"], ["msg_offset DESC"])
+        return runs_of_equal_values(one_per_time, window, TRACKED_DETAILS)
+
+    # The statements are read several times, so the few columns are kept rather than parsed again.
+    parsed = clean_messages(messages.select("msg_offset", "payload"), ["customer_id", "last_updated", *TRACKED_DETAILS])
+    dated = materialize(parsed.where("customer_id IS NOT NULL AND last_updated IS NOT NULL"))
+    return per_key_in_order(dated, ["customer_id"], ["last_updated"], versions).selectExpr(
         "customer_id", "int(run_no) AS version_no", *TRACKED_DETAILS, "run_start AS valid_from", "run_end AS valid_to"
     )
 

@@ -1,7 +1,7 @@
 """Linear models that predict at booking whether a shipment is late, how long it takes and what it costs.
 
-A trained model is a plain Spark ML ``PipelineModel`` that includes its feature and output steps. Once saved,
-``PipelineModel.load(path).transform(bookings)`` scores later shipments without this library.
+A trained model is a plain Spark ML ``PipelineModel`` that includes its feature steps. Once it is saved,
+``LATE_DELIVERY.score(PipelineModel.load(path), bookings)`` scores later shipments.
 """
 
 from collections.abc import Mapping
@@ -9,17 +9,19 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.session import cached
 from freightloom.sources.scratch import materialize
 
 # Hashing needs no dictionary, so dirty or unseen categories can neither grow the model nor fail a row.
 CATEGORY_BUCKETS = 512
 REGULARISATION = 0.002
+MAX_ITERATIONS = 15
 
 _ABROAD = "string(origin_country != destination_country)"
 _CATEGORIES = {
@@ -58,44 +60,52 @@ class Predictor:
     numbers: Mapping[str, str]
     is_probability: bool = False
 
-    def train(self, examples: DataFrame) -> PipelineModel:
-        """Fit the model. Without any usable example it predicts 0.
+    def train(self, examples: DataFrame, model_path: str) -> PipelineModel:
+        """Fit the model, save it to a new path and return the saved copy.
 
-        Amounts are learned as logarithms. Effects then multiply, as tariffs do, a tenfold outlier has
-        little pull, and the prediction approximates the median rather than the mean.
+        The freshly fitted one would carry its training summary, and the whole session with it, into every task.
         """
-        if self.is_probability:
-            label, output = f"double({self.outcome})", "_fitted"
+        self._fit(examples).save(model_path)
+        return PipelineModel.load(model_path)
+
+    def score(self, model: PipelineModel, bookings: DataFrame) -> DataFrame:
+        """Add the prediction to rows that have the booking columns and an ``order_day``. It is never null."""
+        scored = model.transform(bookings)
+        if "probability" in scored.columns:
+            prediction = vector_to_array(F.col("probability"))[1]
         else:
-            label, output = f"ln(1 + greatest({self.outcome}, 0))", "expm1(least(greatest(_fitted, 0D), 30D))"
-        labelled = examples.where(f"{self.outcome} IS NOT NULL").selectExpr("*", f"{label} AS label")
-        with cached(labelled.where("label < double('inf')")) as usable:
-            if usable.isEmpty():
-                return PipelineModel([_add_columns({self.prediction: "0D"})])
-            stages = [
-                _add_columns({f"_{name}": sql for name, sql in {**_CATEGORIES, **self.numbers}.items()}),
-                FeatureHasher(
-                    numFeatures=CATEGORY_BUCKETS, inputCols=[f"_{name}" for name in _CATEGORIES], outputCol="_hashed"
-                ),
-                VectorAssembler(inputCols=["_hashed", *[f"_{name}" for name in self.numbers]], outputCol="_features"),
-                GeneralizedLinearRegression(
-                    family="binomial" if self.is_probability else "gaussian",
-                    featuresCol="_features",
-                    predictionCol="_fitted",
-                    regParam=REGULARISATION,
-                    tol=1e-2,
-                ),
-                _add_columns({self.prediction: output}),
-            ]
-            return Pipeline(stages=stages).fit(usable)
+            prediction = F.expr("expm1(least(greatest(prediction, 0D), 30D))")
+        return scored.select(*bookings.columns, prediction.alias(self.prediction))
 
     def backtest(self, examples: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-        """Train on the orders before ``cutoff``, save the model to a new path, and score all later orders."""
+        """Train on the orders before ``cutoff``, and set the prediction for each later one beside its outcome."""
         examples = materialize(examples)
         is_earlier = F.col("order_day") < F.lit(cutoff.isoformat()).cast("date")
-        model = self.train(examples.where(is_earlier))
-        model.save(model_path)
-        return model.transform(examples.where(~is_earlier)).select("shipment_id", self.outcome, self.prediction)
+        model = self.train(examples.where(is_earlier), model_path)
+        return self.score(model, examples.where(~is_earlier)).select("shipment_id", self.outcome, self.prediction)
+
+    def _fit(self, examples: DataFrame) -> PipelineModel:
+        """Without any usable example, the model predicts 0.
+
+        Amounts are learned as logarithms. Effects then multiply, as tariffs do, a tenfold outlier has
+        little pull, and the prediction approximates the median rather than the mean.
+        """
+        if self.is_probability:
+            label = f"double({self.outcome})"
+            learner = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS)
+        else:
+            label = f"ln(1 + greatest({self.outcome}, 0))"
+            learner = GeneralizedLinearRegression(regParam=REGULARISATION)
+        labelled = examples.where(f"{self.outcome} IS NOT NULL").selectExpr("*", f"{label} AS label")
+        usable = labelled.where("label < double('inf')")
+        if usable.isEmpty():
+            return PipelineModel([_add_columns({"prediction": "0D"})])
+        features = [
+            _add_columns({**_CATEGORIES, **self.numbers}),
+            FeatureHasher(numFeatures=CATEGORY_BUCKETS, inputCols=list(_CATEGORIES), outputCol="categories"),
+            VectorAssembler(inputCols=["categories", *self.numbers], outputCol="features"),
+        ]
+        return Pipeline(stages=[*features, learner]).fit(usable)
 
 
 LATE_DELIVERY = Predictor("is_late", "late_probability", _SIZES | _SEASON, is_probability=True)

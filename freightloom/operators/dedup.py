@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Keep each key's first row. Plain names sort ascending with nulls last; null keys form one group.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's first row. Null keys form one group.
+
+    ``order_by`` lists column names, each optionally followed by ``DESC``. Nulls always sort last.
 
     Spark plans this as a partial ``WindowGroupLimit`` before the shuffle, so each map task sends on one row
     per key and a hot key does not pile up in a reducer.
     """
-    order = [F.asc_nulls_last(column) if isinstance(column, str) else column for column in order_by]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    order = ", ".join(f"{column} NULLS LAST" for column in order_by)
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

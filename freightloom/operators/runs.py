@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightloom.functions.times import hours
-from freightloom.operators.sliced_window import SlicedWindow, following, position, previous, total
+from freightloom.operators.sliced_window import OrderedWindow, following, position, previous, total
 
 
-def runs_of_equal_values(rows: DataFrame, window: SlicedWindow, values: Sequence[str]) -> DataFrame:
+def runs_of_equal_values(rows: DataFrame, window: OrderedWindow, values: Sequence[str]) -> DataFrame:
     """One row per unbroken run of equal ``values`` within a key, with null equal to null.
 
     ``window`` is ordered by one time column. Beside the keys and values, a run has its ``run_no`` from 1,

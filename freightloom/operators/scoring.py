@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.operators.sliced_window import SlicedWindow, running_sum, total
+from freightloom.operators.sliced_window import OrderedWindow, per_key_in_order, running_sum, total
 from freightloom.session import cached
 
 
@@ -16,13 +16,15 @@ def with_rank_scores(rows: DataFrame, scored: Mapping[str, str], levels: int = 5
     1 + floor(levels * w / n), so ties share a score. ``rows`` is read twice and should be materialized:
     once to find the value at which each level begins, and once to compare every row with those few values.
     """
+
+    def level_starts(histogram: DataFrame, window: OrderedWindow) -> DataFrame:
+        ranked = window.annotate(histogram, so_far=running_sum(F.col("count")), overall=total(F.col("count")))
+        level = F.expr(f"int(1 + {levels} * (so_far - count) div overall)").alias("level")
+        return ranked.groupBy("score", level).agg(F.min("value").alias("value"))
+
     values = rows.select(*[F.col(column).alias(score) for score, column in scored.items()])
     with cached(values.unpivot([], list(scored), "score", "value").groupBy("score", "value").count()) as histogram:
-        ranked = SlicedWindow(histogram, ["score"], ["value"]).annotate(
-            histogram, so_far=running_sum(F.col("count")), overall=total(F.col("count"))
-        )
-        level = F.expr(f"int(1 + {levels} * (so_far - count) div overall)").alias("level")
-        starts = ranked.groupBy("score", level).agg(F.min("value").alias("value")).collect()
+        starts = per_key_in_order(histogram, ["score"], ["value"], level_starts, histogram.count()).collect()
 
     scores = {score: F.lit(1) for score in scored}
     for start in sorted(starts, key=lambda start: start.level):

@@ -1,9 +1,9 @@
 """Ordered window functions that never put a whole hot key, or a whole table, into one task.
 
-An ordinary window sorts all rows of a key in a single task. ``SlicedWindow`` cuts the rows of each hot key
-into consecutive slices of about equal size and evaluates the window inside every slice in parallel. What a
-slice needs from the others (the row before it, the count so far) comes from a one-row summary per slice.
-The result equals that of the ordinary window, wherever the cuts fall.
+An ordinary window sorts all rows of a key in a single task. ``per_key_in_order`` leaves it at that for
+ordinary keys, but cuts each hot key into consecutive slices of about equal size and evaluates the window in
+all slices in parallel. What a slice needs from the others (the row before it, the count so far) comes from a
+one-row summary per slice. The result equals that of the ordinary window, wherever the cuts fall.
 """
 
 import json
@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 from freightloom.operators import skew
 
 _SLICE = "_slice"
+_EXACT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,10 @@ class Measure:
     """The value as far as the row's own slice knows."""
     summary: Callable[[Column], Column]
     """The aggregate that describes one slice, given the rows' sort key."""
-    carry: Callable[[Column, WindowSpec], Column]
-    """What a slice takes from the summaries of its key's other slices."""
-    combine: Callable[[Column, Column], Column]
-    """The final value, from the ``within`` value and the carry, which is null for an uncut key."""
+    carry: Callable[[str, WindowSpec], Column]
+    """What a slice takes from the summary column of its key's other slices."""
+    combine: Callable[[str, str], Column]
+    """The final value, from the columns with the ``within`` value and the carry."""
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -73,7 +74,7 @@ def running_sum(value: Column) -> Measure:
         within=lambda window: F.sum(value).over(_so_far(window)),
         summary=lambda _: F.sum(value),
         carry=lambda subtotal, slices: F.sum(subtotal).over(_earlier(slices)),
-        combine=lambda within, carry: within + F.coalesce(carry, F.lit(0)),
+        combine=lambda within, carry: F.col(within) + F.coalesce(carry, F.lit(0)),
     )
 
 
@@ -88,7 +89,7 @@ def total(value: Column) -> Measure:
         within=lambda window: F.sum(value).over(_whole(window)),
         summary=lambda _: F.sum(value),
         carry=lambda subtotal, slices: F.sum(subtotal).over(_whole(slices)),
-        combine=lambda within, carry: F.coalesce(carry, within),
+        combine=lambda _, carry: F.col(carry),
     )
 
 
@@ -102,67 +103,94 @@ def max_before(column: str) -> Measure:
     )
 
 
-class SlicedWindow:
-    """The rows of each key in ascending ``order``. With no ``keys``, the whole table is one sequence.
-
-    The cuts are chosen once, from a probe of ``like``, and are then constants of the plan, so retried
-    tasks agree on them. ``like`` need only be distributed like the rows to annotate; give it the cheapest
-    such DataFrame, for example the rows before deduplication.
-    """
+@dataclass(frozen=True)
+class OrderedWindow:
+    """The rows of each key in ascending ``order``, with nulls first, as an ordinary window."""
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
-        self.keys = list(keys)
-        self.order = list(order)
-        self._point = F.struct(skew.key_hash(keys).alias("_key"), *order)
-        self._cut_keys: list[int] = []
-        if not skew.fits_one_task(row_count):
-            self._choose_cuts(skew.probe(like.select(self._point.alias("point")), row_count))
+    keys: Sequence[str]
+    order: Sequence[str]
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column for each measure. ``order`` must tell the rows of a key apart."""
-        if not self._cut_keys:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
-
-        is_cut = skew.key_hash(self.keys).isin(self._cut_keys)
-        sliced = rows.withColumn(_SLICE, F.when(is_cut, self._slice_number()).otherwise(-1))
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        partial = sliced.withColumns({name: measure.within(window) for name, measure in measures.items()})
-        # One row per slice: no more than the cuts plus the cut keys, which the probe's size bounds.
-        carries = F.broadcast(self._carries(sliced.where(is_cut), measures))
-        joined = partial.join(carries, F.struct(*self.keys, _SLICE) == F.col("_slice_id"), "left")
-        final = {name: m.combine(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
-        return joined.withColumns(final).drop(_SLICE, "_slice_id", "_carry")
-
-    def _carries(self, cut_rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        sort_key = F.struct(*self.order)
-        summaries = cut_rows.groupBy(*self.keys, _SLICE).agg(
-            *[measure.summary(sort_key).alias(name) for name, measure in measures.items()]
-        )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carry = F.struct(*[measure.carry(F.col(name), slices).alias(name) for name, measure in measures.items()])
-        return summaries.select(F.struct(*self.keys, _SLICE).alias("_slice_id"), carry.alias("_carry"))
-
-    def _choose_cuts(self, probed: DataFrame) -> None:
-        """Cut a key after each full share of its probed rows. Keys below one share stay whole."""
-        step = F.lit(skew.PROBE_ROWS_PER_SHARE)
-        points = F.col("points")
-        per_key = probed.groupBy("point._key").agg(F.sort_array(F.collect_list("point")).alias("points"))
-        key_cuts = F.transform(F.sequence(step, F.size(points), step), lambda nth: F.element_at(points, nth))
-        # As JSON, any number of cuts of any type return to the plan as a single constant.
-        exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        found = per_key.where(F.size(points) >= step).select(F.to_json(key_cuts, exact_times)).collect()
-        cuts = [cut for (text,) in found for cut in json.loads(text)]
-        cut_type = ArrayType(probed.schema["point"].dataType)
-        self._cuts = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, exact_times))
-        self._cut_count = len(cuts)
-        self._cut_keys = sorted({cut["_key"] for cut in cuts})
-
-    def _slice_number(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        strides = [1 << bit for bit in reversed(range(self._cut_count.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) <= self._point, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
+
+
+@dataclass(frozen=True)
+class _SlicedWindow(OrderedWindow):
+    slice_number: Column
+
+    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        sliced = rows.withColumn(_SLICE, self.slice_number)
+        slice_id = F.struct(*self.keys, _SLICE)
+        partial = OrderedWindow([*self.keys, _SLICE], self.order).annotate(sliced, **measures)
+
+        sort_key, slices = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(_SLICE)
+        summaries = [measure.summary(sort_key).alias(name) for name, measure in measures.items()]
+        carried = [measure.carry(name, slices).alias(f"_carried_{name}") for name, measure in measures.items()]
+        carries = sliced.groupBy(*self.keys, _SLICE).agg(*summaries).select(slice_id.alias("_slice_id"), *carried)
+
+        # There is one carry per slice, and the probe's fixed size bounds the number of slices.
+        joined = partial.join(F.broadcast(carries), slice_id == F.col("_slice_id"), "left")
+        final = {name: measure.combine(name, f"_carried_{name}") for name, measure in measures.items()}
+        return joined.withColumns(final).drop(_SLICE, *carries.columns)
+
+
+def per_key_in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    compute: Callable[[DataFrame, OrderedWindow], DataFrame],
+    row_count: int | None = None,
+) -> DataFrame:
+    """Return ``compute(rows, window)``, for a function that treats each key on its own.
+
+    It is planned twice. Ordinary keys are shuffled once, by key, which serves all of its aggregations and
+    windows. Hot keys get the sliced window, and their aggregations combine on the map side. With no ``keys``
+    the whole table is one sequence. Pass ``row_count`` if it is known.
+    """
+    cuts = [] if skew.fits_one_task(row_count) else _choose_cuts(rows, keys, order, row_count)
+    if not cuts:
+        return compute(rows.repartition(*keys) if keys else rows, OrderedWindow(keys, order))
+    sliced = _SlicedWindow(keys, order, _slice_number(rows, keys, order, cuts))
+    if not keys:
+        return compute(rows, sliced)
+    is_hot = skew.key_hash(keys).isin(sorted({cut["_key"] for cut in cuts}))
+    ordinary = compute(rows.where(~is_hot).repartition(*keys), OrderedWindow(keys, order))
+    return ordinary.unionByName(compute(rows.where(is_hot), sliced))
+
+
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(skew.key_hash(keys).alias("_key"), *order)
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None) -> list[dict]:
+    """Cut a key after each full share of its probed rows. Keys below one share stay whole."""
+    step = skew.PROBE_ROWS_PER_SHARE
+    found = (
+        skew.probe(rows.select(_point(keys, order).alias("point")), row_count)
+        .groupBy("point._key")
+        .agg(F.expr("sort_array(collect_list(point)) AS points"))
+        .where(f"size(points) >= {step}")
+        .select(F.to_json(F.expr(f"transform(sequence({step}, size(points), {step}), n -> points[n - 1])"), _EXACT))
+        .collect()
+    )
+    return [cut for (text,) in found for cut in json.loads(text)]
+
+
+def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict]) -> Column:
+    """The number of cuts at or before a row, by binary search.
+
+    The cuts are a constant of the plan, so retried tasks agree on them. As JSON, any number of them of any
+    type become a single literal.
+    """
+    point = _point(keys, order)
+    cut_type = ArrayType(rows.select(point).schema[0].dataType)
+    in_order = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, _EXACT))
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reach = passed + stride
+        return F.when(F.try_element_at(in_order, reach) <= point, reach).otherwise(passed)
+
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -76,12 +76,13 @@ def _merge_group() -> Column:
 
 
 def _partial_profile(field: StructField) -> Column:
-    name, is_text = f"`{field.name}`", field.dataType == TEXT
+    name = f"`{field.name}`"
+    text = name if field.dataType == TEXT else None
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.expr("count(*) AS row_count"),
         F.expr(f"count(*) - count({name}) AS null_count"),
-        F.expr(f"count_if(trim({name}) = '')" if is_text else "bigint(NULL)").alias("blank_count"),
-        F.expr(f"max(length({name}))" if is_text else "int(NULL)").alias("max_length"),
+        F.expr(f"count_if(trim({text}) = '') AS blank_count" if text else "bigint(NULL) AS blank_count"),
+        F.expr(f"max(length({text})) AS max_length" if text else "int(NULL) AS max_length"),
         distinct_sketch(field.name).alias("sketch"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from freightloom.config import Settings
 from freightloom.events import quarantine
 from freightloom.events.cleaning import clean_events, clean_messages, source_fields, stored_columns
-from freightloom.loading.loads import BY_ARRIVAL, Batch, load_batch
+from freightloom.loading.loads import Batch, by_arrival, load_batch
 from freightloom.schema import STORED_TABLES, Table
 from freightloom.session import run_together
 from freightloom.sources.store import TableStore
@@ -45,7 +45,7 @@ class TableLoader(StreamJob):
         return clean_messages(messages.drop("received_at"), stored_columns(self.tables))
 
     def apply(self, batch: Batch) -> None:
-        load_batch(batch, self.store, self.tables, BY_ARRIVAL, null_key=False)
+        load_batch(batch, self.store, self.tables, by_arrival, null_key=False)
         if self._after_load is not None:
             self._after_load(batch)
 

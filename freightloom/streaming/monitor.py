@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.loading.loads import BY_ARRIVAL, Batch
+from freightloom.loading.loads import Batch
 from freightloom.operators.dedup import first_per_key, new_keys_only
 from freightloom.sources.folder_table import FolderTable
 from freightloom.streaming.job import StreamJob
@@ -33,4 +33,5 @@ def append_first_arrivals(
     known = table.read().selectExpr(*keys)
     if also_known is not None:
         known = known.union(also_known.selectExpr(*keys))
-    table.append(new_keys_only(first_per_key(batch.rows, keys, BY_ARRIVAL), batch.narrow(known, *keys), keys), batch.label)
+    firsts = first_per_key(batch.rows, keys, ["msg_offset"])
+    table.append(new_keys_only(firsts, batch.narrow(known, *keys), keys), batch.label)

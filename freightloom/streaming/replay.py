@@ -10,7 +10,8 @@ from freightloom.config import AVAILABLE_NOW, Settings
 from freightloom.sources.scratch import scratch_folder
 from freightloom.sources.topic import FolderTopic
 
-DEFAULT_BATCHES = 3
+# A batch of any size is a distributed job, so a replay gains nothing from more than it needs to cross a restart.
+DEFAULT_BATCHES = 2
 
 
 def replay_settings(spark: SparkSession, base_dir: str | None = None, quarantine: bool = False) -> Settings:

@@ -7,7 +7,7 @@ from pyspark.sql.types import BinaryType, StructType
 from freightloom.events.cleaning import clean_messages
 from freightloom.functions.times import exact_seconds_between
 from freightloom.loading.loads import Batch
-from freightloom.operators.sliced_window import SlicedWindow, max_before
+from freightloom.operators.sliced_window import OrderedWindow, max_before, per_key_in_order
 from freightloom.schema import DAY, MESSAGE, NUMBER, TEXT, TIME, WHOLE, record
 from freightloom.session import cached, run_together
 from freightloom.sources.folder_table import FolderTable
@@ -60,10 +60,11 @@ class ArrivalLag(Monitor):
         earlier = batch.narrow(self._newest.read(without=batch.label), "shipment_id")
         with cached(earlier):
             timeline = batch.rows.unionByName(earlier, allowMissingColumns=True)
+            row_count = batch.size + earlier.count()
             run_together(
                 self.spark,
                 [
-                    lambda: self._figures.add(self._daily_figures(timeline, batch), batch.label),
+                    lambda: self._figures.add(self._daily_figures(timeline, row_count), batch.label),
                     lambda: self._newest.upsert(self._newest_times(timeline), batch.label),
                 ],
             )
@@ -71,11 +72,13 @@ class ArrivalLag(Monitor):
     def result(self) -> DataFrame:
         return self._figures.read()
 
-    def _daily_figures(self, timeline: DataFrame, batch: Batch) -> DataFrame:
-        window = SlicedWindow(batch.rows, ["shipment_id"], ["msg_offset"], batch.size)
+    def _daily_figures(self, timeline: DataFrame, row_count: int) -> DataFrame:
+        def with_newest_before(messages: DataFrame, window: OrderedWindow) -> DataFrame:
+            return window.annotate(messages, newest_before=max_before("last_updated"))
+
         lag = exact_seconds_between(F.col("last_updated"), F.col("received_at"))
         return (
-            window.annotate(timeline, newest_before=max_before("last_updated"))
+            per_key_in_order(timeline, ["shipment_id"], ["msg_offset"], with_newest_before, row_count)
             .where("msg_offset IS NOT NULL")
             .groupBy(F.col("received_at").cast("date").alias("arrival_day"))
             .agg(

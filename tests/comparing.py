@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     plain = [_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
     return sorted(plain, key=_sort_key)
