@@ -114,7 +114,7 @@ def _append(rows: DataFrame, batch: Batch, store: TableStore, table: Table) -> i
 
 
 def _keyed_counts(events: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    known = stored.selectExpr(key, "true AS is_stored").distinct()
+    known = stored.select(key).distinct().withColumn("is_stored", F.lit(True))
     received = F.coalesce(F.sum("count"), F.lit(0))
     return (
         events.groupBy(key)

@@ -23,7 +23,7 @@ def upsert_customer_profiles(events: DataFrame, store: TableStore) -> DataFrame:
     stored = customers.snapshot()
     newest_first = ["last_updated DESC", *CUSTOMERS.value_columns]
     newest = first_per_key(events.where("customer_id IS NOT NULL"), ["customer_id"], newest_first)
-    known = stored.rows.selectExpr("customer_id", "'replaced' AS change_kind").distinct()
+    known = stored.rows.select("customer_id").distinct().selectExpr("*", "'replaced' AS change_kind")
     # As a table of known size, the changes are broadcast if they are few. If not, adaptive execution can
     # split the stored side of the joins below where one id fills it.
     changes = materialize(

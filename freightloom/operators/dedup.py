@@ -25,7 +25,7 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     Deduplicate ``batch`` first; the join then reuses that partitioning and has no hot key on either side.
     It is an outer join because the optimizer would move an anti join in front of the deduplication.
     """
-    known = stored.selectExpr(*keys, "true AS _stored").distinct()
+    known = stored.selectExpr(*keys).distinct().selectExpr("*", "true AS _stored")
     return batch.join(known, list(keys), "left").where("_stored IS NULL").selectExpr(*batch.columns)
 
 

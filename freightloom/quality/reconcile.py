@@ -18,7 +18,7 @@ def reconcile_stored_tables(
     shipment is reduced on the map side and everything shuffles once.
     """
     bookings = shipments.groupBy("shipment_id", "customer_id").agg(F.count("*").alias("n"))
-    known = customers.selectExpr("customer_id", "true AS is_known").distinct()
+    known = customers.select("customer_id").distinct().withColumn("is_known", F.lit(True))
     hot_customers = HotKeys.find(shipments, "customer_id")
     checked = salted_join(bookings, known, "customer_id", hot_customers, spread_by="shipment_id", how="left")
     sightings = {

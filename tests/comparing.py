@@ -29,14 +29,16 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The same column names, types and rows, in any row order."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """The same column names, types and rows, in any row order. Returns the number of rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
         types = [_DUCKDB_TYPES.get(kind, kind.upper()).split("<")[0] for _, kind in result.dtypes]
         assert types == [str(kind).split("(")[0] for kind in expected.types]
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

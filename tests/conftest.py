@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from freightloom.operators import skew
 from freightloom.session import RECOMMENDED_SETTINGS
 from freightloom.sources.store import TableStore
 from tests.awkward import awkward_tables
@@ -53,8 +54,16 @@ def empty_dir(tmp_path_factory) -> str:
     return write_data_dir(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def always_probe(monkeypatch):
+    """Treat even tiny inputs as large ones, so that their hot keys are salted and sliced."""
+    monkeypatch.setattr(skew, "ONE_TASK_ROWS", 0)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def any_dir(request) -> str:
+    if request.param == "awkward_dir":
+        request.getfixturevalue("always_probe")
     return request.getfixturevalue(request.param)
 
 

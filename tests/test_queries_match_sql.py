@@ -119,8 +119,9 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 
 @pytest.mark.parametrize(("query", "sql"), DEFINITIONS, ids=[query.__name__ for query, _ in DEFINITIONS])
-def test_query_matches_its_sql(spark, any_dir, query, sql):
+def test_query_matches_its_sql(spark, any_dir, empty_dir, query, sql):
     result = query(spark, any_dir)
-    assert_matches_sql(result, any_dir, sql)
+    compared_rows = assert_matches_sql(result, any_dir, sql)
+    assert compared_rows > 0 or any_dir == empty_dir
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
