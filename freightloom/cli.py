@@ -73,8 +73,11 @@ def run_all(spark: SparkSession, settings: Settings) -> int:
 
 
 def export(spark: SparkSession, settings: Settings) -> None:
-    """Write the stored tables and all reports to the export zone."""
-    export_zones(settings.open_store(spark), settings.zone("export"), settings.file_format, settings.file_options)
+    """Write the stored tables and all reports to the export zone, and list the folders to hand over."""
+    store = settings.open_store(spark)
+    for zone in export_zones(store, settings.zone("export"), settings.file_format, settings.file_options).values():
+        for name in zone.names():
+            print(*zone.table(name).current_paths())
 
 
 def backfill(spark: SparkSession, settings: Settings) -> None:
@@ -84,17 +87,17 @@ def backfill(spark: SparkSession, settings: Settings) -> None:
 
 def repair(spark: SparkSession, settings: Settings) -> None:
     """Remove null and repeated keys from customers and shipments."""
-    repair_keyed_tables(settings.open_store(spark))
+    repair_keyed_tables(settings.open_folder_store(spark))
 
 
 def compact(spark: SparkSession, settings: Settings) -> None:
     """Rewrite the status history without replayed rows."""
-    compact_status_history(settings.open_store(spark))
+    compact_status_history(settings.open_folder_store(spark))
 
 
 def merge_files(spark: SparkSession, settings: Settings) -> None:
     """Gather the small files of recent batches, and list the folders that are no longer read."""
-    store = settings.open_store(spark)
+    store = settings.open_folder_store(spark)
     for name in STORED_TABLES:
         store.table(name).merge_appends()
     for tables in (store, settings.open_reports(spark)):
@@ -105,7 +108,7 @@ def merge_files(spark: SparkSession, settings: Settings) -> None:
 
 def summarise(spark: SparkSession, settings: Settings) -> None:
     """Rebuild the table with one row per shipment."""
-    write_shipment_summary(settings.open_store(spark))
+    write_shipment_summary(settings.open_folder_store(spark))
 
 
 def monitor(spark: SparkSession, settings: Settings, name: str) -> None:

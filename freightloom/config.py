@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from freightloom.sources.store import TableStore
 from freightloom.sources.topic import FolderTopic, KafkaTopic, Topic
+from freightloom.sources.warehouse import Store, Warehouse, WarehouseStore
 
 AVAILABLE_NOW = "available-now"
 """In place of a trigger interval: process what has arrived, then stop."""
@@ -29,6 +30,10 @@ class Settings:
     """A data folder with the rows that the stored tables start with."""
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
+    warehouse: Warehouse | None = None
+    """Where to keep the stored tables instead of the store zone."""
+    report_database: str | None = None
+    """An existing catalog database in which each published report gets a view."""
     load_trigger: str = "30 seconds"
     archive_trigger: str = "1 hour"
     quarantine: bool = False
@@ -37,17 +42,22 @@ class Settings:
     def __post_init__(self):
         if unknown := set(self.zones) - set(_ZONES):
             raise ValueError(f"Unknown zones {sorted(unknown)}; the zones are {list(_ZONES)}")
+        if self.warehouse is not None and self.base_dir is not None:
+            raise ValueError("Tables in a warehouse cannot start from a 'base_dir'")
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> "Settings":
         """Unknown keys are an error, so that a misspelt setting is not silently ignored."""
-        if "topic" not in values:
-            return cls(**values)
-        topic = dict(values["topic"])
-        kind = topic.pop("kind", None)
-        if kind not in _TOPIC_KINDS:
-            raise ValueError(f"The topic's kind must be one of {list(_TOPIC_KINDS)}, not {kind!r}")
-        return cls(**{**values, "topic": _TOPIC_KINDS[kind](**topic)})
+        values = dict(values)
+        if "topic" in values:
+            topic = dict(values["topic"])
+            kind = topic.pop("kind", None)
+            if kind not in _TOPIC_KINDS:
+                raise ValueError(f"The topic's kind must be one of {list(_TOPIC_KINDS)}, not {kind!r}")
+            values["topic"] = _TOPIC_KINDS[kind](**topic)
+        if "warehouse" in values:
+            values["warehouse"] = Warehouse(**values["warehouse"])
+        return cls(**values)
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":
@@ -61,8 +71,17 @@ class Settings:
             raise ValueError("This job needs a 'topic' in the settings")
         return self.topic
 
-    def open_store(self, spark: SparkSession) -> TableStore:
+    def open_store(self, spark: SparkSession) -> Store:
+        """The stored tables, for a job that reads them or appends to them."""
+        if self.warehouse is not None:
+            return WarehouseStore(spark, self.warehouse, f"{self.zone('progress')}/receipts")
+        return self.open_folder_store(spark)
+
+    def open_folder_store(self, spark: SparkSession) -> TableStore:
+        """The stored tables, for a job that rewrites them, which a connector cannot do safely."""
+        if self.warehouse is not None:
+            raise ValueError("This job rewrites tables, so it cannot run on a 'warehouse'")
         return TableStore(spark, self.zone("store"), self.base_dir, self.file_format, self.file_options)
 
     def open_reports(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, self.zone("reports"), None, self.file_format, self.file_options)
+        return TableStore(spark, self.zone("reports"), None, self.file_format, self.file_options, self.report_database)

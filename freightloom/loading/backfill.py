@@ -9,10 +9,10 @@ from freightloom.loading.loads import Batch, insert_if_absent
 from freightloom.operators.dedup import new_rows_only
 from freightloom.schema import STORED_TABLES, Table
 from freightloom.session import cached, run_together
-from freightloom.sources.store import TableStore
+from freightloom.sources.warehouse import Store
 
 
-def backfill_from_archive(payloads: DataFrame, store: TableStore, label: str | None = None) -> None:
+def backfill_from_archive(payloads: DataFrame, store: Store, label: str | None = None) -> None:
     """Add to each table what the archived ``payload`` texts hold and the table lacks.
 
     The archive has no offsets, so history rows are recognised by their content. No outage dates are
@@ -30,8 +30,9 @@ def backfill_from_archive(payloads: DataFrame, store: TableStore, label: str | N
         )
 
 
-def _append_missing(batch: Batch, store: TableStore, table: Table) -> None:
+def _append_missing(batch: Batch, store: Store, table: Table) -> None:
     if batch.size:
+        history = store.table(table.name)
         # Narrowing by the whole row, not by the id, also leaves out the long history of a busy shipment.
-        stored = batch.narrow(store.read(table.name), *table.columns)
-        store.table(table.name).append(new_rows_only(batch.rows.selectExpr(*table.columns), stored), batch.label)
+        stored = batch.narrow(history.read(), *table.columns)
+        history.append(new_rows_only(batch.rows.selectExpr(*table.columns), stored), batch.label)

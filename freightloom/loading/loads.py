@@ -17,7 +17,7 @@ from freightloom.operators.joins import narrow_to_batch
 from freightloom.operators.stacking import stack_named
 from freightloom.schema import STORED_TABLES, Table
 from freightloom.session import run_together
-from freightloom.sources.store import TableStore
+from freightloom.sources.warehouse import Store
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ def dedup_batch(events: DataFrame, table: Table, precedence: Precedence = by_eve
 
 
 def insert_if_absent(
-    batch: Batch, store: TableStore, table: Table, precedence: Precedence = by_event_time, null_key: bool = True
+    batch: Batch, store: Store, table: Table, precedence: Precedence = by_event_time, null_key: bool = True
 ) -> int:
     """Append one row for each key that the table lacks, and return how many that were.
 
@@ -66,18 +66,18 @@ def insert_if_absent(
     A missing table counts as empty; any other failure to read the stored keys fails the load.
     """
     offered = batch.rows if null_key else batch.rows.where(F.col(table.key).isNotNull())
-    stored = batch.narrow(store.read(table.name), table.key)
+    stored = batch.narrow(store.table(table.name).read(), table.key)
     return _append(new_keys_only(dedup_batch(offered, table, precedence), stored, [table.key]), batch, store, table)
 
 
-def append_history(batch: Batch, store: TableStore, table: Table) -> int:
+def append_history(batch: Batch, store: Store, table: Table) -> int:
     """Append every row, late and repeated ones too, and return how many that were."""
     return _append(batch.rows.selectExpr(*table.columns), batch, store, table)
 
 
 def load_batch(
     batch: Batch,
-    store: TableStore,
+    store: Store,
     tables: Iterable[Table] = STORED_TABLES.values(),
     precedence: Precedence = by_event_time,
     null_key: bool = True,
@@ -104,7 +104,7 @@ def load_metrics(events: DataFrame, stored: Mapping[str, DataFrame]) -> DataFram
     )
 
 
-def _append(rows: DataFrame, batch: Batch, store: TableStore, table: Table) -> int:
+def _append(rows: DataFrame, batch: Batch, store: Store, table: Table) -> int:
     target = store.table(table.name)
     if batch.size == 0 or target.has_load(batch.label):
         return 0

@@ -1,10 +1,11 @@
-"""Putting several DataFrames under one another."""
+"""Putting several DataFrames under one another, and the small constant ones that pad such stacks."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +18,11 @@ def stack_named(parts: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(name_column), "*") for name, rows in parts.items())
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it fall away."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+
+
 def literal_rows(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """A row for each of a few constants. Unlike ``createDataFrame``, this starts no Python worker."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

@@ -3,25 +3,24 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from freightloom.plans.refresh import publish_reports
 from freightloom.reports.catalog import ALL_REPORTS
 from freightloom.session import run_together
 from freightloom.sources.store import TableStore
+from freightloom.sources.warehouse import Store
 
 
 def export_zones(
-    store: TableStore, root: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
-) -> dict[str, dict[str, DataFrame]]:
+    store: Store, root: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+) -> dict[str, TableStore]:
     """Write the stored tables to ``root/processed`` and all reports to ``root/analytics``, with no checks.
 
     Each data set has its own folder, in which a new export replaces the earlier one once it is complete.
-    Returns the data sets read back, by zone and name.
+    Returns the two zones by name.
     """
     spark, tables = store.spark, store.read_stored_tables()
     processed = TableStore(spark, f"{root}/processed", None, file_format, options)
     analytics = TableStore(spark, f"{root}/analytics", None, file_format, options)
     copies = [partial(processed.publish, name, rows) for name, rows in tables.items()]
-    *copied, reports = run_together(spark, [*copies, partial(publish_reports, tables, analytics, ALL_REPORTS)])
-    return {"processed": dict(zip(tables, copied)), "analytics": reports}
+    run_together(spark, [*copies, partial(publish_reports, tables, analytics, ALL_REPORTS)])
+    return {"processed": processed, "analytics": analytics}

@@ -12,8 +12,9 @@ from freightloom.plans.refresh import Refresh, refresh
 from freightloom.reports.catalog import HISTORICAL, OPERATIONAL, Report
 from freightloom.sources.datasets import read_table
 from freightloom.sources.scratch import scratch_folder
-from freightloom.sources.store import scratch_store
-from freightloom.streaming.replay import replay_settings
+from freightloom.sources.store import TableStore, scratch_store
+from freightloom.streaming.ingest import run_ingest
+from freightloom.streaming.replay import offset_ranges, replay_settings
 
 
 def refresh_operational(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +30,17 @@ def refresh_historical(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored tables and all reports, and give the size of each data set read back."""
     zones = export.export_zones(scratch_store(spark, data_dir), scratch_folder(spark, "export"))
-    return stack_named({zone: _sizes(datasets) for zone, datasets in zones.items()}, "zone")
+    return stack_named({name: _sizes(zone) for name, zone in zones.items()}, "zone")
 
 
 def messages_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow over the messages on an empty store, and return revenue and cost per transport mode."""
-    settings = replay_settings(spark)
-    settings.topic.publish(read_table(spark, data_dir, "shipment_messages"))
+    settings = replay_settings(spark, quarantine=True)
+    *backlog, newest = offset_ranges(read_table(spark, data_dir, "shipment_messages"))
+    for part in backlog:
+        settings.topic.publish(part)
+        run_ingest(spark, settings)
+    settings.topic.publish(newest)
     return whole_flow.messages_to_reports(spark, settings).published["revenue_vs_cost_by_transport_mode"]
 
 
@@ -58,6 +63,7 @@ def _run_log(spark: SparkSession, run: Refresh, reports: Sequence[Report]) -> Da
     return counts.select("report_name", *outcome, "row_count")
 
 
-def _sizes(datasets: dict[str, DataFrame]) -> DataFrame:
+def _sizes(zone: TableStore) -> DataFrame:
+    datasets = {name: zone.read(name) for name in zone.names()}
     widths = F.map_from_arrays(F.lit(list(datasets)), F.lit([len(rows.columns) for rows in datasets.values()]))
     return row_counts(datasets, "dataset_name").withColumn("column_count", widths[F.col("dataset_name")])

@@ -11,6 +11,7 @@ from freightloom.quality.checks import quality_report
 from freightloom.reports.catalog import HISTORICAL, OPERATIONAL, Report
 from freightloom.session import run_together
 from freightloom.sources.store import TableStore
+from freightloom.sources.warehouse import Store
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ class Refresh:
         return sum(self.failed_checks.values())
 
 
-def refresh(store: TableStore, target: TableStore, reports: Sequence[Report]) -> Refresh:
+def refresh(store: Store, target: TableStore, reports: Sequence[Report]) -> Refresh:
     """Run every gating check on the stored tables and, only if all pass, publish ``reports`` to ``target``.
 
     Checks and reports read the same rows, even while the ingest keeps appending. Each report replaces its
@@ -47,11 +48,11 @@ def refresh(store: TableStore, target: TableStore, reports: Sequence[Report]) ->
     return Refresh({}, publish_reports(tables, target, reports))
 
 
-def refresh_operational(store: TableStore, target: TableStore) -> Refresh:
+def refresh_operational(store: Store, target: TableStore) -> Refresh:
     return refresh(store, target, OPERATIONAL)
 
 
-def refresh_historical(store: TableStore, target: TableStore) -> Refresh:
+def refresh_historical(store: Store, target: TableStore) -> Refresh:
     return refresh(store, target, HISTORICAL)
 
 

@@ -35,9 +35,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Returns their results in order. If any fails, the first error is raised after all have ended. The
     actions keep the caller's job group, so stopping a streaming query cancels them too.
     """
-    inherit = inheritable_thread_target(spark)
+
+    def run(action: Callable[[], Result]) -> Result:
+        # A new thread has no active session, through which Spark looks up connectors.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Wrapped once per action, since each wrapper holds one mutable copy of the caller's job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [action.result() for action in running]
 
 

@@ -11,7 +11,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._own: set[str] = set()
@@ -33,7 +34,10 @@ class Folder:
         """What lies directly in the folder; nothing if the folder is missing. Other errors are raised."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._root)]
+        # The listing crosses over as one string. Entry by entry, it would take several calls per name.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._root))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
 
     def new_child(self, name: str) -> str:
         """The path for a subfolder that the caller is about to write and that must not exist yet."""

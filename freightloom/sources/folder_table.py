@@ -17,12 +17,13 @@ One job at a time may append. A replacement may run beside it, because later app
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freightloom.operators.stacking import no_rows
 from freightloom.sources.files import Folder
 
 _LOAD_NAME = re.compile(r"(\d+)-(\d+)-v(\d+)-([\w.-]+)")
@@ -39,6 +40,10 @@ class Load:
     version: int
     label: str
 
+    @property
+    def is_append(self) -> bool:
+        return self.version == 0
+
     @property
     def name(self) -> str:
         return f"{self.first:08d}-{self.last:08d}-v{self.version}-{self.label}"
@@ -53,7 +58,11 @@ class Snapshot:
 
 
 class FolderTable:
-    """``base`` is an optional Parquet table that this one starts with. It is read in place, never changed."""
+    """``base`` is an optional Parquet table that this one starts with. It is read in place, never changed.
+
+    So that a stream does not leave thousands of small folders a day, every ``merge_every`` appends are
+    merged. The merged folders stay for as many appends again, for the sake of queries still reading them.
+    """
 
     def __init__(
         self,
@@ -63,6 +72,7 @@ class FolderTable:
         base: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        merge_every: int = 240,
     ):
         self.spark = spark
         self.schema = schema
@@ -70,6 +80,7 @@ class FolderTable:
         self._base = base
         self._format = file_format
         self._options = dict(options or {})
+        self._merge_every = merge_every
         self._finished: set[Load] = set()
 
     def exists(self) -> bool:
@@ -90,9 +101,13 @@ class FolderTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the table if it is missing. Does nothing if ``label`` was written before."""
-        if not self.has_load(label):
-            number = self.next_number()
-            self._write(rows, Load(number, number, 0, label or uuid4().hex))
+        if self.has_load(label):
+            return
+        if len(self._unmerged_appends()) >= self._merge_every:
+            self.discard_own_superseded()
+            self.merge_appends()
+        number = self.next_number()
+        self._write(rows, Load(number, number, 0, label or uuid4().hex))
 
     def snapshot(self) -> Snapshot:
         """The present rows, for a job that will ``replace`` them by a changed version."""
@@ -110,15 +125,16 @@ class FolderTable:
 
         If the rows were derived from a snapshot, pass it as ``instead_of`` to keep what was appended since.
         """
-        if not self.has_load(label):
-            last = self.next_number() - 1 if instead_of is None else instead_of.last_append
-            self._write(rows, self._successor(0, last, label), partition_by)
+        if self.has_load(label):
+            return
+        load = self._successor(0, self.next_number() - 1 if instead_of is None else instead_of.last_append, label)
+        self._write(rows, load, partition_by)
+        if load not in self.current_loads():
+            raise RuntimeError(f"Another job rewrote {self._folder.path} meanwhile; run this one again")
 
     def merge_appends(self) -> int:
         """Gather the small files of the appends since the last merge or replacement; return their number."""
-        appends: list[Load] = []
-        for load in self.current_loads():
-            appends = [*appends, load] if load.version == 0 else []
+        appends = self._unmerged_appends()
         if len(appends) < 2:
             return 0
         self._write(self._read(appends).hint("rebalance"), self._successor(appends[0].first, appends[-1].last))
@@ -152,6 +168,9 @@ class FolderTable:
         matches = filter(None, map(_LOAD_NAME.fullmatch, self._folder.names()))
         return [Load(int(match[1]), int(match[2]), int(match[3]), match[4]) for match in matches]
 
+    def _unmerged_appends(self) -> list[Load]:
+        return list(takewhile(lambda load: load.is_append, reversed(self.current_loads())))[::-1]
+
     def _is_finished(self, load: Load) -> bool:
         if load not in self._finished and self._folder.contains(f"{load.name}/{_FINISHED_MARKER}"):
             self._finished.add(load)
@@ -161,18 +180,14 @@ class FolderTable:
         return [load for load in self._all_loads() if load.label == label and self._is_finished(load)]
 
     def _superseded(self) -> list[Load]:
-        """The newest append always stays: its label is what stops a restarted stream from repeating it."""
+        """Leaves out writes that may be under way, and the newest append, whose label a restart may need."""
         current = self.current_loads()
         if not current:
             return []
-        newest = current[-1]
-        return [
-            load
-            for load in self._all_loads()
-            if load not in current
-            and load.version <= max(kept.version for kept in current)
-            and (load.last < newest.last or load.last == newest.last and load.version > 0)
-        ]
+        newest_append, newest_version = current[-1].last, max(load.version for load in current)
+        unused = set(self._all_loads()) - set(current)
+        old = [load for load in unused if (load.last < newest_append if load.is_append else load.version < newest_version)]
+        return sorted(old, key=lambda load: load.name)
 
     def _successor(self, first: int, last: int, label: str | None = None) -> Load:
         version = max((load.version for load in self._all_loads()), default=0) + 1
@@ -193,7 +208,7 @@ class FolderTable:
             return reader.load([self._folder.child(load.name) for load in loads], schema=self.schema)
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
-        return self.spark.range(1).limit(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*")
+        return no_rows(self.spark, self.schema)
 
     def _read_with_base(self, loads: Sequence[Load]) -> DataFrame:
         if self._base is None or (loads and loads[0].first == 0):

@@ -16,7 +16,8 @@ class TableStore:
     """Holds the four stored tables, published reports or any other named tables.
 
     With ``base_dir``, the stored tables start with the rows of that data folder. Those are read where
-    they lie, so adopting existing tables copies nothing and never writes to them.
+    they lie, so adopting existing tables copies nothing and never writes to them. With ``database``,
+    each published table also gets a catalog view there, so that dashboards find its newest version by name.
     """
 
     def __init__(
@@ -26,6 +27,7 @@ class TableStore:
         base_dir: str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        database: str | None = None,
     ):
         if base_dir is not None and not Folder(spark, base_dir).exists():
             raise FileNotFoundError(f"The store's base folder does not exist: {base_dir}")
@@ -34,6 +36,7 @@ class TableStore:
         self._base_dir = base_dir
         self._format = file_format
         self._options = options
+        self._database = database
         self._tables: dict[str, FolderTable] = {}
 
     def table(self, name: str, schema: StructType | None = None) -> FolderTable:
@@ -55,6 +58,9 @@ class TableStore:
         """Make ``rows`` the content of the table ``name``, replacing any earlier one, and read it back."""
         table = self.table(name, rows.schema)
         table.replace(rows)
+        if self._database is not None:
+            (path,) = table.current_paths()
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._database}.{name} AS SELECT * FROM {self._format}.`{path}`")
         return table.read()
 
     def names(self) -> list[str]:

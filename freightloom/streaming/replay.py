@@ -1,5 +1,6 @@
 """Running a streaming job over recorded messages, to reprocess them or to try the job out."""
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -10,8 +11,9 @@ from freightloom.config import AVAILABLE_NOW, Settings
 from freightloom.sources.scratch import scratch_folder
 from freightloom.sources.topic import FolderTopic
 
-# A batch of any size is a distributed job, so a replay gains nothing from more than it needs to cross a restart.
-DEFAULT_BATCHES = 2
+# Even a short replay crosses a restart. A long one is cut so that a batch, which is cached, fits a cluster.
+MIN_BATCHES = 2
+MAX_BATCH_MESSAGES = 500_000_000
 
 
 def replay_settings(spark: SparkSession, base_dir: str | None = None, quarantine: bool = False) -> Settings:
@@ -27,12 +29,12 @@ def replay_settings(spark: SparkSession, base_dir: str | None = None, quarantine
     )
 
 
-def offset_ranges(messages: DataFrame, count: int) -> list[DataFrame]:
-    """Split the messages into at most ``count`` consecutive offset ranges of about equal size."""
-    if count == 1:
-        return [messages]
-    quantiles = F.percentile_approx("msg_offset", [part / count for part in range(1, count)], accuracy=1000)
-    bounds = [None, *sorted(set(messages.select(quantiles).first()[0] or [])), None]
+def offset_ranges(messages: DataFrame, min_parts: int = MIN_BATCHES) -> list[DataFrame]:
+    """Split the messages into consecutive offset ranges of about equal size."""
+    parts = max(min_parts, math.ceil(messages.count() / MAX_BATCH_MESSAGES))
+    quantiles = F.percentile_approx("msg_offset", [(part + 1) / parts for part in range(parts)])
+    ends = messages.select(quantiles).first()[0] or []
+    bounds = [None, *sorted(set(ends))[:-1], None]
     offset, always = F.col("msg_offset"), F.lit(True)
     return [
         messages.where((always if low is None else offset > low) & (always if high is None else offset <= high))
@@ -40,14 +42,12 @@ def offset_ranges(messages: DataFrame, count: int) -> list[DataFrame]:
     ]
 
 
-def replay(
-    messages: DataFrame, topic: FolderTopic, catch_up: Callable[[], None], batches: int = DEFAULT_BATCHES
-) -> None:
+def replay(messages: DataFrame, topic: FolderTopic, catch_up: Callable[[], None]) -> None:
     """Deliver all messages to ``topic`` in offset order, and launch the job after each part.
 
     A recording is in no particular order, and the file source cannot sort. Letting the job catch up between
     parts gives the order on any file system, while each part is still written and read in parallel.
     """
-    for part in offset_ranges(messages, batches):
+    for part in offset_ranges(messages):
         topic.publish(part)
         catch_up()

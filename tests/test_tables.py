@@ -88,6 +88,32 @@ def test_merging_appends_changes_the_folders_but_not_the_rows(spark, reopen):
     assert column(reopen().read(), "id") == [0, 1, 2, 3, 4]
 
 
+def test_a_long_run_of_appends_merges_and_clears_up_after_itself(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), NUMBERS, merge_every=3)
+    for value in range(10):
+        table.append(numbers(spark, value), f"batch{value}")
+    assert column(table.read(), "id") == list(range(10))
+    assert column(table.read(without="batch9"), "id") == list(range(9))
+    assert (len(table.current_paths()), len(list(tmp_path.iterdir()))) == (4, 7)
+
+
+def test_a_replacement_that_a_merge_overtook_is_reported_and_loses_no_row(spark, reopen):
+    reopen().append(numbers(spark, 1, 1))
+    snapshot = reopen().snapshot()
+    reopen().append(numbers(spark, 2))
+    reopen().merge_appends()
+    with pytest.raises(RuntimeError, match="run this one again"):
+        reopen().replace(snapshot.rows.distinct(), instead_of=snapshot)
+    assert column(reopen().read(), "id") == [1, 1, 2]
+
+
+def test_a_catalog_view_follows_the_newest_published_version(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE dashboards LOCATION '{tmp_path / 'database'}'")
+    for value in (1, 2):
+        TableStore(spark, str(tmp_path / "reports"), database="dashboards").publish("figures", numbers(spark, value))
+        assert column(spark.table("dashboards.figures"), "id") == [value]
+
+
 def test_only_folders_written_by_the_same_object_are_ever_removed(spark, reopen):
     reopen().replace(numbers(spark, 1))
     (earlier_run,) = reopen().current_paths()
