@@ -40,8 +40,9 @@ def customer_rfm_scores(shipments: DataFrame, shipment_metadata: DataFrame) -> D
         .groupBy("customer_id", "shipment_id")
         .agg(F.coalesce(exact_money(F.max("revenue_generated")), F.lit(0)).alias("price"))
     )
+    hot_ids = HotKeys.find(shipments, "shipment_id")
     buyers = materialize(
-        purchases.join(order_days(shipment_metadata), "shipment_id")
+        salted_join(purchases, order_days(shipment_metadata), "shipment_id", hot_ids, spread_by="customer_id")
         .groupBy("customer_id")
         .agg(
             F.unix_date(F.max("order_day")).alias("last_day"),
@@ -114,4 +115,5 @@ def _shared_contact_links(customers: DataFrame) -> DataFrame:
         .where("target != greatest")
     )
     hot_contacts = HotKeys.find(holders, "contact")
-    return salted_join(holders.distinct(), shared, "contact", hot_contacts, spread_by="source").select("source", "target")
+    links = salted_join(holders, shared, "contact", hot_contacts, spread_by="source")
+    return links.select("source", "target")

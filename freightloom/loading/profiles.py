@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from freightloom.events.cleaning import clean_messages
 from freightloom.operators.dedup import first_per_key
+from freightloom.operators.joins import salted_join
 from freightloom.operators.runs import runs_of_equal_values
+from freightloom.operators.skew import HotKeys
 from freightloom.operators.sliced_window import OrderedWindow, per_key_in_order
 from freightloom.schema import CUSTOMERS
 from freightloom.sources.scratch import materialize
@@ -24,15 +26,19 @@ def upsert_customer_profiles(events: DataFrame, store: TableStore) -> DataFrame:
     newest_first = ["last_updated DESC", *CUSTOMERS.value_columns]
     newest = first_per_key(events.where("customer_id IS NOT NULL"), ["customer_id"], newest_first)
     known = stored.rows.select("customer_id").distinct().selectExpr("*", "'replaced' AS change_kind")
-    # As a table of known size, the changes are broadcast if they are few. If not, adaptive execution can
-    # split the stored side of the joins below where one id fills it.
     changes = materialize(
         newest.select(*CUSTOMERS.columns).join(known, "customer_id", "left").fillna({"change_kind": "inserted"})
     )
-    untouched = stored.rows.join(changes.select("customer_id"), "customer_id", "left_anti")
-    customers.replace(untouched.unionByName(changes.drop("change_kind")), instead_of=stored)
-    kinds = changes.select("customer_id", "change_kind")
-    return customers.read().join(kinds, "customer_id", "left").fillna({"change_kind": "untouched"})
+    hot_ids = HotKeys.find(stored.rows, "customer_id")
+
+    def with_change_kind(rows: DataFrame) -> DataFrame:
+        kinds = changes.select("customer_id", "change_kind")
+        marked = salted_join(rows, kinds, "customer_id", hot_ids, spread_by="email", how="left")
+        return marked.fillna({"change_kind": "untouched"})
+
+    untouched = with_change_kind(stored.rows).where("change_kind = 'untouched'")
+    customers.replace(untouched.unionByName(changes), instead_of=stored)
+    return with_change_kind(customers.read())
 
 
 def customer_change_history(messages: DataFrame) -> DataFrame:

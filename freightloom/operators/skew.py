@@ -56,8 +56,12 @@ class HotKeys:
         return cls(tuple(sorted(row["hash"] for row in hot)), shares + 1)
 
     def spread(self, rows: DataFrame, key: str, by: str) -> DataFrame:
-        """Salt the rows of hot keys. The salt comes from column ``by``, so a retried task repeats it."""
-        salt = F.pmod(F.hash(by), F.lit(self.salts))
+        """Salt the rows of hot keys.
+
+        The salt comes from column ``by`` and from the input partition, which parts even identical rows. It
+        is not random, so a task that is retried sends each row to the same place as before.
+        """
+        salt = F.pmod(F.hash(by, F.spark_partition_id()), F.lit(self.salts))
         return rows.withColumn(SALT, F.when(self._holds(key), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:

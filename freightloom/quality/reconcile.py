@@ -17,20 +17,19 @@ def reconcile_stored_tables(
     metadata rows, at least one. The tables are stacked and counted together rather than joined, so a busy
     shipment is reduced on the map side and everything shuffles once.
     """
-    bookings = shipments.groupBy("shipment_id", "customer_id").agg(F.count("*").alias("n"))
     known = customers.select("customer_id").distinct().withColumn("is_known", F.lit(True))
     hot_customers = HotKeys.find(shipments, "customer_id")
-    checked = salted_join(bookings, known, "customer_id", hot_customers, spread_by="shipment_id", how="left")
+    checked = salted_join(shipments, known, "customer_id", hot_customers, spread_by="shipment_id", how="left")
     sightings = {
-        "shipment_rows": checked.selectExpr("shipment_id", "n", "customer_id IS NOT NULL AND is_known IS NULL AS odd"),
-        "status_rows": delivery_status.selectExpr("shipment_id", "1L AS n", "false AS odd"),
-        "metadata_rows": shipment_metadata.selectExpr("shipment_id", "1L AS n", "false AS odd"),
+        "shipment_rows": checked.selectExpr("shipment_id", "customer_id IS NOT NULL AND is_known IS NULL AS orphan"),
+        "status_rows": delivery_status.selectExpr("shipment_id", "false AS orphan"),
+        "metadata_rows": shipment_metadata.selectExpr("shipment_id", "false AS orphan"),
     }
-    counts = [F.sum(F.when(F.col("source") == name, F.col("n")).otherwise(0)).alias(name) for name in sightings]
+    counts = [F.count_if(F.col("source") == name).alias(name) for name in sightings]
     return (
         stack_named(sightings, "source")
         .where("shipment_id IS NOT NULL")
         .groupBy("shipment_id")
-        .agg(*counts, F.bool_or("odd").alias("unknown_customer"))
+        .agg(*counts, F.bool_or("orphan").alias("unknown_customer"))
         .where("shipment_rows != 1 OR status_rows = 0 OR status_rows != metadata_rows OR unknown_customer")
     )

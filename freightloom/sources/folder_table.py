@@ -185,9 +185,11 @@ class FolderTable:
         if not current:
             return []
         newest_append, newest_version = current[-1].last, max(load.version for load in current)
-        unused = set(self._all_loads()) - set(current)
-        old = [load for load in unused if (load.last < newest_append if load.is_append else load.version < newest_version)]
-        return sorted(old, key=lambda load: load.name)
+
+        def is_old(load: Load) -> bool:
+            return load.last < newest_append if load.is_append else load.version < newest_version
+
+        return sorted(filter(is_old, set(self._all_loads()) - set(current)), key=lambda load: load.name)
 
     def _successor(self, first: int, last: int, label: str | None = None) -> Load:
         version = max((load.version for load in self._all_loads()), default=0) + 1

@@ -21,7 +21,7 @@ from freightloom.streaming.monitor import Monitor, append_first_arrivals
 class HourlyStatusCounts(Monitor):
     """Events and distance per hour and status. Messages far from their event time are set aside.
 
-    A message is judged against its own arrival time. A watermark would judge it against other messages,
+    A message is measured against its own arrival time. A watermark would measure it against other messages,
     so that the result depended on batch boundaries, and would drop it without a trace.
     """
 
@@ -72,7 +72,9 @@ class SlidingOnTimeRate(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        rates = record(window_start=TIME, transport_mode=TEXT, deliveries=WHOLE, on_time=WHOLE, on_time_percentage=NUMBER)
+        rates = record(
+            window_start=TIME, transport_mode=TEXT, deliveries=WHOLE, on_time=WHOLE, on_time_percentage=NUMBER
+        )
         self._rates = UpsertTable(spark, f"{folder}/rates", rates, ["window_start", "transport_mode"])
 
     def query_settings(self) -> dict[str, str]:

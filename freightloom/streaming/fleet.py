@@ -28,14 +28,20 @@ class VehicleSessions(Monitor):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         sessions = record(
-            vehicle_id=TEXT, session_start=TIME, session_end=TIME, events=WHOLE, n_shipments=WHOLE, total_distance=NUMBER
+            vehicle_id=TEXT,
+            session_start=TIME,
+            session_end=TIME,
+            events=WHOLE,
+            n_shipments=WHOLE,
+            total_distance=NUMBER,
         )
         self._sessions = UpsertTable(spark, f"{folder}/sessions", sessions, ["vehicle_id", "session_start"])
         self._cargo = FolderTable(spark, f"{folder}/cargo", record(vehicle_id=TEXT, slot=WHOLE, shipment_id=TEXT))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        columns = ["vehicle_id", "last_updated", "shipment_id", "distance_traveled"]
         return (
-            clean_messages(messages.select("payload"), ["vehicle_id", "last_updated", "shipment_id", "distance_traveled"])
+            clean_messages(messages.select("payload"), columns)
             .where("vehicle_id IS NOT NULL AND last_updated IS NOT NULL")
             .withColumn("slot", self._slot("last_updated"))
         )

@@ -37,7 +37,8 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "msg_offset", "received_at", payload_text(F.col("payload")).alias("value")
     )
     topic.publish(_messages(spark, data_dir))
-    await_all([start_query(received.writeStream.format("parquet").option("path", f"{root}/inbox"), root, AVAILABLE_NOW)])
+    to_inbox = received.writeStream.format("parquet").option("path", f"{root}/inbox")
+    await_all([start_query(to_inbox, root, AVAILABLE_NOW)])
     return spark.read.schema(received.schema).parquet(f"{root}/inbox")
 
 

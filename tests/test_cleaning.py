@@ -5,7 +5,7 @@ from tests.building import cleaned
 
 
 def test_ids_are_padded_by_characters_and_never_cut(spark):
-    expected = {"WH7": "WH7xx", "WH123": "WH123", "WH12345": "WH12345", "": "xxxxx", " é\U0001f4e6": " é\U0001f4e6xx", None: None}
+    expected = {"WH7": "WH7xx", "WH123": "WH123", "WH12345": "WH12345", "": "xxxxx", " é📦": " é📦xx", None: None}
     rows = cleaned(spark, *[{"warehouse_id": raw} for raw in expected])
     assert [row.warehouse_id for row in rows.collect()] == list(expected.values())
     assert pad_ids(rows).collect() == rows.collect()
@@ -17,10 +17,14 @@ def test_only_a_true_flag_is_sensitive(spark):
 
 
 def test_categories_are_lower_cased_but_not_trimmed(spark):
-    event = {"shipment_type": "ÉCONOMY ", "delay_reason": "N/A", "customer_region": "Velmarra", "order_date": "2025-01-02"}
+    event = {"shipment_type": "ÉCONOMY ", "delay_reason": "N/A", "customer_region": "Velmarra"}
     row = cleaned(spark, event).first()
     assert (row.shipment_type, row.delay_reason, row.customer_region) == ("économy ", "n/a", "Velmarra")
-    assert row.order_date == datetime(2025, 1, 2)
+
+
+def test_unreadable_dates_become_null(spark):
+    row = cleaned(spark, {"order_date": "2025-01-02", "shipment_created_date": "tbd"}).first()
+    assert (row.order_date, row.shipment_created_date) == (datetime(2025, 1, 2), None)
 
 
 def test_an_empty_event_gets_only_the_two_defaults(spark):

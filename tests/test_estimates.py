@@ -81,7 +81,8 @@ def test_column_profile(spark, any_dir):
             blanks = longest = None
             if field.dataType == TEXT:
                 blanks, longest = sum(not value.strip(" ") for value in values), max(map(len, values), default=None)
-            expected[name, field.name] = (len(rows), len(rows) - len(values), blanks, longest, close_count(len(set(values))))
+            nulls = len(rows) - len(values)
+            expected[name, field.name] = (len(rows), nulls, blanks, longest, close_count(len(set(values))))
     assert {row[:2]: row[2:] for row in quality.approx_column_profile(spark, any_dir).collect()} == expected
 
 

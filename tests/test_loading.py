@@ -73,9 +73,11 @@ def test_a_backfill_completes_all_four_tables_once(spark, awkward_dir, awkward_s
         backfill_from_archive(read_table(spark, awkward_dir, "archived_payloads"), awkward_store, label)
     archived = f"({CLEANED_ARCHIVE}) WHERE shipment_id IS NOT NULL"
     missing_metadata = f"SELECT {', '.join(SHIPMENT_METADATA.columns)} FROM {archived} EXCEPT FROM shipment_metadata"
-    assert_same_rows(awkward_store.table("shipment_metadata").read_load("first"), sql_rows(awkward_dir, missing_metadata))
+    added_metadata = awkward_store.table("shipment_metadata").read_load("first")
+    assert_same_rows(added_metadata, sql_rows(awkward_dir, missing_metadata))
     for table in (CUSTOMERS, SHIPMENTS):
-        missing_keys = f"SELECT {table.key} FROM {archived} AND {table.key} IS NOT NULL EXCEPT SELECT {table.key} FROM {table.name}"
+        stored_keys = f"SELECT {table.key} FROM {table.name}"
+        missing_keys = f"SELECT {table.key} FROM {archived} AND {table.key} IS NOT NULL EXCEPT {stored_keys}"
         added = awkward_store.table(table.name).read_load("first")
         assert_same_rows(added.select(table.key), sql_rows(awkward_dir, missing_keys))
     assert all(awkward_store.table(name).read_load("second").isEmpty() for name in STORED_TABLES)
@@ -96,7 +98,8 @@ def test_compaction_files_by_month_and_a_rerun_replaces_it(awkward_dir, awkward_
     compact_status_history(awkward_store)
     rerun = compact_status_history(awkward_store)
     assert rerun.where(F.col("rows_before") != F.col("rows_after")).isEmpty()
-    assert_same_rows(awkward_store.read("delivery_status"), sql_rows(awkward_dir, "SELECT DISTINCT * FROM delivery_status"))
+    distinct_rows = sql_rows(awkward_dir, "SELECT DISTINCT * FROM delivery_status")
+    assert_same_rows(awkward_store.read("delivery_status"), distinct_rows)
     (folder,) = awkward_store.table("delivery_status").current_paths()
     months = {path.name.removeprefix("status_month=") for path in Path(folder).glob("status_month=*")}
     assert months == {"2025-02-01", "2025-03-01", "__HIVE_DEFAULT_PARTITION__"}

@@ -28,7 +28,8 @@ def outcomes(data_dir, query, period):
         data_dir,
         f"""SELECT shipment_id, {OUTCOMES[query]} AS outcome
         FROM (FROM shipments QUALIFY count(*) OVER (PARTITION BY shipment_id) = 1)
-        JOIN (SELECT shipment_id, min(order_date)::DATE AS ordered FROM shipment_metadata GROUP BY ALL) USING (shipment_id)
+        JOIN (SELECT shipment_id, min(order_date)::DATE AS ordered FROM shipment_metadata GROUP BY ALL)
+            USING (shipment_id)
         LEFT JOIN delivery_status USING (shipment_id)
         WHERE ordered {"<" if period == "earlier" else ">="} DATE '2025-04-01'
         GROUP BY shipment_id, ordered HAVING outcome IS NOT NULL""",
@@ -53,7 +54,9 @@ def test_late_deliveries_are_ranked_and_calibrated(spark, large_dir):
     assert 0 <= scores.min() and scores.max() <= 1
 
 
-@pytest.mark.parametrize(("query", "ratio"), [(queries.predict_delivery_days, 0.85), (queries.predict_shipment_cost, 0.8)])
+@pytest.mark.parametrize(
+    ("query", "ratio"), [(queries.predict_delivery_days, 0.85), (queries.predict_shipment_cost, 0.8)]
+)
 def test_amounts_are_predicted_better_than_by_the_median(spark, large_dir, query, ratio):
     rows = query(spark, large_dir).collect()
     assert_same_rows([row[:2] for row in rows], outcomes(large_dir, query, "later"))
@@ -77,7 +80,8 @@ def test_later_outcomes_do_not_reach_the_model_and_the_saved_model_scores_alike(
     is_later = F.col("order_day") >= cutoff.isoformat()
     tampered = honest.withColumn("shipment_cost", F.when(is_later, 1e6).otherwise(F.col("shipment_cost")))
     predictor.backtest(tampered, cutoff, str(tmp_path / "tampered"))
-    rescored = predictor.score(PipelineModel.load(str(tmp_path / "tampered")), honest.where(is_later).drop("shipment_cost"))
+    saved = PipelineModel.load(str(tmp_path / "tampered"))
+    rescored = predictor.score(saved, honest.where(is_later).drop("shipment_cost"))
     expected = predictor.backtest(honest, cutoff, str(tmp_path / "honest"))
     assert_same_rows(rescored.select("shipment_id", "expected_cost"), expected.drop("shipment_cost"))
 
@@ -88,7 +92,8 @@ def test_a_model_with_next_to_no_examples_still_scores_absurd_bookings(spark, tm
     weights = [None, -1.0, 0.0, math.nan, math.inf, 1e11]
     bookings = frame(spark, SHIPMENTS.schema, [{"shipment_weight": weight, "shipment_cost": 9.0} for weight in weights])
     bookings = bookings.selectExpr("*", "date(NULL) AS order_day", "false AS is_late")
-    scored = predictor.score(predictor.train(bookings.limit(training_rows), str(tmp_path / "model")), bookings).collect()
+    model = predictor.train(bookings.limit(training_rows), str(tmp_path / "model"))
+    scored = predictor.score(model, bookings).collect()
     assert [0 <= row[predictor.prediction] < math.inf for row in scored] == [True] * len(weights)
 
 
@@ -125,8 +130,10 @@ def test_the_forecast_covers_every_known_warehouse_and_day(spark, any_dir):
 
 
 def test_the_forecast_beats_the_recent_mean(spark, large_dir):
-    recent = [volume for (_, day), volume in daily_volumes(large_dir).items() if date(2025, 4, 3) <= day < date(2025, 5, 1)]
-    totals = queries.forecast_daily_volume(spark, large_dir).groupBy("forecast_day").sum("actual_volume", "forecast_volume")
+    since, start = date(2025, 4, 3), date(2025, 5, 1)
+    recent = [volume for (_, day), volume in daily_volumes(large_dir).items() if since <= day < start]
+    per_day = queries.forecast_daily_volume(spark, large_dir).groupBy("forecast_day")
+    totals = per_day.sum("actual_volume", "forecast_volume")
     actual, forecast = np.array([row[1:] for row in totals.collect()]).T
     assert np.abs(actual - forecast).mean() <= 0.7 * np.abs(actual - sum(recent) / 28).mean()
 

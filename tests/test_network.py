@@ -15,7 +15,8 @@ from tests.comparing import assert_same_rows, sql_rows
 
 
 def moves(data_dir):
-    rows = sql_rows(data_dir, "SELECT shipment_id, last_updated, current_country, current_postal_code FROM delivery_status")
+    columns = "shipment_id, last_updated, current_country, current_postal_code"
+    rows = sql_rows(data_dir, f"SELECT {columns} FROM delivery_status")
     scans = sorted({row for row in rows if None not in row})
     return [
         (one[0], one[2:], other[2:], (other[1] - one[1]).total_seconds() / 3600)

@@ -152,7 +152,8 @@ def test_encoded_events_are_plain_json_with_every_field(spark, request, data):
         members = json.loads(message.payload)
         assert list(members) == EVENT.names
         assert members["shipment_id"] == message.shipment_id
-        assert members["last_updated"] is None or datetime.fromisoformat(members["last_updated"]) == message.last_updated
-        assert members["origin_address"] is None or list(members["origin_address"]) == ["address", "postal_code", "country"]
+        time, origin = members["last_updated"], members["origin_address"]
+        assert (time and datetime.fromisoformat(time)) == message.last_updated
+        assert origin is None or list(origin) == ["address", "postal_code", "country"]
         assert all(members[name] is None or len(members[name]) == 10 for name in DATE_ONLY_FIELDS)
     assert_same_rows(parse_events(written.select("payload")), at_midnight(events))

@@ -17,7 +17,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
 
 
 def test_a_shipment_counts_once_per_status_row(spark):
-    shipments = frame(spark, SHIPMENTS.schema, [{"shipment_id": "S1", "insurance_coverage": 100.0}, {"shipment_id": "S1"}])
+    stored_twice = [{"shipment_id": "S1", "insurance_coverage": 100.0}, {"shipment_id": "S1"}]
+    shipments = frame(spark, SHIPMENTS.schema, stored_twice)
     statuses = frame(spark, DELIVERY_STATUS.schema, [{"shipment_id": "S1", "delivery_penalty": 1.0}] * 3)
     assert_same_rows(operational.insurance_vs_penalty_costs(shipments, statuses), [(300.0, 6.0)])
     assert_same_rows(operational.delivery_attempts_per_shipment(statuses), [("S1", 3)])
@@ -42,7 +43,8 @@ def test_equal_top_customers_are_chosen_by_id(spark):
     # The names are made up for the test.
     people = [{"customer_id": key, "first_name": "Ann", "last_name": None if key == "C00" else "Lee"} for key in ids]
     shipments = frame(spark, SHIPMENTS.schema, [{"customer_id": key, "revenue_generated": 5.0} for key in ids])
-    top = operational.top_revenue_generating_customers(frame(spark, CUSTOMERS.schema, people[::-1]), shipments).collect()
+    customers = frame(spark, CUSTOMERS.schema, people[::-1])
+    top = operational.top_revenue_generating_customers(customers, shipments).collect()
     assert [row.customer_id for row in top] == ids[:10]
     assert [row.customer_name for row in top[:2]] == [None, "Ann Lee"]
 

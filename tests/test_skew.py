@@ -36,7 +36,10 @@ def skewed(spark):
 @pytest.fixture
 def fixed_partitions(spark):
     """At this size, Spark would otherwise broadcast every join and merge all partitions into one."""
-    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
         yield
 
 

@@ -115,7 +115,8 @@ def test_the_live_report_survives_crashes_between_its_writes(spark, awkward_dir,
         store = TableStore(spark, settings.zone("store"), awkward_dir)
         report = LiveRevenueReport(store, settings.zone("reports"))
         report.publish_start()
-        TableLoader(store, settings.zone("progress"), [SHIPMENTS, SHIPMENT_METADATA], report.update).catch_up(settings.topic)
+        loader = TableLoader(store, settings.zone("progress"), [SHIPMENTS, SHIPMENT_METADATA], report.update)
+        loader.catch_up(settings.topic)
         return report
 
     replay_with_crashes(launch)
@@ -148,10 +149,12 @@ def test_quarantined_messages_are_archived_but_reach_no_table(spark, awkward_dir
     sent = read_table(spark, awkward_dir, "shipment_messages")
     settings.topic.publish(sent)
     run_ingest(spark, replace(settings, quarantine=True))
-    store, rejected = settings.open_store(spark), sql_rows(awkward_dir, f"SELECT msg_offset, reason FROM ({REJECTED_MESSAGES})")
+    store = settings.open_store(spark)
+    rejected = sql_rows(awkward_dir, f"SELECT msg_offset, reason FROM ({REJECTED_MESSAGES})")
     assert_same_rows(store.read("quarantine").select("msg_offset", "reason"), rejected)
     assert read_archive(spark, settings).count() == sent.count()
-    assert store.read("delivery_status").count() == store.read("shipment_metadata").count() == sent.count() - len(rejected)
+    for history in ("delivery_status", "shipment_metadata"):
+        assert store.read(history).count() == sent.count() - len(rejected)
 
 
 class OffsetRecorder(StreamJob):
