@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.analytics.tracking import consecutive_scans
+from freightloom.functions.measures import percentage
 from freightloom.functions.times import hours_between
 from freightloom.operators.graph import page_rank, shortest_paths
+from freightloom.schema import DELAYED
 from freightloom.sources.scratch import materialize
 
+DELAY_CAUSES = ("weather", "customs", "traffic")
+
 
 def moves(delivery_status: DataFrame) -> DataFrame:
     """Each step of a shipment from one location (``source``) to another (``target``), and its ``hours``."""
@@ -40,3 +44,23 @@ def fastest_routes(delivery_status: DataFrame) -> DataFrame:
     departures = links.groupBy(F.col("source").alias("node")).agg(F.sum("legs").alias("legs"))
     busiest = departures.orderBy(F.desc("legs"), "node").limit(1)
     return shortest_paths(links.drop("legs"), busiest).selectExpr("node.*", "least_cost AS best_hours", "fewest_links")
+
+
+def delay_hotspots(delivery_status: DataFrame) -> DataFrame:
+    """Per location, the shipments scanned there, and how many of them were held up there and why.
+
+    Shipments are counted, not scans, so that a container which reports every minute counts as one.
+    """
+    is_held = F.col("current_status") == DELAYED
+    holdups = {"delayed": is_held} | {cause: is_held & (F.col("delay_reason") == cause) for cause in DELAY_CAUSES}
+    visits = (
+        delivery_status.withColumnsRenamed({"current_country": "country", "current_postal_code": "postal_code"})
+        .where("shipment_id IS NOT NULL AND country IS NOT NULL AND postal_code IS NOT NULL")
+        .groupBy("country", "postal_code", "shipment_id")
+        .agg(*[F.bool_or(happened).alias(name) for name, happened in holdups.items()])
+    )
+    return (
+        visits.groupBy("country", "postal_code")
+        .agg(F.count("*").alias("n_shipments"), *[F.count_if(name).alias(name) for name in holdups])
+        .withColumn("delayed_percentage", percentage(F.col("delayed"), F.col("n_shipments")))
+    )

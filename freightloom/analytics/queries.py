@@ -42,6 +42,11 @@ def cold_chain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.cold_chain_exposure(*read_tables(spark, data_dir, "shipments", "delivery_status"))
 
 
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and when all shipments of each order arrived."""
+    return tracking.order_fulfilment(*read_tables(spark, data_dir, "shipments", "delivery_status"))
+
+
 def lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time delivery per origin, destination and transport mode."""
     return performance.lane_performance(*read_tables(spark, data_dir, "shipments", "delivery_status"))
@@ -107,6 +112,11 @@ def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.fastest_routes(read_table(spark, data_dir, "delivery_status"))
 
 
+def delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in the network shipments are held up, and why."""
+    return network.delay_hotspots(read_table(spark, data_dir, "delivery_status"))
+
+
 def shipment_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table with one row per shipment to scratch, and return it."""
     return revenue.write_shipment_summary(scratch_store(spark, data_dir))

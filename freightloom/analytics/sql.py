@@ -95,6 +95,30 @@ WHERE current_status = 'delayed'
 GROUP BY shipment_id
 """
 
+ORDER_FULFILMENT = """
+WITH parts AS (
+    SELECT order_id, shipment_id, bool_or(current_status = 'delivered') AS arrived,
+        min(last_updated) FILTER (current_status = 'delivered') AS arrived_at
+    FROM shipments LEFT JOIN delivery_status USING (shipment_id)
+    WHERE order_id IS NOT NULL AND shipment_id IS NOT NULL GROUP BY ALL)
+SELECT order_id, count(*) AS n_shipments, count(*) FILTER (arrived) AS delivered,
+    min(arrived_at) AS first_delivered_at, if(delivered = n_shipments, max(arrived_at), NULL) AS completed_at,
+    date_diff('microsecond', first_delivered_at, completed_at) / 3.6e9 AS split_hours
+FROM parts GROUP BY order_id
+"""
+
+DELAY_HOTSPOTS = """
+SELECT current_country AS country, current_postal_code AS postal_code, count(DISTINCT shipment_id) AS n_shipments,
+    count(DISTINCT shipment_id) FILTER (current_status = 'delayed') AS delayed,
+    count(DISTINCT shipment_id) FILTER (current_status = 'delayed' AND delay_reason = 'weather') AS weather,
+    count(DISTINCT shipment_id) FILTER (current_status = 'delayed' AND delay_reason = 'customs') AS customs,
+    count(DISTINCT shipment_id) FILTER (current_status = 'delayed' AND delay_reason = 'traffic') AS traffic,
+    100e0 * delayed / n_shipments AS delayed_percentage
+FROM delivery_status
+WHERE shipment_id IS NOT NULL AND current_country IS NOT NULL AND current_postal_code IS NOT NULL
+GROUP BY current_country, current_postal_code
+"""
+
 LANE_PERFORMANCE = """
 WITH outcomes AS (
     SELECT origin_country, destination_country, transport_mode, shipment_id,

@@ -11,7 +11,9 @@ from freightloom.functions.delivery import delivery_time, is_delivered
 from freightloom.functions.times import exact_seconds_between, hours_between, to_hours
 from freightloom.operators.calendar import fill_with_zeros
 from freightloom.operators.dedup import first_per_key
+from freightloom.operators.joins import salted_join
 from freightloom.operators.runs import runs_of_equal_values
+from freightloom.operators.skew import HotKeys
 from freightloom.operators.sliced_window import OrderedWindow, following, per_key_in_order, previous
 from freightloom.schema import DELAYED, DELIVERED, SENSITIVE
 
@@ -171,6 +173,29 @@ def cold_chain_exposure(shipments: DataFrame, delivery_status: DataFrame) -> Dat
     )
 
 
+def order_fulfilment(shipments: DataFrame, delivery_status: DataFrame) -> DataFrame:
+    """Per order, how many of its shipments have arrived. The customer waits for the last of them.
+
+    ``completed_at`` and ``split_hours``, the wait from the first delivery to the last, are null until then.
+    """
+    deliveries = delivery_status.where(is_delivered()).groupBy("shipment_id").agg(
+        F.count("*").alias("reports"), F.min("last_updated").alias("delivered_at")
+    )
+    parts = shipments.select("order_id", "shipment_id").dropna()
+    hot_ids = HotKeys.find(parts, "shipment_id")
+    return (
+        salted_join(parts.distinct(), deliveries, "shipment_id", hot_ids, spread_by="order_id", how="left")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("n_shipments"),
+            F.count("reports").alias("delivered"),
+            F.min("delivered_at").alias("first_delivered_at"),
+            F.when(F.count("reports") == F.count("*"), F.max("delivered_at")).alias("completed_at"),
+        )
+        .withColumn("split_hours", hours_between(F.col("first_delivered_at"), F.col("completed_at")))
+    )
+
+
 def _scans(delivery_status: DataFrame, *columns: str) -> DataFrame:
     """The id, time and ``columns`` of the status rows in which none of them is null."""
     names = ("shipment_id", "last_updated", *columns)

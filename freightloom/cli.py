@@ -6,20 +6,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from freightloom.analytics.catalog import ANALYSES
 from freightloom.analytics.revenue import write_shipment_summary
-from freightloom.config import Settings
+from freightloom.config import Settings, SettingsError
 from freightloom.events.cleaning import clean_events
+from freightloom.events.encoding import encode_events, write_payload_lines
 from freightloom.loading.backfill import backfill_from_archive
 from freightloom.loading.compaction import compact_status_history
 from freightloom.loading.loads import Batch, load_batch
 from freightloom.loading.repair import repair_keyed_tables
 from freightloom.plans.export import export_zones
-from freightloom.plans.refresh import refresh_historical, refresh_operational
+from freightloom.plans.refresh import publish_reports, refresh_historical, refresh_operational
 from freightloom.plans.whole_flow import messages_to_reports
 from freightloom.quality.checks import quality_report
 from freightloom.reports.catalog import register_views
 from freightloom.schema import EVENT, STORED_TABLES
 from freightloom.session import RECOMMENDED_SETTINGS
+from freightloom.sources.store import TableStore
+from freightloom.sources.topic import KafkaTopic
+from freightloom.sources.warehouse import Store
 from freightloom.streaming import dashboards, fleet, shipment_watch, topic_health
 from freightloom.streaming.archive import read_archive
 from freightloom.streaming.ingest import run_ingest
@@ -27,7 +32,7 @@ from freightloom.streaming.job import await_all
 from freightloom.streaming.monitor import Monitor
 
 CHECKS_FAILED = 3
-"""The exit status of a job that found failing quality checks. Errors exit with 1, bad usage with 2."""
+"""The exit status of a job that found failing quality checks. Errors exit with 1, bad usage or settings with 2."""
 
 MONITORS: dict[str, type[Monitor]] = {
     "latest-status": shipment_watch.LatestStatus,
@@ -37,6 +42,7 @@ MONITORS: dict[str, type[Monitor]] = {
     "vehicle-sessions": fleet.VehicleSessions,
     "hourly-status-counts": dashboards.HourlyStatusCounts,
     "sliding-ontime-rate": dashboards.SlidingOnTimeRate,
+    "revenue-by-region": dashboards.RevenueByRegion,
     "dedup-messages": topic_health.MessageDeduplicator,
     "arrival-lag": topic_health.ArrivalLag,
 }
@@ -53,9 +59,20 @@ def load(spark: SparkSession, settings: Settings, events: str, label: str) -> No
     print(load_batch(batch, settings.open_store(spark)))
 
 
+def send(spark: SparkSession, settings: Settings, events: str, folder: str | None) -> None:
+    """Encode a Parquet table of typed events as JSON messages, and write them to Kafka or a folder."""
+    payloads = encode_events(spark.read.schema(EVENT).parquet(events))
+    if folder is not None:
+        write_payload_lines(payloads, folder)
+    elif isinstance(settings.topic, KafkaTopic):
+        settings.topic.publish(payloads)
+    else:
+        raise SettingsError("Give --folder, or a Kafka 'topic' in the settings")
+
+
 def check(spark: SparkSession, settings: Settings) -> int:
     """Run the checks that gate a refresh."""
-    results = quality_report(settings.open_store(spark).read_stored_tables()).collect()
+    results = quality_report(_filled(settings.open_store(spark)).read_stored_tables()).collect()
     for result in results:
         print(f"{result.table_name}.{result.column_name} {result.check_name}: {result.failures} failures")
     return CHECKS_FAILED if any(result.failures for result in results) else 0
@@ -64,7 +81,7 @@ def check(spark: SparkSession, settings: Settings) -> int:
 def refresh(spark: SparkSession, settings: Settings, reports: str) -> int:
     """Check the stored tables and, if they pass, publish one set of reports."""
     job = refresh_operational if reports == "operational" else refresh_historical
-    return CHECKS_FAILED if job(settings.open_store(spark), settings.open_reports(spark)).failures else 0
+    return CHECKS_FAILED if job(_filled(settings.open_store(spark)), settings.open_reports(spark)).failures else 0
 
 
 def run_all(spark: SparkSession, settings: Settings) -> int:
@@ -72,10 +89,9 @@ def run_all(spark: SparkSession, settings: Settings) -> int:
     return CHECKS_FAILED if messages_to_reports(spark, settings).failures else 0
 
 
-def export(spark: SparkSession, settings: Settings) -> None:
+def export(spark: SparkSession, settings: Settings, file_format: str) -> None:
     """Write the stored tables and all reports to the export zone, and list the folders to hand over."""
-    store = settings.open_store(spark)
-    for zone in export_zones(store, settings.zone("export"), settings.file_format, settings.file_options).values():
+    for zone in export_zones(_filled(settings.open_store(spark)), settings.zone("export"), file_format).values():
         for name in zone.names():
             print(*zone.table(name).current_paths())
 
@@ -87,12 +103,12 @@ def backfill(spark: SparkSession, settings: Settings) -> None:
 
 def repair(spark: SparkSession, settings: Settings) -> None:
     """Remove null and repeated keys from customers and shipments."""
-    repair_keyed_tables(settings.open_folder_store(spark))
+    repair_keyed_tables(_filled(settings.open_folder_store(spark)))
 
 
 def compact(spark: SparkSession, settings: Settings) -> None:
     """Rewrite the status history without replayed rows."""
-    compact_status_history(settings.open_folder_store(spark))
+    compact_status_history(_filled(settings.open_folder_store(spark)))
 
 
 def merge_files(spark: SparkSession, settings: Settings) -> None:
@@ -108,18 +124,25 @@ def merge_files(spark: SparkSession, settings: Settings) -> None:
 
 def summarise(spark: SparkSession, settings: Settings) -> None:
     """Rebuild the table with one row per shipment."""
-    write_shipment_summary(settings.open_folder_store(spark))
+    write_shipment_summary(_filled(settings.open_folder_store(spark)))
+
+
+def analyse(spark: SparkSession, settings: Settings, name: str) -> None:
+    """Publish one analysis beside the reports. Analyses allow for repeated rows, so no check blocks them."""
+    tables = _filled(settings.open_store(spark)).read_stored_tables()
+    publish_reports(tables, settings.open_reports(spark), [ANALYSES[name]])
 
 
 def monitor(spark: SparkSession, settings: Settings, name: str) -> None:
     """Keep one live result up to date from the topic."""
-    job = MONITORS[name](spark, f"{settings.zone('monitors')}/{name}")
+    kind, store = MONITORS[name], settings.open_store(spark)
+    job = kind(spark, f"{settings.zone('monitors')}/{name}", *map(store.read, kind.stored_inputs))
     await_all([job.start(settings.require_topic(), settings.load_trigger)])
 
 
 def sql(spark: SparkSession, settings: Settings, statement: str, show: int) -> None:
     """Run Spark SQL, with the stored tables and all reports as views."""
-    register_views(settings.open_store(spark).read_stored_tables())
+    register_views(_filled(settings.open_store(spark)).read_stored_tables())
     spark.sql(statement).show(show, truncate=False)
 
 
@@ -133,10 +156,15 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    for job in (ingest, check, run_all, export, backfill, repair, compact, merge_files, summarise):
+    for job in (ingest, check, run_all, backfill, repair, compact, merge_files, summarise):
         add(job)
     add(refresh).add_argument("reports", choices=["operational", "historical"])
     add(monitor).add_argument("name", choices=list(MONITORS))
+    add(analyse).add_argument("name", choices=list(ANALYSES))
+    add(export).add_argument("--file-format", choices=["parquet", "orc", "json", "csv"], default="parquet")
+    send_command = add(send)
+    send_command.add_argument("events", help="the path of the events")
+    send_command.add_argument("--folder", help="write text files with one message per line here")
     load_command = add(load)
     load_command.add_argument("events", help="the path of the events")
     load_command.add_argument("--label", required=True, help="a name for this batch")
@@ -147,9 +175,21 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(build_parser().parse_args(argv))
-    job, settings = arguments.pop("job"), Settings.from_file(arguments.pop("settings"))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    job = arguments.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("freightloom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"freightloom {job.__name__}").config(map=RECOMMENDED_SETTINGS).getOrCreate()
-    return job(spark, settings, **arguments) or 0
+    builder = SparkSession.builder.appName(f"freightloom {job.__name__}").config(map=RECOMMENDED_SETTINGS)
+    try:
+        settings = Settings.from_file(arguments.pop("settings"))
+        return job(builder.getOrCreate(), settings, **arguments) or 0
+    except SettingsError as error:
+        parser.error(str(error))
+
+
+def _filled(store: Store) -> Store:
+    """A missing table reads as empty, so a misspelt path would pass every check and publish empty reports."""
+    if isinstance(store, TableStore) and not any(store.table(name).exists() for name in STORED_TABLES):
+        raise SettingsError(f"Nothing has been loaded into {store.root}")
+    return store

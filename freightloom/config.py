@@ -16,9 +16,14 @@ AVAILABLE_NOW = "available-now"
 """In place of a trigger interval: process what has arrived, then stop."""
 
 _TOPIC_KINDS = {"kafka": KafkaTopic, "folder": FolderTopic}
+_TABLE_FORMATS = ("parquet", "orc")
 _ZONES = ("store", "archive", "progress", "reports", "export", "monitors")
 
 
+class SettingsError(ValueError):
+    """The settings are unreadable, or do not suit the job."""
+
+
 @dataclass(frozen=True)
 class Settings:
     root: str
@@ -30,6 +35,7 @@ class Settings:
     """A data folder with the rows that the stored tables start with."""
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
+    """For the stored tables and the reports. The format must carry its own schema."""
     warehouse: Warehouse | None = None
     """Where to keep the stored tables instead of the store zone."""
     report_database: str | None = None
@@ -41,9 +47,11 @@ class Settings:
 
     def __post_init__(self):
         if unknown := set(self.zones) - set(_ZONES):
-            raise ValueError(f"Unknown zones {sorted(unknown)}; the zones are {list(_ZONES)}")
+            raise SettingsError(f"Unknown zones {sorted(unknown)}; the zones are {list(_ZONES)}")
+        if self.file_format not in _TABLE_FORMATS:
+            raise SettingsError(f"The 'file_format' must be one of {list(_TABLE_FORMATS)}, not {self.file_format!r}")
         if self.warehouse is not None and self.base_dir is not None:
-            raise ValueError("Tables in a warehouse cannot start from a 'base_dir'")
+            raise SettingsError("Tables in a warehouse cannot start from a 'base_dir'")
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> "Settings":
@@ -53,7 +61,7 @@ class Settings:
             topic = dict(values["topic"])
             kind = topic.pop("kind", None)
             if kind not in _TOPIC_KINDS:
-                raise ValueError(f"The topic's kind must be one of {list(_TOPIC_KINDS)}, not {kind!r}")
+                raise SettingsError(f"The topic's kind must be one of {list(_TOPIC_KINDS)}, not {kind!r}")
             values["topic"] = _TOPIC_KINDS[kind](**topic)
         if "warehouse" in values:
             values["warehouse"] = Warehouse(**values["warehouse"])
@@ -61,14 +69,17 @@ class Settings:
 
     @classmethod
     def from_file(cls, path: str) -> "Settings":
-        return cls.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            return cls.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+        except (OSError, TypeError, ValueError) as error:
+            raise SettingsError(f"{path}: {error}") from error
 
     def zone(self, name: str) -> str:
         return self.zones.get(name, f"{self.root}/{name}")
 
     def require_topic(self) -> Topic:
         if self.topic is None:
-            raise ValueError("This job needs a 'topic' in the settings")
+            raise SettingsError("This job needs a 'topic' in the settings")
         return self.topic
 
     def open_store(self, spark: SparkSession) -> Store:
@@ -80,7 +91,7 @@ class Settings:
     def open_folder_store(self, spark: SparkSession) -> TableStore:
         """The stored tables, for a job that rewrites them, which a connector cannot do safely."""
         if self.warehouse is not None:
-            raise ValueError("This job rewrites tables, so it cannot run on a 'warehouse'")
+            raise SettingsError("This job rewrites tables, so it cannot run on a 'warehouse'")
         return TableStore(spark, self.zone("store"), self.base_dir, self.file_format, self.file_options)
 
     def open_reports(self, spark: SparkSession) -> TableStore:

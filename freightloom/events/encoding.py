@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightloom.functions.times import WHOLE_TIMESTAMPS
 from freightloom.schema import EVENT
 
 DATE_ONLY_FIELDS = ("estimated_delivery_date", "actual_delivery_date")
-
-# Left to itself, Spark omits null members and cuts times to milliseconds.
-WIRE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+WIRE_FORMAT = {"ignoreNullFields": "false", **WHOLE_TIMESTAMPS}
 
 
 def encode_events(events: DataFrame) -> DataFrame:

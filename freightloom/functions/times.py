@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 
+# An option for JSON and CSV, in which Spark otherwise cuts times to milliseconds.
+WHOLE_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_OF_DAY = r"[T ]\d\d(:\d\d(:\d\d(\.\d+)?)?)?"
 _ZONE = r"(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)\z"

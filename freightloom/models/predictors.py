@@ -20,9 +20,14 @@ from freightloom.sources.scratch import materialize
 
 # Hashing needs no dictionary, so dirty or unseen categories can neither grow the model nor fail a row.
 CATEGORY_BUCKETS = 512
-REGULARISATION = 0.002
+
+# The classifier's prior has a fixed strength: it tames rare categories, and fades as the examples grow.
+PRIOR_STRENGTH = 20
 MAX_ITERATIONS = 15
 
+# The regressions are solved in one pass, and need only enough of a penalty to allow for unused buckets.
+RIDGE = 0.002
+
 _ABROAD = "string(origin_country != destination_country)"
 _CATEGORIES = {
     "service": "trim(shipment_type)",
@@ -90,16 +95,16 @@ class Predictor:
         Amounts are learned as logarithms. Effects then multiply, as tariffs do, a tenfold outlier has
         little pull, and the prediction approximates the median rather than the mean.
         """
-        if self.is_probability:
-            label = f"double({self.outcome})"
-            learner = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS)
-        else:
-            label = f"ln(1 + greatest({self.outcome}, 0))"
-            learner = GeneralizedLinearRegression(regParam=REGULARISATION)
+        label = f"double({self.outcome})" if self.is_probability else f"ln(1 + greatest({self.outcome}, 0))"
         labelled = examples.where(f"{self.outcome} IS NOT NULL").selectExpr("*", f"{label} AS label")
         usable = labelled.where("label < double('inf')")
-        if usable.isEmpty():
+        size = usable.count()
+        if size == 0:
             return PipelineModel([_add_columns({"prediction": "0D"})])
+        if self.is_probability:
+            learner = LogisticRegression(regParam=PRIOR_STRENGTH / size, standardization=False, maxIter=MAX_ITERATIONS)
+        else:
+            learner = GeneralizedLinearRegression(regParam=RIDGE)
         features = [
             _add_columns({**_CATEGORIES, **self.numbers}),
             FeatureHasher(numFeatures=CATEGORY_BUCKETS, inputCols=list(_CATEGORIES), outputCol="categories"),

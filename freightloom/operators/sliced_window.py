@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from freightloom.functions.times import WHOLE_TIMESTAMPS
 from freightloom.operators import skew
 
 _SLICE = "_slice"
-_EXACT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -172,7 +172,8 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row
         .groupBy("point._key")
         .agg(F.expr("sort_array(collect_list(point)) AS points"))
         .where(f"size(points) >= {step}")
-        .select(F.to_json(F.expr(f"transform(sequence({step}, size(points), {step}), n -> points[n - 1])"), _EXACT))
+        .selectExpr(f"transform(sequence({step}, size(points), {step}), n -> points[n - 1]) AS cuts")
+        .select(F.to_json("cuts", WHOLE_TIMESTAMPS))
         .collect()
     )
     return [cut for (text,) in found for cut in json.loads(text)]
@@ -186,7 +187,7 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cu
     """
     point = _point(keys, order)
     cut_type = ArrayType(rows.select(point).schema[0].dataType)
-    in_order = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, _EXACT))
+    in_order = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, WHOLE_TIMESTAMPS))
 
     def advance(passed: Column, stride: Column) -> Column:
         reach = passed + stride

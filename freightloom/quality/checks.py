@@ -1,10 +1,12 @@
 """The declared checks on the stored tables, which enforce no constraint of their own.
 
-Uniqueness and not-null checks gate the report refreshes. Accepted values only inform. All values compare
-exactly: case and white space matter, and empty text is not null.
+Uniqueness and not-null checks gate the report refreshes. Accepted values and ranges only inform. All
+values compare exactly: case and white space matter, and empty text is not null.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,24 @@ ACCEPTED_VALUES = {
     },
 }
 
+# The least and greatest value that senders may give each measure.
+VALUE_RANGES = {
+    "shipments": {
+        "shipment_weight": (0.5, 50),
+        "shipment_length": (10, 100),
+        "shipment_width": (10, 100),
+        "shipment_height": (10, 100),
+        "shipment_cost": (10, 500),
+        "revenue_generated": (50, 1000),
+        "insurance_coverage": (0, 10_000),
+    },
+    "delivery_status": {
+        "delivery_attempts": (0, 3),
+        "delivery_penalty": (0, 100),
+        "distance_traveled": (0, 5000),
+    },
+}
+
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null ``key_value`` that occurs more than once in ``column``, with its ``n_records``."""
@@ -67,6 +87,26 @@ def check_accepted_values(rows: DataFrame, accepted: Mapping[str, Sequence[str]]
     )
 
 
+def check_value_ranges(rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """Count the values below and above each column's range, with their extremes. NaN counts as above."""
+    measures = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(F.col(name) < least, "below").when(F.col(name) > greatest, "above").alias("side"),
+            F.col(name).alias("value"),
+        )
+        for name, (least, greatest) in ranges.items()
+    ]
+    any_outside = reduce(or_, [~F.col(name).between(*bounds) for name, bounds in ranges.items()])
+    return (
+        rows.where(any_outside)
+        .select(F.inline(F.array(*measures)))
+        .where("side IS NOT NULL")
+        .groupBy("column_name", "side")
+        .agg(F.count("*").alias("n_records"), F.min("value").alias("least"), F.max("value").alias("greatest"))
+    )
+
+
 def repeated_keys(tables: Tables) -> DataFrame:
     """The customer and shipment ids that are stored more than once."""
     found = {name: check_unique(tables[name], STORED_TABLES[name].key) for name in REQUIRED_COLUMNS}
@@ -93,6 +133,12 @@ def unknown_categories(tables: Tables) -> DataFrame:
     return stack_named(found, "table_name")
 
 
+def implausible_values(tables: Tables) -> DataFrame:
+    """The measures that would distort sums and means, such as negative revenue or a tenfold cost."""
+    found = {name: check_value_ranges(tables[name], ranges) for name, ranges in VALUE_RANGES.items()}
+    return stack_named(found, "table_name")
+
+
 def quality_report(tables: Tables) -> DataFrame:
     """The ``failures`` of every gating check: repeated values for ``unique``, rows for ``not_null``."""
     reports = {

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.quality import checks, profile, reconcile
+from freightloom.quality import checks, gaps, profile, reconcile
 from freightloom.sources.datasets import read_stored_tables, read_table
 
 
@@ -21,6 +21,16 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unknown_categories(read_stored_tables(spark, data_dir, checks.ACCEPTED_VALUES))
 
 
+def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored measures lie outside their plausible ranges, and how far."""
+    return checks.implausible_values(read_stored_tables(spark, data_dir, checks.VALUE_RANGES))
+
+
+def status_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which far fewer status rows were stored than usual."""
+    return gaps.status_history_gaps(read_table(spark, data_dir, "delivery_status"))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of each check that gates a refresh."""
     return checks.quality_report(read_stored_tables(spark, data_dir, checks.REQUIRED_COLUMNS))

@@ -1,5 +1,7 @@
 """What the exact checks return, as plain DuckDB SQL. The tests compare the Spark jobs with it."""
 
+from freightloom.quality.checks import VALUE_RANGES
+
 REPEATED_KEYS = """
 SELECT table_name, key_value, count(*) AS n_records
 FROM (SELECT 'customers' AS table_name, customer_id AS key_value FROM customers
@@ -63,3 +65,29 @@ FROM booked FULL JOIN tracked USING (shipment_id) FULL JOIN handled USING (shipm
 WHERE shipment_id IS NOT NULL
   AND (shipment_rows <> 1 OR status_rows = 0 OR status_rows <> metadata_rows OR unknown_customer)
 """
+
+_MEASURES = " UNION ALL ".join(
+    f"SELECT '{table}', '{column}', {column}, {low}, {high} FROM {table}"
+    for table, ranges in VALUE_RANGES.items()
+    for column, (low, high) in ranges.items()
+)
+
+IMPLAUSIBLE_VALUES = f"""
+SELECT table_name, column_name, if(value < low, 'below', 'above') AS side, count(*) AS n_records,
+    min(value) AS "least", max(value) AS "greatest"
+FROM ({_MEASURES}) AS measures (table_name, column_name, value, low, high)
+WHERE value NOT BETWEEN low AND high GROUP BY ALL
+"""
+
+STATUS_HISTORY_GAPS = """
+WITH calendar AS (
+    SELECT unnest(generate_series(min(last_updated)::DATE, max(last_updated)::DATE, INTERVAL 1 DAY))::DATE AS status_day
+    FROM delivery_status),
+days AS (
+    SELECT status_day, count(last_updated) AS status_rows
+    FROM calendar LEFT JOIN delivery_status ON last_updated::DATE = status_day GROUP BY status_day)
+SELECT days.status_day, days.status_rows, median(earlier.status_rows) AS expected_rows
+FROM days JOIN days AS earlier ON days.status_day - earlier.status_day IN (7, 14, 21, 28)
+GROUP BY days.status_day, days.status_rows
+HAVING expected_rows >= 5 AND days.status_rows < expected_rows / 2
+"""

@@ -23,6 +23,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from freightloom.functions.times import WHOLE_TIMESTAMPS
 from freightloom.operators.stacking import no_rows
 from freightloom.sources.files import Folder
 
@@ -30,6 +31,20 @@ _LOAD_NAME = re.compile(r"(\d+)-(\d+)-v(\d+)-([\w.-]+)")
 _FINISHED_MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What the text formats need in order to give back microseconds, line breaks, outer spaces and empty text.
+_FORMAT_OPTIONS = {
+    "json": WHOLE_TIMESTAMPS,
+    "csv": {
+        **WHOLE_TIMESTAMPS,
+        "header": "true",
+        "multiLine": "true",
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -79,7 +94,7 @@ class FolderTable:
         self._folder = Folder(spark, path)
         self._base = base
         self._format = file_format
-        self._options = dict(options or {})
+        self._options = {**_FORMAT_OPTIONS.get(file_format, {}), **(options or {})}
         self._merge_every = merge_every
         self._finished: set[Load] = set()
 

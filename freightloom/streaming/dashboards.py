@@ -106,6 +106,8 @@ class RevenueByRegion(Monitor):
     A shipment counts once, with its first message. The stored region wins over the one in the message.
     """
 
+    stored_inputs = ("shipments", "customers")
+
     def __init__(self, spark: SparkSession, folder: str, shipments: DataFrame, customers: DataFrame):
         super().__init__(spark, folder)
         self._shipments = shipments

@@ -17,7 +17,7 @@ from freightloom.sources.datasets import read_table, read_tables
 from freightloom.sources.scratch import scratch_folder
 from freightloom.sources.store import scratch_store
 from freightloom.sources.topic import LATEST, LIVE_BATCH_MESSAGES, FolderTopic
-from freightloom.streaming import dashboards, fleet, shipment_watch, topic_health
+from freightloom.streaming import dashboards, drill, fleet, shipment_watch, topic_health
 from freightloom.streaming.archive import read_archive, start_archive
 from freightloom.streaming.ingest import TableLoader, run_ingest
 from freightloom.streaming.job import StreamJob, await_all, start_query
@@ -56,6 +56,13 @@ def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return _key_counts(spark, settings)
 
 
+def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest into an empty store through an outage, and count each shipment's rows. None may be lost or repeated."""
+    settings = replay_settings(spark)
+    drill.ingest_through_outage(_messages(spark, data_dir), settings)
+    return drill.rows_per_shipment(settings.open_store(spark))
+
+
 def stream_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``customers`` after each new customer's first message has been added to the stored rows."""
     return _load_one_table(spark, data_dir, CUSTOMERS, base_dir=data_dir).where("customer_id IS NOT NULL")

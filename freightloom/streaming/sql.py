@@ -38,6 +38,12 @@ UNION ALL SELECT 'shipment_metadata', count(shipment_id), count(DISTINCT shipmen
 FROM (SELECT shipment_id FROM shipment_metadata UNION ALL SELECT shipment_id FROM messages)
 """
 
+ROWS_PER_SHIPMENT = f"""
+SELECT shipment_id, 1::BIGINT AS shipment_rows, first(customer_id ORDER BY msg_offset) AS customer_id,
+    count(*) AS status_rows, count(*) AS metadata_rows
+FROM ({CLEANED_MESSAGES}) WHERE shipment_id IS NOT NULL GROUP BY shipment_id
+"""
+
 REVENUE_AND_COST_AFTER_INGEST = f"""
 {_WITH_MESSAGES},
 all_shipments AS ({_keyed_table(SHIPMENTS)}),

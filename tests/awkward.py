@@ -44,12 +44,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
     sent = _messages(chance, 600)
     return tables | {
+        "delivery_status": [row for row in tables["delivery_status"] if not _is_in_outage(row)],
         "shipment_events": _with_copies(chance, [{}, *(_row(chance, EVENT) for _ in range(200))]),
         "shipment_messages": chance.sample(sent, len(sent)),
         "archived_payloads": [{"payload": row["payload"] and row["payload"].decode()} for row in sent[:200]],
     }
 
 
+def _is_in_outage(row: dict) -> bool:
+    return "last_updated" in row and row["last_updated"].day == 14
+
+
 def _with_copies(chance: random.Random, rows: list[dict]) -> list[dict]:
     rows = rows + chance.choices(rows, k=len(rows) // 8)
     return chance.sample(rows, len(rows))

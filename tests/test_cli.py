@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from freightloom import cli
-from freightloom.config import AVAILABLE_NOW, Settings
+from freightloom.config import AVAILABLE_NOW, Settings, SettingsError
 from freightloom.sources.topic import KafkaTopic
 from freightloom.streaming.shipment_watch import DelayAlerts
 from tests.building import column, messages, write_data_dir
@@ -51,6 +51,9 @@ def test_a_bad_message_blocks_the_refresh_until_the_tables_are_repaired(spark, s
     assert column(settings.open_store(spark).read("shipment_summary"), "status_events") == [1]
     assert DelayAlerts(spark, f"{settings.zone('monitors')}/delay-alerts").result().count() == 1
 
+    assert run("analyse", "latest_shipment_status") == 0
+    assert column(settings.open_reports(spark).read("latest_shipment_status"), "current_status") == ["delayed", None]
+
     run("sql", "SELECT concat(transport_mode, '=', total_revenue) FROM revenue_vs_cost_by_transport_mode")
     assert "air=5.0" in capsys.readouterr().out
 
@@ -65,6 +68,13 @@ def test_bulk_loads_are_labelled_and_their_files_can_be_merged(spark, settings,
     assert "delivery_status/00000001-00000001-v0-monday" in capsys.readouterr().out
 
 
+def test_events_are_sent_to_a_folder_as_json_lines(run, tmp_path):
+    events = write_data_dir(tmp_path / "input", shipment_events=[SALE]) + "/shipment_events.parquet"
+    assert run("send", events, "--folder", str(tmp_path / "outbox")) == 0
+    (written,) = (tmp_path / "outbox").glob("*.txt")
+    assert json.loads(written.read_text()).items() >= SALE.items()
+
+
 def test_a_lost_store_is_rebuilt_from_the_archive(spark, settings, settings_file, run, tmp_path):
     settings.topic.publish(messages(spark, [SALE, "junk"]))
     assert run("run-all") == 0
@@ -89,10 +99,20 @@ def test_settings_default_to_a_live_deployment():
     [
         {"load_triger": "1 minute"},
         {"zones": {"stor": "/x"}},
+        {"file_format": "csv"},
         {"topic": {"kind": "pigeon"}},
         {"topic": {"kind": "folder", "path": "/x", "max_messages_per_batch": 5, "messages_per_file": 10}},
     ],
 )
-def test_mistaken_settings_are_refused(mistake):
-    with pytest.raises((TypeError, ValueError)):
-        Settings.from_dict({"root": "/x", **mistake})
+def test_mistaken_settings_are_refused(mistake, tmp_path):
+    (tmp_path / "settings.json").write_text(json.dumps({"root": "/x", **mistake}))
+    with pytest.raises(SettingsError):
+        Settings.from_file(str(tmp_path / "settings.json"))
+
+
+def test_a_store_that_was_never_loaded_publishes_nothing(spark, settings, run, capsys):
+    with pytest.raises(SystemExit) as stopped:
+        run("refresh", "historical")
+    assert stopped.value.code == 2
+    assert "Nothing has been loaded" in capsys.readouterr().err
+    assert settings.open_reports(spark).names() == []

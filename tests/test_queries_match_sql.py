@@ -20,6 +20,7 @@ from tests.comparing import assert_matches_sql, physical_plan
 
 DEFINITIONS = [
     (streaming.stream_to_silver, streaming_sql.KEY_COUNTS_AFTER_INGEST),
+    (streaming.stream_resume, streaming_sql.ROWS_PER_SHIPMENT),
     (streaming.stream_source, streaming_sql.RECEIVED_MESSAGES),
     (streaming.raw_archive, events_sql.PAYLOAD_TEXTS),
     (streaming.stream_load_customers, streaming_sql.LOADED_CUSTOMERS),
@@ -72,6 +73,8 @@ DEFINITIONS = [
     (quality.check_not_null, quality_sql.MISSING_IDS),
     (quality.quality_report, quality_sql.CHECK_FAILURES),
     (quality.check_accepted_values, quality_sql.UNKNOWN_CATEGORIES),
+    (quality.check_value_ranges, quality_sql.IMPLAUSIBLE_VALUES),
+    (quality.status_history_gaps, quality_sql.STATUS_HISTORY_GAPS),
     (quality.reconcile_stored_tables, quality_sql.SHIPMENTS_OUT_OF_STEP),
     (reports.total_shipments_by_shipment_type, reports_sql.SHIPMENTS_PER_TYPE),
     (reports.shipments_by_priority_level, reports_sql.SHIPMENTS_PER_PRIORITY),
@@ -103,6 +106,8 @@ DEFINITIONS = [
     (analytics.daily_open_backlog, analytics_sql.DAILY_BACKLOG),
     (analytics.estimate_revisions, analytics_sql.ESTIMATE_REVISIONS),
     (analytics.cold_chain_exposure, analytics_sql.COLD_CHAIN_EXPOSURE),
+    (analytics.order_fulfilment, analytics_sql.ORDER_FULFILMENT),
+    (analytics.delay_hotspots, analytics_sql.DELAY_HOTSPOTS),
     (analytics.lane_performance, analytics_sql.LANE_PERFORMANCE),
     (analytics.agent_scorecard, analytics_sql.AGENT_SCORECARD),
     (analytics.warehouse_lead_times, analytics_sql.WAREHOUSE_LEAD_TIMES),

@@ -101,10 +101,8 @@ MONITORS = {
 
 @pytest.mark.parametrize("kind", MONITORS)
 def test_a_monitor_survives_crashes_between_its_writes(spark, awkward_dir, settings, replay_with_crashes, kind):
-    stored = read_tables(spark, awkward_dir, "shipments", "customers") if kind is dashboards.RevenueByRegion else []
-
     def monitor():
-        return kind(spark, settings.zone("monitors"), *stored)
+        return kind(spark, settings.zone("monitors"), *read_tables(spark, awkward_dir, *kind.stored_inputs))
 
     replay_with_crashes(lambda: monitor().catch_up(settings.topic))
     assert_same_rows(monitor().result(), sql_rows(awkward_dir, MONITORS[kind]))
@@ -201,6 +199,16 @@ def test_a_kafka_subscription_asks_for_the_live_defaults_and_maps_its_records(sp
     }
 
 
+def test_publishing_to_kafka_sends_unkeyed_values_with_the_client_options(spark):
+    payloads = Mock()
+    KafkaTopic("broker.example:9092", "events", options={"kafka.security.protocol": "SSL"}).publish(payloads)
+    (sent,) = payloads.select.call_args.args
+    assert messages(spark, ["{}"]).select(sent).dtypes == [("value", "binary")]
+    options = payloads.select.return_value.write.format.return_value.options.call_args.kwargs
+    assert (options["topic"], options["kafka.security.protocol"]) == ("events", "SSL")
+    assert "subscribe" not in options
+
+
 def feed(spark, monitor, topic, first_offset, *events):
     topic.publish(messages(spark, events, first_offset))
     monitor.catch_up(topic)

@@ -126,15 +126,15 @@ def test_only_folders_written_by_the_same_object_are_ever_removed(spark, reopen)
     assert column(table.read(), "id") == [3]
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_a_store_adds_to_its_base_tables_without_touching_them(spark, awkward_dir, tmp_path, file_format):
     rows = read_table(spark, awkward_dir, DELIVERY_STATUS.name)
     files_before = sorted(Path(awkward_dir).iterdir())
-    store = TableStore(spark, str(tmp_path), awkward_dir, file_format, {"compression": "zstd"})
+    store = TableStore(spark, str(tmp_path), awkward_dir, file_format, {"maxRecordsPerFile": "400"})
     store.table(DELIVERY_STATUS.name).append(rows)
     assert_same_rows(store.read(DELIVERY_STATUS.name), rows.union(rows))
     assert sorted(Path(awkward_dir).iterdir()) == files_before
-    assert list(tmp_path.rglob(f"*.zstd.{file_format}"))
+    assert len(list(tmp_path.rglob(f"*.{file_format}"))) == 2
 
 
 def test_a_misspelt_base_folder_is_an_error_rather_than_an_empty_store(spark, tmp_path):
