@@ -2,16 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freightloom.operators.dedup import first_per_key
-from freightloom.operators.joins import narrow_to_batch, outside_batch
+from freightloom.operators.joins import salted_join
+from freightloom.operators.skew import HotKeys
 from freightloom.quality.checks import REQUIRED_COLUMNS, check_unique
 from freightloom.schema import CUSTOMERS, SHIPMENTS, WHOLE, Table, record
-from freightloom.session import cached, run_together
+from freightloom.session import run_together
 from freightloom.sources.folder_table import FolderTable
+from freightloom.sources.scratch import materialize
 from freightloom.sources.store import TableStore
 
 
@@ -30,21 +31,21 @@ def removed_rows(store: TableStore, table: Table) -> FolderTable:
 
 
 def _repair(store: TableStore, table: Table) -> None:
+    """Only the faulty rows are grouped and sorted. The sound ones, nearly the whole table, are just copied."""
     target = store.table(table.name)
-    snapshot = target.snapshot()
+    stored = target.snapshot()
     has_ids = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS[table.name]))
-    identified = snapshot.rows.where(has_ids)
 
-    # Usually few keys repeat. The other rows, nearly the whole table, are then copied without a shuffle.
-    with cached(check_unique(identified, table.key).selectExpr(f"key_value AS {table.key}")) as repeated:
-        split = (identified, repeated, [table.key], repeated.count())
-        contested = narrow_to_batch(*split)
-        winners = first_per_key(contested, [table.key], table.value_columns)
-        removed_rows(store, table).append(_surplus(contested.union(snapshot.rows.where(~has_ids)), winners))
-        target.replace(outside_batch(*split).union(winners), instead_of=snapshot)
+    # Being a table of known size, the repeated keys are broadcast if they are few, and then nothing wide shuffles.
+    repeated = materialize(check_unique(stored.rows.where(has_ids), table.key).toDF(table.key, "n_records"))
+    hot_keys = HotKeys.find(stored.rows, table.key)
+    marked = salted_join(stored.rows, repeated, table.key, hot_keys, spread_by=table.value_columns[0], how="left")
+    is_sound = has_ids & F.col("n_records").isNull()
 
+    faulty = materialize(marked.where(~is_sound).groupBy(*table.columns).agg(F.count("*").alias("copies")))
+    winners = first_per_key(faulty.where(has_ids), [table.key], table.value_columns)
+    less_winners = faulty.union(winners.withColumn("copies", F.lit(-1)))
+    removed = less_winners.groupBy(*table.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
 
-def _surplus(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """``rows`` less ``kept``. Copies are counted, since ``exceptAll`` would spell them all out in one task."""
-    signed = rows.withColumn("copies", F.lit(1)).union(kept.withColumn("copies", F.lit(-1)))
-    return signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    removed_rows(store, table).append(removed)
+    target.replace(marked.where(is_sound).drop("n_records").unionByName(winners.drop("copies")), instead_of=stored)

@@ -18,12 +18,10 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], ba
     rows; above ``MAX_BROADCAST_KEYS`` nothing is dropped and the caller's own join shuffles both sides.
     Either way unrelated rows may remain, so the caller must still compare the keys.
     """
-    return stored if batch_size > MAX_BROADCAST_KEYS else _join_on_hash(stored, batch, keys, "left_semi")
-
-
-def outside_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_size: int) -> DataFrame:
-    """Exactly the rows that ``narrow_to_batch`` drops, also without a shuffle."""
-    return stored.limit(0) if batch_size > MAX_BROADCAST_KEYS else _join_on_hash(stored, batch, keys, "left_anti")
+    if batch_size > MAX_BROADCAST_KEYS:
+        return stored
+    wanted = batch.select(key_hash(keys).alias("_wanted"))
+    return stored.join(F.broadcast(wanted), key_hash(keys) == F.col("_wanted"), "left_semi")
 
 
 def salted_join(
@@ -37,8 +35,3 @@ def salted_join(
     if not hot.hashes:
         return rows.join(lookup, key, how)
     return hot.spread(rows, key, spread_by).join(hot.replicate(lookup, key), [key, SALT], how).drop(SALT)
-
-
-def _join_on_hash(stored: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = batch.select(key_hash(keys).alias("_wanted"))
-    return stored.join(F.broadcast(wanted), key_hash(keys) == F.col("_wanted"), how)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from freightloom.quality.checks import quality_report
-from freightloom.reports.catalog import HISTORICAL, OPERATIONAL, Report
+from freightloom.reports.catalog import HISTORICAL, OPERATIONAL, Report, with_shared_inputs
 from freightloom.session import run_together
 from freightloom.sources.store import TableStore
 from freightloom.sources.warehouse import Store
@@ -63,8 +63,9 @@ def publish_reports(
 
     The tables are not cached: each report scans only its own few columns, which costs less than keeping all.
     """
+    inputs = with_shared_inputs(tables, reports)
 
     def publish(report: Report) -> tuple[str, DataFrame]:
-        return report.name, target.publish(report.name, report.build(tables))
+        return report.name, target.publish(report.name, report.build(inputs))
 
     return dict(run_together(target.spark, [partial(publish, report) for report in reports]))

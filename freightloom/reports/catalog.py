@@ -1,6 +1,6 @@
 """The reports by name, in the two sets that are refreshed together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from inspect import signature
 
@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 
 from freightloom.reports import historical, operational
 from freightloom.schema import STORED_TABLES
+from freightloom.sources.scratch import materialize
+
+MONTHLY_ORDERS = "monthly_orders"
 
 
 @dataclass(frozen=True)
 class Report:
-    """A function whose name is the report's and whose parameters name the stored tables that it reads."""
+    """A function whose name is the report's. Its parameters name stored tables, or ``monthly_orders``."""
 
     function: Callable[..., DataFrame]
 
@@ -22,10 +25,11 @@ class Report:
 
     @property
     def inputs(self) -> list[str]:
-        return [name for name in signature(self.function).parameters if name in STORED_TABLES]
+        return [name for name in signature(self.function).parameters if name in (*STORED_TABLES, MONTHLY_ORDERS)]
 
     def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return self.function(**{name: tables[name] for name in self.inputs})
+        """``tables`` are the stored ones by name, and ``monthly_orders`` if that has been computed already."""
+        return self.function(**{name: _input(tables, name) for name in self.inputs})
 
 
 OPERATIONAL = (
@@ -64,3 +68,16 @@ def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make the stored tables and all reports over them temporary views, for use in ``spark.sql``."""
     for name, rows in {**tables, **{report.name: report.build(tables) for report in ALL_REPORTS}}.items():
         rows.createOrReplaceTempView(name)
+
+
+def with_shared_inputs(tables: Mapping[str, DataFrame], reports: Sequence[Report]) -> Mapping[str, DataFrame]:
+    """Compute ``monthly_orders`` ahead, if more than one of the ``reports`` needs it."""
+    if sum(MONTHLY_ORDERS in report.inputs for report in reports) < 2:
+        return tables
+    return {**tables, MONTHLY_ORDERS: materialize(_input(tables, MONTHLY_ORDERS))}
+
+
+def _input(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    if name == MONTHLY_ORDERS and name not in tables:
+        return historical.orders_per_month(tables["shipments"], tables["shipment_metadata"])
+    return tables[name]

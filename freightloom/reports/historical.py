@@ -1,65 +1,61 @@
 """The six historical reports, meant to be refreshed once a quarter.
 
-They show seasonality: months and quarters come from the order date, with all years merged. A shipment counts
-once for each of its metadata rows. A parameter is named after the stored table that it takes.
+They show seasonality: months and quarters come from the order date, with all years merged. Five of them roll
+up ``orders_per_month``, so that a refresh joins the two large tables once instead of five times.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ORDER_DIMENSIONS = ("customer_id", "shipment_type")
+
 
-def customer_acquisition_by_region(
-    shipments: DataFrame, shipment_metadata: DataFrame, customers: DataFrame
+def orders_per_month(
+    shipments: DataFrame, shipment_metadata: DataFrame, by: Sequence[str] = ORDER_DIMENSIONS
 ) -> DataFrame:
-    """Distinct ordering customers per month and region, whether or not they ordered before."""
-    regions = customers.select("customer_id", "customer_region").distinct()
+    """Per ``month`` and ``by``, the ``pairs`` of a shipment row and a metadata row, their ``revenue`` and ``cost``.
+
+    So a shipment counts once for each of its metadata rows. The pairs are never formed: the metadata is
+    reduced to at most 13 rows per shipment, however many events it has, and their counts act as weights.
+    """
+    amounts = shipments.groupBy("shipment_id", *by).agg(
+        F.count("*").alias("pairs"), F.sum("revenue_generated").alias("revenue"), F.sum("shipment_cost").alias("cost")
+    )
+    weights = shipment_metadata.groupBy("shipment_id", F.month("order_date").alias("month")).count()
     return (
-        _order_months_per_customer(shipments, shipment_metadata)
-        .join(regions, "customer_id")
-        .groupBy("month", "customer_region")
-        .agg(F.count("*").alias("new_customers"))
-        .orderBy(F.asc_nulls_last("month"), F.desc("new_customers"), F.asc_nulls_last("customer_region"))
+        amounts.join(weights, "shipment_id")
+        .groupBy("month", *by)
+        .agg(*[F.sum(F.col(name) * F.col("count")).alias(name) for name in ("pairs", "revenue", "cost")])
     )
 
 
-def customer_retention_trends(shipments: DataFrame, shipment_metadata: DataFrame) -> DataFrame:
-    """Distinct ordering customers per month, whether or not they ordered before."""
-    return (
-        _order_months_per_customer(shipments, shipment_metadata)
-        .groupBy("month")
-        .agg(F.count("customer_id").alias("repeat_customers"))
-        .orderBy(F.asc_nulls_last("month"))
-    )
+def customer_acquisition_by_region(monthly_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct ordering customers per month and region, whether or not they ordered before."""
+    regions = customers.select("customer_id", "customer_region").distinct()
+    located = monthly_orders.select("month", "customer_id").distinct().join(regions, "customer_id")
+    return _per_month(located, "customer_region", new_customers=F.count("*"))
 
 
-def monthly_revenue_cost(shipments: DataFrame, shipment_metadata: DataFrame) -> DataFrame:
-    """Total revenue and cost per month."""
-    return (
-        revenue_cost_terms(shipments, shipment_metadata)
-        .groupBy("month")
-        .agg(F.sum("total_revenue").alias("total_revenue"), F.sum("total_cost").alias("total_cost"))
-        .orderBy(F.asc_nulls_last("month"))
-    )
+def customer_retention_trends(monthly_orders: DataFrame) -> DataFrame:
+    """Distinct ordering customers per month, whether or not they ordered before."""
+    return _per_month(monthly_orders, repeat_customers=F.count_distinct("customer_id"))
 
 
-def revenue_cost_terms(shipments: DataFrame, shipment_metadata: DataFrame) -> DataFrame:
-    """What each shipment adds to ``monthly_revenue_cost``, so that the report can also be kept up to date."""
-    amounts = shipments.groupBy("shipment_id").agg(
-        F.sum("revenue_generated").alias("revenue"), F.sum("shipment_cost").alias("cost")
-    )
-    return _with_order_months(amounts, shipment_metadata).selectExpr(
-        "month", "revenue * metadata_rows AS total_revenue", "cost * metadata_rows AS total_cost"
-    )
+def monthly_revenue_cost(monthly_orders: DataFrame) -> DataFrame:
+    """Total revenue and cost per month."""
+    return _per_month(monthly_orders, total_revenue=F.sum("revenue"), total_cost=F.sum("cost"))
 
 
-def shipment_type_revenue(shipments: DataFrame, shipment_metadata: DataFrame) -> DataFrame:
+def shipment_type_revenue(monthly_orders: DataFrame) -> DataFrame:
     """Total revenue per month and shipment type."""
-    return _per_month_and_type(shipments, shipment_metadata, "revenue", F.sum("revenue_generated"))
+    return _per_month(monthly_orders, "shipment_type", revenue=F.sum("revenue"))
 
 
-def shipment_types_over_time(shipments: DataFrame, shipment_metadata: DataFrame) -> DataFrame:
+def shipment_types_over_time(monthly_orders: DataFrame) -> DataFrame:
     """Pairs of a shipment row and one of its metadata rows per month and shipment type."""
-    return _per_month_and_type(shipments, shipment_metadata, "shipment_count", F.count("*"))
+    return _per_month(monthly_orders, "shipment_type", shipment_count=F.sum("pairs"))
 
 
 def shipment_vol_by_season(shipment_metadata: DataFrame) -> DataFrame:
@@ -71,25 +67,8 @@ def shipment_vol_by_season(shipment_metadata: DataFrame) -> DataFrame:
     )
 
 
-def _with_order_months(per_shipment: DataFrame, shipment_metadata: DataFrame) -> DataFrame:
-    """Add each ``month`` in which a shipment has ``metadata_rows``, the weight of its amounts in that month.
-
-    A shipment brings at most 13 rows to this join, however many events it has.
-    """
-    months = shipment_metadata.groupBy("shipment_id", F.month("order_date").alias("month"))
-    return per_shipment.join(months.agg(F.count("*").alias("metadata_rows")), "shipment_id")
-
-
-def _order_months_per_customer(shipments: DataFrame, shipment_metadata: DataFrame) -> DataFrame:
-    bookings = shipments.select("shipment_id", "customer_id").distinct()
-    return _with_order_months(bookings, shipment_metadata).select("month", "customer_id").distinct()
-
-
-def _per_month_and_type(shipments: DataFrame, shipment_metadata: DataFrame, name: str, total: Column) -> DataFrame:
-    amounts = shipments.groupBy("shipment_id", "shipment_type").agg(total.alias("amount"))
-    return (
-        _with_order_months(amounts, shipment_metadata)
-        .groupBy("month", "shipment_type")
-        .agg(F.sum(F.col("amount") * F.col("metadata_rows")).alias(name))
-        .orderBy(F.asc_nulls_last("month"), F.desc_nulls_last(name), F.asc_nulls_last("shipment_type"))
-    )
+def _per_month(rows: DataFrame, *groups: str, **measures: Column) -> DataFrame:
+    """Aggregate per month and ``groups``. Months ascend, and within one the greatest first measure is on top."""
+    totals = rows.groupBy("month", *groups).agg(*[measure.alias(name) for name, measure in measures.items()])
+    greatest_first = F.desc_nulls_last(next(iter(measures)))
+    return totals.orderBy(F.asc_nulls_last("month"), greatest_first, *map(F.asc_nulls_last, groups))

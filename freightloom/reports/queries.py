@@ -93,30 +93,34 @@ def distance_traveled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_acquisition_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordering customers per month of the year and region."""
-    tables = read_tables(spark, data_dir, "shipments", "shipment_metadata", "customers")
-    return historical.customer_acquisition_by_region(*tables)
+    customers = read_table(spark, data_dir, "customers")
+    return historical.customer_acquisition_by_region(_monthly_orders(spark, data_dir, "customer_id"), customers)
 
 
 def customer_retention_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordering customers per month of the year."""
-    return historical.customer_retention_trends(*read_tables(spark, data_dir, "shipments", "shipment_metadata"))
+    return historical.customer_retention_trends(_monthly_orders(spark, data_dir, "customer_id"))
 
 
 def monthly_revenue_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and cost per month of the year."""
-    return historical.monthly_revenue_cost(*read_tables(spark, data_dir, "shipments", "shipment_metadata"))
+    return historical.monthly_revenue_cost(_monthly_orders(spark, data_dir))
 
 
 def shipment_type_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month of the year and shipment type."""
-    return historical.shipment_type_revenue(*read_tables(spark, data_dir, "shipments", "shipment_metadata"))
+    return historical.shipment_type_revenue(_monthly_orders(spark, data_dir, "shipment_type"))
 
 
 def shipment_types_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume per month of the year and shipment type."""
-    return historical.shipment_types_over_time(*read_tables(spark, data_dir, "shipments", "shipment_metadata"))
+    return historical.shipment_types_over_time(_monthly_orders(spark, data_dir, "shipment_type"))
 
 
 def shipment_vol_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume per quarter of the year."""
     return historical.shipment_vol_by_season(read_table(spark, data_dir, "shipment_metadata"))
+
+
+def _monthly_orders(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return historical.orders_per_month(*read_tables(spark, data_dir, "shipments", "shipment_metadata"), by)

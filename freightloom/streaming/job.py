@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,9 @@ from freightloom.sources.topic import Topic
 
 _POLL_SECONDS = 1
 
+# A query copies the session's settings when it starts. Jobs start one at a time, so none copies another's.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that hands each micro-batch of the topic to ``apply``.
@@ -44,7 +48,7 @@ class StreamJob(ABC):
         """Start the job, or resume it from the progress that an earlier launch saved."""
         rows = self.prepare(topic.subscribe(self.spark, self.progress_dir))
         writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._receive)
-        with ExitStack() as overrides:
+        with _STARTING, ExitStack() as overrides:
             for key, value in self.query_settings().items():
                 overrides.enter_context(setting(self.spark, key, value))
             return start_query(writer, self.progress_dir, trigger)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType
 
 from freightloom.loading.loads import Batch
-from freightloom.reports.historical import revenue_cost_terms
+from freightloom.reports.historical import orders_per_month
 from freightloom.schema import NUMBER, SHIPMENT_METADATA, SHIPMENTS, record
 from freightloom.sources.live_tables import TotalsTable
 from freightloom.sources.store import TableStore
@@ -26,16 +26,21 @@ class LiveRevenueReport:
     def publish_start(self) -> None:
         """Publish the report over the stored rows, unless it exists. Call this before loading any batch."""
         if not self._report.exists():
-            self._report.add(revenue_cost_terms(self._shipments.read(), self._metadata.read()), "start")
+            self._report.add(_totals_over_pairs(self._shipments.read(), self._metadata.read()), "start")
 
     def update(self, batch: Batch) -> None:
         """Add the batch that has just been loaded. Adding it again changes nothing."""
         earlier_shipments = batch.narrow(self._shipments.read(without=batch.label), "shipment_id")
         all_metadata = batch.narrow(self._metadata.read(), "shipment_id")
-        new_pairs = revenue_cost_terms(self._shipments.read_load(batch.label), all_metadata).union(
-            revenue_cost_terms(earlier_shipments, self._metadata.read_load(batch.label))
+        new_pairs = _totals_over_pairs(self._shipments.read_load(batch.label), all_metadata).union(
+            _totals_over_pairs(earlier_shipments, self._metadata.read_load(batch.label))
         )
         self._report.add(new_pairs, batch.label)
 
     def read(self) -> DataFrame:
         return self._report.read()
+
+
+def _totals_over_pairs(shipments: DataFrame, shipment_metadata: DataFrame) -> DataFrame:
+    monthly = orders_per_month(shipments, shipment_metadata, by=())
+    return monthly.selectExpr("month", "revenue AS total_revenue", "cost AS total_cost")

@@ -30,16 +30,13 @@ def replay_settings(spark: SparkSession, base_dir: str | None = None, quarantine
 
 
 def offset_ranges(messages: DataFrame, min_parts: int = MIN_BATCHES) -> list[DataFrame]:
-    """Split the messages into consecutive offset ranges of about equal size."""
-    parts = max(min_parts, math.ceil(messages.count() / MAX_BATCH_MESSAGES))
-    quantiles = F.percentile_approx("msg_offset", [(part + 1) / parts for part in range(parts)])
-    ends = messages.select(quantiles).first()[0] or []
-    bounds = [None, *sorted(set(ends))[:-1], None]
-    offset, always = F.col("msg_offset"), F.lit(True)
-    return [
-        messages.where((always if low is None else offset > low) & (always if high is None else offset <= high))
-        for low, high in pairwise(bounds)
-    ]
+    """Split the messages into consecutive offset ranges of equal width, which the scan can skip to."""
+    count, first, last = messages.select(F.count("*"), F.min("msg_offset"), F.max("msg_offset")).first()
+    if count == 0:
+        return [messages]
+    parts = max(min_parts, math.ceil(count / MAX_BATCH_MESSAGES))
+    starts = sorted({first + (last + 1 - first) * part // parts for part in range(parts + 1)})
+    return [messages.where(F.col("msg_offset").between(start, end - 1)) for start, end in pairwise(starts)]
 
 
 def replay(messages: DataFrame, topic: FolderTopic, catch_up: Callable[[], None]) -> None:

@@ -13,6 +13,7 @@ from freightloom.loading.repair import removed_rows, repair_keyed_tables
 from freightloom.operators import joins
 from freightloom.quality.checks import quality_report
 from freightloom.schema import CUSTOMERS, SHIPMENT_METADATA, SHIPMENTS, STORED_TABLES
+from freightloom.session import setting
 from freightloom.sources.datasets import read_table
 from freightloom.sources.store import TableStore
 from tests.building import at, cleaned, column
@@ -25,9 +26,13 @@ def awkward_store(spark, awkward_dir, tmp_path):
 
 
 @pytest.fixture(params=["few keys", "too many keys to broadcast"])
-def either_join(request, monkeypatch):
-    if request.param != "few keys":
+def either_join(spark, request, monkeypatch):
+    if request.param == "few keys":
+        yield
+    else:
         monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield
 
 
 def test_the_earliest_event_of_the_first_batch_wins_and_history_keeps_all(spark, store, either_join):

@@ -1,5 +1,7 @@
 """Every query with an exact result, against its plain SQL definition on realistic, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from freightloom.analytics import queries as analytics
@@ -14,6 +16,7 @@ from freightloom.quality import queries as quality
 from freightloom.quality import sql as quality_sql
 from freightloom.reports import queries as reports
 from freightloom.reports import sql as reports_sql
+from freightloom.session import run_together
 from freightloom.streaming import queries as streaming
 from freightloom.streaming import sql as streaming_sql
 from tests.comparing import assert_matches_sql, physical_plan
@@ -124,9 +127,13 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 
 @pytest.mark.parametrize(("query", "sql"), DEFINITIONS, ids=[query.__name__ for query, _ in DEFINITIONS])
-def test_query_matches_its_sql(spark, any_dir, empty_dir, query, sql):
-    result = query(spark, any_dir)
-    compared_rows = assert_matches_sql(result, any_dir, sql)
-    assert compared_rows > 0 or any_dir == empty_dir
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, always_probe, query, sql):
+    def compare(data_dir: str) -> int:
+        result = query(spark, data_dir)
+        plan = physical_plan(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        return assert_matches_sql(result, data_dir, sql)
+
+    folders = (sample_dir, awkward_dir, empty_dir)
+    sample_rows, awkward_rows, _ = run_together(spark, [partial(compare, folder) for folder in folders])
+    assert sample_rows > 0 and awkward_rows > 0

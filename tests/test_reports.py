@@ -34,8 +34,8 @@ def test_an_undated_row_is_neither_on_time_nor_delayed(spark):
 def test_the_same_month_of_different_years_is_one_group(spark):
     shipments = frame(spark, SHIPMENTS.schema, [{"shipment_id": "S1", "revenue_generated": 10.0}])
     orders = [{"shipment_id": "S1", "order_date": datetime(year, 1, 5)} for year in (2024, 2025)]
-    report = historical.monthly_revenue_cost(shipments, frame(spark, SHIPMENT_METADATA.schema, orders))
-    assert_same_rows(report, [(1, 20.0, None)])
+    monthly_orders = historical.orders_per_month(shipments, frame(spark, SHIPMENT_METADATA.schema, orders))
+    assert_same_rows(historical.monthly_revenue_cost(monthly_orders), [(1, 20.0, None)])
 
 
 def test_equal_top_customers_are_chosen_by_id(spark):

@@ -11,6 +11,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from freightloom.config import AVAILABLE_NOW, Settings
+from freightloom.reports.catalog import Report
 from freightloom.reports.historical import monthly_revenue_cost
 from freightloom.streaming.ingest import run_ingest
 from tests.building import messages
@@ -81,8 +82,8 @@ def test_the_ingest_creates_and_fills_warehouse_tables_and_does_not_repeat_a_wri
     settings.topic.publish(messages(spark, [sale | {"revenue_generated": 7.0}], first_offset=1))
     run_ingest(spark, settings)
 
-    store = settings.open_store(spark)
-    assert_same_rows(monthly_revenue_cost(store.read("shipments"), store.read("shipment_metadata")), [(3, 10.0, None)])
+    tables = settings.open_store(spark).read_stored_tables()
+    assert_same_rows(Report(monthly_revenue_cost).build(tables), [(3, 10.0, None)])
 
 
 def test_connection_options_are_not_printed_and_rewrites_are_refused(spark, settings):
