@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +23,9 @@ from freightloom.quality.checks import quality_report
 from freightloom.reports.catalog import register_views
 from freightloom.schema import EVENT, STORED_TABLES
 from freightloom.session import RECOMMENDED_SETTINGS
-from freightloom.sources.store import TableStore
+from freightloom.sources.files import Folder
+from freightloom.sources.store import Store, TableStore
 from freightloom.sources.topic import KafkaTopic
-from freightloom.sources.warehouse import Store
 from freightloom.streaming import dashboards, fleet, shipment_watch, topic_health
 from freightloom.streaming.archive import read_archive
 from freightloom.streaming.ingest import run_ingest
@@ -56,7 +57,7 @@ def ingest(spark: SparkSession, settings: Settings) -> None:
 def load(spark: SparkSession, settings: Settings, events: str, label: str) -> None:
     """Load a Parquet table of typed events as one batch. A repeat with the same label adds nothing."""
     batch = Batch.of(clean_events(spark.read.schema(EVENT).parquet(events)), label)
-    print(load_batch(batch, settings.open_store(spark)))
+    load_batch(batch, settings.open_store(spark))
 
 
 def send(spark: SparkSession, settings: Settings, events: str, folder: str | None) -> None:
@@ -96,9 +97,9 @@ def export(spark: SparkSession, settings: Settings, file_format: str) -> None:
             print(*zone.table(name).current_paths())
 
 
-def backfill(spark: SparkSession, settings: Settings) -> None:
+def backfill(spark: SparkSession, settings: Settings, days: tuple[date, date] | None) -> None:
     """Add to the stored tables what only the raw archive has."""
-    backfill_from_archive(read_archive(spark, settings).toDF("payload"), settings.open_store(spark))
+    backfill_from_archive(read_archive(spark, settings, days).toDF("payload"), settings.open_store(spark))
 
 
 def repair(spark: SparkSession, settings: Settings) -> None:
@@ -116,7 +117,9 @@ def merge_files(spark: SparkSession, settings: Settings) -> None:
     store = settings.open_folder_store(spark)
     for name in STORED_TABLES:
         store.table(name).merge_appends()
-    for tables in (store, settings.open_reports(spark)):
+    nested = [Folder(spark, settings.zone(zone)) for zone in ("export", "monitors")]
+    others = [TableStore(spark, folder.child(name)) for folder in nested for name in folder.names()]
+    for tables in (store, settings.open_reports(spark), *others):
         for name in tables.names():
             for path in tables.table(name).superseded_paths():
                 print(path)
@@ -156,10 +159,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    for job in (ingest, check, run_all, backfill, repair, compact, merge_files, summarise):
+    for job in (ingest, check, run_all, repair, compact, merge_files, summarise):
         add(job)
     add(refresh).add_argument("reports", choices=["operational", "historical"])
     add(monitor).add_argument("name", choices=list(MONITORS))
+    add(backfill).add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     add(analyse).add_argument("name", choices=list(ANALYSES))
     add(export).add_argument("--file-format", choices=["parquet", "orc", "json", "csv"], default="parquet")
     send_command = add(send)

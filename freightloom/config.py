@@ -8,9 +8,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from freightloom.sources.store import TableStore
+from freightloom.sources.store import Store, TableStore
 from freightloom.sources.topic import FolderTopic, KafkaTopic, Topic
-from freightloom.sources.warehouse import Store, Warehouse, WarehouseStore
+from freightloom.sources.warehouse import Warehouse, WarehouseStore
 
 AVAILABLE_NOW = "available-now"
 """In place of a trigger interval: process what has arrived, then stop."""
@@ -42,6 +42,8 @@ class Settings:
     """An existing catalog database in which each published report gets a view."""
     load_trigger: str = "30 seconds"
     archive_trigger: str = "1 hour"
+    archive_by_day: bool = False
+    """Whether the archive has a folder per arrival day, so that a backfill can read only an outage's days."""
     quarantine: bool = False
     """Whether the ingest sets aside the messages that lack a shipment or customer id."""
 

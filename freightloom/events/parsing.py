@@ -14,9 +14,9 @@ from freightloom.schema import EVENT, TEXT, TIME, record
 _COMPLAINT = "_complaint"
 
 
-def decode_payload(messages: DataFrame) -> DataFrame:
-    """Only the payloads, as text, in the column ``value``."""
-    return messages.select(payload_text(F.col("payload")).alias("value"))
+def decode_payload(messages: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """The payloads as text in the column ``value``, and no other columns but those to ``keep``."""
+    return messages.select(payload_text(F.col("payload")).alias("value"), *keep)
 
 
 def parse_events(messages: DataFrame, fields: Collection[str] | None = None) -> DataFrame:

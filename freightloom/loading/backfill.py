@@ -9,7 +9,7 @@ from freightloom.loading.loads import Batch, insert_if_absent
 from freightloom.operators.dedup import new_rows_only
 from freightloom.schema import STORED_TABLES, Table
 from freightloom.session import cached, run_together
-from freightloom.sources.warehouse import Store
+from freightloom.sources.store import Store
 
 
 def backfill_from_archive(payloads: DataFrame, store: Store, label: str | None = None) -> None:

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from freightloom.operators.joins import narrow_to_batch
 from freightloom.operators.stacking import stack_named
 from freightloom.schema import STORED_TABLES, Table
 from freightloom.session import run_together
-from freightloom.sources.warehouse import Store
+from freightloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ def by_arrival(table: Table) -> list[str]:
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows that are loaded together. ``size`` is their number, or an upper bound that is 0 only if exact."""
+    """Rows that are loaded together. ``size`` is their number, which decides what may be broadcast."""
 
     rows: DataFrame
     size: int
@@ -52,6 +53,15 @@ class Batch:
         return narrow_to_batch(stored, self.rows, keys, self.size)
 
 
+class LoadCounts(NamedTuple):
+    """What became of a batch's rows in one table. All are 0 if there was nothing to do."""
+
+    rows_received: int = 0
+    duplicates_in_batch: int = 0
+    already_stored: int = 0
+    rows_written: int = 0
+
+
 def dedup_batch(events: DataFrame, table: Table, precedence: Precedence = by_event_time) -> DataFrame:
     """One ``table`` row per key of the cleaned ``events``. Null counts as a key."""
     return first_per_key(events, [table.key], precedence(table)).selectExpr(*table.columns)
@@ -59,20 +69,30 @@ def dedup_batch(events: DataFrame, table: Table, precedence: Precedence = by_eve
 
 def insert_if_absent(
     batch: Batch, store: Store, table: Table, precedence: Precedence = by_event_time, null_key: bool = True
-) -> int:
-    """Append one row for each key that the table lacks, and return how many that were.
+) -> LoadCounts:
+    """Append one row for each key that the table lacks. The counts are taken during the write.
 
-    A null key matches nothing, so every batch that has one adds a row for it, unless ``null_key`` is off.
-    A missing table counts as empty; any other failure to read the stored keys fails the load.
+    A null key matches nothing, so every batch that has one adds a row for it. With ``null_key`` off, such
+    rows are dropped with the duplicates. A missing table counts as empty; any other failure to read the
+    stored keys fails the load.
     """
+    if _has_nothing_to_add(batch, store, table):
+        return LoadCounts()
+    target, distinct, written = store.table(table.name), Observation(), Observation()
     offered = batch.rows if null_key else batch.rows.where(F.col(table.key).isNotNull())
-    stored = batch.narrow(store.table(table.name).read(), table.key)
-    return _append(new_keys_only(dedup_batch(offered, table, precedence), stored, [table.key]), batch, store, table)
+    survivors = dedup_batch(offered, table, precedence).observe(distinct, F.expr("count(*) AS n"))
+    new = new_keys_only(survivors, batch.narrow(target.read(), table.key), [table.key])
+    target.append(new.observe(written, F.expr("count(*) AS n")), batch.label)
+    keys, new_keys = distinct.get["n"], written.get["n"]
+    return LoadCounts(batch.size, batch.size - keys, keys - new_keys, new_keys)
 
 
-def append_history(batch: Batch, store: Store, table: Table) -> int:
-    """Append every row, late and repeated ones too, and return how many that were."""
-    return _append(batch.rows.selectExpr(*table.columns), batch, store, table)
+def append_history(batch: Batch, store: Store, table: Table) -> LoadCounts:
+    """Append every row, late and repeated ones too."""
+    if _has_nothing_to_add(batch, store, table):
+        return LoadCounts()
+    store.table(table.name).append(batch.rows, batch.label)
+    return LoadCounts(rows_received=batch.size, rows_written=batch.size)
 
 
 def load_batch(
@@ -81,17 +101,18 @@ def load_batch(
     tables: Iterable[Table] = STORED_TABLES.values(),
     precedence: Precedence = by_event_time,
     null_key: bool = True,
-) -> dict[str, int]:
-    """Load all ``tables`` side by side and return the rows written to each. Cache the batch beforehand."""
+) -> dict[str, LoadCounts]:
+    """Load all ``tables`` side by side and account for each. Cache the batch beforehand."""
     insert = partial(insert_if_absent, precedence=precedence, null_key=null_key)
     loads = {table.name: partial(insert if table.key else append_history, batch, store, table) for table in tables}
-    written = dict(zip(loads, run_together(store.spark, loads.values())))
-    log.info("Batch %s: received %d rows, wrote %s", batch.label, batch.size, written)
-    return written
+    counts = dict(zip(loads, run_together(store.spark, loads.values())))
+    for name, outcome in counts.items():
+        log.info("Batch %s into %s: %s", batch.label, name, outcome)
+    return counts
 
 
 def load_metrics(events: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Account, per table, for what loading the cleaned ``events`` would do. Nothing is written.
+    """The ``LoadCounts`` that loading the cleaned ``events`` would give, per table. Nothing is written.
 
     ``stored`` has the present rows of the keyed tables.
     """
@@ -104,13 +125,8 @@ def load_metrics(events: DataFrame, stored: Mapping[str, DataFrame]) -> DataFram
     )
 
 
-def _append(rows: DataFrame, batch: Batch, store: Store, table: Table) -> int:
-    target = store.table(table.name)
-    if batch.size == 0 or target.has_load(batch.label):
-        return 0
-    written = Observation()
-    target.append(rows.observe(written, F.count("*").alias("rows")), batch.label)
-    return written.get["rows"]
+def _has_nothing_to_add(batch: Batch, store: Store, table: Table) -> bool:
+    return batch.size == 0 or store.table(table.name).has_load(batch.label)
 
 
 def _keyed_counts(events: DataFrame, stored: DataFrame, key: str) -> DataFrame:

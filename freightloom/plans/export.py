@@ -6,8 +6,7 @@ from functools import partial
 from freightloom.plans.refresh import publish_reports
 from freightloom.reports.catalog import ALL_REPORTS
 from freightloom.session import run_together
-from freightloom.sources.store import TableStore
-from freightloom.sources.warehouse import Store
+from freightloom.sources.store import Store, TableStore
 
 
 def export_zones(

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from freightloom.quality.checks import quality_report
 from freightloom.reports.catalog import HISTORICAL, OPERATIONAL, Report, with_shared_inputs
 from freightloom.session import run_together
-from freightloom.sources.store import TableStore
-from freightloom.sources.warehouse import Store
+from freightloom.sources.store import Store, TableStore
 
 log = logging.getLogger(__name__)
 

@@ -15,9 +15,7 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     # A batch uses more generated classes than the default 100, so each would be compiled again every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles larger methods, which the widest rows here would otherwise produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording the call site of every column expression triples the time that it takes to build a plan.
+    # Recording the call site of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

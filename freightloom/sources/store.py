@@ -10,6 +10,7 @@ from freightloom.sources.datasets import table_path
 from freightloom.sources.files import Folder
 from freightloom.sources.folder_table import FolderTable
 from freightloom.sources.scratch import scratch_folder
+from freightloom.sources.warehouse import WarehouseStore
 
 
 class TableStore:
@@ -76,6 +77,10 @@ class TableStore:
         return FolderTable(self.spark, f"{self.root}/{name}", schema, base, self._format, self._options)
 
 
+Store = TableStore | WarehouseStore
+"""Either home of the stored tables, for the jobs that only read them or append to them."""
+
+
 def scratch_store(spark: SparkSession, base_dir: str | None = None) -> TableStore:
     """A store for a trial run: it starts with the tables in ``base_dir``, if any, and writes to scratch."""
     return TableStore(spark, scratch_folder(spark, "store"), base_dir)

@@ -68,13 +68,12 @@ class FolderTopic:
     """A folder in which messages land as Parquet files of at most ``messages_per_file`` rows.
 
     Files are consumed whole and in the order in which they landed, so the batch limit is kept by taking
-    only as many files as fit into it.
+    only as many files as fit into it. Files that expire before they are read are skipped.
     """
 
     path: str
     starting_offsets: str = EARLIEST
     max_messages_per_batch: int | None = None
-    fail_on_data_loss: bool = False
     messages_per_file: int = 1_000_000
 
     def __post_init__(self):
@@ -86,7 +85,7 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, progress_dir: str) -> DataFrame:
         """The message stream. ``progress_dir`` remembers what "latest" was at the first launch."""
         Folder(spark, self.path).create()
-        reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", not self.fail_on_data_loss)
+        reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", True)
         if self.max_messages_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_messages_per_batch // self.messages_per_file)
         messages = reader.parquet(self.path)

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from freightloom.operators.stacking import no_rows
 from freightloom.schema import STORED_TABLES
 from freightloom.sources.files import Folder
-from freightloom.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -83,6 +82,3 @@ class WarehouseStore:
     def _open(self, name: str, schema: StructType | None = None) -> WarehouseTable:
         schema = schema or STORED_TABLES[name].schema
         return WarehouseTable(self.spark, self._warehouse, name, schema, f"{self._receipts_dir}/{name}")
-
-
-Store = TableStore | WarehouseStore

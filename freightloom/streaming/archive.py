@@ -1,15 +1,19 @@
 """The raw archive: every payload as it was sent, from which the stored tables can be rebuilt."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freightloom.config import Settings
+from freightloom.config import Settings, SettingsError
 from freightloom.events.parsing import decode_payload
-from freightloom.schema import TEXT, record
+from freightloom.schema import DAY, TEXT, record
 from freightloom.streaming.job import start_query
 
+ARRIVAL_DAY = "arrival_day"
+
 
 def start_archive(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Append each payload's text to the archive exactly once, through Spark's transactional file sink.
@@ -19,10 +23,20 @@ def start_archive(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """
     progress_dir = f"{settings.zone('progress')}/archive"
     messages = replace(settings.require_topic(), max_messages_per_batch=None).subscribe(spark, progress_dir)
-    writer = decode_payload(messages).writeStream.format("parquet").option("path", settings.zone("archive"))
-    return start_query(writer, progress_dir, settings.archive_trigger)
-
-
-def read_archive(spark: SparkSession, settings: Settings) -> DataFrame:
-    """One ``value`` per archived message."""
-    return spark.read.schema(record(value=TEXT)).parquet(settings.zone("archive"))
+    if settings.archive_by_day:
+        dated = messages.withColumn(ARRIVAL_DAY, F.col("received_at").cast("date"))
+        writer = decode_payload(dated, keep=[ARRIVAL_DAY]).writeStream.partitionBy(ARRIVAL_DAY)
+    else:
+        writer = decode_payload(messages).writeStream
+    to_archive = writer.format("parquet").option("path", settings.zone("archive"))
+    return start_query(to_archive, progress_dir, settings.archive_trigger)
+
+
+def read_archive(spark: SparkSession, settings: Settings, days: tuple[date, date] | None = None) -> DataFrame:
+    """One ``value`` per archived message, or per message that arrived from the first to the last of ``days``."""
+    if days is None:
+        return spark.read.schema(record(value=TEXT)).parquet(settings.zone("archive")).select("value")
+    if not settings.archive_by_day:
+        raise SettingsError("Days can be picked only from an archive that is written with 'archive_by_day'")
+    archived = spark.read.schema(record(value=TEXT, **{ARRIVAL_DAY: DAY})).parquet(settings.zone("archive"))
+    return archived.where(F.col(ARRIVAL_DAY).between(*days)).select("value")

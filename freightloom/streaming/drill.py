@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from freightloom.config import Settings
 from freightloom.loading.loads import Batch
 from freightloom.operators.stacking import stack_named
-from freightloom.sources.warehouse import Store
+from freightloom.sources.store import Store
 from freightloom.streaming.ingest import run_ingest
 from freightloom.streaming.replay import offset_ranges
 

@@ -12,7 +12,7 @@ from freightloom.events.cleaning import clean_events, clean_messages, source_fie
 from freightloom.loading.loads import Batch, by_arrival, load_batch
 from freightloom.schema import STORED_TABLES, Table
 from freightloom.session import run_together
-from freightloom.sources.warehouse import Store
+from freightloom.sources.store import Store
 from freightloom.streaming.archive import start_archive
 from freightloom.streaming.job import StreamJob, await_all
 

@@ -15,6 +15,7 @@ class LiveRevenueReport:
 
     The report sums over pairs of a shipment row and a metadata row, and both tables only grow. So a batch
     adds the pairs of its new shipments with all metadata, and of earlier shipments with its metadata.
+    A repair removes rows, so start the report again in a new ``path`` after one.
     """
 
     def __init__(self, store: TableStore, path: str):

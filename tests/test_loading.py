@@ -7,7 +7,7 @@ from freightloom.events.sql import CLEANED_ARCHIVE
 from freightloom.loading import sql
 from freightloom.loading.backfill import backfill_from_archive
 from freightloom.loading.compaction import compact_status_history
-from freightloom.loading.loads import Batch, insert_if_absent, load_batch, load_metrics
+from freightloom.loading.loads import Batch, LoadCounts, insert_if_absent, load_batch, load_metrics
 from freightloom.loading.profiles import upsert_customer_profiles
 from freightloom.loading.repair import removed_rows, repair_keyed_tables
 from freightloom.operators import joins
@@ -46,18 +46,25 @@ def test_the_earliest_event_of_the_first_batch_wins_and_history_keeps_all(spark,
     load_batch(Batch.of(first), store)
     foreseen = load_metrics(second, store.read_stored_tables())
     written = load_batch(Batch.of(second), store)
-    assert written == dict(foreseen.select("table_name", "rows_written").collect())
+    assert written == {row.table_name: row[1:] for row in foreseen.collect()}
     assert column(store.read("shipments"), "shipment_cost") == [4.0, 9.0]
     assert store.read("delivery_status").count() == store.read("shipment_metadata").count() == 5
 
 
 def test_a_repeated_label_changes_no_table(spark, store):
     batch = Batch.of(cleaned(spark, {"shipment_id": "S1"}), "monday")
-    assert load_batch(batch, store) == dict.fromkeys(STORED_TABLES, 1)
-    assert load_batch(batch, store) == dict.fromkeys(STORED_TABLES, 0)
+    assert load_batch(batch, store) == dict.fromkeys(STORED_TABLES, LoadCounts(1, 0, 0, 1))
+    assert load_batch(batch, store) == dict.fromkeys(STORED_TABLES, LoadCounts())
     assert [rows.count() for rows in store.read_stored_tables().values()] == [1, 1, 1, 1]
 
 
+def test_a_batch_of_nothing_but_null_or_stored_keys_is_accounted_for(spark, store):
+    known, keyless = Batch.of(cleaned(spark, {"customer_id": "C1"})), Batch.of(cleaned(spark, {}, {}).repartition(2))
+    assert insert_if_absent(known, store, CUSTOMERS) == LoadCounts(1, 0, 0, 1)
+    assert insert_if_absent(known, store, CUSTOMERS) == LoadCounts(1, 0, 1, 0)
+    assert insert_if_absent(keyless, store, CUSTOMERS, null_key=False) == LoadCounts(2, 2, 0, 0)
+
+
 def test_an_empty_batch_writes_nothing(spark, store):
     load_batch(Batch.of(cleaned(spark)), store)
     assert not Path(store.root).exists()

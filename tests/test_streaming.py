@@ -1,9 +1,9 @@
 import threading
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,13 +19,13 @@ from freightloom.sources.folder_table import FolderTable
 from freightloom.sources.store import TableStore
 from freightloom.sources.topic import LATEST, FolderTopic, KafkaTopic
 from freightloom.streaming import dashboards, fleet, shipment_watch, sql, topic_health
-from freightloom.streaming.archive import read_archive
+from freightloom.streaming.archive import read_archive, start_archive
 from freightloom.streaming.ingest import TableLoader, run_ingest
-from freightloom.streaming.job import StreamJob
+from freightloom.streaming.job import StreamJob, await_all
 from freightloom.streaming.live_report import LiveRevenueReport
 from freightloom.streaming.replay import offset_ranges
 from tests.building import at, column, messages
-from tests.comparing import assert_same_rows, sql_rows
+from tests.comparing import assert_same_rows, physical_plan, sql_rows
 
 
 @pytest.fixture
@@ -155,6 +155,16 @@ def test_quarantined_messages_are_archived_but_reach_no_table(spark, awkward_dir
         assert store.read(history).count() == sent.count() - len(rejected)
 
 
+def test_an_archive_by_day_can_be_read_whole_or_for_some_days(spark, awkward_dir, settings):
+    settings, days = replace(settings, archive_by_day=True), (date(2025, 3, 8), date(2025, 3, 9))
+    settings.topic.publish(read_table(spark, awkward_dir, "shipment_messages"))
+    await_all([start_archive(spark, settings)])
+    assert_same_rows(read_archive(spark, settings), sql_rows(awkward_dir, PAYLOAD_TEXTS))
+    of_days = f"{PAYLOAD_TEXTS} WHERE received_at::DATE BETWEEN '{days[0]}' AND '{days[1]}'"
+    assert_same_rows(read_archive(spark, settings, days), sql_rows(awkward_dir, of_days))
+    assert "PartitionFilters: [isnotnull(arrival_day" in physical_plan(read_archive(spark, settings, days))
+
+
 class OffsetRecorder(StreamJob):
     def __init__(self, spark, progress_dir):
         super().__init__(spark, progress_dir)
@@ -177,6 +187,18 @@ def test_a_live_subscription_skips_the_backlog_once_and_keeps_its_batch_limit(sp
     assert max(map(len, recorder.batches)) <= 4
 
 
+def test_a_subscription_goes_on_when_the_files_of_an_unfinished_batch_are_lost(spark, tmp_path):
+    topic, recorder = FolderTopic(str(tmp_path / "topic")), OffsetRecorder(spark, str(tmp_path / "progress"))
+    topic.publish(messages(spark, [{}]))
+    with patch.object(recorder, "apply", side_effect=OSError), pytest.raises(StreamingQueryException):
+        recorder.catch_up(topic)
+    (expired,) = (tmp_path / "topic").glob("part-*.parquet")
+    expired.unlink()
+    topic.publish(messages(spark, [{}], first_offset=1))
+    recorder.catch_up(topic)
+    assert recorder.batches == [[1]]
+
+
 def test_a_kafka_subscription_asks_for_the_live_defaults_and_maps_its_records(spark):
     sent_at = datetime(2025, 3, 9, 2, 30, 0, 1, tzinfo=timezone.utc)
     session = Mock()
