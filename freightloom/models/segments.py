@@ -30,9 +30,8 @@ def customer_segments(shipments: DataFrame, segments: int = 5, seed: int = 1) ->
     The number of shipments enters as its logarithm, so that one huge account does not flatten that axis.
     """
     behaviour = materialize(customer_behaviour(shipments))
-    all_alike = behaviour.withColumn("segment", F.lit(0))
     if behaviour.isEmpty():
-        return all_alike
+        return behaviour.withColumn("segment", F.lit(0))
     axes = {
         "_size": F.log("n_shipments"),
         "_revenue": _finite(F.col("avg_revenue")),
@@ -40,11 +39,9 @@ def customer_segments(shipments: DataFrame, segments: int = 5, seed: int = 1) ->
         "_speed": F.col("express_share"),
     }
     points = VectorAssembler(inputCols=list(axes), outputCol="_point").transform(behaviour.withColumns(axes))
-    scaler = StandardScaler(inputCol="_point", outputCol="features", withMean=True).fit(points)
-    if not scaler.std.toArray().any():
-        return all_alike
-    scaled = scaler.transform(points)
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01).fit(scaled)
+    scaled = StandardScaler(inputCol="_point", outputCol="features", withMean=True).fit(points).transform(points)
+    # The block solver, which Spark would pick for dense points, fails on fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=0.01, solver="row").fit(scaled)
     return model.transform(scaled).select(*behaviour.columns, "segment")
 
 

@@ -111,9 +111,13 @@ def test_segments_explain_much_of_the_variance(spark, large_dir):
     assert within <= 0.6 * (points**2).sum()
 
 
-@pytest.mark.parametrize("weights", [[], [1.0], [1.0, 1.0, 1.0], [1.0, 1.0, None, math.nan]])
+@pytest.mark.parametrize("weights", [[], [1.0], [1.0, 1.0, 1.0], [1.0, 1.0, 2.0, 7.0], [1.0, 1.0, None, math.nan]])
 def test_equal_customers_share_a_segment_however_few_there_are(spark, weights):
-    rows = [{"customer_id": str(place), "shipment_weight": weight} for place, weight in enumerate(weights)]
+    rows = [
+        {"customer_id": str(place), "shipment_weight": weight, "revenue_generated": weight, "shipment_type": service}
+        for place, weight in enumerate(weights)
+        for service in (["express"] if weight == 1.0 else ["standard", "standard"])
+    ]
     segmented = customer_segments(frame(spark, SHIPMENTS.schema, rows)).collect()
     assert [row.segment in range(5) for row in segmented] == [True] * len(weights)
     assert len({row.segment for row in segmented if row.avg_weight == 1.0}) <= 1
