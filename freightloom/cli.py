@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.analytics.catalog import ANALYSES
 from freightloom.analytics.revenue import write_shipment_summary
@@ -15,7 +15,9 @@ from freightloom.events.encoding import encode_events, write_payload_lines
 from freightloom.loading.backfill import backfill_from_archive
 from freightloom.loading.compaction import compact_status_history
 from freightloom.loading.loads import Batch, load_batch
+from freightloom.loading.profiles import upsert_customer_profiles
 from freightloom.loading.repair import repair_keyed_tables
+from freightloom.models.jobs import MODELS, score_bookings, train_model
 from freightloom.plans.export import export_zones
 from freightloom.plans.refresh import publish_reports, refresh_historical, refresh_operational
 from freightloom.plans.whole_flow import messages_to_reports
@@ -30,6 +32,7 @@ from freightloom.streaming import dashboards, fleet, shipment_watch, topic_healt
 from freightloom.streaming.archive import read_archive
 from freightloom.streaming.ingest import run_ingest
 from freightloom.streaming.job import await_all
+from freightloom.streaming.live_report import LiveRevenueReport
 from freightloom.streaming.monitor import Monitor
 
 CHECKS_FAILED = 3
@@ -51,18 +54,27 @@ MONITORS: dict[str, type[Monitor]] = {
 
 def ingest(spark: SparkSession, settings: Settings) -> None:
     """Stream the topic into the raw archive and the stored tables."""
-    run_ingest(spark, settings)
+    if settings.live_revenue_report:
+        report = LiveRevenueReport(settings.open_folder_store(spark), f"{settings.zone('monitors')}/revenue/monthly")
+        run_ingest(spark, settings, after_load=report.update)
+    else:
+        run_ingest(spark, settings)
 
 
 def load(spark: SparkSession, settings: Settings, events: str, label: str) -> None:
     """Load a Parquet table of typed events as one batch. A repeat with the same label adds nothing."""
-    batch = Batch.of(clean_events(spark.read.schema(EVENT).parquet(events)), label)
+    batch = Batch.of(clean_events(_read_events(spark, events)), label)
     load_batch(batch, settings.open_store(spark))
 
 
+def upsert_customers(spark: SparkSession, settings: Settings, events: str) -> None:
+    """Update customers from a Parquet table of typed events, so that the newest details win."""
+    upsert_customer_profiles(clean_events(_read_events(spark, events)), settings.open_folder_store(spark))
+
+
 def send(spark: SparkSession, settings: Settings, events: str, folder: str | None) -> None:
     """Encode a Parquet table of typed events as JSON messages, and write them to Kafka or a folder."""
-    payloads = encode_events(spark.read.schema(EVENT).parquet(events))
+    payloads = encode_events(_read_events(spark, events))
     if folder is not None:
         write_payload_lines(payloads, folder)
     elif isinstance(settings.topic, KafkaTopic):
@@ -136,6 +148,17 @@ def analyse(spark: SparkSession, settings: Settings, name: str) -> None:
     publish_reports(tables, settings.open_reports(spark), [ANALYSES[name]])
 
 
+def train(spark: SparkSession, settings: Settings, name: str, model: str) -> None:
+    """Train one model on all shipments whose outcome is known, and save it."""
+    train_model(name, _filled(settings.open_store(spark)).read_stored_tables(), model)
+
+
+def score(spark: SparkSession, settings: Settings, name: str, model: str, since: date) -> None:
+    """Publish a saved model's predictions for recent orders beside the reports."""
+    predictions = score_bookings(name, _filled(settings.open_store(spark)).read_stored_tables(), model, since)
+    settings.open_reports(spark).publish(f"predicted_{name}", predictions)
+
+
 def monitor(spark: SparkSession, settings: Settings, name: str) -> None:
     """Keep one live result up to date from the topic."""
     kind, store = MONITORS[name], settings.open_store(spark)
@@ -166,12 +189,16 @@ def build_parser() -> argparse.ArgumentParser:
     add(backfill).add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     add(analyse).add_argument("name", choices=list(ANALYSES))
     add(export).add_argument("--file-format", choices=["parquet", "orc", "json", "csv"], default="parquet")
-    send_command = add(send)
-    send_command.add_argument("events", help="the path of the events")
-    send_command.add_argument("--folder", help="write text files with one message per line here")
-    load_command = add(load)
-    load_command.add_argument("events", help="the path of the events")
+    load_command, send_command = add(load), add(send)
+    for command in (load_command, send_command, add(upsert_customers)):
+        command.add_argument("events", help="the path of the events")
     load_command.add_argument("--label", required=True, help="a name for this batch")
+    send_command.add_argument("--folder", help="write text files with one message per line here")
+    train_command, score_command = add(train), add(score)
+    for command in (train_command, score_command):
+        command.add_argument("name", choices=list(MODELS))
+        command.add_argument("--model", required=True, help="the path of the saved model")
+    score_command.add_argument("--since", type=date.fromisoformat, required=True, help="the first order day")
     sql_command = add(sql)
     sql_command.add_argument("statement")
     sql_command.add_argument("--show", type=int, default=20, help="how many rows to print")
@@ -192,6 +219,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
 
 
+def _read_events(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(EVENT).parquet(path)
+
+
 def _filled(store: Store) -> Store:
     """A missing table reads as empty, so a misspelt path would pass every check and publish empty reports."""
     if isinstance(store, TableStore) and not any(store.table(name).exists() for name in STORED_TABLES):

@@ -46,6 +46,8 @@ class Settings:
     """Whether the archive has a folder per arrival day, so that a backfill can read only an outage's days."""
     quarantine: bool = False
     """Whether the ingest sets aside the messages that lack a shipment or customer id."""
+    live_revenue_report: bool = False
+    """Whether the ingest command keeps the monthly revenue and cost report current after every batch."""
 
     def __post_init__(self):
         if unknown := set(self.zones) - set(_ZONES):

@@ -24,13 +24,14 @@ class LiveRevenueReport:
         schema = record(month=IntegerType(), total_revenue=NUMBER, total_cost=NUMBER)
         self._report = TotalsTable(store.spark, path, schema, ["month"])
 
-    def publish_start(self) -> None:
-        """Publish the report over the stored rows, unless it exists. Call this before loading any batch."""
+    def publish_start(self, without: str | None = None) -> None:
+        """Publish the report over the stored rows, unless it exists, leaving out a batch that is still to be added."""
         if not self._report.exists():
-            self._report.add(_totals_over_pairs(self._shipments.read(), self._metadata.read()), "start")
+            self._report.add(_totals_over_pairs(self._shipments.read(without), self._metadata.read(without)), "start")
 
     def update(self, batch: Batch) -> None:
         """Add the batch that has just been loaded. Adding it again changes nothing."""
+        self.publish_start(without=batch.label)
         earlier_shipments = batch.narrow(self._shipments.read(without=batch.label), "shipment_id")
         all_metadata = batch.narrow(self._metadata.read(), "shipment_id")
         new_pairs = _totals_over_pairs(self._shipments.read_load(batch.label), all_metadata).union(

@@ -6,6 +6,7 @@ import pytest
 from freightloom import cli
 from freightloom.config import AVAILABLE_NOW, Settings, SettingsError
 from freightloom.sources.topic import KafkaTopic
+from freightloom.streaming.live_report import LiveRevenueReport
 from freightloom.streaming.shipment_watch import DelayAlerts
 from tests.building import column, messages, write_data_dir
 from tests.comparing import assert_same_rows
@@ -36,6 +37,15 @@ def run(spark, settings_file):
     return lambda *arguments: cli.main(["--settings", settings_file, *arguments])
 
 
+def amend(settings_file, **changes):
+    path = Path(settings_file)
+    path.write_text(json.dumps(json.loads(path.read_text()) | changes))
+
+
+def events_file(folder, *events):
+    return f"{write_data_dir(folder, shipment_events=list(events))}/shipment_events.parquet"
+
+
 def test_a_bad_message_blocks_the_refresh_until_the_tables_are_repaired(spark, settings, run, capsys):
     settings.topic.publish(messages(spark, [SALE, SALE, {"shipment_id": "S2", "current_status": "Delayed"}]))
     assert run("ingest") == 0
@@ -59,7 +69,7 @@ def test_a_bad_message_blocks_the_refresh_until_the_tables_are_repaired(spark, s
 
 
 def test_bulk_loads_are_labelled_and_their_files_can_be_merged(spark, settings, run, tmp_path, capsys):
-    events = write_data_dir(tmp_path / "input", shipment_events=[SALE]) + "/shipment_events.parquet"
+    events = events_file(tmp_path / "input", SALE)
     for label in ("monday", "monday", "tuesday"):
         assert run("load", events, "--label", label) == 0
     assert run("merge-files") == 0
@@ -69,20 +79,48 @@ def test_bulk_loads_are_labelled_and_their_files_can_be_merged(spark, settings,
 
 
 def test_events_are_sent_to_a_folder_as_json_lines(run, tmp_path):
-    events = write_data_dir(tmp_path / "input", shipment_events=[SALE]) + "/shipment_events.parquet"
+    events = events_file(tmp_path / "input", SALE)
     assert run("send", events, "--folder", str(tmp_path / "outbox")) == 0
     (written,) = (tmp_path / "outbox").glob("*.txt")
     assert json.loads(written.read_text()).items() >= SALE.items()
 
 
+def test_a_live_report_that_is_switched_on_later_includes_the_earlier_batches(spark, settings, settings_file, run):
+    settings.topic.publish(messages(spark, [SALE]))
+    run("ingest")
+    amend(settings_file, live_revenue_report=True)
+    settings.topic.publish(messages(spark, [SALE, SALE | {"shipment_id": "S2"}], first_offset=1))
+    run("ingest")
+    report = LiveRevenueReport(settings.open_store(spark), f"{settings.zone('monitors')}/revenue/monthly")
+    assert_same_rows(report.read(), [(None, 15.0, None)])
+
+
+def test_a_trained_model_scores_orders_without_an_outcome(spark, settings, run, tmp_path):
+    priced = SALE | {"order_date": "2025-01-01", "shipment_cost": 20.0}
+    unpriced = SALE | {"order_date": "2025-02-01", "shipment_id": "S2"}
+    model = ("shipment_cost", "--model", str(tmp_path / "model"))
+    assert run("load", events_file(tmp_path / "input", priced, unpriced), "--label", "all") == 0
+    assert run("train", *model) == run("score", *model, "--since", "2025-02-01") == 0
+    predictions = settings.open_reports(spark).read("predicted_shipment_cost")
+    assert_same_rows(predictions, [("S2".ljust(18, "x"), 20.0)])
+
+
+def test_an_upsert_changes_a_customer_whom_a_load_leaves_alone(spark, settings, run, tmp_path):
+    for region in ("North", "South"):
+        events = events_file(tmp_path / region, SALE | {"customer_region": region})
+        run("load", events, "--label", region)
+    assert column(settings.open_store(spark).read("customers"), "customer_region") == ["North"]
+    assert run("upsert-customers", events) == 0
+    assert column(settings.open_store(spark).read("customers"), "customer_region") == ["South"]
+
+
 def test_a_lost_store_is_rebuilt_from_the_archive(spark, settings, settings_file, run, tmp_path):
     settings.topic.publish(messages(spark, [SALE, "junk"]))
     assert run("run-all") == 0
     assert len(settings.open_reports(spark).names()) == 23
-    values = json.loads(Path(settings_file).read_text()) | {"zones": {"store": str(tmp_path / "new-store")}}
-    Path(settings_file).write_text(json.dumps(values))
+    amend(settings_file, zones={"store": str(tmp_path / "new-store")})
     assert run("backfill") == 0
-    for name, rows in Settings.from_dict(values).open_store(spark).read_stored_tables().items():
+    for name, rows in Settings.from_file(settings_file).open_store(spark).read_stored_tables().items():
         assert_same_rows(rows, settings.open_store(spark).read(name))
 
 
