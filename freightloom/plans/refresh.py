@@ -32,8 +32,8 @@ class Refresh:
 def refresh(store: Store, target: TableStore, reports: Sequence[Report]) -> Refresh:
     """Run every gating check on the stored tables and, only if all pass, publish ``reports`` to ``target``.
 
-    Checks and reports read the same rows, even while the ingest keeps appending. Each report replaces its
-    earlier version when it is complete; a blocked refresh leaves all earlier versions in place.
+    In a folder store, checks and reports read the same rows even while the ingest keeps appending. Each report
+    replaces its earlier version when it is complete; a blocked refresh leaves all earlier versions in place.
     """
     tables = store.read_stored_tables()
     failed = {

@@ -19,6 +19,7 @@ def orders_per_month(
 
     So a shipment counts once for each of its metadata rows. The pairs are never formed: the metadata is
     reduced to at most 13 rows per shipment, however many events it has, and their counts act as weights.
+    Should one id be stored under very many customers, adaptive execution splits that part of the join.
     """
     amounts = shipments.groupBy("shipment_id", *by).agg(
         F.count("*").alias("pairs"), F.sum("revenue_generated").alias("revenue"), F.sum("shipment_cost").alias("cost")

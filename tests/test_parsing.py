@@ -18,7 +18,7 @@ from freightloom.sources.datasets import read_table
 from tests.building import column, frame, messages, to_payload
 from tests.comparing import assert_same_rows, physical_plan
 
-# These payloads are corrupted on purpose for the tests.
+# These payloads are made up for the tests, and corrupted on purpose.
 BROKEN = [
     '{"shipment_id": "S1", "customer_id": "C1"',
     '{"shipment_id": "S1", "shipment_cost": "bad", "origin_address": {"country": "A"}',
@@ -76,6 +76,7 @@ def test_names_match_exactly_but_spacing_and_escaping_do_not_matter(spark):
 
 
 def test_invalid_bytes_become_replacement_characters(spark):
+    # The invalid byte is made up for the test.
     assert column(decode_payload(messages(spark, [b"a\xffb", None])), "value") == ["a�b", None]
 
 

@@ -16,6 +16,7 @@ from freightloom.operators.sliced_window import (
     running_sum,
     total,
 )
+from freightloom.reports.historical import orders_per_month
 from freightloom.session import setting
 from tests.comparing import assert_same_rows, physical_plan
 
@@ -102,3 +103,21 @@ def test_a_batch_is_broadcast_only_below_the_bound(skewed, batch_size, is_broadc
     near = joins.narrow_to_batch(skewed, skewed.where("key = '5'").select("key").distinct(), ["key"], batch_size)
     assert ("BroadcastExchange" in physical_plan(near)) == is_broadcast
     assert_same_rows(near, skewed.where("key = '5'") if is_broadcast else skewed)
+
+
+def test_adaptive_execution_can_split_the_historical_join_on_a_hot_shipment_id(spark):
+    shipments = spark.range(60_000).selectExpr(
+        "if(id % 10 = 0, string(id), 'hot') AS shipment_id",
+        "md5(string(id)) AS customer_id",
+        "1D AS revenue_generated",
+        "1D AS shipment_cost",
+    )
+    metadata = shipments.selectExpr("shipment_id", "date_add(DATE '2025-01-01', length(shipment_id)) AS order_date")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"),
+    ):
+        monthly = orders_per_month(shipments, metadata, by=["customer_id"])
+        assert len(monthly.collect()) == 60_000
+        assert "skew=true" in physical_plan(monthly)
