@@ -143,7 +143,7 @@ def summarise(spark: SparkSession, settings: Settings) -> None:
 
 
 def analyse(spark: SparkSession, settings: Settings, name: str) -> None:
-    """Publish one analysis beside the reports. Analyses allow for repeated rows, so no check blocks them."""
+    """Publish one analysis beside the reports. The quality gate does not apply to it."""
     tables = _filled(settings.open_store(spark)).read_stored_tables()
     publish_reports(tables, settings.open_reports(spark), [ANALYSES[name]])
 
