@@ -2,6 +2,7 @@ import threading
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from functools import partial, partialmethod
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -14,8 +15,10 @@ from freightloom.events.sql import PAYLOAD_TEXTS, REJECTED_MESSAGES
 from freightloom.loading.loads import Batch
 from freightloom.operators import joins
 from freightloom.schema import SHIPMENT_METADATA, SHIPMENTS
+from freightloom.session import run_together
 from freightloom.sources.datasets import read_table, read_tables
 from freightloom.sources.folder_table import FolderTable
+from freightloom.sources.live_tables import UpsertTable
 from freightloom.sources.store import TableStore
 from freightloom.sources.topic import LATEST, FolderTopic, KafkaTopic
 from freightloom.streaming import dashboards, fleet, shipment_watch, sql, topic_health
@@ -121,6 +124,30 @@ def test_the_live_report_survives_crashes_between_its_writes(spark, awkward_dir,
     assert_same_rows(launch().read(), sql_rows(awkward_dir, sql.REVENUE_AND_COST_AFTER_INGEST))
 
 
+def test_monitors_stay_exact_while_their_tables_fold_merge_and_clear_up(spark, awkward_dir, tmp_path, monkeypatch):
+    """What happens every few hours in a long-running job happens here after every other batch."""
+    monkeypatch.setattr(FolderTable, "__init__", partialmethod(FolderTable.__init__, merge_every=2))
+    monkeypatch.setattr(UpsertTable, "__init__", partialmethod(UpsertTable.__init__, fold_every=2))
+    topic = FolderTopic(str(tmp_path / "topic"), max_messages_per_batch=1000, messages_per_file=1000)
+    for part in offset_ranges(read_table(spark, awkward_dir, "shipment_messages"), 5):
+        topic.publish(part)
+
+    def run(kind):
+        monitor = kind(spark, str(tmp_path / kind.__name__))
+        monitor.catch_up(topic)
+        assert_same_rows(monitor.result(), sql_rows(awkward_dir, MONITORS[kind]))
+        assert list((tmp_path / kind.__name__).glob("*/*-batch4-*"))
+        assert not list((tmp_path / kind.__name__).glob("*/*-batch0-*"))
+
+    with_history = (
+        shipment_watch.SilentShipments,
+        shipment_watch.PickupToDelivery,
+        fleet.VehicleSessions,
+        topic_health.ArrivalLag,
+    )
+    run_together(spark, [partial(run, kind) for kind in with_history])
+
+
 def test_a_failed_load_stops_the_archive_too(spark, settings):
     settings.topic.publish(messages(spark, [{"shipment_id": "S1"}]))
     Path(settings.zone("store")).write_text("a file where the store's folder should be")
