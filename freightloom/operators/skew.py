@@ -47,9 +47,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_count: int | None = None) -> "HotKeys":
-        """Probe ``rows``. Pass ``row_count``, or an upper bound close to it, if it is known."""
-        if fits_one_task(row_count):
-            return cls()
+        """Probe ``rows`` unless they fit one task. Pass ``row_count``, or an upper bound close to it, if known."""
+        return cls() if fits_one_task(row_count) else cls.probed(rows, key, row_count)
+
+    @classmethod
+    def probed(cls, rows: DataFrame, key: str, row_count: int | None = None) -> "HotKeys":
         counts = probe(rows.select(key_hash([key]).alias("hash")), row_count).groupBy("hash").count()
         hot = counts.where(F.col("count") >= PROBE_ROWS_PER_SHARE).collect()
         shares = max((row["count"] // PROBE_ROWS_PER_SHARE for row in hot), default=0)
@@ -62,12 +64,12 @@ class HotKeys:
         is not random, so a task that is retried sends each row to the same place as before.
         """
         salt = F.pmod(F.hash(by, F.spark_partition_id()), F.lit(self.salts))
-        return rows.withColumn(SALT, F.when(self._holds(key), salt).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.holds(key), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat the rows of hot keys once per salt, to meet the other side wherever it was spread."""
-        last_salt = F.when(self._holds(key), self.salts - 1).otherwise(0)
+        last_salt = F.when(self.holds(key), self.salts - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-    def _holds(self, key: str) -> Column:
+    def holds(self, key: str) -> Column:
         return key_hash([key]).isin(*self.hashes) if self.hashes else F.lit(False)

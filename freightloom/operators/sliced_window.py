@@ -180,7 +180,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row
 
 
 def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict]) -> Column:
-    """The number of cuts at or before a row, by binary search.
+    """The number of cuts at or before a row.
 
     The cuts are a constant of the plan, so retried tasks agree on them. As JSON, any number of them of any
     type become a single literal.
@@ -188,10 +188,15 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cu
     point = _point(keys, order)
     cut_type = ArrayType(rows.select(point).schema[0].dataType)
     in_order = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, WHOLE_TIMESTAMPS))
+    return count_up_to(point, in_order, len(cuts))
+
+
+def count_up_to(value: Column, in_order: Column, size: int) -> Column:
+    """How many of the ``size`` elements of a sorted, non-empty array are at most ``value``, by binary search."""
 
     def advance(passed: Column, stride: Column) -> Column:
         reach = passed + stride
-        return F.when(F.try_element_at(in_order, reach) <= point, reach).otherwise(passed)
+        return F.when(F.try_element_at(in_order, reach) <= value, reach).otherwise(passed)
 
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    strides = [1 << bit for bit in reversed(range(size.bit_length()))]
     return F.aggregate(F.lit(strides), F.lit(0), advance)

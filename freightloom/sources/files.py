@@ -24,6 +24,10 @@ class Folder:
         if not self.exists():
             self._system.mkdirs(self._root)
 
+    def qualified_path(self) -> str:
+        """The absolute path with its scheme, which means the same folder to the catalog and to any later launch."""
+        return self._system.makeQualified(self._root).toString()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
