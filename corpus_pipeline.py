@@ -25,7 +25,7 @@ NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the data folder's labelled documents, rejects. Without bad examples all stay."""
+    """Drop what a classifier, trained on the folder's labelled documents, rejects. Without bad examples all stay."""
     return train_quality_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir)).keep_accepted(docs)
 
 

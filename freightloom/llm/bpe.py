@@ -57,7 +57,7 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
 
 
 class _MinimumTree:
-    """A segment tree in one list: the leaves fill the second half, and node ``i`` has children ``2i`` and ``2i + 1``."""
+    """A segment tree in one list. The leaves are its second half, and node ``i`` is above ``2i`` and ``2i + 1``."""
 
     def __init__(self, leaves: list[int]):
         self._size = len(leaves)

@@ -30,7 +30,9 @@ def postings(keys: np.ndarray, owners: np.ndarray, tags: np.ndarray) -> np.ndarr
     return np.stack([keys.view(np.int64), owners, tags])
 
 
-def collisions(rows: DataFrame, postings_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], expected: int) -> DataFrame:
+def collisions(
+    rows: DataFrame, postings_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], expected: int
+) -> DataFrame:
     """The postings of ``rows`` whose key has a holder and at least one more holder or neighbour.
 
     ``expected`` is roughly the number of postings and only sizes the shards. The columns are:

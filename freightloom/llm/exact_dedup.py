@@ -38,8 +38,8 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
         self._spark = spark
         folder = Folder(spark, path or scratch_folder(spark, "digests"))
-        existing = [int(name.removeprefix(_LAYOUT_PREFIX)) for name in folder.names() if name.startswith(_LAYOUT_PREFIX)]
-        self.buckets = existing[0] if existing else buckets or shuffle_partitions(spark)
+        existing = [name.removeprefix(_LAYOUT_PREFIX) for name in folder.names() if name.startswith(_LAYOUT_PREFIX)]
+        self.buckets = int(existing[0]) if existing else buckets or shuffle_partitions(spark)
         self._files = Folder(spark, folder.child(f"{_LAYOUT_PREFIX}{self.buckets}"))
 
     def admit(self, docs: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ class DigestIndex:
         return offers.repartition(self.buckets, "digest").join(self._spark.table(table).hint("merge"), "digest", how)
 
     def _admit(self, docs: DataFrame) -> DataFrame:
-        text = F.col("text")
-        digests = store(texts_of(docs).select("doc_id", text_digest(text).alias("digest"), F.length(text).alias("size")))
+        digest, size = text_digest(F.col("text")).alias("digest"), F.length("text").alias("size")
+        digests = store(texts_of(docs).select("doc_id", digest, size))
         best = F.min(F.struct(-F.col("size"), "doc_id"))["doc_id"]
         groups = store(digests.rows.groupBy("digest").agg(best.alias("best_id"), F.count("*").alias("group_size"))).rows
         hot = HotKeys.probed(digests.rows, "digest", digests.count)
@@ -92,4 +92,5 @@ class DigestIndex:
             self.merge_join(groups, table, "left_anti").select("digest", "best_id").write.insertInto(table)
             keepers = self.merge_join(groups.drop("best_id"), table, "inner")
             verdicts = salted_join(digests.rows, keepers, "digest", hot, spread_by="doc_id")
-            return store(verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest")).rows
+            verdicts = verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest")
+            return store(verdicts).rows

@@ -51,7 +51,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each class of ``similarity_classes``, the document with the smallest id, with the columns that it came with."""
+    """Of each class of ``similarity_classes``, the document with the smallest id, with its own columns."""
     docs = identified(docs)
     later = store(_linked_documents(texts_of(docs), similarity).where("doc_id != component_id").select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
@@ -141,7 +141,7 @@ def _partitions(owners: np.ndarray, texts: pa.Array, bands: SizeBands) -> Iterat
 
 
 def _subset_postings(docs: pa.RecordBatch, bands: SizeBands) -> Iterator[np.ndarray]:
-    """The non-empty subsets, tagged with how many of them must be shared if the set is to have a partner in the band."""
+    """The non-empty subsets, tagged with how many must be shared if the set is to have a partner in the band."""
     for part in _partitions(numbers(docs["doc_id"]), docs["text"], bands):
         sizes, subsets = part.sets.sizes, part.subsets
         filled = np.bincount(part.places, minlength=len(subsets.values)) > 0

@@ -79,7 +79,7 @@ def _unsettled_buckets(members: Stored, seed: int) -> DataFrame:
 
 
 def _meetings(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace the ids ``guest`` and ``host`` with their groups of texts. Only the guests' texts are shuffled per pair."""
+    """Replace the ids ``guest`` and ``host`` with their groups of texts. Only the guests' are shuffled per pair."""
     for side in ("guest", "host"):
         pairs = pairs.join(groups.toDF(side, f"{side}s"), side)
     return pairs.select("guests", "hosts")
@@ -101,7 +101,8 @@ def _block_meetings(members: DataFrame, texts: DataFrame) -> DataFrame:
     n_blocks = F.ceil(F.col("load") / BLOCK_BYTES)
     block_id = F.xxhash64("family", F.pmod(F.xxhash64("item"), n_blocks))
     block = F.struct(F.ceil(F.col("load") / n_blocks).alias("load"), block_id.alias("id"))
-    placed = store(with_group_totals(items, "family", load=F.sum(load)).select("item", "text", block.alias("block"))).rows
+    in_families = with_group_totals(items, "family", load=F.sum(load))
+    placed = store(in_families.select("item", "text", block.alias("block"))).rows
 
     has_stray = F.expr("max(component != largest.component) AS has_stray")
     present = members.join(placed.select("item", "block"), "item").groupBy("bucket", "block")

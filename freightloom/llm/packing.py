@@ -121,7 +121,7 @@ class _OpenBins:
 
 
 def best_fit(lengths: Iterable[int], capacity: int, open_bins: int) -> Iterator[tuple[int, int]]:
-    """The bin and offset of each item as it arrives. If it fits no open bin and none may be added, the fullest closes."""
+    """The bin and offset of each item as it arrives. When a new bin would be one too many, the fullest closes."""
     bins, opened = _OpenBins(), 0
     for length in lengths:
         if not 0 < length <= capacity:

@@ -77,7 +77,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     shards = assign_shards(docs, SHARD_DIMENSIONS, SHARDS, "rows", text_crc32=F.crc32(whole_text()))
     return shards.selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard", "curve_index"
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
     )
 
 

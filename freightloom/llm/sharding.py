@@ -78,7 +78,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     of ``docs`` and ``slot``. Columns that are already named ``shard`` or ``slot`` are replaced.
     """
     placed = identified(docs).drop("shard", "slot").join(assignment.select("doc_id", "shard", "slot"), "doc_id")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def hilbert_index(cells: Sequence[str], bits: int) -> Column:

@@ -21,7 +21,8 @@ def merged_spans(spans: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
     marked = spans.repartition("doc_id").withColumn("after_gap", F.col("start") > reached)
     numbered = marked.withColumn("gaps", F.count_if("after_gap").over(in_order))
     merged = numbered.groupBy("doc_id", *apart_by, "gaps").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", *apart_by))).alias("spans"))
+    span = F.struct("start", "end", *apart_by)
+    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, report_as: str | None = None) -> DataFrame:
@@ -38,7 +39,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame, report_as: str | None = None) -
         joined = candidates.join(cuts.rows, "doc_id", "left")
         edit = F.when(F.col("spans").isNotNull(), F.struct(F.col("row.text").cast("binary").alias("text"), "spans"))
         text = F.coalesce(per_value(joined, edit, _cut_texts, "binary").cast("string"), "row.text")
-        return joined.select(F.col("row").withField("text", text).alias("row"), F.coalesce("spans", no_spans).alias("spans"))
+        row = F.col("row").withField("text", text)
+        return joined.select(row.alias("row"), F.coalesce("spans", no_spans).alias("spans"))
 
     if cuts.count <= MAX_BROADCAST_KEYS:
         touched, untouched = (rows.join(keys_of(cuts, "doc_id"), "doc_id", how) for how in ("left_semi", "left_anti"))

@@ -134,9 +134,8 @@ def _span_tags(words: Words, firsts: np.ndarray, widths: np.ndarray | int) -> np
 
 def _tagged_spans(matches: DataFrame) -> DataFrame:
     limit = 1 << _OFFSET_BITS
-    return matches.selectExpr(
-        "owner AS doc_id", f"tag div {limit} % {limit} AS start", f"tag % {limit} AS end", f"tag >= {_WRITTEN} AS is_written"
-    )
+    span = f"tag div {limit} % {limit} AS start", f"tag % {limit} AS end"
+    return matches.selectExpr("owner AS doc_id", *span, f"tag >= {_WRITTEN} AS is_written")
 
 
 def _band_keys(paragraphs: Ragged, rules: PassageRules) -> Iterator[np.ndarray]:
@@ -194,4 +193,5 @@ def _run_postings(stretches: pa.RecordBatch, width: int) -> Iterator[np.ndarray]
     runs = words.hashes.windows(width)
     shifts = runs.spread(numbers(stretches["start"]))
     tags = _span_tags(words, runs.values, width) + (shifts << _OFFSET_BITS) + shifts
-    yield postings(span_hashes(words.hashes.values, runs.values, width), runs.spread(numbers(stretches["doc_id"])), tags)
+    fingerprints = span_hashes(words.hashes.values, runs.values, width)
+    yield postings(fingerprints, runs.spread(numbers(stretches["doc_id"])), tags)

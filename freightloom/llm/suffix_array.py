@@ -81,7 +81,7 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
 
 
 def _skip_common_prefix(pairs: DataFrame) -> DataFrame:
-    """Advance both suffixes by the longest power of two on which their ranks agree. Each step is shorter than the last."""
+    """Advance both suffixes by the longest power of two on which their ranks agree. Steps only get shorter."""
     agreeing = F.expr("coalesce(size(filter(own.ranks, (rank, k) -> rank = get(other.ranks, k))), 0)")
     step = F.expr(
         "CASE WHEN own.ranks = other.ranks THEN own.length WHEN agreeing > 0 THEN shiftleft(1, agreeing - 1) ELSE 0 END"
@@ -135,7 +135,7 @@ class _Suffix(NamedTuple):
 
 
 def _close_intervals(suffixes: Iterable[_Suffix], is_whole: bool) -> Iterator[_Suffix]:
-    """A closed suffix has in ``shared`` its longest match with an earlier one; an open one, that with the open one before."""
+    """``shared`` becomes a closed suffix's longest earlier match, and an open one's match with the open one before."""
     stack: list[_Suffix] = []
     for suffix in chain(suffixes, [None] if is_whole else []):
         shared = suffix.shared if suffix else 0

@@ -74,6 +74,6 @@ ODD_ROWS = [
     (4, "", "xx", "books", 0),
     (5, " \t\r\n\x0b\x0c", None, "books", 6),
     (6, VERY_LONG, "xx", None, len(VERY_LONG)),
-    (7, "É 日本 \U0001f4e6\x00", "yy", "web", 7),
+    (7, "É\xa0日本 \U0001f4e6\x00", "yy", "web", 7),
     (None, WITHOUT_ID, "xx", "web", len(WITHOUT_ID)),
 ]

@@ -46,7 +46,9 @@ def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(piece, merged):
 
 def test_awkward_texts_match_the_library_and_decode_to_themselves(spark, ranks_path, library):
     unbroken = "".join(random.Random(0).choices("etaoin", k=30_000))
-    texts = ["it's  I'LL\n\n\n x  ", "<|endoftext|>", "日本語 \U0001f4e6\x00\x1c\x85", "12345 6.7", "a" * 20_001, unbroken]
+    texts = [
+        "it's  I'LL\n\n\n x  ", "<|endoftext|>", "日本語\xa0\U0001f4e6\x00\x1c\x85", "12345 6.7", "a" * 20_001, unbroken
+    ]
     rows = bpe.decode(bpe.encode(documents(spark, enumerate(texts)), ranks_path), ranks_path)
     expected = [(library.encode_ordinary(text), text.encode()) for text in texts]
     assert_same_rows(rows.select("token_ids", "decoded"), expected)

@@ -17,7 +17,7 @@ from tests.comparing import assert_same_rows, physical_plan
 from tests.llm import plain
 from tests.llm.building import by_id, documents, stand_ins
 
-TEXTS = st.lists(st.text("abAé日 \n\t\x0b\x1c ", max_size=30), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("abAé日 \n\t\x0b\x1c\xa0", max_size=30), min_size=1, max_size=6)
 examples = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 
@@ -28,7 +28,9 @@ def test_words_are_split_at_ascii_white_space_only_and_never_across_texts(texts)
     spellings = [spelling.decode() for spelling in words.spellings()]
     found = [[spellings[code] for code in row] for row in words.codes.to_lists().to_pylist()]
     assert found == list(map(plain.words, texts))
-    assert words.lines().sizes.tolist() == [len(plain.words(line)) for text in texts for line in plain.filled_lines(text)]
+    assert words.lines().sizes.tolist() == [
+        len(plain.words(line)) for text in texts for line in plain.filled_lines(text)
+    ]
 
 
 @examples
@@ -97,7 +99,9 @@ def test_every_posting_of_a_shared_key_comes_back_however_crowded_the_key(spark)
     for key, owner, tag in posted:
         if key in shared and tag >= 0:
             holders, _ = lists[key]
-            assert (found[tag].holders, found[tag].is_first) == (min(len(holders), collisions.CROWD), owner == min(holders))
+            assert (found[tag].holders, found[tag].is_first) == (
+                min(len(holders), collisions.CROWD), owner == min(holders)
+            )
 
 
 def test_a_shard_sheds_the_surplus_of_a_key_that_keeps_arriving():

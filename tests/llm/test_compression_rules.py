@@ -32,7 +32,7 @@ def test_counts_equal_the_plain_ones_and_prose_is_kept_without_a_shuffle(spark,
 def test_the_base_rules_at_their_limits(spark):
     half, rest = prose(1, 25), prose(2, 50)
     texts = [prose(3, 49), prose(3, 50), f"{half} {rest} {half}", f"{half} {rest[rest.index(' '):]} {half}"]
-    texts += ["a a a", "a a a a", "a b c\n \na b c\n \na b c \nA b c", "<#>é| $%&*"]
+    texts += ["a a a", "a a a a", "a b c\n \na b c\n \na b c \nA b c", "<#>é|\xa0$%&*"]
     rows = by_id(apply_rules(documents(spark, enumerate(texts))))
     for doc_id, text in enumerate(texts):
         assert_counts(rows[doc_id], text)
@@ -42,7 +42,9 @@ def test_the_base_rules_at_their_limits(spark):
 
 def test_compression_finds_what_word_counts_miss_and_chunks_what_the_whole_hides(spark):
     template = " ".join(f"https://shop.example/catalogue/item/{number:06}" for number in range(200))
-    texts = {1: prose(1, 3000), 2: template, 3: noise(6000), 4: f"{template} {noise(6000)}", 5: prose(2, 9000) + noise(3000)}
+    texts = {
+        1: prose(1, 3000), 2: template, 3: noise(6000), 4: f"{template} {noise(6000)}", 5: prose(2, 9000) + noise(3000)
+    }
     rows = by_id(apply_rules(documents(spark, texts)))
     assert not any(row.base_failed for row in rows.values())
     assert [rows[n].compression_fault for n in (1, 2, 3, 5)] == [None, REPETITIVE, INCOMPRESSIBLE, None]

@@ -12,7 +12,9 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 
 
 def test_the_longest_copy_stays_then_the_smallest_id_also_in_a_huge_group(spark):
-    texts = {1: "ab", 2: "a b", 3: "a\tb", 4: "A b", 5: "a b"} | dict.fromkeys(range(100, 3000), "hot") | {3000: "hot\n"}
+    texts = {
+        1: "ab", 2: "a b", 3: "a\tb", 4: "A b", 5: "a\xa0b"
+    } | dict.fromkeys(range(100, 3000), "hot") | {3000: "hot\n"}
     verdicts = DigestIndex(spark).admit(documents(spark, texts)).drop("digest")
     expected = [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True), (5, 5, 1, True)]
     assert_same_rows(verdicts, expected + [(n, 3000, 2901, n == 3000) for n in range(100, 3001)])
@@ -25,7 +27,9 @@ def test_the_index_outlasts_its_job_takes_a_batch_once_and_is_never_shuffled(spa
     for _ in range(2):
         assert by_id(index.admit(second), "keep_id") == {1: 5, 2: 2, 3: 2}
     with index.as_table() as table:
-        assert_same_rows(spark.table(table), [(hashlib.sha256(b"old").digest(), 5), (hashlib.sha256(b"new").digest(), 2)])
+        assert_same_rows(
+            spark.table(table), [(hashlib.sha256(b"old").digest(), 5), (hashlib.sha256(b"new").digest(), 2)]
+        )
         plan = physical_plan(index.merge_join(second.selectExpr("binary(text) AS digest"), table, "left_anti"))
     assert "SortMergeJoin LeftAnti" in plan and "Bucketed: true" in plan
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1

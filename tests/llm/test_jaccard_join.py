@@ -47,7 +47,9 @@ def test_large_groups_chains_and_boilerplate_are_linked_exactly(spark, monkeypat
     base, chain = prose(0, 150), [prose(1, 100)]
     for step in range(60):
         chain.append(edited(chain[-1], 5000 + step, 2))
-    texts = [edited(base, n, n % 6) for n in range(400)] + chain + [f"{ORDINARY} {prose(n, 5 + n % 12)}" for n in range(90)]
+    texts = [edited(base, n, n % 6) for n in range(400)] + chain + [
+        f"{ORDINARY} {prose(n, 5 + n % 12)}" for n in range(90)
+    ]
     random.Random(0).shuffle(texts)
     assert_exact(spark, dict(enumerate(texts, -50)), Similarity(5, 80))
 

@@ -13,7 +13,9 @@ from tests.llm.building import ODD_ROWS, by_id, documents, prose
 QUICK = Training(steps=4000, buckets=1 << 14)
 
 # The languages are made up for the tests.
-LANGUAGES = {"aa": ["ka", "ti", "mo", "ru", "sen"], "bb": ["él", "ou", "ça", "ier", "sen"], "cc": ["да", "ны", "ст", "ов"]}
+LANGUAGES = {
+    "aa": ["ka", "ti", "mo", "ru", "sen"], "bb": ["él", "ou", "ça", "ier", "sen"], "cc": ["да", "ны", "ст", "ов"]
+}
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,9 @@ def test_held_out_languages_are_found_and_their_labels_are_never_seen(spark, sam
     misleading = docs.withColumn("lang", F.when(held_out(), "zz").otherwise(F.col("lang")))
     misleading.write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.document_languages(spark, str(tmp_path))
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
+    assert result.dtypes[:4] == [
+        ("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")
+    ]
     rows = result.join(docs, "doc_id").where("held_out").collect()
     accuracy = np.mean([row.lang_pred == row.lang for row in rows])
     assert len(rows) > 200 and accuracy >= 0.98

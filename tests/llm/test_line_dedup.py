@@ -39,7 +39,9 @@ def test_matches_are_exact_across_the_slices_of_the_array(spark, always_probe):
 
 
 def test_only_maximal_runs_of_enough_lines_and_bytes_are_reported(spark):
-    texts = {1: "header\nmenu\n}\nfirst\na\nb", 2: "é\n header\r\n\nmenu\n}\nsecond\n}", 3: "a\nb\nheader", 4: "menu\n}"}
+    texts = {
+        1: "header\nmenu\n}\nfirst\na\nb", 2: "é\n header\r\n\nmenu\n}\nsecond\n}", 3: "a\nb\nheader", 4: "menu\n}"
+    }
     runs = repeated_runs(documents(spark, texts), min_lines=2, min_bytes=5)
     assert_same_rows(runs, [(2, 3, 3, 20), (4, 2, 0, 6)])
 

@@ -57,10 +57,12 @@ def test_an_item_takes_the_fullest_open_bin_that_fits_and_the_fullest_closes_fir
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_sequences_of_many_lanes_give_every_document_back(spark, name):
     texts = {n: prose(n, n) for n in range(40)} | {40 + n: " ".join(["a"] * n) for n in (30, 31, 32, 63)}
-    texts |= {200: "ΟΔΟΣ It'S é ́x y\x1cz  1234", 201: " <|endoftext|>x\r\n\r\n"}
+    texts |= {200: "ΟΔΟΣ It'S e\u0301 \u0301x\xa0y\x1cz  1234", 201: " <|endoftext|>x\r\n\r\n"}
     pieces = packing.cut_pieces(documents(spark, texts), vocabulary_path(name), end_id=1, capacity=32)
     packed = packing.pack(pieces, capacity=32, open_bins=8)
-    sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in packing.assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in packing.assemble_sequences(packed).collect()
+    }
     placed, restored = packed.orderBy("piece").collect(), defaultdict(list)
     for piece in placed:
         assert piece.start == len(restored[piece.doc_id]) == 32 * piece.piece

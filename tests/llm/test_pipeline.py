@@ -27,7 +27,9 @@ def data_dir(spark, tmp_path_factory):
 
 
 def test_every_decision_takes_effect_and_clean_documents_are_packed_whole(spark, data_dir):
-    expected = {n: text for n, text in CLEAN.items() if n != 5} | {200: CLEAN[5], 202: f"{prose(500, 90)} {prose(501, 90)}"}
+    expected = {n: text for n, text in CLEAN.items() if n != 5} | {
+        200: CLEAN[5], 202: f"{prose(500, 90)} {prose(501, 90)}"
+    }
     assert_same_rows(corpus_pipeline.run(spark, data_dir), packing_plan(documents(spark, expected)))
 
 

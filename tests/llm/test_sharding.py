@@ -32,14 +32,18 @@ def test_the_manifest_has_every_document_in_shards_of_equal_counts(spark, sample
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 4), (3, 3), (5, 2)])
 def test_the_curve_visits_every_cell_once_by_steps_of_one(spark, dimensions, bits):
     side, axes = 1 << bits, [f"x{axis}" for axis in range(dimensions)]
-    grid = spark.range(side**dimensions).selectExpr(*[f"int(id div {side**n} % {side}) AS {x}" for n, x in enumerate(axes)])
+    grid = spark.range(side**dimensions).selectExpr(
+        *[f"int(id div {side**n} % {side}) AS {x}" for n, x in enumerate(axes)]
+    )
     path = sorted(grid.select(hilbert_index(axes, bits), *axes).collect())
     assert [cell[0] for cell in path] == list(range(side**dimensions))
     assert {sum(abs(a - b) for a, b in zip(here[1:], there[1:])) for here, there in pairwise(path)} == {1}
 
 
 def test_a_filter_on_either_dimension_skips_most_written_files(spark, tmp_path):
-    docs = spark.range(4096).selectExpr("id AS doc_id", "'text' AS text", "exp(id % 64) AS x", "string(100 + id div 64) AS y")
+    docs = spark.range(4096).selectExpr(
+        "id AS doc_id", "'text' AS text", "exp(id % 64) AS x", "string(100 + id div 64) AS y"
+    )
     write_shards(docs, assign_shards(docs, ["x", "y"], 16, bits=6), str(tmp_path / "shards"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(docs.columns), docs)
     shards = [pq.read_table(folder).to_pydict() for folder in (tmp_path / "shards").glob("shard=*")]
@@ -49,7 +53,10 @@ def test_a_filter_on_either_dimension_skips_most_written_files(spark, tmp_path):
 
 def test_a_hot_cell_is_parted_to_balance_bytes_and_slicing_changes_nothing(spark, request):
     docs = spark.range(9000).selectExpr(
-        "id AS doc_id", "repeat('é', int(id % 50)) AS text", "if(id % 2 = 0, 'hot', string(id)) AS source", "'en' AS lang"
+        "id AS doc_id",
+        "repeat('é', int(id % 50)) AS text",
+        "if(id % 2 = 0, 'hot', string(id)) AS source",
+        "'en' AS lang",
     )
     rows = assign_shards(docs, ["source", "lang"], 7, "bytes").collect()
     sizes = [sum(row.size for row in shard) for shard in shards_of(rows).values()]

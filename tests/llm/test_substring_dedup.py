@@ -22,7 +22,9 @@ def test_passages_are_cut_wherever_they_lie_and_shorter_ones_stay(spark):
         3: f"two {short} two",
         4: f"{twice}\nbetween\n{twice}\nlast",
     } | {n: f"head{n} {passage} tail{n}" for n in range(100, 900)}
-    expected = texts | {2: "ü before\nafter", 4: f"{twice}\nbetween\nlast"} | {n: f"head{n} tail{n}" for n in range(100, 900)}
+    expected = texts | {
+        2: "ü before\nafter", 4: f"{twice}\nbetween\nlast"
+    } | {n: f"head{n} tail{n}" for n in range(100, 900)}
     assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == expected
 
 
