@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.llm.batches import whole_text
+from freightloom.llm.tables import Stored, keys_of
 from freightloom.sources.datasets import table_path
 from freightloom.sources.scratch import materialize
 
@@ -34,6 +35,12 @@ def estimated_words(docs: DataFrame) -> int:
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TYPICAL_WORD_BYTES
 
 
+def without_documents(docs: DataFrame, unwanted: Stored) -> DataFrame:
+    """The rows whose ``doc_id`` is not among the ``unwanted``, with their columns in the same order."""
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(keys_of(unwanted, "doc_id"), "doc_id", "left_anti").select("row.*")
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per ``doc_id`` and no null id, losing no text. Usually that is ``docs`` itself.
 

@@ -12,8 +12,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.llm.corpus import identified, texts_of
-from freightloom.llm.tables import keys_of, store
+from freightloom.llm.corpus import identified, texts_of, without_documents
+from freightloom.llm.tables import store
 from freightloom.operators.joins import salted_join
 from freightloom.operators.skew import HotKeys
 from freightloom.session import shuffle_partitions
@@ -58,9 +58,7 @@ class DigestIndex:
     def keep_new(self, docs: DataFrame) -> DataFrame:
         """Admit a batch and return the documents that stay, with the columns that they came with."""
         docs = identified(docs)
-        copies = store(self._admit(docs).where("NOT kept").select("doc_id"))
-        rows = docs.select("doc_id", F.struct("*").alias("row"))
-        return rows.join(keys_of(copies, "doc_id"), "doc_id", "left_anti").select("row.*")
+        return without_documents(docs, store(self._admit(docs).where("NOT kept").select("doc_id")))
 
     @contextmanager
     def as_table(self) -> Iterator[str]:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from freightloom.llm.batches import list_offsets, map_portions, numbers, with_text_columns
 from freightloom.llm.collisions import collisions, postings
-from freightloom.llm.corpus import TYPICAL_WORD_BYTES, estimated_words, identified, texts_of
-from freightloom.llm.linking import linked_components
+from freightloom.llm.corpus import TYPICAL_WORD_BYTES, estimated_words, identified, texts_of, without_documents
+from freightloom.llm.linking import link_counts, linked_components
 from freightloom.llm.ragged import Ragged, mix
 from freightloom.llm.similarity import Similarity
 from freightloom.llm.tables import keys_of, store, with_group_totals
@@ -33,12 +33,14 @@ _SPARE_SEGMENT_PERCENT, _SPARE_SEGMENTS = 15, 4
 _MAX_SET_SIZE = 1 << 31
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links connect it to.
 
-    Two documents link if they are similar, also if exactly at the threshold. No link is missed. A null text or one
-    without words has no shingles and is a component of its own. Null and repeated ids are settled by
-    ``identified``, other columns are ignored, and an empty table gives no rows.
+    Two documents link if they are similar, also if exactly at the threshold. No link is missed. ``count_links`` adds
+    each document's exact ``n_links``, at a cost that grows with the square of a group's different texts.
+
+    A null text or one without words has no shingles and is a component of its own. Null and repeated ids are
+    settled by ``identified``, other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(identified(docs))
 
@@ -46,40 +48,46 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
         return {"n_shingles": similarity.sets(batch).sizes}
 
     sizes = with_text_columns(texts, count_shingles, n_shingles="long").drop("text")
-    classes = sizes.join(_linked_documents(texts, similarity), "doc_id", "left")
-    return classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    classes = sizes.join(_linked_documents(texts, similarity, count_links), "doc_id", "left")
+    classes = classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return classes.fillna({"n_links": 0}) if count_links else classes
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each class of ``similarity_classes``, the document with the smallest id, with its own columns."""
     docs = identified(docs)
     later = store(_linked_documents(texts_of(docs), similarity).where("doc_id != component_id").select("doc_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(keys_of(later, "doc_id"), "doc_id", "left_anti").select("row.*")
+    return without_documents(docs, later)
 
 
-def _linked_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and ``component_id`` of at least every document that has a link."""
+def _linked_documents(texts: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
+    """``doc_id``, ``component_id`` and perhaps ``n_links`` of at least every document that has a link."""
     bands = SizeBands(similarity)
     subsets = collisions(texts, partial(_subset_postings, bands=bands), bands.subsets_in(estimated_words(texts)))
     shared_enough = subsets.groupBy("owner", "tag").count().where("count >= shiftright(tag, 1)")
-    suspects = store(shared_enough.selectExpr("owner AS doc_id"))
+    suspect_ids = store(shared_enough.selectExpr("owner AS doc_id"))
+    suspects = texts.join(keys_of(suspect_ids, "doc_id"), "doc_id", "left_semi")
 
-    # Equal texts are represented by the first of them.
-    suspects = texts.join(keys_of(suspects, "doc_id"), "doc_id", "left_semi")
-    suspects = store(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
-    copies = with_group_totals(suspects, "digest", item=F.min("doc_id"))
-    copies = store(copies.selectExpr("doc_id", "item", "if(doc_id = item, text, NULL) AS text"), F.octet_length("text"))
-    items = copies.rows.where("doc_id = item").select("item", "text")
+    # Equal texts are one item, named after the first of them.
+    digested = store(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    grouped = with_group_totals(digested, "digest", item=F.min("doc_id"), copies=F.count("*")).drop("digest")
+    membership = store(grouped.withColumn("text", F.expr("if(doc_id = item, text, NULL)")), F.octet_length("text"))
+    firsts = membership.rows.where("doc_id = item")
+    items, n_words = firsts.select("item", "text"), membership.total // TYPICAL_WORD_BYTES
 
-    n_words = copies.total // TYPICAL_WORD_BYTES
     matches = collisions(items, partial(_index_postings, bands=bands), bands.subsets_in(n_words) + 2 * n_words)
     lists = F.collect_list(F.struct("tag", "bucket", "holders", "neighbours")).alias("lists")
     per_item = matches.repartition("owner").groupBy("owner").agg(lists)
     members = map_portions(per_item, partial(_choose_probes, bands=bands), "bucket long, item long, probes boolean")
 
-    linked = copies.rows.join(linked_components(members, items, similarity), "item", "left")
-    return linked.select("doc_id", F.coalesce("component", "item").alias("component_id"))
+    # These are plain joins of stored tables, so adaptive execution splits an item with very many copies.
+    linked = membership.rows.join(linked_components(members, items, similarity), "item", "left")
+    columns = ["doc_id", "coalesce(component, item) AS component_id"]
+    if count_links:
+        counts = store(link_counts(members, firsts.select("item", "text", "copies"), similarity))
+        linked = linked.join(counts.rows, "item", "left")
+        columns.append("coalesce(n_links, 0) + copies - 1 AS n_links")
+    return linked.selectExpr(*columns)
 
 
 class SizeBands:

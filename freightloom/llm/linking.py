@@ -13,8 +13,9 @@ need no comparison, and that is the usual state of a large bucket after very lit
 The components are exactly those that comparing every candidate pair would give.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ def linked_components(members: DataFrame, texts: DataFrame, similarity: Similari
     a bucket are candidates if either probes it. ``texts`` is a stored table with each ``item`` and its ``text``.
     """
     labels = members.sparkSession.range(0).selectExpr("id AS item", "id AS component", "id AS component_size")
-    labelled = members.selectExpr("bucket", "item", "probes", "item AS component", "1L AS component_size")
+    labelled = _each_alone(members)
     is_stray = F.expr(f"CAST(size > {BLOCK_ITEMS} AND component != largest.component AS INT)")
     strays_before = 0
     for attempt in count():
@@ -61,6 +62,22 @@ def linked_components(members: DataFrame, texts: DataFrame, similarity: Similari
     return labels.select("item", "component")
 
 
+def link_counts(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``item`` with a link: ``n_links``, the sum of the column ``copies`` in ``texts`` over its similar items.
+
+    Unlike components, this needs every candidate pair compared. That happens block by block, and only counts
+    leave a task, but the time grows with the square of the number of different texts in a group.
+    """
+    candidates = store(_unsettled_buckets(store(_each_alone(members)), seed=0)).rows
+    meetings = _block_meetings(candidates, texts)
+    counts = map_portions(meetings, partial(_counted_links, similarity=similarity), "item long, n_links long")
+    return counts.groupBy("item").agg(F.sum("n_links").alias("n_links"))
+
+
+def _each_alone(members: DataFrame) -> DataFrame:
+    return members.selectExpr("bucket", "item", "probes", "item AS component", "1L AS component_size")
+
+
 def _unsettled_buckets(members: Stored, seed: int) -> DataFrame:
     """The members of the probed buckets that span several components.
 
@@ -79,7 +96,10 @@ def _unsettled_buckets(members: Stored, seed: int) -> DataFrame:
 
 
 def _meetings(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace the ids ``guest`` and ``host`` with their groups of texts. Only the guests' are shuffled per pair."""
+    """Replace the ids ``guest`` and ``host`` with their groups of texts. Only the guests' are shuffled per pair.
+
+    A pivot with very many guests is a large partition of a plain join, which adaptive execution splits.
+    """
     for side in ("guest", "host"):
         pairs = pairs.join(groups.toDF(side, f"{side}s"), side)
     return pairs.select("guests", "hosts")
@@ -95,14 +115,14 @@ def _block_meetings(members: DataFrame, texts: DataFrame) -> DataFrame:
     is_large = F.col("component_size") >= BLOCK_ITEMS
     family = F.xxhash64(is_large, F.when(is_large, F.col("component")).otherwise(F.min("pivot.ticket")))
     items = members.groupBy("item", "component", "component_size").agg(family.alias("family"))
-    items = store(items.select("item", "family").join(texts.select("item", "text"), "item"))
+    items = store(items.select("item", "family").join(texts, "item"))
 
     load = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_ITEMS))
     n_blocks = F.ceil(F.col("load") / BLOCK_BYTES)
     block_id = F.xxhash64("family", F.pmod(F.xxhash64("item"), n_blocks))
     block = F.struct(F.ceil(F.col("load") / n_blocks).alias("load"), block_id.alias("id"))
     in_families = with_group_totals(items, "family", load=F.sum(load))
-    placed = store(in_families.select("item", "text", block.alias("block"))).rows
+    placed = store(in_families.select(*texts.columns, block.alias("block"))).rows
 
     has_stray = F.expr("max(component != largest.component) AS has_stray")
     present = members.join(placed.select("item", "block"), "item").groupBy("bucket", "block")
@@ -110,22 +130,45 @@ def _block_meetings(members: DataFrame, texts: DataFrame) -> DataFrame:
     strays = present.where("has_stray").selectExpr("bucket", "block AS stray_block", "probes AS stray_probes")
     pairs = strays.join(present, "bucket").where("probes OR stray_probes")
     pairs = pairs.selectExpr("least(block, stray_block).id AS guest", "greatest(block, stray_block).id AS host")
-    return _meetings(pairs.distinct(), placed.groupBy("block.id").agg(F.collect_list(F.struct("item", "text"))))
+    return _meetings(pairs.distinct(), placed.groupBy("block.id").agg(F.collect_list(F.struct(*texts.columns))))
 
 
-def _verified_links(meetings: pa.RecordBatch, similarity: Similarity) -> dict:
+def _similar_members(meetings: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per meeting, each similar pair once, as places among all the batch's guests and among all its hosts."""
+
     def groups(side: str):
-        members, offsets = meetings[side].flatten(), list_offsets(meetings[side]).tolist()
+        members = meetings[side].flatten()
         items, sets = numbers(members.field("item")), similarity.sets(members.field("text"))
-        return ((items[start:stop], sets.slice(start, stop)) for start, stop in zip(offsets, offsets[1:]))
+        bounds = pairwise(list_offsets(meetings[side]).tolist())
+        return ((start, items[start:stop], sets.slice(start, stop)) for start, stop in bounds)
 
-    sources, targets = [], []
-    for (guests, guest_sets), (hosts, host_sets) in zip(groups("guests"), groups("hosts")):
+    for (first_guest, guests, guest_sets), (first_host, hosts, host_sets) in zip(groups("guests"), groups("hosts")):
         guest_rows, host_rows = similarity.similar_rows(guest_sets, host_sets)
-        ends = guests[guest_rows], hosts[host_rows]
-        if len(guest_rows) > len(guests) + len(hosts):
-            ends = smallest_reachable(*ends)
-        sources.append(ends[0])
-        targets.append(ends[1])
-    items, roots = smallest_reachable(np.concatenate(sources), np.concatenate(targets))
+        if guests[0] in hosts:
+            ascending = guests[guest_rows] < hosts[host_rows]
+            guest_rows, host_rows = guest_rows[ascending], host_rows[ascending]
+        yield first_guest + guest_rows, first_host + host_rows
+
+
+def _of_both_sides(meetings: pa.RecordBatch, field: str) -> list[np.ndarray]:
+    return [numbers(meetings[side].flatten().field(field)) for side in ("guests", "hosts")]
+
+
+def _verified_links(meetings: pa.RecordBatch, similarity: Similarity) -> dict:
+    guests, hosts = _of_both_sides(meetings, "item")
+    links = []
+    for guest_places, host_places in _similar_members(meetings, similarity):
+        ends = guests[guest_places], hosts[host_places]
+        links.append(smallest_reachable(*ends) if len(guest_places) > BLOCK_ITEMS else ends)
+    items, roots = smallest_reachable(*map(np.concatenate, zip(*links)))
     return {"source": roots[items != roots], "target": items[items != roots]}
+
+
+def _counted_links(meetings: pa.RecordBatch, similarity: Similarity) -> dict:
+    guest_copies, host_copies = _of_both_sides(meetings, "copies")
+    of_guests, of_hosts = np.zeros_like(guest_copies), np.zeros_like(host_copies)
+    for guest_places, host_places in _similar_members(meetings, similarity):
+        np.add.at(of_guests, guest_places, host_copies[host_places])
+        np.add.at(of_hosts, host_places, guest_copies[guest_places])
+    items, counts = np.concatenate(_of_both_sides(meetings, "item")), np.concatenate([of_guests, of_hosts])
+    return {"item": items[counts > 0], "n_links": counts[counts > 0]}

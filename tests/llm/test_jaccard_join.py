@@ -54,6 +54,15 @@ def test_large_groups_chains_and_boilerplate_are_linked_exactly(spark, monkeypat
     assert_exact(spark, dict(enumerate(texts, -50)), Similarity(5, 80))
 
 
+def test_links_are_counted_exactly_with_every_copy(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
+    texts = [edited(prose(n % 2, 100), n % 80, n % 80 % 3) for n in range(120)] + [ORDINARY] * 2 + ["alone", "", ""]
+    sets = [plain.shingle_set(text, 5) for text in texts]
+    expected = [sum(a is not b and 100 * len(a & b) >= 80 * len(a | b) > 0 for b in sets) for a in sets]
+    found = by_id(similarity_classes(documents(spark, enumerate(texts)), count_links=True), "n_links")
+    assert found == dict(enumerate(expected))
+
+
 def test_a_group_of_near_copies_costs_comparisons_in_proportion_to_its_size(spark, monkeypatch):
     meetings, compared = linking._meetings, []
 

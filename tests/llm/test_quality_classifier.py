@@ -10,7 +10,11 @@ from tests.llm.building import ODD_ROWS, by_id, documents, prose
 
 # The junk is made up for the tests.
 GOOD = [prose(seed, 30 * (1 + seed) ** 2) for seed in range(12)]
-BAD = [junk for text in GOOD[:4] for junk in (text.upper().replace(" ", "!! "), "buy " * len(text), text.replace(" ", " | "))]
+BAD = [
+    junk
+    for text in GOOD[:4]
+    for junk in (text.upper().replace(" ", "!! "), "buy " * len(text), text.replace(" ", " | "))
+]
 
 
 def labels(spark, rows):
