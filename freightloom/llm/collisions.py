@@ -33,7 +33,7 @@ def postings(keys: np.ndarray, owners: np.ndarray, tags: np.ndarray) -> np.ndarr
 def collisions(
     rows: DataFrame, postings_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], expected: int
 ) -> DataFrame:
-    """The postings of ``rows`` whose key has a holder and at least one more holder or neighbour.
+    """The postings of ``rows`` whose key has a holder and at least one more posting, even of the same owner.
 
     ``expected`` is roughly the number of postings and only sizes the shards. The columns are:
 
@@ -133,7 +133,7 @@ def _match_shard(tables: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     membership = by_key.spread(by_key.sums(mix(mix(owner) + (tag < 0)) * new_owner)).view(np.int64)
     bucket = np.where(np.maximum(holders, neighbours) >= CROWD, key, membership)
     is_first = owner == by_key.spread(owner[by_key.starts])
-    yield _rows(owner, tag, bucket, holders, neighbours, is_first).filter(holders + neighbours > 1)
+    yield _rows(owner, tag, bucket, holders, neighbours, is_first)
 
 
 def _crowded(table: np.ndarray) -> pa.RecordBatch:

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +91,7 @@ def test_every_posting_of_a_shared_key_comes_back_however_crowded_the_key(spark)
     lists = defaultdict(lambda: (set(), set()))
     for key, owner, tag in (posted := rows.collect()):
         lists[key][tag < 0].add(owner)
-    shared = {key for key, (holders, neighbours) in lists.items() if holders and len(holders) + len(neighbours) > 1}
+    shared = {key for key, times in Counter(row.key for row in posted).items() if times > 1 and lists[key][0]}
 
     found = {row.tag: row for row in collisions.collisions(rows, as_posted, 6000).collect()}
     assert found.keys() == {tag for key, _, tag in posted if key in shared}

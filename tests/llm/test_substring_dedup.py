@@ -21,10 +21,11 @@ def test_passages_are_cut_wherever_they_lie_and_shorter_ones_stay(spark):
         2: f"ü before {rewrapped} after",
         3: f"two {short} two",
         4: f"{twice}\nbetween\n{twice}\nlast",
-    } | {n: f"head{n} {passage} tail{n}" for n in range(100, 900)}
-    expected = texts | {
-        2: "ü before\nafter", 4: f"{twice}\nbetween\nlast"
-    } | {n: f"head{n} tail{n}" for n in range(100, 900)}
+    }
+    expected = texts | {2: "ü before\nafter", 4: f"{twice}\nbetween\nlast"}
+    for n in range(100, 900):
+        head, tail = f"{prose(n, 20)} head{n}", f"tail{n} {prose(1000 + n, 20)}"
+        texts[n], expected[n] = f"{head} {passage} {tail}", f"{head} {tail}"
     assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == expected
 
 
