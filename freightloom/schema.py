@@ -169,6 +169,7 @@ STORED_TABLES = {table.name: table for table in (CUSTOMERS, SHIPMENTS, DELIVERY_
 PENDING = "pending"
 DELAYED = "delayed"
 DELIVERED = "delivered"
+UNDER_WAY = (PENDING, "in transit", DELAYED)
 NO_DELAY_REASON = "n/a"
 SENSITIVE = "sensitive"
 INSENSITIVE = "insensitive"

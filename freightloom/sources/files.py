@@ -1,5 +1,7 @@
 """Folder lookups through Hadoop's file system API, so any path that Spark can read works."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -57,6 +59,35 @@ class Folder:
         self._system.deleteOnExit(self._hadoop_path(path))
         return path
 
+    def move(self, name: str, new_name: str, modified_at: int | None = None) -> None:
+        """Rename something within the folder, never over anything else. ``modified_at`` is in epoch milliseconds."""
+        source, target = self._hadoop_path(self._root, name), self._hadoop_path(self._root, new_name)
+        if self._system.exists(target):
+            raise FileExistsError(self.child(new_name))
+        if modified_at is not None:
+            self._system.setTimes(source, modified_at, -1)
+        if "/" in new_name:
+            self._system.mkdirs(target.getParent())
+        if not self._system.rename(source, target):
+            raise OSError(f"Could not move {self.child(name)} to {self.child(new_name)}")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which readers see whole or not at all."""
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._system.create(self._hadoop_path(self._root, draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._hadoop_path(self._root, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def remove_if_own(self, name: str) -> None:
         if name in self._own:
             self._system.delete(self._hadoop_path(self._root, name), True)

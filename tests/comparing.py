@@ -9,18 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from freightloom.sources.datasets import SCHEMAS
-
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "binary": "BLOB"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table in the data folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
     return connection
 
 
