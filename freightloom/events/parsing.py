@@ -1,18 +1,21 @@
 """Parsing payloads against the declared event schema. No payload can fail the job or be lost."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
-from freightloom.functions.payloads import STRICT_JSON, is_single_object, payload_text
+from freightloom.functions.payloads import STRICT_JSON, is_single_object, json_kind, payload_text
 from freightloom.functions.times import iso_timestamp
 from freightloom.schema import EVENT, TEXT, TIME, record
 
 _COMPLAINT = "_complaint"
 
+# In valid JSON: from the end of the last match over signs, words and whole strings, and then the next number.
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+
 
 def decode_payload(messages: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """The payloads as text in the column ``value``, and no other columns but those to ``keep``."""
@@ -57,26 +60,54 @@ def _read(text: Column, on_wire: StructType) -> Column:
 def _checked(attempt: Column, text: Column, on_wire: StructType) -> Column:
     """The event, or null unless ``text`` is one well-formed object.
 
-    The reader complains alike about bad syntax and a mistyped field. A second, strict look tells which.
+    The reader complains alike about bad syntax and a mistyped field. Asking it for no field at all tells which.
     """
-    is_well_formed = attempt[_COMPLAINT].isNull() | F.try_parse_json(text).isNotNull()
-    return F.when(is_single_object(text) & is_well_formed, _without_false_text(attempt, text, on_wire))
+    is_well_formed = attempt[_COMPLAINT].isNull() | _read(text, record())[_COMPLAINT].isNull()
+    return F.when(is_single_object(text) & is_well_formed, _with_true_text(attempt, text, on_wire))
 
 
-def _without_false_text(attempt: Column, text: Column, on_wire: StructType) -> Column:
-    """Null the text fields that held a boolean, object or array, which Spark hands over as their JSON.
+def _with_true_text(attempt: Column, text: Column, on_wire: StructType) -> Column:
+    """Correct the text fields that held no string. Spark hands over their JSON, and respells fractions on the way.
 
-    Hardly any event has text that looks like one of these. Those that do are read again, with the members
-    that really are of such a kind renamed, so that the reader ignores them.
+    Hardly any event has text that looks like that. Those that do are parsed again with their numbers in quotes, and
+    with variants in place of text, whose kinds tell a string from a boolean, an object or an array.
     """
     paths = list(_text_paths(on_wire))
     if not paths:
         return attempt
-    values = F.array(*[reduce(Column.getField, path, attempt) for path in paths])
-    is_suspect = F.exists(values, lambda value: value.isin("true", "false") | F.left(value, F.lit(1)).isin("{", "["))
-    names = "|".join(dict.fromkeys(path[-1] for path in paths))
-    renamed = F.regexp_replace(text, rf'"(?:{names})"(?=\s*:\s*[tf{{\[])', '"ignored"')
-    return F.when(is_suspect, _read(renamed, on_wire)).otherwise(attempt)
+
+    def texts(event: Column) -> Column:
+        return F.array(*[reduce(lambda inner, name: inner[name], path, event) for path in paths])
+
+    def true_text(value: Column, variant: Column) -> Column:
+        return F.when(~_is_suspect(value), value).when(json_kind(variant) == "string", variant.cast("string"))
+
+    def rebuilt(values: Column) -> Column:
+        return _with_values(attempt, {path: values[place] for place, path in enumerate(paths)})
+
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    variants = F.array(F.from_json(quoted, _text_as_variants(on_wire), STRICT_JSON))
+    corrected = F.transform(variants, lambda event: F.zip_with(texts(attempt), texts(event), true_text))
+    return F.when(F.exists(texts(attempt), _is_suspect), F.transform(corrected, rebuilt)[0]).otherwise(attempt)
+
+
+def _is_suspect(value: Column) -> Column:
+    is_fraction = (value < ":") & value.contains(".") & value.rlike(r"^-?\d+\.\d+(E-?\d+)?\z")
+    return value.isin("true", "false") | value.startswith("{") | value.startswith("[") | is_fraction
+
+
+def _with_values(struct: Column, values: Mapping[tuple[str, ...], Column]) -> Column:
+    changed = struct
+    for name in dict.fromkeys(path[0] for path in values):
+        inner = {path[1:]: value for path, value in values.items() if path[0] == name}
+        changed = changed.withField(name, inner[()] if () in inner else _with_values(struct[name], inner))
+    return changed
+
+
+def _text_as_variants(schema: StructType) -> StructType:
+    kinds = {field.name: field.dataType for field in schema}
+    nested = {name: _text_as_variants(kind) for name, kind in kinds.items() if isinstance(kind, StructType)}
+    return record(**nested, **{name: VariantType() for name, kind in kinds.items() if kind == TEXT})
 
 
 def _text_paths(schema: StructType) -> Iterator[tuple[str, ...]]:

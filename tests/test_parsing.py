@@ -35,6 +35,12 @@ BROKEN = [
     "null",
     b'{"shipment_id": "\xc3',
 ]
+ESCAPED_NAME = r'{"shipment\u005fid": true, "customer_id": "true", "origin_address": {"c\u006funtry": [1]}}'
+REPEATED_NAME = '{"shipment_id":"S","customer_id":"C","x":1,"x":2,"shipment_cost":"12","order_id":{"y":1,"y":2}}'
+FRACTIONS = (
+    r'{"origin_address": {"address": "No. \"7.5\" \\", "postal_code": 2.50, "country": "1.5"},'
+    ' "shipment_id": 12345678.5, "customer_id": -0.00010, "order_id": 1e3, "shipment_cost": 12345678.5}'
+)
 
 
 def parsed(spark, payloads):
@@ -75,6 +81,22 @@ def test_names_match_exactly_but_spacing_and_escaping_do_not_matter(spark):
     assert (event.shipment_id, event.order_id) == ("é ", None)
 
 
+def test_a_wrong_kind_is_noticed_behind_an_escaped_name(spark):
+    (event,) = parsed(spark, [ESCAPED_NAME])
+    assert (event.shipment_id, event.customer_id, event.origin_address.country) == (None, "true", None)
+
+
+def test_repeated_unknown_names_are_ignored_beside_a_mistyped_value(spark):
+    (event,) = parsed(spark, [REPEATED_NAME])
+    assert (event.shipment_id, event.customer_id, event.shipment_cost, event.order_id) == ("S", "C", None, None)
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    (event,) = parsed(spark, [FRACTIONS])
+    assert (event.shipment_id, event.customer_id, event.order_id) == ("12345678.5", "-0.00010", "1e3")
+    assert (tuple(event.origin_address), event.shipment_cost) == (('No. "7.5" \\', "2.50", "1.5"), 12345678.5)
+
+
 def test_invalid_bytes_become_replacement_characters(spark):
     # The invalid byte is made up for the test.
     assert column(decode_payload(messages(spark, [b"a\xffb", None])), "value") == ["a�b", None]
@@ -109,13 +131,15 @@ def test_every_message_is_either_accepted_or_quarantined_untouched(spark, store)
         *[(payload, "empty") for payload in (None, "", " \t\r\n")],
         ({}, "no_shipment_id"),
         ({"shipment_id": "", "customer_id": "C1"}, "no_shipment_id"),
+        (ESCAPED_NAME, "no_shipment_id"),
         ({"shipment_id": "S1", "customer_id": True}, "no_customer_id"),
     ]
-    good = [{"shipment_id": " ", "customer_id": 5, "shipment_cost": "bad"}]
+    good = [{"shipment_id": " ", "customer_id": 5, "shipment_cost": "bad"}, REPEATED_NAME, FRACTIONS]
     rejected, accepted = store.table("rejected", REJECTED), store.table("accepted", ACCEPTED)
     quarantine_messages(messages(spark, [payload for payload, _ in reasons] + good), rejected, accepted)
     assert_same_rows(rejected.read().select("payload", "reason"), [(to_payload(text), why) for text, why in reasons])
-    assert_same_rows(accepted.read().select("msg_offset", "shipment_id", "customer_id"), [(len(reasons), " ", "5")])
+    ids = enumerate([(" ", "5"), ("S", "C"), ("12345678.5", "-0.00010")], len(reasons))
+    assert_same_rows(accepted.read().select("msg_offset", F.struct("shipment_id", "customer_id")), ids)
 
 
 def test_drift_counts_a_message_once_per_name_and_kind(spark):
