@@ -7,6 +7,8 @@ from freightloom.analytics.orders import daily_warehouse_volume
 from freightloom.functions.delivery import delivery_time, is_delivered, is_late
 from freightloom.functions.measures import percentage
 from freightloom.functions.times import hours_between
+from freightloom.operators.joins import salted_join
+from freightloom.operators.skew import HotKeys
 
 LANE = ("origin_country", "destination_country", "transport_mode")
 
@@ -27,7 +29,7 @@ def lane_performance(shipments: DataFrame, delivery_status: DataFrame) -> DataFr
     lanes = shipments.where("shipment_id IS NOT NULL").select("shipment_id", *LANE).distinct()
     was_late = F.col("days_late") > 0
     return (
-        lanes.join(outcomes, "shipment_id", "left")
+        _with_outcomes(lanes, shipments, outcomes, "origin_country", "left")
         .groupBy(*LANE)
         .agg(
             F.count("*").alias("n_shipments"),
@@ -53,7 +55,7 @@ def agent_scorecard(shipment_metadata: DataFrame, delivery_status: DataFrame) ->
         F.max("delivery_penalty").alias("penalty"),
     )
     return (
-        assignments.join(outcomes, "shipment_id", "left")
+        _with_outcomes(assignments, shipment_metadata, outcomes, "delivery_agent_id", "left")
         .groupBy("delivery_agent_id")
         .agg(
             F.count("*").alias("n_shipments"),
@@ -111,13 +113,17 @@ def delivery_time_quantiles(shipments: DataFrame, delivery_status: DataFrame) ->
     )
     percentiles = (50, 90, 99)
     estimates = F.percentile_approx("hours", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
+    services = shipments.select("shipment_id", "shipment_type", "transport_mode").distinct()
     return (
-        shipments.select("shipment_id", "shipment_type", "transport_mode")
-        .distinct()
-        .join(journeys, "shipment_id")
+        _with_outcomes(services, shipments, journeys, "shipment_type", "inner")
         .groupBy("shipment_type", "transport_mode")
         .agg(
             F.count("*").alias("n_shipments"),
             *[estimates[place].alias(f"p{percentile}_hours") for place, percentile in enumerate(percentiles)],
         )
     )
+
+
+def _with_outcomes(rows: DataFrame, source: DataFrame, outcomes: DataFrame, spread_by: str, how: str) -> DataFrame:
+    """Join distinct ``rows`` with their shipment's outcome. Probing their ``source`` needs no shuffle."""
+    return salted_join(rows, outcomes, "shipment_id", HotKeys.find(source, "shipment_id"), spread_by, how)

@@ -1,27 +1,57 @@
 """Joins for lopsided inputs: a small batch against a large table, or a few keys with most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.operators.skew import SALT, HotKeys, key_hash
+from freightloom.operators.skew import ONE_TASK_ROWS, SALT, SHARES_PER_PARTITION, HotKeys, key_hash
+from freightloom.session import shuffle_partitions
 
 # Keys are broadcast as eight-byte hashes, so this bounds the broadcast in bytes however long they are.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# More keys share as many 64-bit words of a Bloom filter. At this load it still drops about five in six other rows.
+MAX_KEYS_PER_WORD = 16
+_BITS_PER_KEY = 3
+
 
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_size: int) -> DataFrame:
     """Drop, during the scan, the stored rows whose key cannot be in ``batch``.
 
-    This keeps a small batch from shuffling a large table. ``batch_size`` is an upper bound on the batch's
-    rows; above ``MAX_BROADCAST_KEYS`` nothing is dropped and the caller's own join shuffles both sides.
-    Either way unrelated rows may remain, so the caller must still compare the keys.
+    This keeps a batch from shuffling a much larger table. ``batch_size`` is an upper bound on the batch's rows. The
+    keys of a small batch are broadcast, and those of a large one are folded into a Bloom filter of the same bounded
+    size. For a bulk load that would fill even that, nothing is dropped and the caller's own join shuffles both sides.
+    Unrelated rows may always remain, so the caller must still compare the keys.
     """
-    if batch_size > MAX_BROADCAST_KEYS:
+    hashed = key_hash(keys)
+    if batch_size <= MAX_BROADCAST_KEYS:
+        return stored.join(F.broadcast(batch.select(hashed.alias("_wanted"))), hashed == F.col("_wanted"), "left_semi")
+    if batch_size > MAX_BROADCAST_KEYS * MAX_KEYS_PER_WORD:
         return stored
-    wanted = batch.select(key_hash(keys).alias("_wanted"))
-    return stored.join(F.broadcast(wanted), key_hash(keys) == F.col("_wanted"), "left_semi")
+    word = F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % MAX_BROADCAST_KEYS
+    places = [F.shiftright(hashed, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]
+    flags = [F.call_function("shiftleft", F.expr("1L"), place) for place in places]
+    bits = reduce(lambda mask, flag: mask.bitwiseOR(flag), flags)
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return stored.join(F.broadcast(bloom), may_match, "left_semi")
+
+
+def narrow_to_slots(
+    stored: DataFrame, batch: DataFrame, key: str, slots: tuple[Column, Column], batch_size: int
+) -> DataFrame:
+    """Like ``narrow_to_batch``, for stored rows that matter only if the batch has their key in a range of ``slots``.
+
+    ``batch`` has a column ``slot``. ``slots`` gives a stored row's first and last one; a null last one sets no limit.
+    """
+    if batch_size > MAX_BROADCAST_KEYS:
+        return narrow_to_batch(stored, batch, [key], batch_size)
+    wanted = batch.select(key_hash([key]).alias("_wanted"), F.col("slot").alias("_slot")).distinct()
+    first, last = slots
+    is_within = (F.col("_slot") >= first) & F.coalesce(F.col("_slot") <= last, F.lit(True))
+    return stored.join(F.broadcast(wanted), (key_hash([key]) == F.col("_wanted")) & is_within, "left_semi")
 
 
 def salted_join(
@@ -35,3 +65,24 @@ def salted_join(
     if not hot.hashes:
         return rows.join(lookup, key, how)
     return hot.spread(rows, key, spread_by).join(hot.replicate(lookup, key), [key, SALT], how).drop(SALT)
+
+
+def spread_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """A many-to-many inner join in which the keys that give many *pairs* are shared among all tasks.
+
+    Such a key may have few rows, so neither a probe of the inputs nor adaptive execution would notice it. Its left
+    rows are salted by the column ``spread_by``, and its right rows are repeated for each salt.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    shares = partitions * SHARES_PER_PARTITION
+    left, right = (side.withColumn("_key", key_hash(keys)) for side in (left, right))
+    sides = left.selectExpr("_key", "true AS is_left").union(right.selectExpr("_key", "false"))
+    pairs = sides.groupBy("_key").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS pairs"))
+    # No more keys than there are shares can each fill one.
+    heaviest = pairs.where(F.col("pairs") > ONE_TASK_ROWS).orderBy(F.desc("pairs"), "_key").limit(shares)
+    hot = HotKeys(tuple(key for (key,) in heaviest.select(key_hash(["_key"])).collect()), shares)
+    if not hot.hashes:
+        return left.drop("_key").join(right.drop("_key"), list(keys))
+    salted = hot.spread(left, "_key", spread_by), hot.replicate(right, "_key")
+    left, right = (side.drop("_key").repartition(partitions, *keys, SALT) for side in salted)
+    return left.join(right, [*keys, SALT]).drop(SALT)

@@ -98,13 +98,22 @@ def test_deduplication_reduces_each_key_before_any_shuffle_or_join(skewed, fixed
     assert steps.count("Exchange") == 2
 
 
-@pytest.mark.parametrize(("batch_size", "is_broadcast"), [(10, True), (joins.MAX_BROADCAST_KEYS + 1, False)])
+@pytest.mark.parametrize(
+    ("batch_size", "is_broadcast"),
+    [(10, True), (joins.MAX_BROADCAST_KEYS + 1, True), (joins.MAX_BROADCAST_KEYS * joins.MAX_KEYS_PER_WORD + 1, False)],
+)
 def test_a_batch_is_broadcast_only_below_the_bound(skewed, batch_size, is_broadcast):
     near = joins.narrow_to_batch(skewed, skewed.where("key = '5'").select("key").distinct(), ["key"], batch_size)
     assert ("BroadcastExchange" in physical_plan(near)) == is_broadcast
     assert_same_rows(near, skewed.where("key = '5'") if is_broadcast else skewed)
 
 
+def test_a_large_batch_narrows_through_a_filter_of_bounded_size_and_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 250)
+    near = joins.narrow_to_batch(spark.range(100_000), spark.range(0, 100_000, 100), ["id"], 1000)
+    assert near.where("id % 100 = 0").count() == 1000 and near.count() < 3000
+
+
 def test_adaptive_execution_can_split_the_historical_join_on_a_hot_shipment_id(spark):
     shipments = spark.range(60_000).selectExpr(
         "if(id % 10 = 0, string(id), 'hot') AS shipment_id",
