@@ -26,9 +26,14 @@ class UpsertTable:
         self._fold_every = fold_every
         self._table = FolderTable(spark, path, StructType([*schema, *record(_batch=WHOLE, _removed=FLAG)]))
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The current rows, or with ``without`` the rows as they were before that latest batch."""
-        return self._newest(self._table.read(without)).selectExpr(*self._columns)
+    def read(self, without: str | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or with ``without`` the rows as they were before that latest batch.
+
+        ``narrow`` drops stored versions during the scan, before they are shuffled to find each key's newest. If it
+        keeps a version, it must keep all newer ones of that key, in which only the key may be filled.
+        """
+        versions = self._table.read(without)
+        return self._newest(narrow(versions) if narrow else versions).selectExpr(*self._columns)
 
     def upsert(self, rows: DataFrame, label: str, removed_keys: DataFrame | None = None) -> None:
         """Store ``rows`` in place of their keys' rows, and drop the ``removed_keys`` not among them."""

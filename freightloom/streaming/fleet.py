@@ -1,11 +1,14 @@
 """A monitor of how the vehicles are used."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.events.cleaning import clean_messages
 from freightloom.functions.times import slot_number
 from freightloom.loading.loads import Batch
+from freightloom.operators.joins import narrow_to_slots
 from freightloom.operators.runs import number_bursts
 from freightloom.schema import NUMBER, TEXT, TIME, WHOLE, record
 from freightloom.session import cached, run_together
@@ -18,7 +21,7 @@ class VehicleSessions(Monitor):
     """Each vehicle's working sessions: its events with no break of more than four hours between them.
 
     Spark's session windows need a watermark, which would drop the late events that join two sessions, and
-    cannot count distinct values. Here a batch is merged into the stored sessions of its vehicles, and only
+    cannot count distinct values. Here a batch is merged into the stored sessions that lie near its events, and only
     the sessions that change are written. Shipments cannot be added up across a merge, so they are recounted
     from a record of which shipment was aboard in which time slot; a slot never spans two sessions.
     """
@@ -48,8 +51,9 @@ class VehicleSessions(Monitor):
 
     def apply(self, batch: Batch) -> None:
         new_cargo = batch.rows.select(*self._cargo.schema.names).distinct()
-        cargo = batch.narrow(self._cargo.read(without=batch.label), "vehicle_id").union(new_cargo)
         with cached(self._changed_sessions(batch)) as changed:
+            spanned = Batch.of(self._slots_of(changed))
+            cargo = spanned.narrow(self._cargo.read(without=batch.label), "vehicle_id", "slot").union(new_cargo)
             absorbed = changed.select("vehicle_id", F.explode("earlier_starts").alias("session_start"))
             run_together(
                 self.spark,
@@ -70,7 +74,10 @@ class VehicleSessions(Monitor):
             F.count("*").alias("events"),
             F.sum("distance_traveled").alias("total_distance"),
         )
-        stored = batch.narrow(self._sessions.read(), "vehicle_id").selectExpr(
+        # A session only ever grows, so if one version is within reach of an event, all newer ones are.
+        reach = self._slot("session_start") - 1, self._slot("session_end") + 1
+        near = partial(narrow_to_slots, batch=batch.rows, key="vehicle_id", slots=reach, batch_size=batch.size)
+        stored = self._sessions.read(narrow=near).selectExpr(
             "*", "session_start AS first_seen", "session_end AS last_seen"
         )
         return (
@@ -87,10 +94,13 @@ class VehicleSessions(Monitor):
             .where("new_spans > 0")
         )
 
-    def _with_shipments(self, sessions: DataFrame, cargo: DataFrame) -> DataFrame:
+    def _slots_of(self, sessions: DataFrame) -> DataFrame:
         slots = F.explode(F.sequence(self._slot("session_start"), self._slot("session_end")))
+        return sessions.select("vehicle_id", "session_start", slots.alias("slot"))
+
+    def _with_shipments(self, sessions: DataFrame, cargo: DataFrame) -> DataFrame:
         counts = (
-            sessions.select("vehicle_id", "session_start", slots.alias("slot"))
+            self._slots_of(sessions)
             .join(cargo, ["vehicle_id", "slot"])
             .groupBy("vehicle_id", "session_start")
             .agg(F.count_distinct("shipment_id").alias("n_shipments"))

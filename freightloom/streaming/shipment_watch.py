@@ -8,9 +8,10 @@ from freightloom.functions.delivery import delivery_time, is_delivered, is_late
 from freightloom.functions.times import hours, hours_between, slot_number
 from freightloom.loading.loads import Batch
 from freightloom.operators.dedup import new_keys_only
+from freightloom.operators.joins import spread_pairs
 from freightloom.operators.runs import number_bursts
 from freightloom.schema import DELAYED, DELIVERED, NUMBER, PENDING, TEXT, TIME, WHOLE, record
-from freightloom.session import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
+from freightloom.session import SHUFFLE_PARTITIONS, cached, run_together, shuffle_partitions
 from freightloom.sources.folder_table import FolderTable
 from freightloom.sources.live_tables import TotalsTable, UpsertTable
 from freightloom.streaming.monitor import Monitor, append_first_arrivals
@@ -149,7 +150,8 @@ class SilentShipments(Monitor):
                 F.min(delivery_time()).alias("delivered_at"),
             )
         )
-        spans = new_spans.unionByName(batch.narrow(self._silences.read(), "shipment_id"), allowMissingColumns=True)
+        stored = self._silences.read(narrow=lambda versions: batch.narrow(versions, "shipment_id"))
+        spans = new_spans.unionByName(stored, allowMissingColumns=True)
         bursts = (
             number_bursts(spans, "shipment_id", self.MAX_QUIET_HOURS)
             .groupBy("shipment_id", "burst_no")
@@ -194,7 +196,8 @@ class PickupToDelivery(Monitor):
         append_first_arrivals(self._milestones, batch, self._milestones.schema.names)
         new = self._milestones.read_load(batch.label)
         earlier = batch.narrow(self._milestones.read(without=batch.label), "shipment_id")
-        self._matches.append(self._match(new, earlier.union(new)).union(self._match(earlier, new)), batch.label)
+        with cached(earlier):
+            self._matches.append(self._match(new, earlier.union(new)).union(self._match(earlier, new)), batch.label)
 
     def result(self) -> DataFrame:
         """All matches, and each pickup that has none so far with a null delivery."""
@@ -219,7 +222,7 @@ class PickupToDelivery(Monitor):
             .withColumn("slot", slot_number(delivered, limit))
         )
         return (
-            pickups.join(deliveries, ["shipment_id", "slot"])
+            spread_pairs(pickups, deliveries, ["shipment_id", "slot"], spread_by="picked_up_at")
             .where((delivered - picked_up).between(hours(0), hours(limit)))
             .select("shipment_id", picked_up, delivered, hours_between(picked_up, delivered).alias("transit_hours"))
         )

@@ -57,7 +57,7 @@ class ArrivalLag(Monitor):
 
     def apply(self, batch: Batch) -> None:
         # A shipment's newest earlier time joins the batch as a message without an offset, which sorts first.
-        earlier = batch.narrow(self._newest.read(without=batch.label), "shipment_id")
+        earlier = self._newest.read(batch.label, narrow=lambda versions: batch.narrow(versions, "shipment_id"))
         with cached(earlier):
             timeline = batch.rows.unionByName(earlier, allowMissingColumns=True)
             row_count = batch.size + earlier.count()
