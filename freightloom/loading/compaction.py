@@ -7,27 +7,36 @@ from freightloom.functions.times import month_start
 from freightloom.schema import DELIVERY_STATUS
 from freightloom.sources.store import TableStore
 
+STATUS_MONTH = "status_month"
+
 
 def compact_status_history(store: TableStore) -> DataFrame:
     """Keep each distinct status row once, filed in a folder per month, and return a summary per month.
 
-    Rows without a time get a folder of their own. The new copy replaces the old when it is complete.
+    Rows without a time get a folder of their own. The new copy replaces the old when it is complete, and the ingest
+    may keep running meanwhile.
     """
     history = store.table(DELIVERY_STATUS.name)
     before = history.snapshot()
-    # The rows stay hashed over all columns, so neither a busy month nor a busy shipment ends in one task.
-    filed = before.rows.distinct().select("*", _status_month()).sortWithinPartitions("status_month", "last_updated")
-    history.replace(filed, instead_of=before, partition_by=["status_month"])
-    return _summary(before.rows, history.read())
+    # Rebalancing gives a quiet month one file and splits a busy one among many tasks.
+    by_month = before.rows.distinct().withColumn(STATUS_MONTH, _status_month()).hint("rebalance", STATUS_MONTH)
+    filed = by_month.sortWithinPartitions(STATUS_MONTH, "last_updated")
+    history.replace(filed, instead_of=before, partition_by=[STATUS_MONTH])
+    return _summary(before.rows, status_history_by_month(store))
+
+
+def status_history_by_month(store: TableStore) -> DataFrame:
+    """The status rows with their ``status_month``. A filter on it opens only those months' compacted folders."""
+    return store.table(DELIVERY_STATUS.name).read_filed(STATUS_MONTH, _status_month())
 
 
 def _status_month() -> Column:
-    return month_start(F.col("last_updated")).alias("status_month")
+    return month_start(F.col("last_updated"))
 
 
 def _summary(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.groupBy(_status_month().alias("month")).agg(F.count("*").alias("rows_before"))
-    new = after.groupBy(_status_month()).agg(
+    new = after.groupBy(STATUS_MONTH).agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("shipment_id").alias("n_shipments"),
         F.sum("distance_traveled").alias("total_distance"),

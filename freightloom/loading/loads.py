@@ -60,6 +60,7 @@ class LoadCounts(NamedTuple):
     duplicates_in_batch: int = 0
     already_stored: int = 0
     rows_written: int = 0
+    dropped_without_key: int = 0
 
 
 def dedup_batch(events: DataFrame, table: Table, precedence: Precedence = by_event_time) -> DataFrame:
@@ -73,18 +74,19 @@ def insert_if_absent(
     """Append one row for each key that the table lacks. The counts are taken during the write.
 
     A null key matches nothing, so every batch that has one adds a row for it. With ``null_key`` off, such
-    rows are dropped with the duplicates. A missing table counts as empty; any other failure to read the
+    rows are dropped and counted apart. A missing table counts as empty; any other failure to read the
     stored keys fails the load.
     """
     if _has_nothing_to_add(batch, store, table):
         return LoadCounts()
     target, distinct, written = store.table(table.name), Observation(), Observation()
     offered = batch.rows if null_key else batch.rows.where(F.col(table.key).isNotNull())
+    keyless = 0 if null_key else batch.size - offered.count()
     survivors = dedup_batch(offered, table, precedence).observe(distinct, F.expr("count(*) AS n"))
     new = new_keys_only(survivors, batch.narrow(target.read(), table.key), [table.key])
     target.append(new.observe(written, F.expr("count(*) AS n")), batch.label)
     keys, new_keys = distinct.get["n"], written.get["n"]
-    return LoadCounts(batch.size, batch.size - keys, keys - new_keys, new_keys)
+    return LoadCounts(batch.size, batch.size - keyless - keys, keys - new_keys, new_keys, keyless)
 
 
 def append_history(batch: Batch, store: Store, table: Table) -> LoadCounts:

@@ -11,7 +11,8 @@ Appends are numbered from 1, and a subfolder's name says which numbers it holds:
     00000000-00000001-v1-repair     a replacement: it stands in for everything up to append 1
     00000002-00000002-v0-tuesday    another append
 
-One job at a time may append. A replacement may run beside it, because later appends stay visible.
+One job at a time may append. A replacement may run beside it, because later appends stay visible and
+are not merged with the ones that it stands in for.
 """
 
 import re
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 from itertools import takewhile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from freightloom.functions.times import WHOLE_TIMESTAMPS
@@ -32,7 +33,7 @@ _FINISHED_MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # What the text formats need in order to give back microseconds, line breaks, outer spaces and empty text.
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "json": WHOLE_TIMESTAMPS,
     "csv": {
         **WHOLE_TIMESTAMPS,
@@ -94,7 +95,7 @@ class FolderTable:
         self._folder = Folder(spark, path)
         self._base = base
         self._format = file_format
-        self._options = {**_FORMAT_OPTIONS.get(file_format, {}), **(options or {})}
+        self._options = {**FORMAT_OPTIONS.get(file_format, {}), **(options or {})}
         self._merge_every = merge_every
         self._finished: set[Load] = set()
 
@@ -105,6 +106,18 @@ class FolderTable:
         """The table's rows, optionally leaving out one labelled append. A missing table has none."""
         return self._read_with_base([load for load in self.current_loads() if load.label != without])
 
+    def read_filed(self, column: str, value: Column) -> DataFrame:
+        """The rows with the ``column`` by which a replacement was partitioned, so that a filter on it skips folders.
+
+        Rows that are not filed that way, such as later appends, get it from the expression ``value``.
+        """
+        loads = self.current_loads()
+        path = self._folder.child(loads[0].name) if loads else None
+        if not path or not any(name.startswith(f"{column}=") for name in Folder(self.spark, path).names()):
+            return self._read_with_base(loads).withColumn(column, value)
+        later = self._read(loads[1:]).withColumn(column, value)
+        return self.spark.read.load(path, self._format, later.schema, **self._options).unionByName(later)
+
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
         return self._read(self._labelled(label))
@@ -184,7 +197,9 @@ class FolderTable:
         return [Load(int(match[1]), int(match[2]), int(match[3]), match[4]) for match in matches]
 
     def _unmerged_appends(self) -> list[Load]:
-        return list(takewhile(lambda load: load.is_append, reversed(self.current_loads())))[::-1]
+        replaced = max((load.last for load in self._all_loads() if load.first == 0), default=0)
+        newest_first = reversed(self.current_loads())
+        return list(takewhile(lambda load: load.is_append and load.last > replaced, newest_first))[::-1]
 
     def _is_finished(self, load: Load) -> bool:
         if load not in self._finished and self._folder.contains(f"{load.name}/{_FINISHED_MARKER}"):
@@ -202,6 +217,8 @@ class FolderTable:
         newest_append, newest_version = current[-1].last, max(load.version for load in current)
 
         def is_old(load: Load) -> bool:
+            if load.first == 0:
+                return current[0].first == 0 and load.version < current[0].version
             return load.last < newest_append if load.is_append else load.version < newest_version
 
         return sorted(filter(is_old, set(self._all_loads()) - set(current)), key=lambda load: load.name)
@@ -216,7 +233,11 @@ class FolderTable:
         if self.schema is not None:
             rows = rows.selectExpr(*self.schema.fieldNames(), *partition_by)
         writer = rows.write.format(self._format).options(**self._options, **_WRITE_MARKER)
-        writer.partitionBy(list(partition_by)).save(self._folder.new_child(load.name))
+        path = self._folder.new_child(load.name)
+        if load.first == 0:
+            # Spark creates the folder only for the last stage, and merges must know of a replacement from its start.
+            Folder(self.spark, path).create()
+        writer.partitionBy(list(partition_by)).mode("append").save(path)
         self._finished.add(load)
 
     def _read(self, loads: Sequence[Load]) -> DataFrame:

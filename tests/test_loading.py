@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from freightloom.events.sql import CLEANED_ARCHIVE
 from freightloom.loading import sql
 from freightloom.loading.backfill import backfill_from_archive
-from freightloom.loading.compaction import compact_status_history
+from freightloom.loading.compaction import compact_status_history, status_history_by_month
 from freightloom.loading.loads import Batch, LoadCounts, insert_if_absent, load_batch, load_metrics
 from freightloom.loading.profiles import upsert_customer_profiles
 from freightloom.loading.repair import removed_rows, repair_keyed_tables
@@ -17,7 +18,7 @@ from freightloom.session import setting
 from freightloom.sources.datasets import read_table
 from freightloom.sources.store import TableStore
 from tests.building import at, cleaned, column
-from tests.comparing import assert_same_rows, sql_rows
+from tests.comparing import assert_same_rows, physical_plan, sql_rows
 
 
 @pytest.fixture
@@ -46,7 +47,7 @@ def test_the_earliest_event_of_the_first_batch_wins_and_history_keeps_all(spark,
     load_batch(Batch.of(first), store)
     foreseen = load_metrics(second, store.read_stored_tables())
     written = load_batch(Batch.of(second), store)
-    assert written == {row.table_name: row[1:] for row in foreseen.collect()}
+    assert written == {row.table_name: LoadCounts(*row[1:]) for row in foreseen.collect()}
     assert column(store.read("shipments"), "shipment_cost") == [4.0, 9.0]
     assert store.read("delivery_status").count() == store.read("shipment_metadata").count() == 5
 
@@ -62,7 +63,7 @@ def test_a_batch_of_nothing_but_null_or_stored_keys_is_accounted_for(spark, stor
     known, keyless = Batch.of(cleaned(spark, {"customer_id": "C1"})), Batch.of(cleaned(spark, {}, {}).repartition(2))
     assert insert_if_absent(known, store, CUSTOMERS) == LoadCounts(1, 0, 0, 1)
     assert insert_if_absent(known, store, CUSTOMERS) == LoadCounts(1, 0, 1, 0)
-    assert insert_if_absent(keyless, store, CUSTOMERS, null_key=False) == LoadCounts(2, 2, 0, 0)
+    assert insert_if_absent(keyless, store, CUSTOMERS, null_key=False) == LoadCounts(2, dropped_without_key=2)
 
 
 def test_an_empty_batch_writes_nothing(spark, store):
@@ -115,6 +116,16 @@ def test_compaction_files_by_month_and_a_rerun_replaces_it(awkward_dir, awkward_
     (folder,) = awkward_store.table("delivery_status").current_paths()
     months = {path.name.removeprefix("status_month=") for path in Path(folder).glob("status_month=*")}
     assert months == {"2025-02-01", "2025-03-01", "__HIVE_DEFAULT_PARTITION__"}
+    assert len(list(Path(folder).rglob("*.parquet"))) == len(months)
+
+
+def test_a_month_is_read_from_its_compacted_folder_and_from_later_appends(spark, awkward_dir, awkward_store):
+    compact_status_history(awkward_store)
+    load_batch(Batch.of(cleaned(spark, {"last_updated": datetime(2025, 2, 1)}, {"last_updated": at(0)})), awkward_store)
+    february = status_history_by_month(awkward_store).where("status_month = DATE '2025-02-01'")
+    compacted = sql_rows(awkward_dir, "SELECT DISTINCT * FROM delivery_status WHERE month(last_updated) = 2")
+    assert february.count() == len(compacted) + 1
+    assert "PartitionFilters: [isnotnull(status_month" in physical_plan(february)
 
 
 def test_an_upsert_takes_the_whole_newest_row_and_can_be_repeated(spark, store):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from freightloom.schema import DELIVERY_STATUS, TEXT, WHOLE, record
@@ -107,6 +108,23 @@ def test_a_replacement_that_a_merge_overtook_is_reported_and_loses_no_row(spark,
     assert column(reopen().read(), "id") == [1, 1, 2]
 
 
+def test_a_replacement_survives_the_merges_of_a_stream_that_keeps_appending(spark, reopen, tmp_path, monkeypatch):
+    stream, save = FolderTable(spark, str(tmp_path / "table"), NUMBERS, merge_every=2), DataFrameWriter.save
+
+    def save_slowly(writer, path):
+        monkeypatch.undo()
+        for value in range(2, 8):
+            stream.append(numbers(spark, value))
+        assert path not in stream.superseded_paths()
+        save(writer, path)
+
+    stream.append(numbers(spark, 1, 1))
+    snapshot = reopen().snapshot()
+    monkeypatch.setattr(DataFrameWriter, "save", save_slowly)
+    reopen().replace(snapshot.rows.distinct(), instead_of=snapshot)
+    assert column(reopen().read(), "id") == list(range(1, 8))
+
+
 def test_a_catalog_view_follows_the_newest_published_version(spark, tmp_path):
     spark.sql(f"CREATE DATABASE dashboards LOCATION '{tmp_path / 'database'}'")
     for value in (1, 2):
