@@ -5,53 +5,56 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.analytics.orders import daily_warehouse_volume, warehouse_orders
+from freightloom.analytics.orders import daily_warehouse_volume
+from freightloom.operators.calendar import fill_with_zeros
 from freightloom.sources.scratch import materialize
 
+# Yesterday's weight. Weights are whole numbers and rounded up, so even the oldest day keeps a weight of 1.
+_FULL_WEIGHT = 1_000_000
+
 
 def forecast_daily_volume(
-    shipment_metadata: DataFrame, start: date, horizon_days: int = 28, history_weeks: int = 8
+    shipment_metadata: DataFrame, start: date, horizon_days: int = 28, half_life_days: float = 28
 ) -> DataFrame:
-    """Forecast the days from ``start`` using only earlier ones, beside the volume that really came.
+    """Forecast the days from ``start`` using all earlier ones, beside the volume that really came.
 
     The forecast is top-down, because a single warehouse's days are too sparse to show a weekly rhythm. The
-    network's total for a weekday is its median over the last ``history_weeks``, which one-off sales do not
-    move, and a warehouse gets its share of those weeks' orders.
+    network's total for a weekday is its weighted median, which one-off sales do not move, and a warehouse gets its
+    weighted share of all orders. A day's weight halves with every ``half_life_days`` of age but never reaches 0.
     """
-    since, until = start - timedelta(weeks=history_weeks), start + timedelta(days=horizon_days)
-    ordered_at = F.col("order_date")
-    relevant = shipment_metadata.where((ordered_at >= _midnight(since)) & (ordered_at < _midnight(until)))
-    volumes = materialize(daily_warehouse_volume(relevant))
+    until = start + timedelta(days=horizon_days)
+    volumes = materialize(daily_warehouse_volume(shipment_metadata.where(F.col("order_date") < _midnight(until))))
     history = volumes.where(F.col("order_day") < _day(start))
+    age = F.datediff(_day(start), "order_day") - 1
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(0.5, age / half_life_days)), F.lit(1))
 
-    network_total = history.select(F.sum("volume")).scalar()
+    weighted_volume = F.sum(F.col("volume").cast("double") * weight)
     shares = (
         history.groupBy("warehouse_id")
-        .agg(F.sum("volume").alias("recent"))
-        .select("warehouse_id", (F.col("recent") / network_total).alias("share"))
+        .agg(weighted_volume.alias("orders"))
+        .select("warehouse_id", (F.col("orders") / history.select(weighted_volume).scalar()).alias("share"))
     )
-    warehouses = warehouse_orders(shipment_metadata).where(ordered_at < _midnight(start)).select("warehouse_id")
     return (
-        warehouses.distinct()
-        .join(shares, "warehouse_id", "left")
-        .withColumn("order_day", _each_day(start, until))
+        shares.withColumn("order_day", _each_day(start, until))
         .withColumn("weekday", F.weekday("order_day"))
-        .join(F.broadcast(_typical_weekdays(history, since, start)), "weekday")
+        .join(F.broadcast(_typical_weekdays(history, start, weight)), "weekday")
         .join(volumes, ["warehouse_id", "order_day"], "left")
         .selectExpr(
             "warehouse_id",
             "order_day AS forecast_day",
             "coalesce(volume, 0) AS actual_volume",
-            "coalesce(share, 0) * typical_total AS forecast_volume",
+            "share * typical_total AS forecast_volume",
         )
     )
 
 
-def _typical_weekdays(history: DataFrame, since: date, until: date) -> DataFrame:
-    """Seven rows: the network's median total per weekday, with days without orders counted as 0."""
-    quiet = history.sparkSession.range(1, numPartitions=1).select(_each_day(since, until), F.lit(0))
-    totals = history.select("order_day", "volume").union(quiet).groupBy("order_day").agg(F.sum("volume").alias("total"))
-    return totals.groupBy(F.weekday("order_day").alias("weekday")).agg(F.median("total").alias("typical_total"))
+def _typical_weekdays(history: DataFrame, start: date, weight: Column) -> DataFrame:
+    """Seven rows: the network's weighted median total per weekday, with days without orders counted as 0."""
+    last_week = history.sparkSession.range(1, numPartitions=1).select(_each_day(start - timedelta(7), start), F.lit(0))
+    volumes = history.select("order_day", "volume").union(last_week)
+    totals = volumes.groupBy("order_day").agg(F.sum("volume").alias("total"))
+    per_weekday = fill_with_zeros(totals, "order_day", "day").groupBy(F.weekday("order_day").alias("weekday"))
+    return per_weekday.agg(F.percentile("total", 0.5, weight).alias("typical_total"))
 
 
 def _each_day(first: date, until: date) -> Column:
