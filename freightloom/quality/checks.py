@@ -15,6 +15,7 @@ from freightloom.operators.stacking import stack, stack_named
 from freightloom.schema import STORED_TABLES
 
 Tables = Mapping[str, DataFrame]
+Ranges = Mapping[str, Mapping[str, tuple[float, float]]]
 
 # The columns that must be filled. The key of each of these tables must also be unique.
 REQUIRED_COLUMNS = {
@@ -45,8 +46,8 @@ ACCEPTED_VALUES = {
     },
 }
 
-# The least and greatest value that senders may give each measure.
-VALUE_RANGES = {
+# The least and greatest value of each measure for a parcel carrier. The setting ``value_ranges`` replaces them.
+VALUE_RANGES: Ranges = {
     "shipments": {
         "shipment_weight": (0.5, 50),
         "shipment_length": (10, 100),
@@ -133,9 +134,9 @@ def unknown_categories(tables: Tables) -> DataFrame:
     return stack_named(found, "table_name")
 
 
-def implausible_values(tables: Tables) -> DataFrame:
+def implausible_values(tables: Tables, value_ranges: Ranges = VALUE_RANGES) -> DataFrame:
     """The measures that would distort sums and means, such as negative revenue or a tenfold cost."""
-    found = {name: check_value_ranges(tables[name], ranges) for name, ranges in VALUE_RANGES.items()}
+    found = {name: check_value_ranges(tables[name], ranges) for name, ranges in value_ranges.items()}
     return stack_named(found, "table_name")
 
 

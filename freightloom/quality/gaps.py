@@ -1,6 +1,6 @@
 """Finding the days on which the status history is missing rows, and which therefore need a backfill."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightloom.operators.calendar import fill_with_zeros
@@ -11,18 +11,40 @@ WEEKS_COMPARED = 4
 def status_history_gaps(delivery_status: DataFrame, max_share: float = 0.5, min_expected: int = 5) -> DataFrame:
     """The days with less than ``max_share`` of the status rows that were to be expected.
 
-    An outage fails no other check, because the rows that it leaves are all valid. The expectation is the
-    median of the same weekday in the weeks before, which allows for quiet weekends and for earlier gaps.
+    An outage fails no other check, because the rows that it leaves are all valid. The expectation is the median of the
+    last four sound days of the same weekday, which allows for quiet weekends. A day that is empty or listed is not
+    sound, so an outage never becomes its own baseline, however long it lasts.
     """
+
+    def is_gap(rows: Column, expected: Column) -> Column:
+        return (expected >= min_expected) & (rows < max_share * expected)
+
+    def add_if_sound(sound: Column, day: Column) -> Column:
+        latest = F.slice(F.array_prepend(sound["status_rows"], day["status_rows"]), 1, WEEKS_COMPARED)
+        with_day = F.array_prepend(sound, day.withField("baseline", _median(F.sort_array(latest))))
+        return F.when(is_gap(day["status_rows"], F.get(sound, 0)["baseline"]), sound).otherwise(with_day)
+
     per_day = (
         delivery_status.where("last_updated IS NOT NULL")
         .groupBy(F.col("last_updated").cast("date").alias("status_day"))
         .agg(F.count("*").alias("status_rows"))
     )
-    same_weekday = Window.partitionBy(F.weekday("status_day")).orderBy("status_day").rowsBetween(-WEEKS_COMPARED, -1)
-    expected = F.col("expected_rows")
+    # Whether a day is sound depends on the days before it, so each weekday's days are folded in order.
+    days = F.sort_array(F.collect_list(F.struct("status_day", "status_rows")))
+    no_days = F.array().cast("array<struct<status_day: date, status_rows: long, baseline: double>>")
+    sound_days = per_day.groupBy(F.weekday("status_day")).agg(F.aggregate(days, no_days, add_if_sound).alias("sound"))
+    baselines = sound_days.select(F.inline("sound")).drop("status_rows")
+
+    same_weekday = Window.partitionBy(F.weekday("status_day")).orderBy("status_day")
+    expected = F.last("baseline", ignorenulls=True).over(same_weekday.rowsBetween(Window.unboundedPreceding, -1))
     return (
         fill_with_zeros(per_day, "status_day", "day")
-        .withColumn("expected_rows", F.percentile("status_rows", 0.5).over(same_weekday))
-        .where((expected >= min_expected) & (F.col("status_rows") < max_share * expected))
+        .join(baselines, "status_day", "left")
+        .select("status_day", "status_rows", expected.alias("expected_rows"))
+        .where(is_gap(F.col("status_rows"), F.col("expected_rows")))
     )
+
+
+def _median(in_order: Column) -> Column:
+    size = F.size(in_order)
+    return (in_order[F.shiftright(size - 1, 1)] + in_order[F.shiftright(size, 1)]) / 2

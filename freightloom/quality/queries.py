@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.quality import checks, gaps, profile, reconcile
-from freightloom.sources.datasets import read_stored_tables, read_table
+from freightloom.quality import checks, gaps, lifecycle, profile, reconcile
+from freightloom.sources.datasets import read_stored_tables, read_table, read_tables
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,14 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unknown_categories(read_stored_tables(spark, data_dir, checks.ACCEPTED_VALUES))
 
 
-def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_value_ranges(spark: SparkSession, data_dir: str, ranges: checks.Ranges = checks.VALUE_RANGES) -> DataFrame:
     """How many stored measures lie outside their plausible ranges, and how far."""
-    return checks.implausible_values(read_stored_tables(spark, data_dir, checks.VALUE_RANGES))
+    return checks.implausible_values(read_stored_tables(spark, data_dir, ranges), ranges)
+
+
+def check_shipment_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipments whose scans contradict each other or their booking, by the rule that they break."""
+    return lifecycle.check_shipment_lifecycle(*read_tables(spark, data_dir, "delivery_status", "shipment_metadata"))
 
 
 def status_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

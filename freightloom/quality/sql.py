@@ -80,14 +80,43 @@ WHERE value NOT BETWEEN low AND high GROUP BY ALL
 """
 
 STATUS_HISTORY_GAPS = """
-WITH calendar AS (
+WITH RECURSIVE calendar AS (
     SELECT unnest(generate_series(min(last_updated)::DATE, max(last_updated)::DATE, INTERVAL 1 DAY))::DATE AS status_day
     FROM delivery_status),
-days AS (
+days AS MATERIALIZED (
     SELECT status_day, count(last_updated) AS status_rows
-    FROM calendar LEFT JOIN delivery_status ON last_updated::DATE = status_day GROUP BY status_day)
-SELECT days.status_day, days.status_rows, median(earlier.status_rows) AS expected_rows
-FROM days JOIN days AS earlier ON days.status_day - earlier.status_day IN (7, 14, 21, 28)
-GROUP BY days.status_day, days.status_rows
-HAVING expected_rows >= 5 AND days.status_rows < expected_rows / 2
+    FROM calendar LEFT JOIN delivery_status ON last_updated::DATE = status_day GROUP BY status_day),
+weeks (status_day, sound) AS (
+    SELECT status_day, []::BIGINT[] FROM days WHERE status_day < (SELECT min(status_day) + 7 FROM days)
+    UNION ALL
+    SELECT status_day + 7, if(status_rows = 0 OR list_median(sound) >= 5 AND status_rows < list_median(sound) / 2,
+                              sound, list_prepend(status_rows, sound)[:4])
+    FROM weeks JOIN days USING (status_day))
+SELECT status_day, status_rows, list_median(sound) AS expected_rows
+FROM weeks JOIN days USING (status_day)
+WHERE expected_rows >= 5 AND status_rows < expected_rows / 2
+"""
+
+LIFECYCLE_VIOLATIONS = """
+WITH scans AS MATERIALIZED (
+    SELECT DISTINCT shipment_id, last_updated, current_status, delivery_attempts, actual_delivery_date
+    FROM delivery_status WHERE shipment_id IS NOT NULL AND last_updated IS NOT NULL),
+broken (shipment_id, last_updated, rule_name) AS (
+    SELECT shipment_id, scan.last_updated, unnest([
+        if(scan.current_status IN ('pending', 'in transit', 'delayed') AND other.current_status = 'delivered'
+           AND other.last_updated < scan.last_updated, 'moved_after_delivery', NULL),
+        if(other.last_updated = scan.last_updated AND other.current_status <> scan.current_status,
+           'conflicting_status', NULL),
+        if(other.last_updated < scan.last_updated AND other.delivery_attempts > scan.delivery_attempts,
+           'attempts_fell', NULL)])
+    FROM scans AS scan JOIN scans AS other USING (shipment_id)
+    UNION
+    SELECT shipment_id, last_updated, 'undated_delivery' FROM scans
+    WHERE current_status = 'delivered' AND actual_delivery_date IS NULL
+    UNION
+    SELECT shipment_id, last_updated, 'before_creation' FROM scans
+    WHERE last_updated::DATE < (
+        SELECT min(shipment_created_date)::DATE FROM shipment_metadata WHERE shipment_id = scans.shipment_id))
+SELECT shipment_id, rule_name, count(*) AS bad_scans, min(last_updated) AS first_at, max(last_updated) AS last_at
+FROM broken WHERE rule_name IS NOT NULL GROUP BY ALL
 """
