@@ -1,7 +1,10 @@
 """The message topic. Both kinds give a stream of ``msg_offset``, ``received_at`` and ``payload``."""
 
+import re
+import time
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,26 +17,33 @@ from freightloom.sources.folder_table import FolderTable
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# A live subscription's defaults: its batch size and the consumer's timeouts in milliseconds.
+# A live subscription's batch size, and the consumer's timeouts in milliseconds.
 LIVE_BATCH_MESSAGES = 1000
 KAFKA_TIMEOUTS = {"kafka.session.timeout.ms": "30000", "kafka.request.timeout.ms": "40000"}
 
+_LANDED_FILE = re.compile(r"part-(\d{15})\.parquet")
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 
-    ``starting_offsets`` applies to the first launch only; later ones resume from the checkpoint. Offsets
-    order messages within a partition, so "first message wins" is exact where all messages of a key share
-    one. ``options`` are passed to the connector, for example ``minPartitions`` or security settings.
+    ``starting_offsets`` applies to the first launch only; later ones resume from the checkpoint. By default a batch
+    takes all that has arrived, and messages that expired unread fail the job. ``options`` are passed to the
+    connector, for example ``minPartitions`` or security settings.
+
+    The offsets of up to ``partitions`` partitions are interleaved into one ``msg_offset``, which is unique and keeps
+    each one's order. Kafka knows no order between partitions, so "first message wins" is exact where all messages
+    of a key share one. A message from a partition beyond that number fails the job.
     """
 
     bootstrap_servers: str
     name: str
     starting_offsets: str = LATEST
-    max_messages_per_batch: int | None = LIVE_BATCH_MESSAGES
-    fail_on_data_loss: bool = False
+    max_messages_per_batch: int | None = None
+    fail_on_data_loss: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1024
 
     def reader_options(self) -> dict[str, str]:
         options = {
@@ -50,8 +60,10 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession, progress_dir: str) -> DataFrame:
         """The message stream. The connector keeps its starting point in the query's own checkpoint."""
         records = spark.readStream.format("kafka").options(**self.reader_options()).load()
+        too_many = F.raise_error(F.lit(f"Topic {self.name} has more than {self.partitions} 'partitions'"))
+        partition = F.when(F.col("partition") < self.partitions, F.col("partition")).otherwise(too_many)
         return records.select(
-            F.col("offset").alias("msg_offset"),
+            (F.col("offset") * self.partitions + partition).alias("msg_offset"),
             as_utc(F.col("timestamp")).alias("received_at"),
             F.col("value").alias("payload"),
         )
@@ -67,14 +79,19 @@ class KafkaTopic:
 class FolderTopic:
     """A folder in which messages land as Parquet files of at most ``messages_per_file`` rows.
 
-    Files are consumed whole and in the order in which they landed, so the batch limit is kept by taking
-    only as many files as fit into it. Files that expire before they are read are skipped.
+    Files are consumed whole and in the order in which they landed, so the batch limit is kept by taking only as
+    many files as fit into it. Each file holds its own range of offsets and they land in that order, so a limit
+    never changes which message comes first.
+
+    ``fail_on_data_loss`` notices only a file that expires while its batch runs. Spark passes over one that was gone
+    earlier, so the folder must keep its files for longer than any outage.
     """
 
     path: str
     starting_offsets: str = EARLIEST
     max_messages_per_batch: int | None = None
     messages_per_file: int = 1_000_000
+    fail_on_data_loss: bool = True
 
     def __post_init__(self):
         if self.starting_offsets not in (EARLIEST, LATEST):
@@ -85,7 +102,7 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession, progress_dir: str) -> DataFrame:
         """The message stream. ``progress_dir`` remembers what "latest" was at the first launch."""
         Folder(spark, self.path).create()
-        reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", True)
+        reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", not self.fail_on_data_loss)
         if self.max_messages_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_messages_per_batch // self.messages_per_file)
         messages = reader.parquet(self.path)
@@ -93,10 +110,23 @@ class FolderTopic:
         return messages if skipped is None else messages.where(F.col("msg_offset") > skipped)
 
     def publish(self, messages: DataFrame) -> None:
-        """Land messages that already have their offsets and arrival times."""
+        """Land messages that already have their arrival times, and offsets above those that landed before.
+
+        The files are written in parallel where no reader looks. Spark takes files by modification time, so they are
+        then moved in one by one with rising times, and with rising names for stores that keep their own times.
+        """
+        folder, staging = Folder(messages.sparkSession, self.path), f"_landing-{uuid4().hex}"
+        in_order = messages.select(*MESSAGE.names).repartitionByRange("msg_offset").sortWithinPartitions("msg_offset")
         # Payloads compress about tenfold, so small row groups are needed for many tasks to share the parsing.
         layout = {"maxRecordsPerFile": self.messages_per_file, "parquet.block.size": 4 * 1024 * 1024}
-        messages.select(*MESSAGE.fieldNames()).write.options(**layout).mode("append").parquet(self.path)
+        in_order.write.options(**layout).parquet(folder.new_child(staging))
+
+        written = [name for name in Folder(messages.sparkSession, folder.child(staging)).names() if name[:5] == "part-"]
+        landed = [int(match[1]) for match in map(_LANDED_FILE.fullmatch, folder.names()) if match]
+        first_moment = max([time.time_ns() // 1_000_000, *landed]) + 1
+        for moment, name in enumerate(sorted(written, key=_task_and_file_number), first_moment):
+            folder.move(f"{staging}/{name}", f"part-{moment:015d}.parquet", modified_at=moment)
+        folder.remove_if_own(staging)
 
     def _last_skipped_offset(self, spark: SparkSession, progress_dir: str) -> int | None:
         start = FolderTable(spark, f"{progress_dir}/subscription", record(msg_offset=WHOLE))
@@ -106,3 +136,16 @@ class FolderTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+
+
+def live_subscription(topic: Topic) -> Topic:
+    """The topic for a consumer that prefers fresh messages to complete ones.
+
+    It starts at the latest offset, takes at most 1,000 messages per batch and tolerates lost ones.
+    """
+    return replace(topic, starting_offsets=LATEST, max_messages_per_batch=LIVE_BATCH_MESSAGES, fail_on_data_loss=False)
+
+
+def _task_and_file_number(name: str) -> tuple[int, ...]:
+    """Spark names an output file ``part-<task>-<job id>-c<file>``, followed by its extensions."""
+    return tuple(map(int, re.match(r"part-(\d+)-[\w-]+-c(\d+)\.", name).groups()))

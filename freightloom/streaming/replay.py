@@ -15,13 +15,17 @@ from freightloom.sources.topic import FolderTopic
 MIN_BATCHES = 2
 MAX_BATCH_MESSAGES = 500_000_000
 
+_LEAST_FILE_MESSAGES = 250
 
-def replay_settings(spark: SparkSession, base_dir: str | None = None, quarantine: bool = False) -> Settings:
+
+def replay_settings(
+    spark: SparkSession, base_dir: str | None = None, quarantine: bool = False, batch_limit: int | None = None
+) -> Settings:
     """A deployment in a new scratch folder, with a folder topic and jobs that stop when they have caught up."""
     root = scratch_folder(spark, "replay")
     return Settings(
         root,
-        FolderTopic(f"{root}/topic"),
+        FolderTopic(f"{root}/topic") if batch_limit is None else limited_topic(spark, f"{root}/topic", batch_limit),
         base_dir=base_dir,
         load_trigger=AVAILABLE_NOW,
         archive_trigger=AVAILABLE_NOW,
@@ -29,6 +33,12 @@ def replay_settings(spark: SparkSession, base_dir: str | None = None, quarantine
     )
 
 
+def limited_topic(spark: SparkSession, path: str, batch_limit: int) -> FolderTopic:
+    """A topic whose batches have at most ``batch_limit`` messages, in several files so that tasks share each batch."""
+    files = max(1, min(spark.sparkContext.defaultParallelism, batch_limit // _LEAST_FILE_MESSAGES))
+    return FolderTopic(path, max_messages_per_batch=batch_limit, messages_per_file=batch_limit // files)
+
+
 def offset_ranges(messages: DataFrame, min_parts: int = MIN_BATCHES) -> list[DataFrame]:
     """Split the messages into consecutive offset ranges of equal width, which the scan can skip to."""
     count, first, last = messages.select(F.count("*"), F.min("msg_offset"), F.max("msg_offset")).first()
@@ -42,8 +52,7 @@ def offset_ranges(messages: DataFrame, min_parts: int = MIN_BATCHES) -> list[Dat
 def replay(messages: DataFrame, topic: FolderTopic, catch_up: Callable[[], None]) -> None:
     """Deliver all messages to ``topic`` in offset order, and launch the job after each part.
 
-    A recording is in no particular order, and the file source cannot sort. Letting the job catch up between
-    parts gives the order on any file system, while each part is still written and read in parallel.
+    So every replay crosses a restart, while each part is still written and read in parallel.
     """
     for part in offset_ranges(messages):
         topic.publish(part)
