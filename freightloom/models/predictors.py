@@ -5,7 +5,7 @@ A trained model is a plain Spark ML ``PipelineModel`` that includes its feature
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -64,6 +64,9 @@ class Predictor:
     prediction: str
     numbers: Mapping[str, str]
     is_probability: bool = False
+    categories: Mapping[str, str] = field(default_factory=_CATEGORIES.copy)
+    """Like ``numbers``, the features by name as SQL expressions. By default those that describe a booking."""
+    buckets: int = CATEGORY_BUCKETS
 
     def train(self, examples: DataFrame, model_path: str) -> PipelineModel:
         """Fit the model, save it to a new path and return the saved copy.
@@ -74,7 +77,7 @@ class Predictor:
         return PipelineModel.load(model_path)
 
     def score(self, model: PipelineModel, bookings: DataFrame) -> DataFrame:
-        """Add the prediction to rows that have the booking columns and an ``order_day``. It is never null."""
+        """Add the prediction to rows that have the columns that the features read. It is never null."""
         scored = model.transform(bookings)
         if "probability" in scored.columns:
             prediction = vector_to_array(F.col("probability"))[1]
@@ -106,8 +109,8 @@ class Predictor:
         else:
             learner = GeneralizedLinearRegression(regParam=RIDGE)
         features = [
-            _add_columns({**_CATEGORIES, **self.numbers}),
-            FeatureHasher(numFeatures=CATEGORY_BUCKETS, inputCols=list(_CATEGORIES), outputCol="categories"),
+            _add_columns({**self.categories, **self.numbers}),
+            FeatureHasher(numFeatures=self.buckets, inputCols=list(self.categories), outputCol="categories"),
             VectorAssembler(inputCols=["categories", *self.numbers], outputCol="features"),
         ]
         return Pipeline(stages=[*features, learner]).fit(usable)

@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.models import examples, forecast, predictors, segments
+from freightloom.models import churn, examples, forecast, predictors, segments
 from freightloom.sources.datasets import read_table, read_tables
-from freightloom.sources.scratch import scratch_folder
+from freightloom.sources.scratch import materialize, scratch_folder
 
 DEFAULT_CUTOFF = date(2025, 4, 1)
 DEFAULT_FORECAST_START = date(2025, 5, 1)
@@ -40,6 +40,16 @@ def predict_shipment_cost(
     return predictors.SHIPMENT_COST.backtest(examples.cost_examples(*tables), cutoff, _path(spark, model_path))
 
 
+def predict_customer_churn(
+    spark: SparkSession, data_dir: str, quarter_start: date = DEFAULT_CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """The probability, known when a quarter starts, that each earlier customer books nothing in it."""
+    customers, *orders = read_tables(spark, data_dir, "customers", "shipments", "shipment_metadata")
+    bookings = materialize(churn.customer_bookings(*orders))
+    model = churn.train_churn_model(customers, bookings, quarter_start, _path(spark, model_path))
+    return churn.score_churn(model, customers, bookings, quarter_start)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's shipping behaviour and which of five segments it falls into."""
     return segments.customer_segments(read_table(spark, data_dir, "shipments"))
