@@ -5,11 +5,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.analytics.catalog import ANALYSES
 from freightloom.analytics.revenue import write_shipment_summary
-from freightloom.config import Settings, SettingsError
+from freightloom.config import Settings, SettingsError, require_filled
 from freightloom.events.cleaning import clean_events
 from freightloom.events.encoding import encode_events, write_payload_lines
 from freightloom.loading.backfill import backfill_from_archive
@@ -17,18 +18,22 @@ from freightloom.loading.compaction import compact_status_history
 from freightloom.loading.loads import Batch, load_batch
 from freightloom.loading.profiles import upsert_customer_profiles
 from freightloom.loading.repair import repair_keyed_tables
+from freightloom.models.churn import customer_bookings, score_churn, train_churn_model
 from freightloom.models.jobs import MODELS, score_bookings, train_model
 from freightloom.plans.export import export_zones
 from freightloom.plans.refresh import publish_reports, refresh_historical, refresh_operational
-from freightloom.plans.whole_flow import messages_to_reports
-from freightloom.quality.checks import quality_report
+from freightloom.plans.whole_flow import events_to_reports, messages_to_reports
+from freightloom.quality.checks import implausible_values, quality_report, unknown_categories
+from freightloom.quality.gaps import status_history_gaps
+from freightloom.quality.lifecycle import check_shipment_lifecycle
 from freightloom.reports.catalog import register_views
 from freightloom.schema import EVENT, STORED_TABLES
 from freightloom.session import RECOMMENDED_SETTINGS
 from freightloom.sources.files import Folder
-from freightloom.sources.store import Store, TableStore
+from freightloom.sources.scratch import materialize
+from freightloom.sources.store import TableStore
 from freightloom.sources.topic import KafkaTopic
-from freightloom.streaming import dashboards, fleet, shipment_watch, topic_health
+from freightloom.streaming import arrival, dashboards, fleet, shipment_watch, topic_health
 from freightloom.streaming.archive import read_archive
 from freightloom.streaming.ingest import run_ingest
 from freightloom.streaming.job import await_all
@@ -43,6 +48,7 @@ MONITORS: dict[str, type[Monitor]] = {
     "delay-alerts": shipment_watch.DelayAlerts,
     "silent-shipments": shipment_watch.SilentShipments,
     "pickup-to-delivery": shipment_watch.PickupToDelivery,
+    "delivery-eta": arrival.DeliveryEta,
     "vehicle-sessions": fleet.VehicleSessions,
     "hourly-status-counts": dashboards.HourlyStatusCounts,
     "sliding-ontime-rate": dashboards.SlidingOnTimeRate,
@@ -67,6 +73,11 @@ def load(spark: SparkSession, settings: Settings, events: str, label: str) -> No
     load_batch(batch, settings.open_store(spark))
 
 
+def load_and_publish(spark: SparkSession, settings: Settings, events: str, label: str) -> int:
+    """Clean a Parquet table of typed events into the processed zone, load it, check and publish all reports."""
+    return CHECKS_FAILED if events_to_reports(_read_events(spark, events), settings, label).failures else 0
+
+
 def upsert_customers(spark: SparkSession, settings: Settings, events: str) -> None:
     """Update customers from a Parquet table of typed events, so that the newest details win."""
     upsert_customer_profiles(clean_events(_read_events(spark, events)), settings.open_folder_store(spark))
@@ -85,16 +96,30 @@ def send(spark: SparkSession, settings: Settings, events: str, folder: str | Non
 
 def check(spark: SparkSession, settings: Settings) -> int:
     """Run the checks that gate a refresh."""
-    results = quality_report(_filled(settings.open_store(spark)).read_stored_tables()).collect()
+    results = quality_report(require_filled(settings.open_store(spark)).read_stored_tables()).collect()
     for result in results:
         print(f"{result.table_name}.{result.column_name} {result.check_name}: {result.failures} failures")
     return CHECKS_FAILED if any(result.failures for result in results) else 0
 
 
+def audit(spark: SparkSession, settings: Settings) -> None:
+    """Publish the findings of the checks that only inform: categories, ranges, outages and contradictory scans."""
+    tables = require_filled(settings.open_store(spark)).read_stored_tables()
+    findings = {
+        "unknown_categories": unknown_categories(tables),
+        "implausible_values": implausible_values(tables, settings.value_ranges),
+        "status_history_gaps": status_history_gaps(tables["delivery_status"]),
+        "lifecycle_violations": check_shipment_lifecycle(tables["delivery_status"], tables["shipment_metadata"]),
+    }
+    for name, rows in findings.items():
+        print(f"{name}: {settings.open_reports(spark).publish(name, rows).count()} findings")
+
+
 def refresh(spark: SparkSession, settings: Settings, reports: str) -> int:
     """Check the stored tables and, if they pass, publish one set of reports."""
     job = refresh_operational if reports == "operational" else refresh_historical
-    return CHECKS_FAILED if job(_filled(settings.open_store(spark)), settings.open_reports(spark)).failures else 0
+    outcome = job(require_filled(settings.open_store(spark)), settings.open_reports(spark), settings.views())
+    return CHECKS_FAILED if outcome.failures else 0
 
 
 def run_all(spark: SparkSession, settings: Settings) -> int:
@@ -104,9 +129,10 @@ def run_all(spark: SparkSession, settings: Settings) -> int:
 
 def export(spark: SparkSession, settings: Settings, file_format: str) -> None:
     """Write the stored tables and all reports to the export zone, and list the folders to hand over."""
-    for zone in export_zones(_filled(settings.open_store(spark)), settings.zone("export"), file_format).values():
-        for name in zone.names():
-            print(*zone.table(name).current_paths())
+    root = settings.zone("export")
+    for zone, datasets in export_zones(require_filled(settings.open_store(spark)), root, file_format).items():
+        for name in datasets:
+            print(f"{root}/{zone}/{name}")
 
 
 def backfill(spark: SparkSession, settings: Settings, days: tuple[date, date] | None) -> None:
@@ -116,12 +142,12 @@ def backfill(spark: SparkSession, settings: Settings, days: tuple[date, date] |
 
 def repair(spark: SparkSession, settings: Settings) -> None:
     """Remove null and repeated keys from customers and shipments."""
-    repair_keyed_tables(_filled(settings.open_folder_store(spark)))
+    repair_keyed_tables(require_filled(settings.open_folder_store(spark)))
 
 
 def compact(spark: SparkSession, settings: Settings) -> None:
     """Rewrite the status history without replayed rows."""
-    compact_status_history(_filled(settings.open_folder_store(spark)))
+    compact_status_history(require_filled(settings.open_folder_store(spark)))
 
 
 def merge_files(spark: SparkSession, settings: Settings) -> None:
@@ -129,8 +155,8 @@ def merge_files(spark: SparkSession, settings: Settings) -> None:
     store = settings.open_folder_store(spark)
     for name in STORED_TABLES:
         store.table(name).merge_appends()
-    nested = [Folder(spark, settings.zone(zone)) for zone in ("export", "monitors")]
-    others = [TableStore(spark, folder.child(name)) for folder in nested for name in folder.names()]
+    monitors = Folder(spark, settings.zone("monitors"))
+    others = [TableStore(spark, monitors.child(name)) for name in monitors.names()]
     for tables in (store, settings.open_reports(spark), *others):
         for name in tables.names():
             for path in tables.table(name).superseded_paths():
@@ -139,36 +165,44 @@ def merge_files(spark: SparkSession, settings: Settings) -> None:
 
 def summarise(spark: SparkSession, settings: Settings) -> None:
     """Rebuild the table with one row per shipment."""
-    write_shipment_summary(_filled(settings.open_folder_store(spark)))
+    write_shipment_summary(require_filled(settings.open_folder_store(spark)))
 
 
 def analyse(spark: SparkSession, settings: Settings, name: str) -> None:
     """Publish one analysis beside the reports. The quality gate does not apply to it."""
-    tables = _filled(settings.open_store(spark)).read_stored_tables()
+    tables = require_filled(settings.open_store(spark)).read_stored_tables()
     publish_reports(tables, settings.open_reports(spark), [ANALYSES[name]])
 
 
 def train(spark: SparkSession, settings: Settings, name: str, model: str) -> None:
     """Train one model on all shipments whose outcome is known, and save it."""
-    train_model(name, _filled(settings.open_store(spark)).read_stored_tables(), model)
+    train_model(name, require_filled(settings.open_store(spark)).read_stored_tables(), model)
 
 
 def score(spark: SparkSession, settings: Settings, name: str, model: str, since: date) -> None:
     """Publish a saved model's predictions for recent orders beside the reports."""
-    predictions = score_bookings(name, _filled(settings.open_store(spark)).read_stored_tables(), model, since)
+    predictions = score_bookings(name, require_filled(settings.open_store(spark)).read_stored_tables(), model, since)
     settings.open_reports(spark).publish(f"predicted_{name}", predictions)
 
 
+def churn(spark: SparkSession, settings: Settings, model: str, quarter: date) -> None:
+    """Publish each customer's chance of booking nothing in a quarter. The model is trained first if it is missing."""
+    tables = require_filled(settings.open_store(spark)).read_stored_tables()
+    inputs = tables["customers"], materialize(customer_bookings(tables["shipments"], tables["shipment_metadata"]))
+    saved = PipelineModel.load(model) if Folder(spark, model).exists() else train_churn_model(*inputs, quarter, model)
+    settings.open_reports(spark).publish("predicted_churn", score_churn(saved, *inputs, quarter).drop("churned"))
+
+
 def monitor(spark: SparkSession, settings: Settings, name: str) -> None:
     """Keep one live result up to date from the topic."""
-    kind, store = MONITORS[name], settings.open_store(spark)
-    job = kind(spark, f"{settings.zone('monitors')}/{name}", *map(store.read, kind.stored_inputs))
+    kind, folder = MONITORS[name], f"{settings.zone('monitors')}/{name}"
+    job = kind(spark, folder, settings.open_store(spark)) if kind.reads_store else kind(spark, folder)
     await_all([job.start(settings.require_topic(), settings.load_trigger)])
 
 
 def sql(spark: SparkSession, settings: Settings, statement: str, show: int) -> None:
     """Run Spark SQL, with the stored tables and all reports as views."""
-    register_views(_filled(settings.open_store(spark)).read_stored_tables())
+    register_views(require_filled(settings.open_store(spark)).read_stored_tables())
     spark.sql(statement).show(show, truncate=False)
 
 
@@ -182,23 +216,27 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    for job in (ingest, check, run_all, repair, compact, merge_files, summarise):
+    for job in (ingest, check, audit, run_all, repair, compact, merge_files, summarise):
         add(job)
     add(refresh).add_argument("reports", choices=["operational", "historical"])
     add(monitor).add_argument("name", choices=list(MONITORS))
     add(backfill).add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     add(analyse).add_argument("name", choices=list(ANALYSES))
     add(export).add_argument("--file-format", choices=["parquet", "orc", "json", "csv"], default="parquet")
-    load_command, send_command = add(load), add(send)
-    for command in (load_command, send_command, add(upsert_customers)):
+    load_commands, send_command = (add(load), add(load_and_publish)), add(send)
+    for command in (*load_commands, send_command, add(upsert_customers)):
         command.add_argument("events", help="the path of the events")
-    load_command.add_argument("--label", required=True, help="a name for this batch")
+    for command in load_commands:
+        command.add_argument("--label", required=True, help="a name for this batch")
     send_command.add_argument("--folder", help="write text files with one message per line here")
     train_command, score_command = add(train), add(score)
     for command in (train_command, score_command):
         command.add_argument("name", choices=list(MODELS))
         command.add_argument("--model", required=True, help="the path of the saved model")
     score_command.add_argument("--since", type=date.fromisoformat, required=True, help="the first order day")
+    churn_command = add(churn)
+    churn_command.add_argument("--model", required=True, help="the path of the saved model")
+    churn_command.add_argument("--quarter", type=date.fromisoformat, required=True, help="the quarter's first day")
     sql_command = add(sql)
     sql_command.add_argument("statement")
     sql_command.add_argument("--show", type=int, default=20, help="how many rows to print")
@@ -221,10 +259,3 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT).parquet(path)
-
-
-def _filled(store: Store) -> Store:
-    """A missing table reads as empty, so a misspelt path would pass every check and publish empty reports."""
-    if isinstance(store, TableStore) and not any(store.table(name).exists() for name in STORED_TABLES):
-        raise SettingsError(f"Nothing has been loaded into {store.root}")
-    return store

@@ -8,16 +8,20 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from freightloom.quality.checks import VALUE_RANGES, Ranges
+from freightloom.reports.catalog import VIEW_CHOICES
+from freightloom.reports.store import ReportStore
+from freightloom.schema import STORED_TABLES
 from freightloom.sources.store import Store, TableStore
 from freightloom.sources.topic import FolderTopic, KafkaTopic, Topic
-from freightloom.sources.warehouse import Warehouse, WarehouseStore
+from freightloom.sources.warehouse import Placement, Warehouse, WarehouseStore
 
 AVAILABLE_NOW = "available-now"
 """In place of a trigger interval: process what has arrived, then stop."""
 
 _TOPIC_KINDS = {"kafka": KafkaTopic, "folder": FolderTopic}
 _TABLE_FORMATS = ("parquet", "orc")
-_ZONES = ("store", "archive", "progress", "reports", "export", "monitors")
+_ZONES = ("store", "archive", "progress", "processed", "reports", "export", "monitors")
 
 
 class SettingsError(ValueError):
@@ -27,7 +31,7 @@ class SettingsError(ValueError):
 @dataclass(frozen=True)
 class Settings:
     root: str
-    """The folder under which each zone (store, archive, progress, reports, export, monitors) lies."""
+    """The folder under which each zone (store, archive, progress, processed, reports, export, monitors) lies."""
     topic: Topic | None = None
     zones: Mapping[str, str] = field(default_factory=dict)
     """Other places for single zones."""
@@ -40,6 +44,8 @@ class Settings:
     """Where to keep the stored tables instead of the store zone."""
     report_database: str | None = None
     """An existing catalog database in which each published report gets a view."""
+    report_views: str | None = None
+    """Which reports are views over the live tables instead of copies: ``large``, ``all`` or ``none``."""
     load_trigger: str = "30 seconds"
     archive_trigger: str = "1 hour"
     archive_by_day: bool = False
@@ -48,12 +54,16 @@ class Settings:
     """Whether the ingest sets aside the messages that lack a shipment or customer id."""
     live_revenue_report: bool = False
     """Whether the ingest command keeps the monthly revenue and cost report current after every batch."""
+    value_ranges: Ranges = field(default_factory=VALUE_RANGES.copy)
+    """By table and column, the least and greatest plausible value."""
 
     def __post_init__(self):
         if unknown := set(self.zones) - set(_ZONES):
             raise SettingsError(f"Unknown zones {sorted(unknown)}; the zones are {list(_ZONES)}")
         if self.file_format not in _TABLE_FORMATS:
             raise SettingsError(f"The 'file_format' must be one of {list(_TABLE_FORMATS)}, not {self.file_format!r}")
+        if self.views() not in VIEW_CHOICES:
+            raise SettingsError(f"The 'report_views' must be one of {list(VIEW_CHOICES)}, not {self.report_views!r}")
         if self.warehouse is not None and self.base_dir is not None:
             raise SettingsError("Tables in a warehouse cannot start from a 'base_dir'")
 
@@ -68,7 +78,8 @@ class Settings:
                 raise SettingsError(f"The topic's kind must be one of {list(_TOPIC_KINDS)}, not {kind!r}")
             values["topic"] = _TOPIC_KINDS[kind](**topic)
         if "warehouse" in values:
-            values["warehouse"] = Warehouse(**values["warehouse"])
+            places = {name: Placement(**place) for name, place in values["warehouse"].get("tables", {}).items()}
+            values["warehouse"] = Warehouse(**{**values["warehouse"], "tables": places})
         return cls(**values)
 
     @classmethod
@@ -81,6 +92,10 @@ class Settings:
     def zone(self, name: str) -> str:
         return self.zones.get(name, f"{self.root}/{name}")
 
+    def views(self) -> str:
+        """By default the large reports, or none with a ``report_database``, whose catalog can only point at copies."""
+        return self.report_views or ("none" if self.report_database else "large")
+
     def require_topic(self) -> Topic:
         if self.topic is None:
             raise SettingsError("This job needs a 'topic' in the settings")
@@ -98,5 +113,14 @@ class Settings:
             raise SettingsError("This job rewrites tables, so it cannot run on a 'warehouse'")
         return TableStore(spark, self.zone("store"), self.base_dir, self.file_format, self.file_options)
 
-    def open_reports(self, spark: SparkSession) -> TableStore:
-        return TableStore(spark, self.zone("reports"), None, self.file_format, self.file_options, self.report_database)
+    def open_reports(self, spark: SparkSession) -> ReportStore | WarehouseStore:
+        if self.warehouse is not None and self.warehouse.report_schema is not None:
+            return self.open_store(spark)
+        return ReportStore(spark, self.zone("reports"), None, self.file_format, self.file_options, self.report_database)
+
+
+def require_filled(store: Store) -> Store:
+    """A missing table reads as empty, so a misspelt path would pass every check and publish empty reports."""
+    if isinstance(store, TableStore) and not any(store.table(name).exists() for name in STORED_TABLES):
+        raise SettingsError(f"Nothing has been loaded into {store.root}")
+    return store

@@ -34,3 +34,13 @@ def row_counts(parts: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     zeros = literal_rows(spark, name_column, parts).withColumn("n", F.lit(0))
     ones = stack_named({name: rows.selectExpr("1 AS n") for name, rows in parts.items()}, name_column)
     return ones.unionByName(zeros).groupBy(name_column).agg(F.sum("n").alias("row_count"))
+
+
+def control_totals(parts: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """Each part's ``row_count``, and as its ``control_total`` the sum of all its long and double values, if any."""
+    totals = {}
+    for name, rows in parts.items():
+        sums = ", ".join(f"sum(double(`{column}`))" for column, kind in rows.dtypes if kind in ("bigint", "double"))
+        total = f"aggregate(array({sums}), double(NULL), (total, part) -> coalesce(total + part, total, part))"
+        totals[name] = rows.selectExpr("count(*) AS row_count", f"{total} AS control_total")
+    return stack_named(totals, name_column)

@@ -1,25 +1,55 @@
 """Handing the tables and the report results over to other systems as files."""
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 from functools import partial
 
-from freightloom.plans.refresh import publish_reports
-from freightloom.reports.catalog import ALL_REPORTS
+from pyspark.sql import DataFrame
+
+from freightloom.reports.catalog import ALL_REPORTS, with_shared_inputs
 from freightloom.session import run_together
-from freightloom.sources.store import Store, TableStore
+from freightloom.sources.files import Folder
+from freightloom.sources.folder_table import FORMAT_OPTIONS
+from freightloom.sources.store import Store
+
+_MARKER = "_EXPORTED"
 
 
 def export_zones(
     store: Store, root: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
-) -> dict[str, TableStore]:
+) -> dict[str, dict[str, DataFrame]]:
     """Write the stored tables to ``root/processed`` and all reports to ``root/analytics``, with no checks.
 
-    Each data set has its own folder, in which a new export replaces the earlier one once it is complete.
-    Returns the two zones by name.
+    The files of a data set lie directly in ``root/<zone>/<name>``, so any tool can read that folder. They are moved
+    there once all data sets are complete. The export that was there is not deleted, but kept under ``root/_earlier``.
+    A folder that no export has made is refused. Returns each zone's data sets by name, read back.
     """
-    spark, tables = store.spark, store.read_stored_tables()
-    processed = TableStore(spark, f"{root}/processed", None, file_format, options)
-    analytics = TableStore(spark, f"{root}/analytics", None, file_format, options)
-    copies = [partial(processed.publish, name, rows) for name, rows in tables.items()]
-    run_together(spark, [*copies, partial(publish_reports, tables, analytics, ALL_REPORTS)])
-    return {"processed": processed, "analytics": analytics}
+    spark, tables, folder = store.spark, store.read_stored_tables(), Folder(store.spark, root)
+    options = {**FORMAT_OPTIONS.get(file_format, {}), **(options or {})}
+    inputs = with_shared_inputs(tables, ALL_REPORTS)
+    zones = {"processed": tables, "analytics": {report.name: report.build(inputs) for report in ALL_REPORTS}}
+    datasets = {f"{zone}/{name}": rows for zone, named in zones.items() for name, rows in named.items()}
+    if foreign := [path for path in datasets if folder.contains(path) and not folder.contains(f"{path}/{_MARKER}")]:
+        raise FileExistsError(f"No export has made these folders under {root}: {foreign}")
+
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    draft = f"_writing-{stamp}"
+    drafts = Folder(spark, folder.new_child(draft))
+
+    def write(path: str) -> None:
+        datasets[path].write.save(drafts.child(path), file_format, **options)
+        drafts.write_text(f"{path}/{_MARKER}", stamp)
+
+    try:
+        run_together(spark, [partial(write, path) for path in datasets])
+        for path in datasets:
+            if folder.contains(path):
+                folder.move(path, f"_earlier/until-{stamp}/{path}")
+            folder.move(f"{draft}/{path}", path)
+    finally:
+        folder.remove_if_own(draft)
+
+    def read_back(path: str) -> DataFrame:
+        return spark.read.load(folder.child(path), file_format, datasets[path].schema, **options)
+
+    return {zone: {name: read_back(f"{zone}/{name}") for name in named} for zone, named in zones.items()}

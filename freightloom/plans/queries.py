@@ -1,20 +1,34 @@
 """Trial runs of the multi-step jobs on a data folder. They write to scratch, never to that folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightloom.config import Settings
 from freightloom.loading.repair import repair_keyed_tables
-from freightloom.operators.stacking import literal_rows, row_counts, stack_named
+from freightloom.operators.stacking import control_totals, literal_rows, row_counts, stack_named
 from freightloom.plans import export, whole_flow
 from freightloom.plans.refresh import Refresh, refresh
-from freightloom.reports.catalog import HISTORICAL, OPERATIONAL, Report
+from freightloom.reports.catalog import ALL_REPORTS, HISTORICAL, OPERATIONAL, Report
+from freightloom.reports.store import ReportStore
+from freightloom.session import run_together
 from freightloom.sources.datasets import read_table
-from freightloom.sources.scratch import scratch_folder
-from freightloom.sources.store import TableStore, scratch_store
+from freightloom.sources.scratch import materialize, scratch_folder
+from freightloom.sources.store import scratch_store
+from freightloom.sources.warehouse import FOLDERS, Placement, Warehouse
 from freightloom.streaming.ingest import run_ingest
-from freightloom.streaming.replay import offset_ranges, replay_settings
+from freightloom.streaming.replay import offset_ranges, replay, replay_settings
+
+# A warehouse whose tables were there before this library, under names of their own.
+WAREHOUSE_TABLES = {
+    "customers": Placement("shipment_db.silver.customers"),
+    "shipments": Placement("shipment_db.silver.shipments"),
+    "delivery_status": Placement("shipment_db.silver.delivery_status"),
+    "shipment_metadata": Placement("shipment_db.silver.metadata"),
+}
+WAREHOUSE_REPORTS = "shipment_db.gold"
 
 
 def refresh_operational(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +55,49 @@ def messages_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         settings.topic.publish(part)
         run_ingest(spark, settings)
     settings.topic.publish(newest)
-    return whole_flow.messages_to_reports(spark, settings).published["revenue_vs_cost_by_transport_mode"]
+    outcome = whole_flow.messages_to_reports(spark, settings, allow_empty=True)
+    return outcome.published["revenue_vs_cost_by_transport_mode"]
+
+
+def warehouse_load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the typed events into a warehouse that holds the repaired tables, and publish all reports there.
+
+    Files stand in for the warehouse. Returns the row count and control total of every table and report in it.
+    """
+    root = scratch_folder(spark, "warehouse")
+    warehouse = Warehouse(FOLDERS, {"root": root}, tables=WAREHOUSE_TABLES, report_schema=WAREHOUSE_REPORTS)
+    settings, source = Settings(root, warehouse=warehouse), scratch_store(spark, data_dir)
+    store = settings.open_store(spark)
+    repair_keyed_tables(source)
+    run_together(spark, [partial(store.table(name).append, rows) for name, rows in source.read_stored_tables().items()])
+
+    reports = whole_flow.events_to_reports(read_table(spark, data_dir, "shipment_events"), settings, "events").published
+    contents = {WAREHOUSE_TABLES[name].name: rows for name, rows in store.read_stored_tables().items()}
+    contents |= {f"{WAREHOUSE_REPORTS}.{name}": rows for name, rows in reports.items()}
+    names = ("split_part(name, '.', 2) AS schema_name", "split_part(name, '.', 3) AS table_name")
+    return control_totals(contents, "name").selectExpr(*names, "row_count", "control_total")
+
+
+def live_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define all reports once as views over the repaired tables, then ingest the messages without another refresh.
+
+    Returns each view's row count and control total as a new reader finds them, before and after the ingest.
+    """
+    settings = replay_settings(spark, base_dir=data_dir, quarantine=True)
+    store = settings.open_folder_store(spark)
+    repair_keyed_tables(store)
+    refresh(store, settings.open_reports(spark), ALL_REPORTS, views="all")
+
+    def read_views() -> DataFrame:
+        return control_totals(ReportStore(spark, settings.zone("reports")).read_reports(), "report_name")
+
+    before = materialize(read_views())
+    replay(read_table(spark, data_dir, "shipment_messages"), settings.topic, lambda: run_ingest(spark, settings))
+    return stack_named({"before": before, "after": read_views()}, "stage")
 
 
 def _refresh_around_repair(spark: SparkSession, data_dir: str, reports: Sequence[Report]) -> DataFrame:
-    store, target = scratch_store(spark, data_dir), scratch_store(spark)
+    store, target = scratch_store(spark, data_dir), ReportStore(spark, scratch_folder(spark, "reports"))
     as_stored = refresh(store, target, reports)
     repair_keyed_tables(store)
     repaired = refresh(store, target, reports)
@@ -63,7 +115,6 @@ def _run_log(spark: SparkSession, run: Refresh, reports: Sequence[Report]) -> Da
     return counts.select("report_name", *outcome, "row_count")
 
 
-def _sizes(zone: TableStore) -> DataFrame:
-    datasets = {name: zone.read(name) for name in zone.names()}
+def _sizes(datasets: Mapping[str, DataFrame]) -> DataFrame:
     widths = F.map_from_arrays(F.lit(list(datasets)), F.lit([len(rows.columns) for rows in datasets.values()]))
     return row_counts(datasets, "dataset_name").withColumn("column_count", widths[F.col("dataset_name")])

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from freightloom.quality.checks import quality_report
-from freightloom.reports.catalog import HISTORICAL, OPERATIONAL, Report, with_shared_inputs
+from freightloom.reports.catalog import HISTORICAL, OPERATIONAL, VIEW_CHOICES, Report, with_shared_inputs
+from freightloom.reports.store import ReportStore
 from freightloom.session import run_together
 from freightloom.sources.store import Store, TableStore
 
@@ -29,11 +30,14 @@ class Refresh:
         return sum(self.failed_checks.values())
 
 
-def refresh(store: Store, target: TableStore, reports: Sequence[Report]) -> Refresh:
+def refresh(store: Store, target: Store, reports: Sequence[Report], views: str = "large") -> Refresh:
     """Run every gating check on the stored tables and, only if all pass, publish ``reports`` to ``target``.
 
-    In a folder store, checks and reports read the same rows even while the ingest keeps appending. Each report
-    replaces its earlier version when it is complete; a blocked refresh leaves all earlier versions in place.
+    In a folder store, checks and copies read the same rows even while the ingest keeps appending. Each copy
+    replaces its earlier version when it is complete; a blocked refresh leaves all copies and views in place.
+
+    From a folder store to a ``ReportStore``, ``views`` says which reports become views instead of copies: ``all``,
+    ``none``, or the ``large`` ones, so that a refresh writes nothing that grows with the history.
     """
     tables = store.read_stored_tables()
     failed = {
@@ -44,20 +48,27 @@ def refresh(store: Store, target: TableStore, reports: Sequence[Report]) -> Refr
     if failed:
         log.warning("The refresh is blocked by failed checks: %s", failed)
         return Refresh(failed, {})
-    return Refresh({}, publish_reports(tables, target, reports))
+    if not isinstance(target, ReportStore):
+        return Refresh({}, publish_reports(tables, target, reports))
+
+    viewed = [report for report in reports if isinstance(store, TableStore) and VIEW_CHOICES[views](report)]
+    published = publish_reports(tables, target, [report for report in reports if report not in viewed])
+    target.drop_views(published)
+    if viewed:
+        target.define_views(viewed, store)
+        published |= target.read_reports(report.name for report in viewed)
+    return Refresh({}, {report.name: published[report.name] for report in reports})
 
 
-def refresh_operational(store: Store, target: TableStore) -> Refresh:
-    return refresh(store, target, OPERATIONAL)
+def refresh_operational(store: Store, target: Store, views: str = "large") -> Refresh:
+    return refresh(store, target, OPERATIONAL, views)
 
 
-def refresh_historical(store: Store, target: TableStore) -> Refresh:
-    return refresh(store, target, HISTORICAL)
+def refresh_historical(store: Store, target: Store, views: str = "large") -> Refresh:
+    return refresh(store, target, HISTORICAL, views)
 
 
-def publish_reports(
-    tables: Mapping[str, DataFrame], target: TableStore, reports: Sequence[Report]
-) -> dict[str, DataFrame]:
+def publish_reports(tables: Mapping[str, DataFrame], target: Store, reports: Sequence[Report]) -> dict[str, DataFrame]:
     """Write the reports side by side, with no checks, and read them back.
 
     The tables are not cached: each report scans only its own few columns, which costs less than keeping all.

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from freightloom.events.sql import CLEANED_MESSAGES, REJECTED_MESSAGES
+from freightloom.events.sql import CLEANED_EVENTS, CLEANED_MESSAGES, REJECTED_MESSAGES
 from freightloom.loading.sql import REPAIRED_CUSTOMERS, REPAIRED_SHIPMENTS
 from freightloom.quality.sql import CHECK_FAILURES
 from freightloom.reports import sql as reports
-from freightloom.schema import STORED_TABLES
+from freightloom.schema import STORED_TABLES, Table
 
 OPERATIONAL_REPORTS = {
     "total_shipments_by_shipment_type": reports.SHIPMENTS_PER_TYPE,
@@ -78,3 +78,48 @@ WITH shipments AS (
     ORDER BY msg_offset)
 {reports.REVENUE_AND_COST_PER_MODE}
 """
+
+
+def _control_totals(label: str, datasets: Mapping[str, str]) -> str:
+    amounts = "if(typeof(COLUMNS(*)) IN ('BIGINT', 'DOUBLE'), try_cast(COLUMNS(*)::VARCHAR AS DOUBLE), NULL)"
+    return " UNION ALL ".join(
+        f"SELECT '{label}', '{name}', count(*), sum(list_sum([*COLUMNS(*)])) FROM (SELECT {amounts} FROM ({sql}))"
+        for name, sql in datasets.items()
+    )
+
+
+def _loaded(table: Table, first: str) -> str:
+    """The table once the rows of ``batch`` are loaded, of which the ``first`` of each key wins."""
+    columns = ", ".join(table.columns)
+    if table.key is None:
+        return f"FROM main.{table.name} UNION ALL SELECT {columns} FROM batch"
+    return f"""FROM repaired_{table.name} UNION ALL (
+        SELECT DISTINCT ON ({table.key}) {columns} FROM batch ANTI JOIN repaired_{table.name} USING ({table.key})
+        ORDER BY {first}, {columns})"""
+
+
+def _after_load(batch: str, first: str, query: str) -> str:
+    loaded = ", ".join(f"{name} AS MATERIALIZED ({_loaded(table, first)})" for name, table in STORED_TABLES.items())
+    return f"""
+    WITH repaired_customers AS ({REPAIRED_CUSTOMERS}), repaired_shipments AS ({REPAIRED_SHIPMENTS}),
+        batch AS MATERIALIZED ({batch})
+    FROM (WITH {loaded} {query})"""
+
+
+_ALL_REPORTS = OPERATIONAL_REPORTS | HISTORICAL_REPORTS
+_ACCEPTED_MESSAGES = f"FROM ({CLEANED_MESSAGES}) ANTI JOIN ({REJECTED_MESSAGES}) USING (msg_offset)"
+_KEYED_EVENTS = f"FROM ({CLEANED_EVENTS}) WHERE shipment_id IS NOT NULL AND customer_id IS NOT NULL"
+_WAREHOUSE_CONTENTS = f"""
+{_control_totals("silver", {name.removeprefix("shipment_"): f"FROM {name}" for name in STORED_TABLES})}
+UNION ALL {_control_totals("gold", _ALL_REPORTS)}"""
+
+WAREHOUSE_CONTROL_TOTALS = f"""
+FROM ({_after_load(_KEYED_EVENTS, "last_updated", _WAREHOUSE_CONTENTS)})
+    AS totals (schema_name, table_name, row_count, control_total)
+"""
+
+VIEW_CONTROL_TOTALS = f"""
+FROM (({_after_load(f"{_ACCEPTED_MESSAGES} LIMIT 0", "msg_offset", _control_totals("before", _ALL_REPORTS))})
+    UNION ALL ({_after_load(_ACCEPTED_MESSAGES, "msg_offset", _control_totals("after", _ALL_REPORTS))}))
+    AS totals (stage, report_name, row_count, control_total)
+"""

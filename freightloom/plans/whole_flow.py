@@ -1,19 +1,45 @@
-"""From messages to published reports in one call, for deployments that run on a schedule."""
+"""From messages or events to published reports in one call, for deployments that run on a schedule."""
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.config import AVAILABLE_NOW, Settings
+from freightloom.config import AVAILABLE_NOW, Settings, require_filled
+from freightloom.events.cleaning import clean_events, stored_columns
+from freightloom.loading.loads import Batch, load_batch
 from freightloom.plans.refresh import Refresh, refresh
 from freightloom.reports.catalog import ALL_REPORTS
+from freightloom.schema import STORED_TABLES
+from freightloom.sources.store import TableStore
 from freightloom.streaming.ingest import run_ingest
 
 
-def messages_to_reports(spark: SparkSession, settings: Settings) -> Refresh:
+def messages_to_reports(spark: SparkSession, settings: Settings, allow_empty: bool = False) -> Refresh:
     """Archive and load what has arrived since the last run, check the tables, and publish all 23 reports.
 
-    Messages without usable ids are always quarantined here, since a single one would block the reports.
+    Messages without usable ids are always quarantined here, since a single one would block the reports. A store
+    that nothing was ever loaded into is an error, unless ``allow_empty``.
     """
     run_ingest(spark, replace(settings, load_trigger=AVAILABLE_NOW, archive_trigger=AVAILABLE_NOW, quarantine=True))
-    return refresh(settings.open_store(spark), settings.open_reports(spark), ALL_REPORTS)
+    return _publish_all(spark, settings, allow_empty)
+
+
+def events_to_reports(events: DataFrame, settings: Settings, label: str) -> Refresh:
+    """Clean a batch of typed events into the processed zone, load it from there, check, and publish all 23 reports.
+
+    Events without a shipment or customer id are left out. Stored rows never change. After a failure, running again
+    with the same ``label`` loads the same processed rows, and only into the tables that still lack them.
+    """
+    spark = events.sparkSession
+    cleaned = clean_events(events).dropna(subset=["shipment_id", "customer_id"])
+    cleaned = cleaned.select(stored_columns(STORED_TABLES.values()))
+    zone = TableStore(spark, settings.zone("processed"), None, settings.file_format, settings.file_options)
+    processed = zone.table("events", cleaned.schema)
+    processed.append(cleaned, label)
+    load_batch(Batch.of(processed.read_load(label), label), settings.open_store(spark))
+    return _publish_all(spark, settings)
+
+
+def _publish_all(spark: SparkSession, settings: Settings, allow_empty: bool = False) -> Refresh:
+    store = settings.open_store(spark) if allow_empty else require_filled(settings.open_store(spark))
+    return refresh(store, settings.open_reports(spark), ALL_REPORTS, settings.views())

@@ -18,6 +18,8 @@ class Report:
     """A function whose name is the report's. Its parameters name stored tables, or ``monthly_orders``."""
 
     function: Callable[..., DataFrame]
+    is_large: bool = False
+    """Whether it has a row per shipment or event, so that a copy would cost as much as the history itself."""
 
     @property
     def name(self) -> str:
@@ -41,15 +43,15 @@ OPERATIONAL = (
     Report(operational.active_customers_by_region),
     Report(operational.customer_type_distribution),
     Report(operational.top_revenue_generating_customers),
-    Report(operational.delivery_attempts_per_shipment),
+    Report(operational.delivery_attempts_per_shipment, is_large=True),
     Report(operational.ontime_delivery_rate),
     Report(operational.reasons_for_delay),
     Report(operational.shipment_volume_over_time),
     Report(operational.vehicle_utilization),
     Report(operational.warehouse_utilization),
-    Report(operational.current_status_of_active_shipments),
-    Report(operational.delayed_shipments),
-    Report(operational.distance_traveled),
+    Report(operational.current_status_of_active_shipments, is_large=True),
+    Report(operational.delayed_shipments, is_large=True),
+    Report(operational.distance_traveled, is_large=True),
 )
 
 HISTORICAL = (
@@ -63,6 +65,13 @@ HISTORICAL = (
 
 ALL_REPORTS = OPERATIONAL + HISTORICAL
 
+# Which reports a refresh publishes as views instead of copies.
+VIEW_CHOICES: Mapping[str, Callable[[Report], bool]] = {
+    "none": lambda report: False,
+    "large": lambda report: report.is_large,
+    "all": lambda report: True,
+}
+
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make the stored tables and all reports over them temporary views, for use in ``spark.sql``."""

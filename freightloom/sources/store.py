@@ -66,7 +66,13 @@ class TableStore:
 
     def names(self) -> list[str]:
         """The tables that have been written to."""
-        return sorted(Folder(self.spark, self.root).names())
+        return sorted(name for name in Folder(self.spark, self.root).names() if not name.startswith("_"))
+
+    def location(self) -> dict[str, str | None]:
+        """The arguments with which any other application can open this store for reading."""
+        root = Folder(self.spark, self.root).qualified_path()
+        base_dir = self._base_dir and Folder(self.spark, self._base_dir).qualified_path()
+        return {"root": root, "base_dir": base_dir, "file_format": self._format}
 
     def _open(self, name: str) -> FolderTable:
         schema = base = None

@@ -1,4 +1,4 @@
-"""Keeping the stored tables in an SQL warehouse, through any Spark connector that takes a table name."""
+"""Keeping tables and reports in an SQL warehouse, through any Spark connector that takes a table name."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,6 +9,23 @@ from pyspark.sql.types import StructType
 from freightloom.operators.stacking import no_rows
 from freightloom.schema import STORED_TABLES
 from freightloom.sources.files import Folder
+from freightloom.sources.folder_table import FolderTable
+
+FOLDERS = "folders"
+"""In place of a connector: files stand in for it, with table ``a.b.c`` in ``a/b/c`` under option ``root``."""
+
+
+@dataclass(frozen=True)
+class Placement:
+    """Where the warehouse keeps one table, and the connector options that apply to it alone.
+
+    Most connectors read a table in one task unless told how to split it. For ``jdbc``, give ``partitionColumn``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions`` in ``read_options``.
+    """
+
+    name: str
+    read_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    write_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 @dataclass(frozen=True)
@@ -18,26 +35,36 @@ class Warehouse:
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_option: str = "dbtable"
+    tables: Mapping[str, Placement] = field(default_factory=dict)
+    """By the name that a table or report has in this library. Others keep that name."""
+    report_schema: str | None = None
+    """The schema in which reports are published. Without one they go to the reports zone."""
+
+    def __post_init__(self):
+        if self.table_option == "path" and self.report_schema is not None:
+            raise ValueError(f"Replacing a report at a path would delete files; use the format {FOLDERS!r} instead")
 
 
 class WarehouseTable:
-    """A table that can be read and appended to.
+    """A table behind a connector.
 
     A connector cannot commit rows together with their label, so a receipt is filed after each labelled
     append. A crash between the two repeats that batch in a history table. The keyed tables are not affected,
     because they skip stored keys. Use a ``TableStore`` where history rows must arrive exactly once.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, name: str, schema: StructType, receipts: str):
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, place: Placement, schema: StructType, receipts: str):
         self._spark = spark
         self._schema = schema
         self._format = warehouse.format
-        self._options = {**warehouse.options, warehouse.table_option: name}
+        shared = {**warehouse.options, warehouse.table_option: place.name}
+        self._read_options = shared | dict(place.read_options)
+        self._write_options = shared | dict(place.write_options)
         self._receipts = Folder(spark, receipts)
 
     def read(self) -> DataFrame:
         """The declared columns, whatever case the warehouse gives their names."""
-        stored = self._spark.read.load(format=self._format, **self._options)
+        stored = self._spark.read.load(format=self._format, **self._read_options)
         return stored.select(*[stored[name].alias(name) for name in self._schema.names])
 
     def create_if_missing(self) -> None:
@@ -50,10 +77,17 @@ class WarehouseTable:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         if self.has_load(label):
             return
-        rows.select(*self._schema.names).write.save(format=self._format, mode="append", **self._options)
+        self._save(rows, "append")
         if label is not None:
             Folder(self._spark, self._receipts.child(label)).create()
 
+    def replace(self, rows: DataFrame) -> None:
+        """Whether readers can see the table half written is up to the connector."""
+        self._save(rows, "overwrite")
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        rows.select(*self._schema.names).write.save(format=self._format, mode=mode, **self._write_options)
+
 
 class WarehouseStore:
     """The stored tables in a warehouse, for the ingest, bulk loads, backfills, checks and reports."""
@@ -62,23 +96,35 @@ class WarehouseStore:
         self.spark = spark
         self._warehouse = warehouse
         self._receipts_dir = receipts_dir
-        self._writable: dict[str, WarehouseTable] = {}
+        self._writable: dict[str, WarehouseTable | FolderTable] = {}
 
-    def table(self, name: str, schema: StructType | None = None) -> WarehouseTable:
+    def table(self, name: str, schema: StructType | None = None) -> WarehouseTable | FolderTable:
         """The table called ``name``, for writing. It is created if it is missing."""
         if name not in self._writable:
-            table = self._open(name, schema)
-            table.create_if_missing()
+            table = self._open(name, schema or STORED_TABLES[name].schema, name)
+            if isinstance(table, WarehouseTable):
+                table.create_if_missing()
             self._writable[name] = table
         return self._writable[name]
 
     def read(self, name: str) -> DataFrame:
         """Reading creates nothing, so it works with read-only credentials."""
-        return self._open(name).read()
+        return self._open(name, STORED_TABLES[name].schema, name).read()
 
     def read_stored_tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in STORED_TABLES}
 
-    def _open(self, name: str, schema: StructType | None = None) -> WarehouseTable:
-        schema = schema or STORED_TABLES[name].schema
-        return WarehouseTable(self.spark, self._warehouse, name, schema, f"{self._receipts_dir}/{name}")
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of the report ``name`` in the report schema, and read it back."""
+        if self._warehouse.report_schema is None or name in STORED_TABLES:
+            raise ValueError(f"Only reports can be published, and only to a warehouse with a 'report_schema': {name}")
+        report = self._open(name, rows.schema, f"{self._warehouse.report_schema}.{name}")
+        report.replace(rows)
+        return report.read()
+
+    def _open(self, name: str, schema: StructType, default_name: str) -> WarehouseTable | FolderTable:
+        place = self._warehouse.tables.get(name, Placement(default_name))
+        if self._warehouse.format != FOLDERS:
+            return WarehouseTable(self.spark, self._warehouse, place, schema, f"{self._receipts_dir}/{name}")
+        path = "/".join([self._warehouse.options["root"], *place.name.split(".")])
+        return FolderTable(self.spark, path, schema, options={**place.read_options, **place.write_options})

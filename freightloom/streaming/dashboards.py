@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from freightloom.events.cleaning import clean_events, clean_messages, source_fields
 from freightloom.events.parsing import with_event_fields
@@ -15,6 +16,8 @@ from freightloom.schema import MESSAGE, NUMBER, TEXT, TIME, WHOLE, record
 from freightloom.session import SHUFFLE_PARTITIONS, run_together
 from freightloom.sources.folder_table import FolderTable
 from freightloom.sources.live_tables import TotalsTable, UpsertTable
+from freightloom.sources.store import Store
+from freightloom.sources.topic import Topic
 from freightloom.streaming.monitor import Monitor, append_first_arrivals
 
 
@@ -101,17 +104,19 @@ class SlidingOnTimeRate(Monitor):
 
 
 class RevenueByRegion(Monitor):
-    """Running revenue and cost of the shipments that ``shipments`` lacks, by their customer's region.
+    """Running revenue and cost of the shipments that were not stored at the first launch, by their customer's region.
 
-    A shipment counts once, with its first message. The stored region wins over the one in the message.
+    A shipment counts once, with its first message. The stored region, which each batch looks up anew, wins over the
+    one in the message. The ids stored at the first launch are noted for good, because an ingest that runs beside
+    this job stores every new shipment too, sometimes a moment earlier.
     """
 
-    stored_inputs = ("shipments", "customers")
+    reads_store = True
 
-    def __init__(self, spark: SparkSession, folder: str, shipments: DataFrame, customers: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, store: Store):
         super().__init__(spark, folder)
-        self._shipments = shipments
-        self._customers = customers
+        self._store = store
+        self._known = FolderTable(spark, f"{folder}/known", record(shipment_id=TEXT))
         counted = record(
             shipment_id=TEXT, customer_id=TEXT, customer_region=TEXT, revenue_generated=NUMBER, shipment_cost=NUMBER
         )
@@ -119,14 +124,19 @@ class RevenueByRegion(Monitor):
         totals = record(customer_region=TEXT, new_shipments=WHOLE, total_revenue=NUMBER, total_cost=NUMBER)
         self._totals = TotalsTable(spark, f"{folder}/totals", totals, ["customer_region"])
 
+    def start(self, topic: Topic, trigger: str) -> StreamingQuery:
+        if not self._known.exists():
+            self._known.append(self._store.read("shipments"))
+        return super().start(topic, trigger)
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         return clean_messages(messages, self._counted.schema.names).where("shipment_id IS NOT NULL")
 
     def apply(self, batch: Batch) -> None:
-        append_first_arrivals(self._counted, batch, ["shipment_id"], also_known=self._shipments)
+        append_first_arrivals(self._counted, batch, ["shipment_id"], also_known=self._known.read())
         new = self._counted.read_load(batch.label)
         regions = (
-            batch.narrow(self._customers, "customer_id")
+            batch.narrow(self._store.read("customers"), "customer_id")
             .groupBy("customer_id")
             .agg(F.min("customer_region").alias("stored_region"))
         )

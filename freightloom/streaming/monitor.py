@@ -18,8 +18,8 @@ from freightloom.streaming.job import StreamJob
 class Monitor(StreamJob):
     """A job whose result, state and progress all lie in one ``folder``."""
 
-    stored_inputs: tuple[str, ...] = ()
-    """The stored tables that the constructor takes after ``folder``."""
+    reads_store = False
+    """Whether the constructor takes the store with the four tables after ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/progress")

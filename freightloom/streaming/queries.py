@@ -13,17 +13,17 @@ from freightloom.operators.skew import ONE_TASK_ROWS
 from freightloom.operators.stacking import stack_named
 from freightloom.schema import CUSTOMERS, DELIVERY_STATUS, SHIPMENT_METADATA, SHIPMENTS, STORED_TABLES, Table
 from freightloom.session import shuffle_partitions
-from freightloom.sources.datasets import read_table, read_tables
+from freightloom.sources.datasets import read_table
 from freightloom.sources.scratch import scratch_folder
 from freightloom.sources.store import scratch_store
-from freightloom.sources.topic import LATEST, LIVE_BATCH_MESSAGES, FolderTopic
-from freightloom.streaming import dashboards, drill, fleet, shipment_watch, topic_health
+from freightloom.sources.topic import LIVE_BATCH_MESSAGES, FolderTopic, live_subscription
+from freightloom.streaming import arrival, dashboards, drill, fleet, shipment_watch, topic_health
 from freightloom.streaming.archive import read_archive, start_archive
 from freightloom.streaming.ingest import TableLoader, run_ingest
 from freightloom.streaming.job import StreamJob, await_all, start_query
 from freightloom.streaming.live_report import LiveRevenueReport
 from freightloom.streaming.monitor import Monitor
-from freightloom.streaming.replay import replay, replay_settings
+from freightloom.streaming.replay import limited_topic, replay, replay_settings
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     The subscription starts at the latest offset, takes at most 1,000 messages per batch and tolerates lost files.
     """
     root = scratch_folder(spark, "subscription")
-    topic = FolderTopic(f"{root}/topic", LATEST, LIVE_BATCH_MESSAGES, messages_per_file=LIVE_BATCH_MESSAGES)
+    topic = live_subscription(limited_topic(spark, f"{root}/topic", LIVE_BATCH_MESSAGES))
     received = topic.subscribe(spark, root).select(
         "msg_offset", "received_at", payload_text(F.col("payload")).alias("value")
     )
@@ -49,9 +49,12 @@ def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, settings)
 
 
-def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole ingest on top of the stored tables, and count the keys of the archive and of each table."""
-    settings = replay_settings(spark, base_dir=data_dir)
+def stream_to_silver(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
+    """Run the whole ingest on top of the stored tables, and count the keys of the archive and of each table.
+
+    ``batch_limit`` is the most messages that a batch may have. It never changes what is stored.
+    """
+    settings = replay_settings(spark, base_dir=data_dir, batch_limit=batch_limit)
     replay(_messages(spark, data_dir), settings.topic, lambda: run_ingest(spark, settings))
     return _key_counts(spark, settings)
 
@@ -131,8 +134,12 @@ def stream_sliding_ontime_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and cost of the shipments that are not stored yet, by their customer's region."""
-    stored = read_tables(spark, data_dir, "shipments", "customers")
-    return _monitor(spark, data_dir, dashboards.RevenueByRegion, *stored)
+    return _monitor(spark, data_dir, dashboards.RevenueByRegion, scratch_store(spark, data_dir))
+
+
+def stream_delivery_eta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours until delivery that were predicted for each scan as it arrived, beside those that it really took."""
+    return _monitor(spark, data_dir, arrival.DeliveryEta, scratch_store(spark, data_dir))
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:

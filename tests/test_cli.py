@@ -105,6 +105,21 @@ def test_a_trained_model_scores_orders_without_an_outcome(spark, settings, run,
     assert_same_rows(predictions, [("S2".ljust(18, "x"), 20.0)])
 
 
+def test_an_audit_takes_its_ranges_from_the_settings(spark, settings, settings_file, run, tmp_path, capsys):
+    heavy = [SALE | {"shipment_id": str(weight), "shipment_weight": weight} for weight in (51.0, 900.0, 901.0)]
+    amend(settings_file, value_ranges={"shipments": {"shipment_weight": [1, 900]}})
+    assert run("load", events_file(tmp_path / "input", *heavy), "--label", "all") == run("audit") == 0
+    assert "lifecycle_violations: 0 findings" in capsys.readouterr().out
+    assert column(settings.open_reports(spark).read("implausible_values"), "least") == [901.0]
+
+
+def test_churn_is_scored_for_a_later_quarter_with_the_saved_model(spark, settings, run, tmp_path):
+    run("load", events_file(tmp_path / "input", SALE | {"order_date": "2024-06-01"}), "--label", "all")
+    for quarter in ("2025-01-01", "2025-04-01"):
+        assert run("churn", "--model", str(tmp_path / "model"), "--quarter", quarter) == 0
+    assert_same_rows(settings.open_reports(spark).read("predicted_churn"), [("C1xxxxxxxx", 1, 1.0)])
+
+
 def test_an_upsert_changes_a_customer_whom_a_load_leaves_alone(spark, settings, run, tmp_path):
     for region in ("North", "South"):
         events = events_file(tmp_path / region, SALE | {"customer_region": region})
@@ -124,10 +139,10 @@ def test_a_lost_store_is_rebuilt_from_the_archive(spark, settings, settings_file
         assert_same_rows(rows, settings.open_store(spark).read(name))
 
 
-def test_settings_default_to_a_live_deployment():
+def test_settings_default_to_a_live_deployment_that_loses_nothing_silently():
     topic = {"kind": "kafka", "bootstrap_servers": "broker.example:9092", "name": "events"}
     settings = Settings.from_dict({"root": "hdfs:///freight", "topic": topic})
-    assert settings.topic == KafkaTopic("broker.example:9092", "events", "latest", 1000, False)
+    assert settings.topic == KafkaTopic("broker.example:9092", "events", "latest", None, True)
     assert (settings.load_trigger, settings.archive_trigger) == ("30 seconds", "1 hour")
     assert settings.zone("archive") == "hdfs:///freight/archive"
 
@@ -138,6 +153,8 @@ def test_settings_default_to_a_live_deployment():
         {"load_triger": "1 minute"},
         {"zones": {"stor": "/x"}},
         {"file_format": "csv"},
+        {"report_views": "some"},
+        {"warehouse": {"format": "parquet", "table_option": "path", "report_schema": "/x/gold"}},
         {"topic": {"kind": "pigeon"}},
         {"topic": {"kind": "folder", "path": "/x", "max_messages_per_batch": 5, "messages_per_file": 10}},
     ],
@@ -148,9 +165,10 @@ def test_mistaken_settings_are_refused(mistake, tmp_path):
         Settings.from_file(str(tmp_path / "settings.json"))
 
 
-def test_a_store_that_was_never_loaded_publishes_nothing(spark, settings, run, capsys):
+@pytest.mark.parametrize("command", [("refresh", "historical"), ("run-all",)])
+def test_a_store_that_was_never_loaded_publishes_nothing(spark, settings, run, capsys, command):
     with pytest.raises(SystemExit) as stopped:
-        run("refresh", "historical")
+        run(*command)
     assert stopped.value.code == 2
     assert "Nothing has been loaded" in capsys.readouterr().err
     assert settings.open_reports(spark).names() == []

@@ -8,12 +8,17 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from freightloom.models import examples, predictors, queries
+from freightloom.events.sql import CLEANED_MESSAGES
+from freightloom.models import churn, examples, predictors, queries
 from freightloom.models.forecast import forecast_daily_volume
 from freightloom.models.segments import customer_segments
 from freightloom.schema import SHIPMENT_METADATA, SHIPMENTS
 from freightloom.sources.datasets import read_tables
-from tests.building import frame
+from freightloom.sources.store import TableStore
+from freightloom.sources.topic import FolderTopic
+from freightloom.streaming.arrival import DeliveryEta
+from freightloom.streaming.queries import stream_delivery_eta
+from tests.building import at, frame, messages
 from tests.comparing import assert_same_rows, sql_rows
 
 OUTCOMES = {
@@ -148,3 +153,72 @@ def test_the_forecast_follows_the_weekly_rhythm_and_ignores_spikes_and_the_futur
     rows = [{"warehouse_id": "W", "shipment_id": str(number), "order_date": day} for number, day in enumerate(orders)]
     forecast = forecast_daily_volume(frame(spark, SHIPMENT_METADATA.schema, rows), monday.date(), horizon_days=2)
     assert_same_rows(forecast, [("W", date(2025, 5, 5), 50, 2.0), ("W", date(2025, 5, 6), 0, 0.0)])
+
+
+def test_a_warehouse_with_only_very_old_orders_still_gets_a_forecast(spark):
+    monday = datetime(2025, 5, 5)
+    orders = [("recent", monday - timedelta(weeks=back)) for back in range(1, 9)] + [("old", datetime(2015, 1, 1))]
+    rows = [{"warehouse_id": name, "shipment_id": str(day), "order_date": day} for name, day in orders]
+    forecast = forecast_daily_volume(frame(spark, SHIPMENT_METADATA.schema, rows), monday.date(), horizon_days=1)
+    volumes = dict(forecast.select("warehouse_id", "forecast_volume").collect())
+    assert 0 < volumes["old"] < 0.01 and volumes["old"] + volumes["recent"] == pytest.approx(1)
+
+
+CUSTOMER_OUTCOMES = """
+SELECT customer_id, count(*) FILTER (ordered < '2025-04-01') AS past,
+    NOT bool_or(ordered BETWEEN '2025-04-01' AND '2025-06-30')
+FROM (SELECT DISTINCT customer_id, shipment_id FROM shipments)
+JOIN (SELECT shipment_id, min(order_date)::DATE AS ordered FROM shipment_metadata GROUP BY ALL) USING (shipment_id)
+WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING past > 0
+"""
+
+SCAN_OUTCOMES = f"""
+WITH scans AS MATERIALIZED ({CLEANED_MESSAGES})
+SELECT msg_offset, shipment_id, last_updated,
+    if(delivered >= last_updated, epoch(delivered - last_updated) / 3600, NULL)
+FROM scans LEFT JOIN (
+    SELECT shipment_id, min(last_updated) AS delivered FROM scans WHERE current_status = 'delivered' GROUP BY ALL
+) USING (shipment_id)
+WHERE shipment_id IS NOT NULL AND last_updated IS NOT NULL AND current_status IN ('pending', 'in transit', 'delayed')
+"""
+
+
+def test_churn_is_ranked_and_calibrated(spark, large_dir):
+    rows = queries.predict_customer_churn(spark, large_dir).collect()
+    assert_same_rows([row[:3] for row in rows], sql_rows(large_dir, CUSTOMER_OUTCOMES))
+    gone, scores = np.array([row.churned for row in rows]), np.array([row.churn_probability for row in rows])
+    assert (scores[gone, None] > scores[None, ~gone]).mean() >= 0.54
+    assert abs(scores.mean() - gone.mean()) <= 0.1
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+def test_every_earlier_customer_is_scored_without_regard_to_later_bookings(spark, request, tmp_path, data):
+    data_dir, start = request.getfixturevalue(data), date(2025, 4, 1)
+    rows = queries.predict_customer_churn(spark, data_dir).collect()
+    assert_same_rows([row[:3] for row in rows], sql_rows(data_dir, CUSTOMER_OUTCOMES))
+    customers, *orders = read_tables(spark, data_dir, "customers", "shipments", "shipment_metadata")
+    known = customers, churn.customer_bookings(*orders).where(F.col("order_day") < start), start
+    blind = churn.score_churn(churn.train_churn_model(*known, str(tmp_path / "model")), *known)
+    assert_same_rows(blind.select("customer_id", "churn_probability"), [(row[0], row[3]) for row in rows])
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "large_dir", "awkward_dir", "empty_dir"])
+def test_every_scan_under_way_gets_an_estimate_with_half_the_error_of_the_median(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows = stream_delivery_eta(spark, data_dir).collect()
+    assert_same_rows([(*row[:3], row.actual_hours) for row in rows], sql_rows(data_dir, SCAN_OUTCOMES))
+    assert all(0 <= row.predicted_hours < math.inf for row in rows)
+    if data in ("sample_dir", "large_dir"):
+        predicted, actual = np.array([row[3:] for row in rows if row.actual_hours is not None]).T
+        assert np.abs(actual - predicted).mean() <= 0.5 * np.abs(actual - np.median(actual)).mean()
+
+
+def test_a_later_launch_estimates_with_the_saved_model(spark, sample_dir, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    scan = {"shipment_id": "S1", "current_status": "Pending", "last_updated": at(0)}
+    for offset, base_dir in enumerate([sample_dir, None]):
+        monitor = DeliveryEta(spark, str(tmp_path / "monitor"), TableStore(spark, str(tmp_path / "store"), base_dir))
+        topic.publish(messages(spark, [scan], offset))
+        monitor.catch_up(topic)
+    first, second = (row.predicted_hours for row in monitor.result().collect())
+    assert first == second > 0

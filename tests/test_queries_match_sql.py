@@ -44,6 +44,8 @@ DEFINITIONS = [
     (plans.refresh_operational, plans_sql.OPERATIONAL_REFRESH_LOG),
     (plans.refresh_historical, plans_sql.HISTORICAL_REFRESH_LOG),
     (plans.messages_to_reports, plans_sql.REVENUE_AND_COST_OF_ACCEPTED_MESSAGES),
+    (plans.warehouse_load_and_publish, plans_sql.WAREHOUSE_CONTROL_TOTALS),
+    (plans.live_report_views, plans_sql.VIEW_CONTROL_TOTALS),
     (plans.export_zone, plans_sql.EXPORTED_SIZES),
     (events.decode_payload, events_sql.PAYLOAD_TEXTS),
     (events.parse_events, events_sql.PARSED_MESSAGES),
@@ -77,6 +79,7 @@ DEFINITIONS = [
     (quality.quality_report, quality_sql.CHECK_FAILURES),
     (quality.check_accepted_values, quality_sql.UNKNOWN_CATEGORIES),
     (quality.check_value_ranges, quality_sql.IMPLAUSIBLE_VALUES),
+    (quality.check_shipment_lifecycle, quality_sql.LIFECYCLE_VIOLATIONS),
     (quality.status_history_gaps, quality_sql.STATUS_HISTORY_GAPS),
     (quality.reconcile_stored_tables, quality_sql.SHIPMENTS_OUT_OF_STEP),
     (reports.total_shipments_by_shipment_type, reports_sql.SHIPMENTS_PER_TYPE),

@@ -5,10 +5,11 @@ import pytest
 
 from freightloom.loading.loads import Batch, load_batch
 from freightloom.plans.export import export_zones
-from freightloom.plans.refresh import refresh_historical
+from freightloom.plans.refresh import refresh, refresh_historical, refresh_operational
 from freightloom.plans.sql import HISTORICAL_REPORTS, OPERATIONAL_REPORTS
 from freightloom.reports import historical, operational, queries
-from freightloom.reports.catalog import ALL_REPORTS, HISTORICAL
+from freightloom.reports.catalog import ALL_REPORTS, HISTORICAL, OPERATIONAL, Report
+from freightloom.reports.store import ReportStore
 from freightloom.schema import CUSTOMERS, DELIVERY_STATUS, SHIPMENT_METADATA, SHIPMENTS, STORED_TABLES
 from freightloom.sources.datasets import read_stored_tables
 from freightloom.sources.store import TableStore
@@ -111,15 +112,52 @@ def test_a_refresh_replaces_its_reports_unless_a_check_fails(spark, store, tmp_p
     assert_same_rows(published_volume(), [(1, 2)])
 
 
-def test_a_new_export_replaces_the_last_and_keeps_rows_and_types(spark, empty_dir, awkward_dir, tmp_path):
-    for data_dir in (empty_dir, awkward_dir):
-        export_zones(TableStore(spark, str(tmp_path / "store"), data_dir), str(tmp_path))
+def test_a_refresh_copies_no_large_report_and_its_views_outlast_a_blocked_one(spark, store, tmp_path):
+    def load(**event):
+        load_batch(Batch.of(cleaned(spark, {"current_status": "Pending", **event})), store, null_key=False)
+
+    def reopened():
+        return ReportStore(spark, str(tmp_path / "reports"))
+
+    load(shipment_id="S1", customer_id="C1")
+    refresh_operational(store, reopened())
+    copies = {path.name for path in (tmp_path / "reports").iterdir() if list(path.rglob("*.parquet"))}
+    assert copies == {report.name for report in OPERATIONAL if not report.is_large} and len(copies) == 13
+    assert reopened().names() == sorted(report.name for report in OPERATIONAL)
+
+    load(shipment_id="S2")
+    assert refresh_operational(store, reopened()).failures == 1
+    assert reopened().read("current_status_of_active_shipments").count() == 2
+    assert_same_rows(reopened().read("total_shipments_by_shipment_type"), [(None, 1)])
+
+
+def test_views_and_copies_take_each_others_place(spark, store, tmp_path):
+    def volume_after_refresh_and_load(views):
+        refresh(store, ReportStore(spark, str(tmp_path)), [Report(historical.shipment_vol_by_season)], views)
+        load_batch(Batch.of(cleaned(spark, {})), store, [SHIPMENT_METADATA])
+        return ReportStore(spark, str(tmp_path)).read("shipment_vol_by_season").first().shipment_volume
+
+    assert [volume_after_refresh_and_load(views) for views in ("all", "all", "none", "all")] == [1, 2, 2, 4]
+    assert len(list(tmp_path.glob("_views/*.json"))) == 3
+
+
+def test_any_reader_finds_exactly_the_newest_export_in_its_folder(spark, empty_dir, awkward_dir, tmp_path):
     zones = {
         "processed": {name: f"SELECT * FROM {name}" for name in STORED_TABLES},
         "analytics": OPERATIONAL_REPORTS | HISTORICAL_REPORTS,
     }
-    for zone, datasets in zones.items():
-        exported = TableStore(spark, str(tmp_path / zone))
-        assert exported.names() == sorted(datasets)
-        for name, sql in datasets.items():
-            assert_matches_sql(spark.read.parquet(*exported.table(name).current_paths()), awkward_dir, sql)
+    for data_dir in (awkward_dir, empty_dir):
+        export_zones(TableStore(spark, str(tmp_path / "store"), data_dir), str(tmp_path))
+        for zone, datasets in zones.items():
+            assert sorted(path.name for path in (tmp_path / zone).iterdir()) == sorted(datasets)
+            for name, sql in datasets.items():
+                assert_matches_sql(spark.read.parquet(str(tmp_path / zone / name)), data_dir, sql)
+    (earlier,) = tmp_path.glob("_earlier/*/processed/customers")
+    assert_matches_sql(spark.read.parquet(str(earlier)), awkward_dir, "FROM customers")
+
+
+def test_an_export_refuses_a_folder_that_it_did_not_make(store, tmp_path):
+    (tmp_path / "processed" / "customers").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="processed/customers"):
+        export_zones(store, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["processed"]

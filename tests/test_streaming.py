@@ -1,3 +1,4 @@
+import re
 import threading
 from collections.abc import Callable
 from dataclasses import replace
@@ -6,6 +7,7 @@ from functools import partial, partialmethod
 from pathlib import Path
 from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,19 +16,19 @@ from freightloom.config import AVAILABLE_NOW, Settings
 from freightloom.events.sql import PAYLOAD_TEXTS, REJECTED_MESSAGES
 from freightloom.loading.loads import Batch
 from freightloom.operators import joins
-from freightloom.schema import SHIPMENT_METADATA, SHIPMENTS
+from freightloom.schema import CUSTOMERS, SHIPMENT_METADATA, SHIPMENTS
 from freightloom.session import run_together
-from freightloom.sources.datasets import read_table, read_tables
+from freightloom.sources.datasets import read_table
 from freightloom.sources.folder_table import FolderTable
 from freightloom.sources.live_tables import UpsertTable
 from freightloom.sources.store import TableStore
-from freightloom.sources.topic import LATEST, FolderTopic, KafkaTopic
+from freightloom.sources.topic import LATEST, FolderTopic, KafkaTopic, live_subscription
 from freightloom.streaming import dashboards, fleet, shipment_watch, sql, topic_health
 from freightloom.streaming.archive import read_archive, start_archive
 from freightloom.streaming.ingest import TableLoader, run_ingest
 from freightloom.streaming.job import StreamJob, await_all
 from freightloom.streaming.live_report import LiveRevenueReport
-from freightloom.streaming.replay import offset_ranges
+from freightloom.streaming.replay import limited_topic, offset_ranges
 from tests.building import at, column, messages
 from tests.comparing import assert_same_rows, physical_plan, sql_rows
 
@@ -105,7 +107,8 @@ MONITORS = {
 @pytest.mark.parametrize("kind", MONITORS)
 def test_a_monitor_survives_crashes_between_its_writes(spark, awkward_dir, settings, replay_with_crashes, kind):
     def monitor():
-        return kind(spark, settings.zone("monitors"), *read_tables(spark, awkward_dir, *kind.stored_inputs))
+        stores = [TableStore(spark, settings.zone("store"), awkward_dir)] if kind.reads_store else []
+        return kind(spark, settings.zone("monitors"), *stores)
 
     replay_with_crashes(lambda: monitor().catch_up(settings.topic))
     assert_same_rows(monitor().result(), sql_rows(awkward_dir, MONITORS[kind]))
@@ -210,10 +213,29 @@ def test_a_live_subscription_skips_the_backlog_once_and_keeps_its_batch_limit(sp
     for first_offset in (0, 7, 14):
         topic.publish(messages(spark, [{}] * 7, first_offset))
         recorder.catch_up(topic)
-    assert sorted(sum(recorder.batches, [])) == list(range(7, 21))
+    assert sum(recorder.batches, []) == list(range(7, 21))
     assert max(map(len, recorder.batches)) <= 4
 
 
+def test_offsets_rise_from_batch_to_batch_however_the_messages_lay(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), max_messages_per_batch=6, messages_per_file=2)
+    for first_offset in (0, 30):
+        topic.publish(messages(spark, [{}] * 30, first_offset).repartition(4))
+    recorder = OffsetRecorder(spark, str(tmp_path / "progress"))
+    recorder.catch_up(topic)
+    assert sum(recorder.batches, []) == list(range(60))
+    assert max(map(len, recorder.batches)) <= 6
+
+
+def test_a_batch_limit_does_not_change_which_message_wins(spark, sample_dir, tmp_path):
+    topic, store = limited_topic(spark, str(tmp_path / "topic"), 250), TableStore(spark, str(tmp_path), sample_dir)
+    topic.publish(read_table(spark, sample_dir, "shipment_messages").repartition(4))
+    TableLoader(store, str(tmp_path / "progress"), [CUSTOMERS, SHIPMENTS]).catch_up(topic)
+    for table, loaded in ((CUSTOMERS, sql.LOADED_CUSTOMERS), (SHIPMENTS, sql.LOADED_SHIPMENTS)):
+        assert len(store.table(table.name).current_loads()) >= 8
+        assert_same_rows(store.read(table.name).dropna(subset=table.key), sql_rows(sample_dir, loaded))
+
+
 def test_a_subscription_goes_on_when_the_files_of_an_unfinished_batch_are_lost(spark, tmp_path):
     topic, recorder = FolderTopic(str(tmp_path / "topic")), OffsetRecorder(spark, str(tmp_path / "progress"))
     topic.publish(messages(spark, [{}]))
@@ -230,11 +252,13 @@ def test_a_kafka_subscription_asks_for_the_live_defaults_and_maps_its_records(sp
     sent_at = datetime(2025, 3, 9, 2, 30, 0, 1, tzinfo=timezone.utc)
     session = Mock()
     reader = session.readStream.format.return_value
-    reader.options.return_value.load.return_value = spark.range(5, 6).select(
-        F.col("id").alias("offset"), F.lit(sent_at).alias("timestamp"), F.lit(b"{}").alias("value")
+    records = spark.range(3).selectExpr("int(id % 2) AS partition", "5 + id div 2 AS offset")
+    reader.options.return_value.load.return_value = records.withColumns(
+        {"timestamp": F.lit(sent_at), "value": F.lit(b"{}")}
     )
-    received = KafkaTopic("broker.example:9092", "events", options={"minPartitions": "64"}).subscribe(session, "unused")
-    assert_same_rows(received, [(5, sent_at.replace(tzinfo=None), b"{}")])
+    topic = KafkaTopic("broker.example:9092", "events", options={"minPartitions": "64"}, partitions=2)
+    received = live_subscription(topic).subscribe(session, "unused")
+    assert_same_rows(received, [(offset, sent_at.replace(tzinfo=None), b"{}") for offset in (10, 11, 12)])
     session.readStream.format.assert_called_once_with("kafka")
     assert reader.options.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker.example:9092",
@@ -246,6 +270,8 @@ def test_a_kafka_subscription_asks_for_the_live_defaults_and_maps_its_records(sp
         "kafka.request.timeout.ms": "40000",
         "minPartitions": "64",
     }
+    with pytest.raises(Exception, match="more than 1 'partitions'"):
+        replace(topic, partitions=1).subscribe(session, "unused").collect()
 
 
 def test_publishing_to_kafka_sends_unkeyed_values_with_the_client_options(spark):
@@ -293,3 +319,50 @@ def test_untimely_messages_are_kept_untouched(spark, settings):
     counts = feed(spark, monitor, settings.topic, 0, {"last_updated": at(-24)}, {"last_updated": at(-24)}, "junk")
     assert_same_rows(counts, [(at(-24), None, 1, None)])
     assert column(monitor.untimely_messages(), "payload") == [b"junk", b'{"last_updated": "2025-06-30T00:00:00"}']
+
+
+@pytest.mark.parametrize("kind", [shipment_watch.SilentShipments, topic_health.ArrivalLag, fleet.VehicleSessions])
+def test_a_batch_narrows_the_stored_state_before_any_of_it_is_shuffled(spark, settings, monkeypatch, kind):
+    def scan(number):
+        return {"vehicle_id": "VEH0001", "shipment_id": f"S{number}", "last_updated": at(-20 * number)}
+
+    def watched(table, versions):
+        seen.append((physical_plan(newest(table, versions)), versions.count()))
+        return newest(table, versions)
+
+    monitor, newest, seen = kind(spark, settings.zone("monitors")), UpsertTable._newest, []
+    feed(spark, monitor, settings.topic, 0, *map(scan, range(100)))
+    monkeypatch.setattr(UpsertTable, "_newest", watched)
+    settings.topic.publish(messages(spark, [scan(50)], first_offset=100))
+    monitor.catch_up(settings.topic)
+    ((plan, shuffled_rows),) = seen
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert shuffled_rows == 1
+    assert steps[0] == "Scan" and steps.index("BroadcastHashJoin") < steps.index("Sort") < steps.index("Window")
+
+
+def test_the_pairs_of_a_hot_shipment_are_formed_by_many_tasks(spark, settings):
+    scans = [
+        {
+            "shipment_id": "S1",
+            "last_updated": at(minute / 60),
+            "current_status": "Delivered" if minute % 2 else "Pending",
+        }
+        for minute in range(2000)
+    ]
+    matches = feed(spark, shipment_watch.PickupToDelivery(spark, settings.zone("monitors")), settings.topic, 0, *scans)
+    assert matches.count() == matches.where("transit_hours > 0").distinct().count() == 500_500
+    files = Path(settings.zone("monitors"), "matches").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 0.3 * 500_500
+
+
+def test_new_revenue_counts_even_if_the_ingest_has_stored_the_shipment_first(spark, settings):
+    def sale(number, region):
+        return {"shipment_id": f"S{number}", "customer_id": "C1", "customer_region": region, "revenue_generated": 5.0}
+
+    monitor = dashboards.RevenueByRegion(spark, settings.zone("monitors"), settings.open_store(spark))
+    monitor.catch_up(settings.topic)
+    settings.topic.publish(messages(spark, [sale(1, "North"), sale(2, "South")]))
+    run_ingest(spark, settings)
+    monitor.catch_up(settings.topic)
+    assert_same_rows(monitor.result(), [("North", 2, 10.0, None)])

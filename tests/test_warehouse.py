@@ -7,14 +7,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceReader,
+    InputPartition,
+    WriterCommitMessage,
+)
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from freightloom.config import AVAILABLE_NOW, Settings
+from freightloom.loading.loads import Batch, load_batch
+from freightloom.plans.refresh import refresh
+from freightloom.plans.whole_flow import events_to_reports
 from freightloom.reports.catalog import Report
-from freightloom.reports.historical import monthly_revenue_cost
+from freightloom.reports.historical import monthly_revenue_cost, shipment_vol_by_season
+from freightloom.schema import EVENT, SHIPMENT_METADATA, SHIPMENTS
 from freightloom.streaming.ingest import run_ingest
-from tests.building import messages
+from tests.building import cleaned, frame, messages
 from tests.comparing import assert_same_rows
 
 
@@ -22,18 +32,24 @@ def stand_in_connector() -> type[DataSource]:
     """The classes are local, so that Spark sends them to its workers by value."""
 
     class Reader(DataSourceReader):
-        def __init__(self, folder):
-            self.files = list(folder.glob("*.parquet"))
+        def __init__(self, folder, tasks):
+            self.files, self.tasks = list((folder / (folder / "version.txt").read_text()).glob("*.parquet")), tasks
+
+        def partitions(self):
+            return [InputPartition(task) for task in range(self.tasks)]
 
         def read(self, partition):
-            for file in self.files:
+            for file in self.files[partition.value :: self.tasks]:
                 yield from pq.read_table(file).to_batches()
 
     class Writer(DataSourceArrowWriter):
-        def __init__(self, folder, schema):
-            self.folder, self.schema = folder, to_arrow_schema(schema)
+        def __init__(self, folder, schema, overwrite):
             folder.mkdir(parents=True, exist_ok=True)
             (folder / "columns.txt").write_text(schema.simpleString())
+            if overwrite or not (folder / "version.txt").exists():
+                (folder / "version.txt").write_text(uuid4().hex)
+            self.folder, self.schema = folder / (folder / "version.txt").read_text(), to_arrow_schema(schema)
+            self.folder.mkdir(exist_ok=True)
 
         def write(self, batches):
             for batch in batches:
@@ -48,10 +64,12 @@ def stand_in_connector() -> type[DataSource]:
             return (self.folder() / "columns.txt").read_text()
 
         def reader(self, schema):
-            return Reader(self.folder())
+            return Reader(self.folder(), int(self.options.get("numPartitions", 1)))
 
         def writer(self, schema, overwrite):
-            return Writer(self.folder(), schema.toNullable())
+            if self.options.get("role") == "reader":
+                raise PermissionError("this role may not write")
+            return Writer(self.folder(), schema.toNullable(), overwrite)
 
     return StandIn
 
@@ -90,3 +108,42 @@ def test_connection_options_are_not_printed_and_rewrites_are_refused(spark, sett
     assert "sesame" not in repr(settings)
     with pytest.raises(ValueError, match="warehouse"):
         settings.open_folder_store(spark)
+
+
+def test_tables_have_their_own_names_and_options_and_reports_are_replaced_in_the_warehouse(spark, tmp_path):
+    def deployment(**report_options):
+        tables = {
+            "shipment_metadata": {"name": "db.silver.metadata", "read_options": {"numPartitions": "3"}},
+            "shipment_vol_by_season": {"name": "db.gold.seasons", "write_options": report_options},
+        }
+        warehouse = {
+            "format": "StandIn", "options": {"account": str(tmp_path)}, "tables": tables, "report_schema": "db.gold"
+        }
+        return Settings.from_dict({"root": str(tmp_path), "warehouse": warehouse})
+
+    def publish(settings):
+        return refresh(store, settings.open_reports(spark), [Report(shipment_vol_by_season)]).published
+
+    spark.dataSource.register(stand_in_connector())
+    store = deployment().open_store(spark)
+    sale = Batch.of(cleaned(spark, {"shipment_id": "S1", "customer_id": "C1", "order_date": "2025-03-01"}))
+    load_batch(sale, store)
+    publish(deployment())
+    load_batch(sale, store, [SHIPMENT_METADATA])
+    assert_same_rows(publish(deployment())["shipment_vol_by_season"], [(1, 2)])
+    assert (tmp_path / "db.silver.metadata").is_dir() and (tmp_path / "db.gold.seasons").is_dir()
+    assert store.read("shipment_metadata").rdd.getNumPartitions() == 3
+    with pytest.raises(Exception, match="may not write"):
+        publish(deployment(role="reader"))
+
+
+def test_a_batch_is_loaded_once_from_the_processed_zone_and_a_failed_check_publishes_nothing(spark, tmp_path):
+    warehouse = {"format": "folders", "options": {"root": str(tmp_path / "db")}, "report_schema": "gold"}
+    settings = Settings.from_dict({"root": str(tmp_path), "warehouse": warehouse})
+    load_batch(Batch.of(cleaned(spark, {"shipment_id": "no customer"})), settings.open_store(spark), [SHIPMENTS])
+    events = frame(spark, EVENT, [{"shipment_id": "S1", "customer_id": "C1"}] * 2 + [{"shipment_id": "S2"}])
+    for _ in range(2):
+        assert events_to_reports(events, settings, "monday").failures == 1
+    assert spark.read.parquet(*map(str, tmp_path.glob("processed/events/*-monday"))).count() == 2
+    assert [rows.count() for rows in settings.open_store(spark).read_stored_tables().values()] == [1, 2, 2, 2]
+    assert not (tmp_path / "db" / "gold").exists()
