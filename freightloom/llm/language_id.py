@@ -8,18 +8,19 @@ A mean says nothing of how much text it rests on, so the logits are damped for s
 temperature and the score below which an answer is rejected are all calibrated on documents set aside from training.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.llm.batches import map_portions, numbers, with_text_columns
 from freightloom.llm.ragged import Ragged, mix
+from freightloom.llm.saving import load_arrays, save_arrays
 from freightloom.llm.words import Words
 
 UNDETERMINED = "und"
@@ -57,6 +58,14 @@ class LanguageModel:
     """The number of subwords at which a text's logits are halved."""
     accept_from: float = 0.5
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, **asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        fields = {name: array if array.ndim else array.item() for name, array in load_arrays(spark, path).items()}
+        return cls(**fields | {"languages": tuple(fields["languages"].tolist())})
+
     def probabilities(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
         trust = n_subwords / np.maximum(n_subwords + self.damping, 1)
         return _softmax(logits * trust[:, None] / self.temperature)

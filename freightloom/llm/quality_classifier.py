@@ -8,15 +8,17 @@ statistics do no harm. Spark sums the moments over all labelled rows, and only t
 
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.llm.batches import with_text_columns
 from freightloom.llm.corpus import texts_of
 from freightloom.llm.ragged import Ragged, changes
+from freightloom.llm.saving import load_arrays, save_arrays
 from freightloom.llm.tables import store
 from freightloom.llm.words import Words, byte_class
 from freightloom.operators.joins import narrow_to_batch
@@ -57,8 +59,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack([np.log(n_words), np.log(n_characters / n_words), *np.arcsin(np.sqrt(shares))])
 
 
-@dataclass(frozen=True)
-class Gaussian:
+class Gaussian(NamedTuple):
     """One class. The Cholesky factor is inverted once, so a Mahalanobis distance costs one matrix product."""
 
     mean: np.ndarray
@@ -81,6 +82,15 @@ class QualityModel:
     classes: dict[int, Gaussian]
     """By label, as far as there were examples of it."""
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        fields = {name: [getattr(one, name) for one in self.classes.values()] for name in Gaussian._fields}
+        save_arrays(spark, path, labels=list(self.classes), **fields)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        saved = load_arrays(spark, path)
+        return cls(dict(zip(saved["labels"].tolist(), map(Gaussian, *(saved[name] for name in Gaussian._fields)))))
+
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
         """The chance of label 1. Without examples of label 0 that is 1, and with none but those it is 0."""
         if len(self.classes) < 2:

@@ -34,8 +34,8 @@ def test_every_decision_takes_effect_and_clean_documents_are_packed_whole(spark,
 
 
 def test_cutting_a_passage_corrects_the_length(spark, data_dir):
-    docs = documents(spark, [(1, PASSAGE, "xx", "web", 999), (2, f"é {PASSAGE} b", "xx", "web", 999)])
-    expected = [(1, PASSAGE, "xx", "web", 999), (2, "é b", "xx", "web", 3)]
+    docs = documents(spark, [(1, PASSAGE, "xx", "web", 999), (2, f"é\n{PASSAGE}\nb", "xx", "web", 999)])
+    expected = [(1, PASSAGE, "xx", "web", 999), (2, "é\nb", "xx", "web", 3)]
     assert_same_rows(corpus_pipeline.cut_repeated_passages(spark, docs, data_dir), expected)
 
 
