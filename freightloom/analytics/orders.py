@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.functions.times import month_start
+from freightloom.operators.joins import salted_join
+from freightloom.operators.skew import HotKeys
 
 
 def order_days(shipment_metadata: DataFrame) -> DataFrame:
@@ -15,7 +17,8 @@ def customer_order_months(shipments: DataFrame, shipment_metadata: DataFrame) ->
     """A ``customer_id`` and ``order_month`` for each shipment and each month in which it is recorded."""
     months = _dated(shipment_metadata).select("shipment_id", month_start(F.col("order_date")).alias("order_month"))
     bookings = shipments.select("shipment_id", "customer_id").where("customer_id IS NOT NULL")
-    return bookings.distinct().join(months.distinct(), "shipment_id").drop("shipment_id")
+    hot = HotKeys.find(shipments, "shipment_id")
+    return salted_join(bookings.distinct(), months.distinct(), "shipment_id", hot, "customer_id").drop("shipment_id")
 
 
 def warehouse_orders(shipment_metadata: DataFrame) -> DataFrame:
