@@ -1,28 +1,32 @@
 """Byte-level byte-pair encoding and decoding with a given table of ranks.
 
-A pattern splits a text into pieces. Within a piece, the adjacent pair whose bytes have the lowest rank is merged
-again and again, the leftmost first. A segment tree over the byte positions holds that pair, so a piece of n bytes
-takes O(n log n) steps, and a megabyte without a space is no harder than a megabyte of words.
+A pattern splits a text into pieces. A piece that is a token stays one. In any other, the adjacent pair whose bytes
+have the lowest rank is merged again and again, as ``pair_merging`` describes. A task does that once for each
+distinct piece of a portion, and keeps nothing from one portion to the next.
 """
 
 from base64 import b64decode
-from collections.abc import Mapping
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.llm.batches import list_offsets, per_value, with_text_columns
+from freightloom.llm.batches import list_offsets, numbers, per_value, with_text_columns
+from freightloom.llm.pair_merging import PairRanks, merge_one, merge_side_by_side
 from freightloom.llm.ragged import Ragged
-from freightloom.llm.vocabulary import TOKEN_ID, WordMemory, broadcast_vocabulary
+from freightloom.llm.vocabulary import TOKEN_ID, broadcast_vocabulary
 
 # Contractions, then runs of letters, of digits or of other signs with their leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_PAIR = 1 << 62
+# Pieces merge side by side with others of their class of lengths, few enough that their trees stay in the CPU's cache.
+_SHORT_LENGTHS = (6, 14, 30, 62)
+_PIECES_SIDE_BY_SIDE = 2048
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode_again: bool = False) -> DataFrame:
@@ -56,71 +60,21 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     return rows.withColumn("decoded", per_value(rows, F.col("token_ids"), decode_ids, "binary"))
 
 
-class _MinimumTree:
-    """A segment tree in one list. The leaves are its second half, and node ``i`` is above ``2i`` and ``2i + 1``."""
-
-    def __init__(self, leaves: list[int]):
-        self._size = len(leaves)
-        self._nodes = nodes = leaves + leaves
-        for node in range(self._size - 1, 0, -1):
-            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
-
-    def least(self) -> int:
-        return self._nodes[1]
-
-    def update(self, leaf: int, value: int) -> None:
-        nodes, node = self._nodes, self._size + leaf
-        while node and nodes[node] != value:
-            nodes[node] = value
-            if nodes[node ^ 1] < value:
-                value = nodes[node ^ 1]
-            node >>= 1
-
-
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one non-empty piece."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # The live tokens are a linked list of the positions at which they start.
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-    def pair_at(start: int) -> int:
-        """The pair's rank and position in one number, so that the minimum is the leftmost of the lowest rank."""
-        second = following[start]
-        rank = ranks.get(piece[start : following[second]]) if second < size else None
-        return _NO_PAIR if rank is None else rank * size + start
-
-    tree = _MinimumTree([pair_at(start) for start in range(size)])
-    while (best := tree.least()) != _NO_PAIR:
-        start = best % size
-        absorbed = following[start]
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        tree.update(absorbed, _NO_PAIR)
-        tree.update(start, pair_at(start))
-        if start:
-            tree.update(preceding[start], pair_at(preceding[start]))
-
-    token_ids, start = [], 0
-    while start < size:
-        token_ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return token_ids
-
-
 class _Codec:
     def __init__(self, rank_lines: str):
         fields = rank_lines.split()
-        ranks = {b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
-        tokens = {rank: token for token, rank in ranks.items()}
+        self._ranks = PairRanks({b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])})
+        if self._ranks.of_bytes.min() < 0:
+            raise ValueError("Every single byte needs a rank.")
+        tokens = {rank: token for token, rank in self._ranks.of_tokens.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
-        self._pieces = WordMemory(lambda piece: merge_pairs(piece.encode(), ranks))
 
     def encode(self, texts: pa.Array, pattern: str) -> pa.ListArray:
-        split, ids_of = regex.compile(pattern).findall, self._pieces.__getitem__
-        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
-        return Ragged.of_buffers(packed, TOKEN_ID).to_lists()
+        split = regex.compile(pattern).findall
+        per_text = [split(text, concurrent=False) for text in texts.to_pylist()]
+        pieces = pa.array(list(chain.from_iterable(per_text)), pa.large_binary()).dictionary_encode()
+        in_order = self._encode_pieces(pieces.dictionary).take(numbers(pieces.indices))
+        return Ragged(in_order.values, in_order.offsets[np.cumsum([0, *map(len, per_text)])]).to_lists()
 
     def decode(self, token_ids: pa.ListArray) -> pa.BinaryArray:
         tokens = self._tokens.take(token_ids.flatten())
@@ -129,8 +83,20 @@ class _Codec:
         content = Ragged.of_texts(tokens)
         return Ragged(np.ascontiguousarray(content.values), content.offsets[list_offsets(token_ids)]).to_binary()
 
+    def _encode_pieces(self, pieces: pa.Array) -> Ragged:
+        whole, raw = numbers(pc.index_in(pieces, self._tokens).fill_null(-1)), Ragged.of_texts(pieces)
+        kinds = np.where(whole >= 0, -1, np.searchsorted(_SHORT_LENGTHS, raw.sizes))
+        tokens, *short, long = (np.flatnonzero(kinds == kind) for kind in range(-1, len(_SHORT_LENGTHS) + 1))
+        groups = [group for alike in short for group in np.array_split(alike, 1 + len(alike) // _PIECES_SIDE_BY_SIDE)]
+        encoded = [
+            Ragged(whole[tokens], np.arange(len(tokens) + 1)),
+            *(merge_side_by_side(raw.take(group), self._ranks) for group in groups),
+            Ragged.of_lists([merge_one(piece, self._ranks.of_tokens) for piece in pieces.take(long).to_pylist()]),
+        ]
+        return Ragged.interleaved(encoded, [tokens, *groups, long], TOKEN_ID)
+
 
 @lru_cache(maxsize=1)
 def _codec(rank_lines: str) -> _Codec:
-    """A worker keeps its codec, and the pieces that it remembers, from task to task."""
+    """A worker keeps its codec from task to task."""
     return _Codec(rank_lines)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,17 @@ class Ragged:
         sizes = np.fromiter(map(len, buffers), np.int64, len(buffers))
         return cls.of_sizes(np.frombuffer(b"".join(buffers), dtype), sizes // dtype.itemsize)
 
+    @classmethod
+    def of_lists(cls, lists: Sequence[Sequence[int]]) -> "Ragged":
+        return cls.of_sizes(np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64))
+
+    @classmethod
+    def interleaved(cls, parts: Sequence["Ragged"], rows: Sequence[np.ndarray], dtype: np.dtype) -> "Ragged":
+        """The rows of all ``parts``, each at the place that ``rows`` names for it."""
+        values = np.concatenate([part.values for part in parts]).astype(dtype)
+        joined = cls.of_sizes(values, np.concatenate([part.sizes for part in parts]))
+        return joined.take(np.argsort(np.concatenate(rows)))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

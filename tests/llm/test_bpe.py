@@ -1,12 +1,15 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from freightloom.llm import bpe, queries, vocabulary
+from freightloom.llm.pair_merging import PairRanks, merge_one, merge_side_by_side
+from freightloom.llm.ragged import Ragged
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm import plain
 from tests.llm.building import ODD_ROWS, documents, texts_in
@@ -34,14 +37,22 @@ def test_digests_equal_those_of_the_library_and_of_the_texts(spark, sample_dir,
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.text("ab", min_size=5, max_size=40), st.lists(st.text("ab", min_size=2, max_size=4), unique=True))
-def test_the_tree_merges_the_leftmost_pair_of_the_lowest_rank(piece, merged):
+@given(
+    st.lists(st.text("ab", min_size=1, max_size=40), min_size=1, max_size=5),
+    st.lists(st.text("ab", min_size=2, max_size=4), unique=True),
+)
+def test_the_trees_merge_the_leftmost_pair_of_the_lowest_rank(pieces, merged):
     ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *merged])}
-    parts = [letter.encode() for letter in piece]
-    while pairs := [(ranks[a + b], place) for place, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-        _, place = min(pairs)
-        parts[place : place + 2] = [parts[place] + parts[place + 1]]
-    assert bpe.merge_pairs(piece.encode(), ranks) == [ranks[part] for part in parts]
+
+    def by_scanning(piece):
+        parts = [letter.encode() for letter in piece]
+        while pairs := [(ranks[a + b], place) for place, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            _, place = min(pairs)
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        return [ranks[part] for part in parts]
+
+    together = merge_side_by_side(Ragged.of_texts(pa.array(pieces)), PairRanks(ranks)).to_lists().to_pylist()
+    assert together == [merge_one(piece.encode(), ranks) for piece in pieces] == list(map(by_scanning, pieces))
 
 
 def test_awkward_texts_match_the_library_and_decode_to_themselves(spark, ranks_path, library):
