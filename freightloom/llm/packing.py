@@ -7,21 +7,19 @@ and never larger ones, and no source or group of copies can crowd one of them.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from freightloom.llm.batches import map_portions, numbers
 from freightloom.llm.corpus import identified, texts_of
 from freightloom.llm.ragged import Ragged
 from freightloom.llm.tables import store
-from freightloom.llm.vocabulary import TOKEN_ID, WordMemory, broadcast_vocabulary
-from freightloom.llm.words import Words
+from freightloom.llm.tokenizing import shared_encoder
+from freightloom.llm.vocabulary import TOKEN_ID, broadcast_vocabulary
 
 SEQUENCE_TOKENS = 4096
 OPEN_BINS = 1024
@@ -38,8 +36,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
 
     def tokenize_and_cut(batch: pa.RecordBatch) -> dict:
-        tokens = _encoder(definition.value).encode(batch["text"])
-        ended = np.insert(tokens.values, tokens.offsets[1:], end_id)
+        tokens = shared_encoder(definition.value).encode(batch["text"])
+        ended = np.insert(tokens.values.astype(TOKEN_ID), tokens.offsets[1:], end_id)
         pieces = Ragged.ranges(np.zeros(len(tokens), np.int64), tokens.sizes // capacity + 1)
         starts = pieces.values * capacity
         lengths = np.minimum(pieces.spread(tokens.sizes + 1) - starts, capacity)
@@ -135,35 +133,3 @@ def best_fit(lengths: Iterable[int], capacity: int, open_bins: int) -> Iterator[
         yield number, capacity - space
         if space > length:
             bins.put(number, space - length)
-
-
-class _Encoder:
-    """A tokenizer that drops white space sees each word alone, so its ids per word can be remembered."""
-
-    _SPACED_WORDS = "  It's a\ttest,\r\n\n of 12  34 words . "
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = WordMemory(lambda word: self._ids(word.decode(errors="replace")))
-        word_by_word = [token for word in self._SPACED_WORDS.split() for token in self._ids(word)]
-        self._drops_space = word_by_word == self._ids(self._SPACED_WORDS)
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        if not self._drops_space:
-            packed = [np.array(self._ids(text), TOKEN_ID).tobytes() for text in texts.to_pylist()]
-            return Ragged.of_buffers(packed, TOKEN_ID)
-        words = Words.of(texts)
-        known = Ragged.of_buffers(list(map(self._words.__getitem__, words.spellings())), TOKEN_ID)
-        in_order = known.take(words.codes.values)
-        return Ragged(in_order.values, in_order.offsets[words.codes.offsets])
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """A worker keeps its tokenizer, and the words that it remembers, from task to task."""
-    return _Encoder(definition)

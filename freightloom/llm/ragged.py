@@ -69,11 +69,6 @@ class Ragged:
         offsets = np.frombuffer(offset_buffer, np.int64, len(wide) + 1, 8 * wide.offset)
         return cls(np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
-    @classmethod
-    def of_buffers(cls, buffers: Sequence[bytes], dtype: np.dtype) -> "Ragged":
-        sizes = np.fromiter(map(len, buffers), np.int64, len(buffers))
-        return cls.of_sizes(np.frombuffer(b"".join(buffers), dtype), sizes // dtype.itemsize)
-
     @classmethod
     def of_lists(cls, lists: Sequence[Sequence[int]]) -> "Ragged":
         return cls.of_sizes(np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64))

@@ -1,8 +1,6 @@
-"""What the two tokenizing operators share: finding a vocabulary file, and remembering the ids of frequent words."""
+"""What the two tokenizing operators share: finding a vocabulary file and sending it to the executors."""
 
 import os
-from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +9,6 @@ from pyspark.sql import SparkSession
 
 TOKEN_ID = np.dtype("<i4")
 MAX_VOCABULARY_BYTES = 64 << 20
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_LENGTH = 48
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -28,23 +24,3 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary.")
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
-class WordMemory(dict):
-    """Maps a word to its packed ids, encoding it on first sight.
-
-    When it is full it forgets the newer half, because frequent words are among the first to be seen.
-    """
-
-    def __init__(self, encode: Callable[[str | bytes], list[int]]):
-        super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: str | bytes) -> bytes:
-        packed = np.array(self._encode(word), TOKEN_ID).tobytes()
-        if len(word) <= MAX_REMEMBERED_LENGTH:
-            if len(self) >= MAX_REMEMBERED_WORDS:
-                for newer in list(islice(self, MAX_REMEMBERED_WORDS // 2, None)):
-                    del self[newer]
-            self[word] = packed
-        return packed

@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words. A word is a longest run without space, tab or line break."""
 
+import string
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +16,9 @@ def byte_class(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+_IS_LETTER, _IS_PUNCTUATION = byte_class(string.ascii_letters.encode()), byte_class(string.punctuation.encode())
+
+
 def dense_codes(values: np.ndarray) -> np.ndarray:
     """Small numbers that are equal exactly where the values are."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
@@ -34,22 +38,29 @@ class Words:
     """Where each word starts and ends in ``texts.values``."""
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, part_punctuation: bool = False) -> "Words":
+        """With ``part_punctuation``, ASCII punctuation that follows an ASCII letter starts a new word."""
         raw = Ragged.of_texts(texts)
         in_word = (raw.values != 0x20) & ((raw.values < 0x09) | (raw.values > 0x0D))
         before, after = np.append(False, in_word), np.append(in_word, False)
         boundary = before != after
         boundary[raw.offsets] = True
+        if part_punctuation:
+            signs = np.flatnonzero(_IS_PUNCTUATION[raw.values])
+            boundary[signs[_IS_LETTER[raw.values[signs - 1]]]] = True
         starts, ends = np.flatnonzero(boundary & after), np.flatnonzero(boundary & before)
         encoded = Ragged.of_sizes(raw.values[in_word], ends - starts).to_binary().dictionary_encode()
         codes = Ragged(encoded.indices.to_numpy().astype(np.int64), np.searchsorted(starts, raw.offsets))
         return cls(raw, codes, encoded.dictionary, starts, ends)
 
+    @cached_property
+    def vocabulary_hashes(self) -> np.ndarray:
+        """64 bits for each distinct word, which unlike its code mean the same in every batch."""
+        return np.fromiter(map(xxh3_64_intdigest, self.spellings()), np.uint64, len(self.vocabulary))
+
     @cached_property
     def hashes(self) -> Ragged:
-        """The words of each text as 64-bit hashes, which unlike the codes mean the same in every batch."""
-        distinct = np.fromiter(map(xxh3_64_intdigest, self.spellings()), np.uint64, len(self.vocabulary))
-        return Ragged(distinct[self.codes.values], self.codes.offsets)
+        return Ragged(self.vocabulary_hashes[self.codes.values], self.codes.offsets)
 
     def spellings(self) -> list[bytes]:
         return self.vocabulary.to_numpy(zero_copy_only=False).tolist()

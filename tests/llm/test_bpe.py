@@ -78,10 +78,3 @@ def test_decoding_gives_bytes_for_any_known_ids_and_refuses_others(spark, ranks_
     assert_same_rows(bpe.decode(lists, ranks_path).select("decoded"), [(b"",), (b"",), (b"\xe6",)])
     with pytest.raises(PythonException):
         bpe.decode(spark.createDataFrame([([10**6],)], "token_ids array<int>"), ranks_path).collect()
-
-
-def test_the_memory_of_words_is_bounded_and_keeps_the_first_ones(monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_REMEMBERED_WORDS", 10)
-    memory = vocabulary.WordMemory(lambda word: [int(word)])
-    assert [int.from_bytes(memory[str(number)], "little") for number in range(100)] == list(range(100))
-    assert len(memory) <= 10 and "0" in memory

@@ -1,14 +1,19 @@
 import math
+import random
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from freightloom.llm import packing, queries
+from freightloom.llm.ragged import Ragged, mix
+from freightloom.llm.tokenizing import Encoder, WordMemory, shared_encoder
 from freightloom.llm.vocabulary import vocabulary_path
 from tests.comparing import assert_same_rows
 from tests.llm.building import documents, prose, stand_ins, texts_in
@@ -72,6 +77,33 @@ def test_sequences_of_many_lanes_give_every_document_back(spark, name):
     assert_same_rows(packing.pack(pieces.repartition(5), capacity=32, open_bins=8), placed)
 
 
+def test_a_crowded_memory_forgets_words_but_never_mixes_them_up():
+    memory, hashes = WordMemory(largest_id=70_000, n_bytes=2000), mix(np.arange(300))
+    ids = [list(range(69_000 + word, 69_000 + word + word % 12)) for word in range(300)]
+    memory.remember(hashes, Ragged.of_lists(ids))
+    is_known, recalled = memory.recall(hashes)
+    assert 0 < is_known.sum() < 50
+    assert recalled.to_lists().to_pylist() == [ids[word] for word in np.flatnonzero(is_known)]
+
+
+def test_remembered_words_and_one_like_the_separator_get_the_librarys_ids():
+    encoder = Encoder(Path(vocabulary_path(queries.PACKING_TOKENIZER)).read_text(encoding="utf-8"))
+    for texts in ([prose(0, 3000), "x" * 500], [prose(0, 2000), prose(1, 50), "x" * 500], ["a \x07 b\x07"], [""]):
+        found = encoder.encode(pa.array(texts)).to_lists().to_pylist()
+        expected = library_ids(queries.PACKING_TOKENIZER, dict(enumerate(texts)))
+        assert [[*ids, 1] for ids in found] == list(expected.values())
+
+
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.integers())
+def test_going_word_by_word_never_changes_the_ids(seed):
+    chance, parts = random.Random(seed), [*"aJstİéß1 .,'!<|\n\xa0\x1c\u030c\u0338", "ll", "<|endoftext|>"]
+    texts = {n: "".join(chance.choices(parts, k=n % 20)) for n in range(2000)}
+    encoder = shared_encoder(Path(vocabulary_path(queries.PACKING_TOKENIZER)).read_text(encoding="utf-8"))
+    found = encoder.encode(pa.array(texts.values())).to_lists().to_pylist()
+    assert [[*ids, 1] for ids in found] == list(library_ids(queries.PACKING_TOKENIZER, texts).values())
+
+
 def test_odd_rows_are_packed_once_each_and_an_empty_table_has_no_pieces(odd_docs, no_docs):
     pieces, lengths = queries.packing_plan(odd_docs).orderBy("piece").collect(), defaultdict(list)
     for piece in pieces:
