@@ -6,7 +6,6 @@ distinct piece of a portion, and keeps nothing from one portion to the next.
 """
 
 from base64 import b64decode
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -36,10 +35,10 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decod
     A null or empty text has no ids. Rows are encoded alone, so ids may be null or repeat. Columns with these
     names are replaced, and an empty table stays empty. Nothing is shuffled.
     """
-    ranks = broadcast_vocabulary(docs.sparkSession, ranks_path)
+    ranks = broadcast_vocabulary(docs.sparkSession, ranks_path, _Codec)
 
     def encode_texts(texts: pa.Array) -> dict:
-        codec = _codec(ranks.value)
+        codec = ranks.value.loaded
         token_ids = codec.encode(texts, pattern)
         return {"token_ids": token_ids, "decoded": codec.decode(token_ids) if decode_again else None}
 
@@ -52,10 +51,10 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
 
     A null or empty list gives no bytes. An id that the table lacks is an error.
     """
-    ranks = broadcast_vocabulary(rows.sparkSession, ranks_path)
+    ranks = broadcast_vocabulary(rows.sparkSession, ranks_path, _Codec)
 
     def decode_ids(token_ids: pa.Array) -> pa.Array:
-        return _codec(ranks.value).decode(token_ids)
+        return ranks.value.loaded.decode(token_ids)
 
     return rows.withColumn("decoded", per_value(rows, F.col("token_ids"), decode_ids, "binary"))
 
@@ -94,9 +93,3 @@ class _Codec:
             Ragged.of_lists([merge_one(piece, self._ranks.of_tokens) for piece in pieces.take(long).to_pylist()]),
         ]
         return Ragged.interleaved(encoded, [tokens, *groups, long], TOKEN_ID)
-
-
-@lru_cache(maxsize=1)
-def _codec(rank_lines: str) -> _Codec:
-    """A worker keeps its codec from task to task."""
-    return _Codec(rank_lines)

@@ -12,11 +12,10 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from freightloom.llm.batches import limit_batches, numbers, portions
-from freightloom.llm.ragged import Ragged, changes, mix
+from freightloom.llm.batches import limit_batches, portions
+from freightloom.llm.ragged import Ragged, changes, mix, occurring_more_than, places_of
 from freightloom.session import shuffle_partitions
 
 CROWD = 32
@@ -90,20 +89,9 @@ def _unpack(packed: bytes) -> np.ndarray:
     return planes.transpose(0, 2, 1).ravel().view("<i8").reshape(3, -1)
 
 
-def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(numbers(pc.is_in(pa.array(keys), pa.array(wanted))))
-
-
-def _keys_beyond(keys: np.ndarray, count: int) -> np.ndarray:
-    """The keys that occur more than ``count`` times."""
-    ordered = np.sort(keys)
-    frequent = ordered[count:][ordered[count:] == ordered[:-count]]
-    return frequent[changes(frequent)]
-
-
 def _lists(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of the postings of ``keys``, ordered by key, kind and owner, and where a new list or owner begins."""
-    places = _among(table[_KEY], keys)
+    places = places_of(keys, table[_KEY])
     key, owner, tag = table.take(places, axis=1)
     order = np.lexsort((owner, tag < 0, key))
     new_list = changes(key[order]) | changes(tag[order] < 0)
@@ -112,7 +100,7 @@ def _lists(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 def _surplus(table: np.ndarray) -> np.ndarray:
     """The places of the postings beyond the ``CROWD`` smallest holders, or neighbours, of their key."""
-    places, new_list, new_owner = _lists(table, _keys_beyond(table[_KEY], CROWD))
+    places, new_list, new_owner = _lists(table, occurring_more_than(table[_KEY], CROWD))
     lists = Ragged.split_at(np.cumsum(new_owner), new_list)
     return places[lists.values - lists.spread(lists.values[lists.starts]) >= CROWD]
 
@@ -125,8 +113,8 @@ def _match_shard(tables: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield _crowded(held[:, surplus])
         held = np.delete(held, surplus, axis=1)
 
-    repeated = _keys_beyond(held[_KEY], 1)
-    places, _, new_owner = _lists(held, repeated[_among(repeated, held[_KEY, held[_TAG] >= 0])])
+    repeated = occurring_more_than(held[_KEY], 1)
+    places, _, new_owner = _lists(held, repeated[places_of(held[_KEY, held[_TAG] >= 0], repeated)])
     key, owner, tag = held.take(places, axis=1)
     by_key = Ragged.split_at(key, changes(key))
     holders, neighbours = (by_key.spread(by_key.sums(new_owner & kind)) for kind in (tag >= 0, tag < 0))

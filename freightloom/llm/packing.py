@@ -18,7 +18,7 @@ from freightloom.llm.batches import map_portions, numbers
 from freightloom.llm.corpus import identified, texts_of
 from freightloom.llm.ragged import Ragged
 from freightloom.llm.tables import store
-from freightloom.llm.tokenizing import shared_encoder
+from freightloom.llm.tokenizing import Encoder
 from freightloom.llm.vocabulary import TOKEN_ID, broadcast_vocabulary
 
 SEQUENCE_TOKENS = 4096
@@ -33,10 +33,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     (little-endian 32-bit numbers). A null or empty text is one piece that holds only ``end_id``. Null and
     repeated ids are settled by ``identified``, other columns are left out, and an empty table has no pieces.
     """
-    definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path)
+    tokenizer = broadcast_vocabulary(docs.sparkSession, tokenizer_path, Encoder)
 
     def tokenize_and_cut(batch: pa.RecordBatch) -> dict:
-        tokens = shared_encoder(definition.value).encode(batch["text"])
+        tokens = tokenizer.value.loaded.encode(batch["text"])
         ended = np.insert(tokens.values.astype(TOKEN_ID), tokens.offsets[1:], end_id)
         pieces = Ragged.ranges(np.zeros(len(tokens), np.int64), tokens.sizes // capacity + 1)
         starts = pieces.values * capacity

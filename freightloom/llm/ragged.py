@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # An odd multiplier for polynomial hashes, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -38,6 +39,17 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def occurring_more_than(values: np.ndarray, count: int) -> np.ndarray:
+    ordered = np.sort(values)
+    frequent = ordered[count:][ordered[count:] == ordered[:-count]]
+    return frequent[changes(frequent)]
+
+
+def places_of(wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where ``values`` has one of the ``wanted``. Only those go into a hash table."""
+    return np.flatnonzero(pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False))
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``, and the rows cover all values."""

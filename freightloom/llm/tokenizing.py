@@ -8,7 +8,6 @@ Any other tokenizer gets whole texts.
 import os
 import string
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -112,9 +111,3 @@ def _ids_in_one_call(tokenizer: Tokenizer, words: Sequence[str]) -> Ragged:
     if len(separator) != 1 or len(gaps := np.flatnonzero(ids == separator)) != len(words) - 1:
         return _ids(tokenizer, words)
     return Ragged.of_sizes(np.delete(ids, gaps), np.diff(gaps, prepend=-1, append=len(ids)) - 1)
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """A worker keeps its tokenizer, and the words that it remembers, from task to task."""
-    return Encoder(definition)

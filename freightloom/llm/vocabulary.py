@@ -1,7 +1,11 @@
 """What the two tokenizing operators share: finding a vocabulary file and sending it to the executors."""
 
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 from pyspark import Broadcast
@@ -19,8 +23,24 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Send a local file's text to the executors, which need not have the file."""
+@dataclass
+class Vocabulary:
+    """A file's text, and what a worker has built from it.
+
+    A worker keeps a broadcast value for as long as its tasks use it. So ``loaded`` is built once for a run of tasks,
+    and its memory is free again when the worker turns to another job.
+    """
+
+    text: str
+    build: Callable[[str], Any]
+
+    @cached_property
+    def loaded(self) -> Any:
+        return self.build(self.text)
+
+
+def broadcast_vocabulary(spark: SparkSession, path: str, build: Callable[[str], Any]) -> Broadcast:
+    """Send a local file to the executors, which need not have it, as a ``Vocabulary``."""
     if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a vocabulary.")
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast(Vocabulary(Path(path).read_text(encoding="utf-8"), build))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from freightloom.llm.ragged import Ragged, span_hashes
+from freightloom.llm.ragged import Ragged, occurring_more_than, places_of, span_hashes
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -19,11 +19,6 @@ def byte_class(members: bytes) -> np.ndarray:
 _IS_LETTER, _IS_PUNCTUATION = byte_class(string.ascii_letters.encode()), byte_class(string.punctuation.encode())
 
 
-def dense_codes(values: np.ndarray) -> np.ndarray:
-    """Small numbers that are equal exactly where the values are."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of a batch. Work that depends only on a word's spelling is done once per distinct word."""
@@ -83,10 +78,9 @@ class Words:
         names = windows.rows
         for step in range(width):
             if int(names.max(initial=0)) * len(self.vocabulary) >= 1 << 62:
-                names = dense_codes(names)
+                _, names = np.unique(names, return_inverse=True)
             names = names * len(self.vocabulary) + self.codes.values[windows.values + step]
-        names = dense_codes(names)
-        repeated = windows.values[np.bincount(names)[names] > 1]
+        repeated = windows.values[places_of(occurring_more_than(names, 1), names)]
         covered = np.zeros(len(self.starts), bool)
         for step in range(width):
             covered[repeated + step] = True

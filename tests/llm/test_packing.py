@@ -13,12 +13,17 @@ from tokenizers import Tokenizer
 
 from freightloom.llm import packing, queries
 from freightloom.llm.ragged import Ragged, mix
-from freightloom.llm.tokenizing import Encoder, WordMemory, shared_encoder
+from freightloom.llm.tokenizing import Encoder, WordMemory
 from freightloom.llm.vocabulary import vocabulary_path
 from tests.comparing import assert_same_rows
 from tests.llm.building import documents, prose, stand_ins, texts_in
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(Path(vocabulary_path(queries.PACKING_TOKENIZER)).read_text(encoding="utf-8"))
+
+
 def library_ids(name, texts):
     encodings = Tokenizer.from_file(vocabulary_path(name)).encode_batch(list(texts.values()), add_special_tokens=False)
     return {doc_id: [*encoding.ids, 1] for doc_id, encoding in zip(texts, encodings)}
@@ -86,8 +91,7 @@ def test_a_crowded_memory_forgets_words_but_never_mixes_them_up():
     assert recalled.to_lists().to_pylist() == [ids[word] for word in np.flatnonzero(is_known)]
 
 
-def test_remembered_words_and_one_like_the_separator_get_the_librarys_ids():
-    encoder = Encoder(Path(vocabulary_path(queries.PACKING_TOKENIZER)).read_text(encoding="utf-8"))
+def test_remembered_words_and_one_like_the_separator_get_the_librarys_ids(encoder):
     for texts in ([prose(0, 3000), "x" * 500], [prose(0, 2000), prose(1, 50), "x" * 500], ["a \x07 b\x07"], [""]):
         found = encoder.encode(pa.array(texts)).to_lists().to_pylist()
         expected = library_ids(queries.PACKING_TOKENIZER, dict(enumerate(texts)))
@@ -96,10 +100,9 @@ def test_remembered_words_and_one_like_the_separator_get_the_librarys_ids():
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.integers())
-def test_going_word_by_word_never_changes_the_ids(seed):
+def test_going_word_by_word_never_changes_the_ids(encoder, seed):
     chance, parts = random.Random(seed), [*"aJstİéß1 .,'!<|\n\xa0\x1c\u030c\u0338", "ll", "<|endoftext|>"]
     texts = {n: "".join(chance.choices(parts, k=n % 20)) for n in range(2000)}
-    encoder = shared_encoder(Path(vocabulary_path(queries.PACKING_TOKENIZER)).read_text(encoding="utf-8"))
     found = encoder.encode(pa.array(texts.values())).to_lists().to_pylist()
     assert [[*ids, 1] for ids in found] == list(library_ids(queries.PACKING_TOKENIZER, texts).values())
 
