@@ -1,6 +1,8 @@
 """Handing rows to Python in portions of bounded size, however long or short the texts are."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +15,16 @@ PORTION_BYTES = 2 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Make Arrow batches about one portion large, unless the session names a size of its own.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package, and give them batches of about one portion.
 
-    Spark's default suits narrow rows. With documents it holds hundreds of megabytes per task outside the heap.
+    A checkout then works from any working folder; on a cluster, install the package or pass it with ``--py-files``.
+    Spark's default batch size suits narrow rows, and with documents would hold hundreds of megabytes per task outside
+    the heap. A size that the session names itself is left alone.
     """
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).absolute().parents[2])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(PORTION_BYTES))
 
@@ -34,7 +41,7 @@ def portions(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array
 
 def map_portions(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each portion, given as a mapping from column name to array."""
-    limit_batches(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(compute(portion)) for portion in portions(batches))
@@ -44,7 +51,7 @@ def map_portions(rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], sch
 
 def per_value(rows: DataFrame, value: Column, compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """A column of ``rows`` that ``compute`` derives from portions of ``value``. No other column leaves the JVM."""
-    limit_batches(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(compute, portions(batches))

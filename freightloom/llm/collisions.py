@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from freightloom.llm.batches import limit_batches, portions
+from freightloom.llm.batches import portions, prepare_workers
 from freightloom.llm.ragged import Ragged, changes, mix, occurring_more_than, places_of
 from freightloom.session import shuffle_partitions
 
@@ -44,7 +44,7 @@ def collisions(
     - ``is_first``: whether the owner is the key's smallest holder.
     """
     spark = rows.sparkSession
-    limit_batches(spark)
+    prepare_workers(spark)
     shards = max(_SHARDS_PER_PARTITION * shuffle_partitions(spark), expected // POSTINGS_IN_MEMORY)
 
     def deal_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
