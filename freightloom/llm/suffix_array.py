@@ -54,6 +54,7 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
         in_order = active.select("head", "tail").distinct().orderBy("head", "tail")
         names = store(in_order.withColumn("rank", F.monotonically_increasing_id())).rows
         ranks = F.when(F.col("length") >= width, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks"))
+        # Both sides are stored tables, so adaptive execution splits a pair that very many suffixes start with.
         state = active.join(names, ["head", "tail"]).withColumns({"ranks": ranks, "head": F.col("rank")})
         state, width = state.drop("tail", "rank"), 2 * width
 

@@ -7,6 +7,8 @@ from freightloom.llm import linking, queries, sql
 from freightloom.llm.jaccard_join import SizeBands, allocate, similarity_classes
 from freightloom.llm.ragged import Ragged
 from freightloom.llm.similarity import Similarity
+from freightloom.llm.tables import store
+from freightloom.session import setting
 from tests.comparing import assert_matches_sql
 from tests.llm import plain
 from tests.llm.building import ORDINARY, VERY_LONG, by_id, documents, edited, prose, stand_ins
@@ -78,6 +80,19 @@ def test_a_group_of_near_copies_costs_comparisons_in_proportion_to_its_size(spar
     assert sum(compared) < 10 * 3000
 
 
+def test_the_guests_of_one_pivot_are_shared_among_tasks(spark):
+    guests = spark.range(1, 30_000, numPartitions=8)
+    members = guests.selectExpr("id AS item", "id AS component", "named_struct('item', 0L, 'component', 0L) AS pivot")
+    texts = store(spark.range(30_000).selectExpr("id AS item", "sha2(string(id), 256) AS text")).rows
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"),
+    ):
+        sizes = linking._pivot_meetings(members, texts).rdd.glom().map(len).collect()
+    assert sum(sizes) == 29_999 and max(sizes) < 0.3 * 29_999
+
+
 @pytest.mark.parametrize("percent", [30, 80, 90, 99, 100])
 def test_partners_lie_in_adjacent_bands_with_more_segments_than_differences(percent):
     bands, sizes = SizeBands(Similarity(1, percent)), np.arange(1, 20_000)
