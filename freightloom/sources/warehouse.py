@@ -41,7 +41,9 @@ class Warehouse:
     """The schema in which reports are published. Without one they go to the reports zone."""
 
     def __post_init__(self):
-        if self.table_option == "path" and self.report_schema is not None:
+        own_options = [name for place in self.tables.values() for name in place.write_options]
+        writes_to_path = "path" in map(str.lower, [self.table_option, *self.options, *own_options])
+        if writes_to_path and self.report_schema is not None:
             raise ValueError(f"Replacing a report at a path would delete files; use the format {FOLDERS!r} instead")
 
 
