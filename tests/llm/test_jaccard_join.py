@@ -86,6 +86,7 @@ def test_the_guests_of_one_pivot_are_shared_among_tasks(spark):
     texts = store(spark.range(30_000).selectExpr("id AS item", "sha2(string(id), 256) AS text")).rows
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k"),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"),
     ):
