@@ -41,8 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut later copies of passages and correct ``n_chars``. A document goes if the cuts leave nothing of it."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    cleaned = remove_repeated_passages(wrapped, report_as="spans")
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_passages(docs.select("doc_id", "text", other_columns), report_as="spans")
     was_cut = F.size("spans") > 0
     row = F.col("row").withField("doc_id", F.col("doc_id")).withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -56,7 +56,8 @@ def per_value(rows: DataFrame, value: Column, compute: Callable[[pa.Array], pa.A
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(compute, portions(batches))
 
-    return F.arrow_udf(_named(apply, compute), data_type)(value)
+    # Otherwise the optimizer copies the call into any later filter, and a second worker computes it all again.
+    return F.arrow_udf(_named(apply, compute), data_type).asNondeterministic()(value)
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], dict], **types: str) -> DataFrame:
@@ -67,8 +68,10 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], dict], **ty
         return pa.record_batch({name: columns[name] for name in types}).to_struct_array()
 
     struct_type = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-    result = per_value(docs, whole_text(), _named(fields, compute), struct_type)
-    return docs.withColumns({name: result[name] for name in types})
+    # The struct borrows the name of its first field, so that it cannot clash with a column that should stay.
+    holder = next(iter(types))
+    computed = docs.withColumn(holder, per_value(docs, whole_text(), _named(fields, compute), struct_type))
+    return computed.withColumns({name: F.col(holder)[name] for name in types})
 
 
 def whole_text() -> Column:

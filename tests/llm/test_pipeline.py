@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from freightloom.llm.queries import packing_plan
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.building import by_id, documents, edited, prose, stand_ins
 
 CLEAN = {n: prose(n, 60 + 20 * n) for n in range(30)}
@@ -33,10 +33,12 @@ def test_every_decision_takes_effect_and_clean_documents_are_packed_whole(spark,
     assert_same_rows(corpus_pipeline.run(spark, data_dir), packing_plan(documents(spark, expected)))
 
 
-def test_cutting_a_passage_corrects_the_length(spark, data_dir):
+def test_a_passage_is_cut_once_and_the_length_corrected(spark, data_dir):
     docs = documents(spark, [(1, PASSAGE, "xx", "web", 999), (2, f"é\n{PASSAGE}\nb", "xx", "web", 999)])
     expected = [(1, PASSAGE, "xx", "web", 999), (2, "é\nb", "xx", "web", 3)]
-    assert_same_rows(corpus_pipeline.cut_repeated_passages(spark, docs, data_dir), expected)
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, docs, data_dir)
+    assert physical_plan(cleaned).count("_cut_texts") == 1
+    assert_same_rows(cleaned, expected)
 
 
 @pytest.mark.parametrize(
