@@ -26,6 +26,7 @@ from freightloom.llm.batches import list_offsets, map_portions, numbers
 from freightloom.llm.components import label_components, smallest_reachable
 from freightloom.llm.similarity import Similarity
 from freightloom.llm.tables import Stored, store, with_group_totals
+from freightloom.operators.joins import narrow_to_batch
 
 BLOCK_ITEMS = 512
 BLOCK_BYTES = 1 << 20
@@ -48,7 +49,8 @@ def linked_components(members: DataFrame, texts: DataFrame, similarity: Similari
         if not unsettled.count:
             break
         by_pivots = not attempt or BLOCK_ITEMS < unsettled.total <= _WORTHWHILE_PROGRESS * strays_before
-        meetings = _pivot_meetings(unsettled.rows, texts) if by_pivots else _block_meetings(unsettled.rows, texts)
+        needed = narrow_to_batch(texts, unsettled.rows.select("item").distinct(), ["item"], unsettled.count)
+        meetings = _pivot_meetings(unsettled.rows, needed) if by_pivots else _block_meetings(unsettled.rows, needed)
         links = map_portions(meetings, partial(_verified_links, similarity=similarity), "source long, target long")
         labels = label_components(links.union(labels.where("item != component").select("component", "item"))).rows
         if not by_pivots:

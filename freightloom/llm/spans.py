@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightloom.llm.batches import per_value
-from freightloom.llm.tables import keys_of, store
+from freightloom.llm.tables import Stored, keys_of, store
 from freightloom.operators.joins import MAX_BROADCAST_KEYS
 
+# A span takes about as much room as two keys, and the row that lists it no more than that again.
+_KEYS_PER_SPAN = 4
 
-def merged_spans(spans: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
-    """Gather rows of ``doc_id``, ``start`` and ``end`` into each document's sorted list of ``spans``.
+
+def span_lists(spans: DataFrame, apart_by: Sequence[str] = ()) -> Stored:
+    """Gather rows of ``doc_id``, ``start`` and ``end`` into each document's sorted list of ``spans``, and count those.
 
     Spans that overlap or touch become one, unless they differ in a column of ``apart_by``.
     """
@@ -22,7 +25,13 @@ def merged_spans(spans: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
     numbered = marked.withColumn("gaps", F.count_if("after_gap").over(in_order))
     merged = numbered.groupBy("doc_id", *apart_by, "gaps").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     span = F.struct("start", "end", *apart_by)
-    return merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    lists = merged.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return store(lists, summing=F.size("spans"))
+
+
+def for_joining(lists: Stored) -> DataFrame:
+    """Few spans are broadcast, so that no text has to be shuffled to meet them."""
+    return F.broadcast(lists.rows) if lists.total * _KEYS_PER_SPAN <= MAX_BROADCAST_KEYS else lists.rows
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, report_as: str | None = None) -> DataFrame:
@@ -31,12 +40,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame, report_as: str | None = None) -
     A cut never joins two lines, and one at the end of a text takes the white space before it along.
     ``report_as`` names a column to receive the list of spans that were cut from the original text.
     """
-    cuts = store(merged_spans(spans.select("doc_id", "start", "end")))
+    cuts = span_lists(spans.select("doc_id", "start", "end"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     no_spans = F.array().cast(cuts.rows.schema["spans"].dataType)
 
     def edited(candidates: DataFrame) -> DataFrame:
-        joined = candidates.join(cuts.rows, "doc_id", "left")
+        joined = candidates.join(for_joining(cuts), "doc_id", "left")
         edit = F.when(F.col("spans").isNotNull(), F.struct(F.col("row.text").cast("binary").alias("text"), "spans"))
         text = F.coalesce(per_value(joined, edit, _cut_texts, "binary").cast("string"), "row.text")
         row = F.col("row").withField("text", text)

@@ -28,7 +28,7 @@ from freightloom.llm.corpus import TYPICAL_WORD_BYTES, estimated_words, identifi
 from freightloom.llm.linking import linked_components
 from freightloom.llm.ragged import Ragged, changes, mix, span_hashes
 from freightloom.llm.similarity import Similarity
-from freightloom.llm.spans import cut_spans, merged_spans
+from freightloom.llm.spans import cut_spans, for_joining, span_lists
 from freightloom.llm.tables import store, with_group_totals
 from freightloom.llm.words import Words, shingles
 from freightloom.operators.joins import narrow_to_batch
@@ -105,8 +105,8 @@ def _colliding_excerpts(texts: DataFrame, rules: PassageRules) -> DataFrame:
     spans = _tagged_spans(collisions(texts, partial(_document_postings, rules=rules), expected))
     # Written paragraphs stay apart even where they touch.
     spans = spans.withColumn("paragraph", F.expr("if(is_written, start, NULL)"))
-    wanted = store(merged_spans(spans, apart_by=["paragraph"]))
-    sources = narrow_to_batch(texts, wanted.rows, ["doc_id"], wanted.count).join(wanted.rows, "doc_id")
+    wanted = span_lists(spans, apart_by=["paragraph"])
+    sources = narrow_to_batch(texts, wanted.rows, ["doc_id"], wanted.count).join(for_joining(wanted), "doc_id")
     return map_portions(sources, _copy_excerpts, "doc_id long, start long, end long, is_written boolean, text string")
 
 
