@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.operators.skew import ONE_TASK_ROWS, SALT, SHARES_PER_PARTITION, HotKeys, key_hash
+from freightloom.operators.skew import ONE_TASK_ROWS, SALT, SHARES_PER_PARTITION, HotKeys, Key, key_columns, key_hash
 from freightloom.session import shuffle_partitions
 
 # Keys are broadcast as eight-byte hashes, so this bounds the broadcast in bytes however long they are.
@@ -55,16 +55,17 @@ def narrow_to_slots(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: HotKeys, spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: Key, hot: HotKeys, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join in which the ``hot`` keys of ``rows`` are shared among many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
     aggregated ``lookup`` does not. ``spread_by`` is a column of ``rows`` that varies within a key.
     """
+    columns = key_columns(key)
     if not hot.hashes:
-        return rows.join(lookup, key, how)
-    return hot.spread(rows, key, spread_by).join(hot.replicate(lookup, key), [key, SALT], how).drop(SALT)
+        return rows.join(lookup, columns, how)
+    return hot.spread(rows, key, spread_by).join(hot.replicate(lookup, key), [*columns, SALT], how).drop(SALT)
 
 
 def spread_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

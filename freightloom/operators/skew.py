@@ -21,10 +21,17 @@ ONE_TASK_ROWS = 50_000
 
 SALT = "_salt"
 
+Key = str | Sequence[str]
 
-def key_hash(keys: Sequence[str]) -> Column:
+
+def key_columns(key: Key) -> list[str]:
+    """A key is one column or several."""
+    return [key] if isinstance(key, str) else list(key)
+
+
+def key_hash(key: Key) -> Column:
     """Eight bytes that stand for a key of any type and length."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    return F.xxhash64(*key_columns(key)) if key else F.lit(0).cast("long")
 
 
 def fits_one_task(row_count: int | None) -> bool:
@@ -46,18 +53,18 @@ class HotKeys:
     salts: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, row_count: int | None = None) -> "HotKeys":
+    def find(cls, rows: DataFrame, key: Key, row_count: int | None = None) -> "HotKeys":
         """Probe ``rows`` unless they fit one task. Pass ``row_count``, or an upper bound close to it, if known."""
         return cls() if fits_one_task(row_count) else cls.probed(rows, key, row_count)
 
     @classmethod
-    def probed(cls, rows: DataFrame, key: str, row_count: int | None = None) -> "HotKeys":
-        counts = probe(rows.select(key_hash([key]).alias("hash")), row_count).groupBy("hash").count()
+    def probed(cls, rows: DataFrame, key: Key, row_count: int | None = None) -> "HotKeys":
+        counts = probe(rows.select(key_hash(key).alias("hash")), row_count).groupBy("hash").count()
         hot = counts.where(F.col("count") >= PROBE_ROWS_PER_SHARE).collect()
         shares = max((row["count"] // PROBE_ROWS_PER_SHARE for row in hot), default=0)
         return cls(tuple(sorted(row["hash"] for row in hot)), shares + 1)
 
-    def spread(self, rows: DataFrame, key: str, by: str) -> DataFrame:
+    def spread(self, rows: DataFrame, key: Key, by: str) -> DataFrame:
         """Salt the rows of hot keys.
 
         The salt comes from column ``by`` and from the input partition, which parts even identical rows. It
@@ -66,10 +73,10 @@ class HotKeys:
         salt = F.pmod(F.hash(by, F.spark_partition_id()), F.lit(self.salts))
         return rows.withColumn(SALT, F.when(self.holds(key), salt).otherwise(0))
 
-    def replicate(self, rows: DataFrame, key: str) -> DataFrame:
+    def replicate(self, rows: DataFrame, key: Key) -> DataFrame:
         """Repeat the rows of hot keys once per salt, to meet the other side wherever it was spread."""
         last_salt = F.when(self.holds(key), self.salts - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-    def holds(self, key: str) -> Column:
-        return key_hash([key]).isin(*self.hashes) if self.hashes else F.lit(False)
+    def holds(self, key: Key) -> Column:
+        return key_hash(key).isin(*self.hashes) if self.hashes else F.lit(False)

@@ -130,3 +130,11 @@ def test_adaptive_execution_can_split_the_historical_join_on_a_hot_shipment_id(s
         monthly = orders_per_month(shipments, metadata, by=["customer_id"])
         assert len(monthly.collect()) == 60_000
         assert "skew=true" in physical_plan(monthly)
+
+
+def test_a_hot_key_of_several_columns_is_salted_as_a_whole(skewed, fixed_partitions):
+    rows, key = skewed.withColumn("kind", F.expr("if(key = 'hot', 0, amount % 3)")), ["key", "kind"]
+    lookup = rows.groupBy(key).count()
+    joined = joins.salted_join(rows, lookup, key, HotKeys.probed(rows, key), spread_by="time")
+    assert largest_task_share(joined) < 0.3
+    assert_same_rows(joined, rows.join(lookup, key))
