@@ -6,7 +6,9 @@ distinct piece of a portion, and keeps nothing from one portion to the next.
 """
 
 from base64 import b64decode
+from collections.abc import Callable
 from itertools import chain
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from freightloom.llm.batches import list_offsets, numbers, per_value, with_text_columns
 from freightloom.llm.pair_merging import PairRanks, merge_one, merge_side_by_side
@@ -26,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces merge side by side with others of their class of lengths, few enough that their trees stay in the CPU's cache.
 _SHORT_LENGTHS = (6, 14, 30, 62)
 _PIECES_SIDE_BY_SIDE = 2048
+_UNASSIGNED = "Cn"
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode_again: bool = False) -> DataFrame:
@@ -59,6 +64,22 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     return rows.withColumn("decoded", per_value(rows, F.col("token_ids"), decode_ids, "binary"))
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function from a text to the pattern's matches in it.
+
+    ``regex`` is the faster engine, but its Unicode tables are newer than those of the tokenizer libraries, to which
+    the latest letters and digits are mere signs. The rare text with so recent a character is split by their tables.
+    """
+    find_all = regex.compile(pattern).findall
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or _UNASSIGNED not in map(category, set(text)):
+            return find_all(text, concurrent=False)
+        return [piece for piece, _ in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text)]
+
+    return split
+
+
 class _Codec:
     def __init__(self, rank_lines: str):
         fields = rank_lines.split()
@@ -69,8 +90,7 @@ class _Codec:
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
 
     def encode(self, texts: pa.Array, pattern: str) -> pa.ListArray:
-        split = regex.compile(pattern).findall
-        per_text = [split(text, concurrent=False) for text in texts.to_pylist()]
+        per_text = list(map(_splitter(pattern), texts.to_pylist()))
         pieces = pa.array(list(chain.from_iterable(per_text)), pa.large_binary()).dictionary_encode()
         in_order = self._encode_pieces(pieces.dictionary).take(numbers(pieces.indices))
         return Ragged(in_order.values, in_order.offsets[np.cumsum([0, *map(len, per_text)])]).to_lists()

@@ -12,7 +12,7 @@ from freightloom.llm.pair_merging import PairRanks, merge_one, merge_side_by_sid
 from freightloom.llm.ragged import Ragged
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm import plain
-from tests.llm.building import ODD_ROWS, documents, texts_in
+from tests.llm.building import ODD_ROWS, by_id, documents, texts_in
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,14 @@ def test_awkward_texts_match_the_library_and_decode_to_themselves(spark, ranks_p
     assert_same_rows(rows.select("token_ids", "decoded"), expected)
 
 
+def test_letters_and_digits_of_every_age_are_split_as_the_library_splits_them(spark, ranks_path, library):
+    """After a letter or a digit a contraction is one token, while any other sign takes the apostrophe to itself."""
+    code_points = [*range(0x3400), *range(0xA000, 0xAC00), *range(0x10000, 0x20000, 3), *range(0x20000, 0x40000, 97)]
+    texts = [f"{chr(code_point)}'s  1{chr(code_point)}23 \n" for code_point in code_points]
+    found = by_id(bpe.encode(documents(spark, enumerate(texts)), ranks_path), "token_ids")
+    assert [text for n, text in enumerate(texts) if found[n] != library.encode_ordinary(text)] == []
+
+
 def test_odd_rows_make_the_round_trip_and_an_empty_table_stays_empty(odd_docs, no_docs, ranks_path):
     encoded = bpe.encode(odd_docs, ranks_path, decode_again=True)
     checks = encoded.selectExpr("doc_id", "string(decoded) = coalesce(text, '')", "size(token_ids) = 0", "row")
