@@ -8,6 +8,7 @@ document, and is stored in the shared folder before the next one starts.
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import chain, islice
+from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from freightloom.llm.batches import numbers
 from freightloom.llm.tables import Stored, store
-from freightloom.operators.joins import narrow_to_batch
+from freightloom.operators.joins import narrow_to_batch, salted_join
+from freightloom.operators.skew import HotKeys
 from freightloom.operators.sliced_window import OrderedWindow, per_key_in_order, position, previous
+from freightloom.session import shuffle_partitions
 
+SLICE_ROWS = 200_000
 _ROWS_PER_BATCH = 50_000
 _END = -(1 << 63)
 
@@ -41,7 +45,7 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
         F.col("symbol").alias("head"),
     )
 
-    width, finished = 1, []
+    halves, width, finished = ["head", "tail"], 1, []
     while True:
         tail = F.when(F.col("length") > width, F.lead("head", width).over(in_document)).otherwise(F.lit(_END))
         is_active = F.col("sequence_length") >= width
@@ -51,12 +55,12 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, finished)
         active = paired.rows.where(is_active)
         # The ids rise along the sorted rows, and ranks need not be consecutive.
-        in_order = active.select("head", "tail").distinct().orderBy("head", "tail")
+        in_order = active.select(halves).distinct().orderBy(halves)
         names = store(in_order.withColumn("rank", F.monotonically_increasing_id())).rows
         ranks = F.when(F.col("length") >= width, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks"))
-        # Both sides are stored tables, so adaptive execution splits a pair that very many suffixes start with.
-        state = active.join(names, ["head", "tail"]).withColumns({"ranks": ranks, "head": F.col("rank")})
-        state, width = state.drop("tail", "rank"), 2 * width
+        hot = HotKeys.find(active, halves, paired.total)
+        named = salted_join(active, names, halves, hot, spread_by="doc_id")
+        state, width = named.withColumns({"ranks": ranks, "head": F.col("rank")}).drop("tail", "rank"), 2 * width
 
 
 def suffix_array(suffixes: DataFrame) -> DataFrame:
@@ -113,20 +117,28 @@ def earlier_matches(symbols: DataFrame) -> DataFrame:
     The suffixes that share a prefix form an interval of the suffix array. Walking the intervals from the innermost
     out, each passes on its earliest suffix, and all the others are later copies of the prefix. Tasks do that
     for consecutive slices of the array. They leave only the intervals that cross their two edges, one suffix
-    for each level of nesting, and those are closed in a second step.
+    for each level of nesting. Those are walked again in ever fewer slices, so the last task gets at most
+    ``SLICE_ROWS`` suffixes or a few times as many as the longest sequence has, whatever the size of the corpus.
     """
     suffixes = store(rank_suffixes(symbols)).rows
-    schema = "doc_id long, place int, slot long, shared int, is_open boolean"
-    slices = suffix_array(suffixes).repartitionByRange("slot").sortWithinPartitions("slot")
-    inner = store(slices.mapInArrow(partial(_close_slice, is_whole=False), schema)).rows
-    edges = inner.where("is_open").repartition(1).sortWithinPartitions("slot")
-    outer = edges.mapInArrow(partial(_close_slice, is_whole=True), schema)
-    firsts = inner.where("NOT is_open").union(outer)
+    slices = suffix_array(suffixes).repartitionByRange("slot")
+    n_slices, closed = shuffle_partitions(symbols.sparkSession), []
+    while n_slices > 1:
+        walked = store(_walk(slices, is_whole=False), summing=F.col("is_open").cast("int"))
+        closed.append(walked.rows.where("NOT is_open"))
+        edges, n_slices = walked.rows.where("is_open"), min(n_slices // 2, ceil(walked.total / SLICE_ROWS))
+        slices = edges.repartitionByRange(n_slices, "slot") if n_slices > 1 else edges
+    firsts = reduce(DataFrame.union, closed, _walk(slices.repartition(1), is_whole=True))
     # A suffix that is not in the array equals an earlier one from start to end.
     matches = suffixes.join(firsts, ["doc_id", "place"], "left")
     return matches.select("doc_id", "place", F.coalesce("shared", "length").alias("matched"))
 
 
+def _walk(slices: DataFrame, is_whole: bool) -> DataFrame:
+    schema = "doc_id long, place int, slot long, shared int, is_open boolean"
+    return slices.sortWithinPartitions("slot").mapInArrow(partial(_close_slice, is_whole=is_whole), schema)
+
+
 class _Suffix(NamedTuple):
     doc_id: int
     place: int

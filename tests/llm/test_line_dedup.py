@@ -29,7 +29,9 @@ def test_the_suffix_array_is_sorted_and_has_the_common_prefixes(spark):
     assert [row.shared for row in rows] == [len(commonprefix(pair)) for pair in zip([(), *in_order], in_order)]
 
 
-def test_matches_are_exact_across_the_slices_of_the_array(spark, always_probe):
+def test_matches_are_exact_across_the_slices_of_the_array(spark, always_probe, monkeypatch):
+    """Most pairs of symbols are hot, and the open intervals go through eight, four, two and one slice."""
+    monkeypatch.setattr("freightloom.llm.suffix_array.SLICE_ROWS", 1)
     chance = random.Random(0)
     sequences = {n: chance.choices([0, 1, 2], [6, 3, 1], k=chance.randint(1, 30)) for n in range(200)}
     sequences |= {200: [0] * 31, 201: [0, 1] * 15, -1: sequences[7], 202: sequences[9][:16]}
