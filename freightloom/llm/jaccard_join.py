@@ -26,7 +26,8 @@ from freightloom.llm.corpus import TYPICAL_WORD_BYTES, estimated_words, identifi
 from freightloom.llm.linking import link_counts, linked_components
 from freightloom.llm.ragged import Ragged, mix
 from freightloom.llm.similarity import Similarity
-from freightloom.llm.tables import keys_of, store, with_group_totals
+from freightloom.llm.tables import hot_keys, keys_of, store, with_group_totals
+from freightloom.operators.joins import salted_join
 
 # Segments beyond the necessary number give each set a choice of where to spend.
 _SPARE_SEGMENT_PERCENT, _SPARE_SEGMENTS = 15, 4
@@ -80,12 +81,12 @@ def _linked_documents(texts: DataFrame, similarity: Similarity, count_links: boo
     per_item = matches.repartition("owner").groupBy("owner").agg(lists)
     members = map_portions(per_item, partial(_choose_probes, bands=bands), "bucket long, item long, probes boolean")
 
-    # These are plain joins of stored tables, so adaptive execution splits an item with very many copies.
-    linked = membership.rows.join(linked_components(members, items, similarity), "item", "left")
+    to_every_copy = partial(salted_join, key="item", hot=hot_keys(membership, "item"), spread_by="doc_id", how="left")
+    linked = to_every_copy(membership.rows, linked_components(members, items, similarity))
     columns = ["doc_id", "coalesce(component, item) AS component_id"]
     if count_links:
         counts = store(link_counts(members, firsts.select("item", "text", "copies"), similarity))
-        linked = linked.join(counts.rows, "item", "left")
+        linked = to_every_copy(linked, counts.rows)
         columns.append("coalesce(n_links, 0) + copies - 1 AS n_links")
     return linked.selectExpr(*columns)
 

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from freightloom.llm.batches import list_offsets, map_portions, numbers
 from freightloom.llm.components import label_components, smallest_reachable
 from freightloom.llm.similarity import Similarity
-from freightloom.llm.tables import Stored, store, with_group_totals
-from freightloom.operators.joins import narrow_to_batch
+from freightloom.llm.tables import Stored, hot_keys, store, with_group_totals
+from freightloom.operators.joins import narrow_to_batch, salted_join, spread_pairs
 
 BLOCK_ITEMS = 512
 BLOCK_BYTES = 1 << 20
@@ -100,11 +100,13 @@ def _unsettled_buckets(members: Stored, seed: int) -> DataFrame:
 def _meetings(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace the ids ``guest`` and ``host`` with their groups of texts. Only the guests' are shuffled per pair.
 
-    A pivot with very many guests is a large partition of a plain join, which adaptive execution splits.
+    A pivot or a block with very many partners is salted, so that its meetings are shared among many tasks.
     """
-    for side in ("guest", "host"):
-        pairs = pairs.join(groups.toDF(side, f"{side}s"), side)
-    return pairs.select("guests", "hosts")
+    stored = store(pairs)
+    meetings = stored.rows
+    for side, other in (("guest", "host"), ("host", "guest")):
+        meetings = salted_join(meetings, groups.toDF(side, f"{side}s"), side, hot_keys(stored, side), spread_by=other)
+    return meetings.select("guests", "hosts")
 
 
 def _pivot_meetings(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def _block_meetings(members: DataFrame, texts: DataFrame) -> DataFrame:
     present = members.join(placed.select("item", "block"), "item").groupBy("bucket", "block")
     present = store(present.agg(F.max("probes").alias("probes"), has_stray)).rows
     strays = present.where("has_stray").selectExpr("bucket", "block AS stray_block", "probes AS stray_probes")
-    pairs = strays.join(present, "bucket").where("probes OR stray_probes")
+    pairs = spread_pairs(present, strays, ["bucket"], spread_by="block").where("probes OR stray_probes")
     pairs = pairs.selectExpr("least(block, stray_block).id AS guest", "greatest(block, stray_block).id AS host")
     return _meetings(pairs.distinct(), placed.groupBy("block.id").agg(F.collect_list(F.struct(*texts.columns))))
 

@@ -40,6 +40,11 @@ def keys_of(table: Stored, key: str) -> DataFrame:
     return F.broadcast(keys) if table.count <= MAX_BROADCAST_KEYS else keys
 
 
+def hot_keys(table: Stored, key: str) -> HotKeys:
+    """The values of ``key`` that would crowd a task. Even few rows are probed, since each may stand for a text."""
+    return HotKeys.probed(table.rows, key, table.count) if table.count >= PROBE_ROWS_PER_SHARE else HotKeys()
+
+
 def with_group_totals(table: Stored, key: str, **aggregates: Column) -> DataFrame:
     """Give each row fixed-size aggregates over all rows with its non-null ``key``, even if one key has most rows.
 
@@ -48,7 +53,7 @@ def with_group_totals(table: Stored, key: str, **aggregates: Column) -> DataFram
     """
     rows = table.rows
     windowed = {name: aggregate.over(Window.partitionBy(key)) for name, aggregate in aggregates.items()}
-    hot = HotKeys.probed(rows, key, table.count) if table.count >= PROBE_ROWS_PER_SHARE else HotKeys()
+    hot = hot_keys(table, key)
     if not hot.hashes:
         return rows.withColumns(windowed)
     is_hot = hot.holds(key)

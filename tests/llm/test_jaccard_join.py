@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from freightloom.llm import linking, queries, sql
-from freightloom.llm.jaccard_join import SizeBands, allocate, similarity_classes
+from freightloom.llm.jaccard_join import SizeBands, _linked_documents, allocate, similarity_classes
 from freightloom.llm.ragged import Ragged
 from freightloom.llm.similarity import Similarity
 from freightloom.llm.tables import store
@@ -86,14 +86,23 @@ def test_the_guests_of_one_pivot_are_shared_among_tasks(spark):
     texts = store(spark.range(30_000).selectExpr("id AS item", "sha2(string(id), 256) AS text")).rows
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k"),
-        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
-        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
     ):
         sizes = linking._pivot_meetings(members, texts).rdd.glom().map(len).collect()
     assert sum(sizes) == 29_999 and max(sizes) < 0.3 * 29_999
 
 
+def test_the_copies_of_one_text_are_shared_among_tasks(spark):
+    texts = documents(spark, {0: edited(ORDINARY, 0, 1), **dict.fromkeys(range(1, 3000), ORDINARY)})
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        per_task = _linked_documents(texts, Similarity()).rdd.glom().collect()
+    assert sorted(row for rows in per_task for row in rows) == [(doc_id, 0) for doc_id in range(3000)]
+    assert max(map(len, per_task)) < 0.3 * 3000
+
+
 @pytest.mark.parametrize("percent", [30, 80, 90, 99, 100])
 def test_partners_lie_in_adjacent_bands_with_more_segments_than_differences(percent):
     bands, sizes = SizeBands(Similarity(1, percent)), np.arange(1, 20_000)
