@@ -81,7 +81,8 @@ def spread_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_
     pairs = sides.groupBy("_key").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS pairs"))
     # No more keys than there are shares can each fill one.
     heaviest = pairs.where(F.col("pairs") > ONE_TASK_ROWS).orderBy(F.desc("pairs"), "_key").limit(shares)
-    hot = HotKeys(tuple(key for (key,) in heaviest.select(key_hash(["_key"])).collect()), shares)
+    hashes = tuple(key for (key,) in heaviest.select(key_hash("_key")).collect())
+    hot = HotKeys(hashes, (shares,) * len(hashes))
     if not hot.hashes:
         return left.drop("_key").join(right.drop("_key"), list(keys))
     salted = hot.spread(left, "_key", spread_by), hot.replicate(right, "_key")

@@ -47,10 +47,13 @@ def probe(rows: DataFrame, row_count: int | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a join key, at most one per share, and the number of salts to spread each over."""
+    """The hot values of a join key, at most one per share, and the number of salts to spread each over.
+
+    A probed key gets about a salt for each share that it fills, so all together have at most two per share.
+    """
 
     hashes: tuple[int, ...] = ()
-    salts: int = 1
+    salts: tuple[int, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, key: Key, row_count: int | None = None) -> "HotKeys":
@@ -60,9 +63,8 @@ class HotKeys:
     @classmethod
     def probed(cls, rows: DataFrame, key: Key, row_count: int | None = None) -> "HotKeys":
         counts = probe(rows.select(key_hash(key).alias("hash")), row_count).groupBy("hash").count()
-        hot = counts.where(F.col("count") >= PROBE_ROWS_PER_SHARE).collect()
-        shares = max((row["count"] // PROBE_ROWS_PER_SHARE for row in hot), default=0)
-        return cls(tuple(sorted(row["hash"] for row in hot)), shares + 1)
+        hot = dict(sorted(counts.where(F.col("count") >= PROBE_ROWS_PER_SHARE).collect()))
+        return cls(tuple(hot), tuple(count // PROBE_ROWS_PER_SHARE + 1 for count in hot.values()))
 
     def spread(self, rows: DataFrame, key: Key, by: str) -> DataFrame:
         """Salt the rows of hot keys.
@@ -70,13 +72,17 @@ class HotKeys:
         The salt comes from column ``by`` and from the input partition, which parts even identical rows. It
         is not random, so a task that is retried sends each row to the same place as before.
         """
-        salt = F.pmod(F.hash(by, F.spark_partition_id()), F.lit(self.salts))
-        return rows.withColumn(SALT, F.when(self.holds(key), salt).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(by, F.spark_partition_id()), self._salts_of(key)))
 
     def replicate(self, rows: DataFrame, key: Key) -> DataFrame:
         """Repeat the rows of hot keys once per salt, to meet the other side wherever it was spread."""
-        last_salt = F.when(self.holds(key), self.salts - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of(key) - 1)))
 
     def holds(self, key: Key) -> Column:
         return key_hash(key).isin(*self.hashes) if self.hashes else F.lit(False)
+
+    def _salts_of(self, key: Key) -> Column:
+        if not self.hashes:
+            return F.lit(1)
+        entries = ", ".join(f"{hashed}L, {salts}" for hashed, salts in zip(self.hashes, self.salts))
+        return F.when(self.holds(key), F.expr(f"map({entries})")[key_hash(key)]).otherwise(1)

@@ -138,3 +138,11 @@ def test_a_hot_key_of_several_columns_is_salted_as_a_whole(skewed, fixed_partiti
     joined = joins.salted_join(rows, lookup, key, HotKeys.probed(rows, key), spread_by="time")
     assert largest_task_share(joined) < 0.3
     assert_same_rows(joined, rows.join(lookup, key))
+
+
+def test_a_mildly_hot_key_is_not_repeated_as_often_as_the_hottest(spark):
+    rows = spark.range(ROWS).selectExpr("if(id % 2 = 0, 0, id % 12) AS key")
+    lookup = spark.range(13).toDF("key")
+    copies = dict(HotKeys.probed(rows, "key").replicate(lookup, "key").groupBy("key").count().collect())
+    assert copies.pop(0) > 12
+    assert all(1 < count <= 4 if key % 2 else count == 1 for key, count in copies.items())
