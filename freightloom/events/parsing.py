@@ -5,13 +5,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from freightloom.functions.payloads import STRICT_JSON, is_single_object, json_kind, payload_text
+from freightloom.functions.payloads import STRICT_JSON, json_kind, payload_text
 from freightloom.functions.times import iso_timestamp
 from freightloom.schema import EVENT, TEXT, TIME, record
 
-_COMPLAINT = "_complaint"
+_SEAL = "_seal"
 
 # In valid JSON: from the end of the last match over signs, words and whole strings, and then the next number.
 _UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
@@ -41,29 +41,42 @@ def with_event_fields(messages: DataFrame, fields: Collection[str] | None = None
     # The event travels in a one-element array. The optimizer neither looks into a lambda nor pushes a
     # filter through a generator, so the payload is parsed once however often its fields are used.
     text = F.col("_text")
-    attempts = F.array(_read(text, on_wire))
-    events = F.transform(attempts, lambda attempt: _checked(attempt, text, on_wire))
+    objects = F.transform(F.array(_read(text, on_wire)), lambda reading: _only_object(reading, text))
+    events = F.transform(objects, lambda attempt: _with_true_text(attempt, text, on_wire))
     marked = F.transform(events, lambda event: event.withField("is_object", F.lit(True)))
     return (
         messages.withColumn("_text", payload_text(F.col("payload")))
         .select("*", F.inline(marked))
         .withColumns({"is_object": F.expr("is_object IS TRUE"), **{name: iso_timestamp(name) for name in times}})
-        .drop("_text", _COMPLAINT)
+        .drop("_text", _SEAL)
     )
 
 
 def _read(text: Column, on_wire: StructType) -> Column:
-    schema = StructType([*on_wire, *record(**{_COMPLAINT: TEXT})])
-    return F.from_json(text, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _COMPLAINT})
+    """Parse ``text`` as the second of three ``values``, with the reader's ``complaint`` if it has one.
+
+    Spark's reader stops after the first value and so accepts trailing junk. Here the text lies between two seals with
+    its hash, which come out first and third only if it was exactly one value. That takes no second pass.
+    """
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _seal(text), F.lit('"}'))
+    sealed = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    schema = record(values=ArrayType(StructType([*on_wire, *record(**{_SEAL: TEXT})])), complaint=TEXT)
+    return F.from_json(sealed, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "complaint"})
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _checked(attempt: Column, text: Column, on_wire: StructType) -> Column:
+def _only_object(reading: Column, text: Column) -> Column:
     """The event, or null unless ``text`` is one well-formed object.
 
     The reader complains alike about bad syntax and a mistyped field. Asking it for no field at all tells which.
     """
-    is_well_formed = attempt[_COMPLAINT].isNull() | _read(text, record())[_COMPLAINT].isNull()
-    return F.when(is_single_object(text) & is_well_formed, _with_true_text(attempt, text, on_wire))
+    before, event, after = (F.get(reading["values"], place) for place in range(3))
+    is_alone = (before[_SEAL] == _seal(text)) & (after[_SEAL] == before[_SEAL])
+    is_well_formed = reading["complaint"].isNull() | _read(text, record())["complaint"].isNull()
+    return F.when(is_alone & is_well_formed, event)
 
 
 def _with_true_text(attempt: Column, text: Column, on_wire: StructType) -> Column:

@@ -21,16 +21,6 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"(?U)^\s*\z")
 
 
-def is_single_object(text: Column) -> Column:
-    """Whether ``text`` is one object with nothing after it.
-
-    Spark's JSON readers stop after the first value and so accept trailing junk. As the first of two
-    array elements, text with junk gives a syntax error or another number of elements.
-    """
-    values = F.json_array_length(F.concat(F.lit("["), text, F.lit(", 0]")))
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (values == 2)
-
-
 def json_kind(value: Column) -> Column:
     """The JSON name for the kind of a variant value."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)

@@ -28,6 +28,11 @@ BROKEN = [
     '{"shipment_id": "S1", "customer_id": "C1"}{"shipment_id": "S2"}',
     '{"shipment_id": "S1", "customer_id": "C1"}, {}',
     '{"shipment_id": "S1", "customer_id": "C1"}]',
+    '{"shipment_id": "S1", "customer_id": "C1"}, 0]',
+    '{"shipment_id": "S1", "customer_id": "C1"}, {"_seal": "1"}]}',
+    '{"shipment_id": "S1", "customer_id": "C1"}], "more": [{}',
+    '{}], "values": [{"shipment_id": "S1", "customer_id": "C1"}',
+    '{"shipment_id": "S1", "customer_id": "C1", "extra": [{}',
     '{"shipment_id": "S1", "customer_id": "C1", "shipment_cost": NaN}',
     "{'shipment_id': 'S1', 'customer_id': 'C1'}",
     '[{"shipment_id": "S1", "customer_id": "C1"}]',
@@ -81,6 +86,12 @@ def test_names_match_exactly_but_spacing_and_escaping_do_not_matter(spark):
     assert (event.shipment_id, event.order_id) == ("é ", None)
 
 
+def test_unknown_fields_may_have_the_names_that_the_parser_uses(spark):
+    own_names = {"_seal": [1], "values": 2, "complaint": "x", "is_object": False, "shipment_id": "S1"}
+    events = parsed(spark, [own_names, {**own_names, "shipment_cost": "bad"}])
+    assert [event.shipment_id for event in events] == ["S1", "S1"]
+
+
 def test_a_wrong_kind_is_noticed_behind_an_escaped_name(spark):
     (event,) = parsed(spark, [ESCAPED_NAME])
     assert (event.shipment_id, event.customer_id, event.origin_address.country) == (None, "true", None)
