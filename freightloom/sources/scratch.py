@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from freightloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -24,8 +29,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).new_temporary_child(f"{purpose}-{uuid4().hex}")
+    """A new, empty folder that lasts until the application ends, or as long as the ``short_lived`` rows it serves."""
+    return _scratch_root(spark).new_temporary_child(f"{purpose}-{uuid4().hex}")
+
+
+@contextmanager
+def short_lived(spark: SparkSession, build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """The rows that ``build`` returns, to be read inside the block only.
+
+    When the block ends, the scratch folders that ``build`` made are removed. Those made by the block itself stay, so
+    it can keep a small result of many large steps.
+    """
+    root, name, context = _scratch_root(spark), f"steps-{uuid4().hex}", copy_context()
+    context.run(_workspace.set, root.new_temporary_child(name))
+    try:
+        yield context.run(build)
+    finally:
+        root.remove_if_own(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,3 +64,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, as the state of an iterative job."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
+    return Folder(spark, _workspace.get() or shared_folder(spark))
