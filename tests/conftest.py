@@ -15,9 +15,12 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone has daylight-saving time on purpose: no result may depend on it."""
+    """The session's zone has daylight-saving time on purpose: no result may depend on it.
+
+    A task that fails is tried once more, as it would be on a cluster.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
