@@ -22,6 +22,7 @@ CROWD = 32
 POSTINGS_IN_MEMORY = 500_000
 _SHARDS_PER_PARTITION = 4
 _KEY, _OWNER, _TAG = range(3)
+_POSTING_BYTES = 3 * 8
 
 
 def postings(keys: np.ndarray, owners: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -53,12 +54,12 @@ def collisions(
             surplus = _surplus(table)
             shard[surplus] = shards + (table[_KEY, surplus] ^ table[_OWNER, surplus]) % shards
             order = np.argsort(shard.astype(np.min_scalar_type(2 * shards)), kind="stable")
-            starts = np.flatnonzero(changes(shard[order]))
-            packed = [_pack(part) for part in np.split(table.take(order, axis=1), starts[1:], axis=1)]
-            yield pa.record_batch({"shard": shard[order[starts]], "packed": pa.array(packed, pa.binary())})
+            parts = Ragged.split_at(order, changes(shard[order]))
+            packed = _pack(table.take(order, axis=1), parts.sizes)
+            yield pa.record_batch({"shard": shard[order[parts.starts]], "packed": packed})
 
     def match_postings(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = _gathered(_unpack(packed) for batch in batches for packed in batch["packed"].to_pylist())
+        tables = _gathered(_unpack(batch["packed"]) for batch in batches)
         return map(_crowded, tables) if key[0].as_py() >= shards else _match_shard(tables)
 
     dealt = rows.mapInArrow(deal_postings, "shard long, packed binary")
@@ -79,14 +80,33 @@ def _gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(waiting)
 
 
-def _pack(table: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that the shuffle's codec removes the unused ones."""
-    return np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes()
+def _byte_places(sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each field and byte of it, where that lies for every posting once parts of these ``sizes`` are packed.
 
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(3, 8, -1)
-    return planes.transpose(0, 2, 1).ravel().view("<i8").reshape(3, -1)
+    A part has all first bytes, then all second bytes and so on, so that the shuffle's codec removes the unused ones.
+    All parts are laid out together, because the larger the corpus, the more and the smaller they are.
+    """
+    firsts = Ragged.ranges(_POSTING_BYTES * (np.cumsum(sizes) - sizes), sizes)
+    places, steps = firsts.values, firsts.spread(sizes)
+    for field, byte in np.ndindex(3, 8):
+        yield field, byte, places
+        places += steps
+
+
+def _pack(table: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    octets = np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(3, -1, 8)
+    packed = np.empty(octets.size, np.uint8)
+    for field, byte, places in _byte_places(sizes):
+        packed[places] = octets[field, :, byte]
+    return Ragged.of_sizes(packed, _POSTING_BYTES * sizes).to_binary()
+
+
+def _unpack(packed: pa.BinaryArray) -> np.ndarray:
+    parts = Ragged.of_texts(packed)
+    octets = np.empty((3, len(parts.values) // _POSTING_BYTES, 8), np.uint8)
+    for field, byte, places in _byte_places(parts.sizes // _POSTING_BYTES):
+        octets[field, :, byte] = parts.values.take(places)
+    return octets.view("<i8")[:, :, 0]
 
 
 def _lists(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -104,6 +104,15 @@ def test_every_posting_of_a_shared_key_comes_back_however_crowded_the_key(spark)
             )
 
 
+@examples
+@given(st.lists(st.integers(1, 9), min_size=2, max_size=9))
+def test_any_packed_parts_unpack_to_their_postings(sizes):
+    table = np.random.default_rng(sizes).integers(-(2**63), 2**63, (3, sum(sizes)))
+    packed = collisions._pack(table, np.array(sizes))
+    assert np.array_equal(collisions._unpack(packed), table)
+    assert np.array_equal(collisions._unpack(packed.slice(1, 1)), table[:, sizes[0] : sizes[0] + sizes[1]])
+
+
 def test_a_shard_sheds_the_surplus_of_a_key_that_keeps_arriving():
     owners = np.arange(1000)[::-1].reshape(50, 20)
     arriving = (collisions.postings(np.full(20, 7), part, part) for part in owners)
