@@ -43,9 +43,12 @@ def rules(docs: DataFrame, output: str) -> None:
     apply_rules(docs).write.parquet(output)
 
 
-def exact_dedup(docs: DataFrame, output: str, index: str | None) -> None:
-    """Keep one document per text. With an index, also drop the texts of earlier runs."""
-    DigestIndex(docs.sparkSession, index).keep_new(docs).write.parquet(output)
+def exact_dedup(docs: DataFrame, output: str, index: str | None, compact_into: str | None) -> None:
+    """Keep one document per text. With an index, also drop the texts of earlier runs, and perhaps compact it then."""
+    digests = DigestIndex(docs.sparkSession, index)
+    digests.keep_new(docs).write.parquet(output)
+    if compact_into:
+        digests.compacted(compact_into)
 
 
 def near_dedup(docs: DataFrame, output: str, shingle_words: int, percent: int) -> None:
@@ -99,7 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(train_quality, "labels")
     add(filter_quality, "model")
     add(rules)
-    add(exact_dedup).add_argument("--index", metavar="PATH")
+    exact_command = add(exact_dedup)
+    exact_command.add_argument("--index", metavar="PATH")
+    exact_command.add_argument("--compact-into", metavar="PATH", help="a new folder, to be the next run's index")
     add(near_dedup, shingle_words=Similarity.shingle_words, percent=Similarity.percent)
     add(line_dedup, min_lines=1, min_bytes=MIN_RUN_BYTES)
     add(passage_dedup, min_words=PassageRules.min_words)

@@ -2,11 +2,12 @@
 
 The index is a Parquet table, bucketed and sorted by digest. A new batch is reduced to one row per digest and
 shuffled into the same buckets, a sort-merge anti-join finds the digests not seen before, and those are appended.
-However large the index grows, it is never shuffled, and no text is shuffled to decide anything.
+However large the index grows, it is never shuffled, and no text is shuffled to decide anything. While each bucket is
+a single file it is not sorted either. Every batch adds a file per bucket, so compact the index now and then.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,13 @@ from freightloom.llm.corpus import identified, texts_of, without_documents
 from freightloom.llm.tables import store
 from freightloom.operators.joins import salted_join
 from freightloom.operators.skew import HotKeys
-from freightloom.session import shuffle_partitions
+from freightloom.session import setting, shuffle_partitions
 from freightloom.sources.files import Folder
 from freightloom.sources.scratch import scratch_folder
 
 _LAYOUT_PREFIX = "buckets-"
+_MAY_IGNORE_BUCKETS = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+_TRUST_SORTED_FILES = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def text_digest(text: Column) -> Column:
@@ -60,21 +63,23 @@ class DigestIndex:
         docs = identified(docs)
         return without_documents(docs, store(self._admit(docs).where("NOT kept").select("doc_id")))
 
-    @contextmanager
-    def as_table(self) -> Iterator[str]:
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in the new folder ``path`` with one sorted file per bucket, and perhaps with more ``buckets``.
+
+        The copy counts as an index only once it is complete. This index stays as it is.
+        """
+        folder, buckets = Folder(self._spark, path), buckets or self.buckets
+        if folder.exists():
+            raise FileExistsError(path)
+        draft = Folder(self._spark, folder.child("_draft"))
+        with self.as_table() as source, _bucketed_table(self._spark, draft, buckets) as target:
+            self._spark.table(source).repartition(buckets, "digest").write.insertInto(target)
+        folder.move("_draft", f"{_LAYOUT_PREFIX}{buckets}")
+        return DigestIndex(self._spark, path)
+
+    def as_table(self) -> AbstractContextManager[str]:
         """The name of a catalog table over the index's files. Spark knows of buckets only through the catalog."""
-        name = f"digest_index_{uuid4().hex}"
-        self._files.create()
-        location = self._files.qualified_path().replace("\\", "\\\\").replace("'", "\\'")
-        self._spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet"
-            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        )
-        try:
-            yield name
-        finally:
-            # The table is external, so this leaves its files alone.
-            self._spark.sql(f"DROP TABLE {name}")
+        return _bucketed_table(self._spark, self._files, self.buckets)
 
     def merge_join(self, offers: DataFrame, table: str, how: str) -> DataFrame:
         """Join rows that have a ``digest`` with the index, bucket by bucket."""
@@ -92,3 +97,20 @@ class DigestIndex:
             verdicts = salted_join(digests.rows, keepers, "digest", hot, spread_by="doc_id")
             verdicts = verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest")
             return store(verdicts).rows
+
+
+@contextmanager
+def _bucketed_table(spark: SparkSession, files: Folder, buckets: int) -> Iterator[str]:
+    name = f"digest_index_{uuid4().hex}"
+    files.create()
+    location = files.qualified_path().replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet"
+        f" CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    try:
+        with setting(spark, _MAY_IGNORE_BUCKETS, "false"), setting(spark, _TRUST_SORTED_FILES, "true"):
+            yield name
+    finally:
+        # The table is external, so this leaves its files alone.
+        spark.sql(f"DROP TABLE {name}")

@@ -39,6 +39,7 @@ def test_an_existing_output_is_never_overwritten(run):
     "command",
     [
         "exact-dedup in out --index digests",
+        "exact-dedup in out --index digests --compact-into compact",
         "near-dedup in out --percent 90",
         "line-dedup in out --min-lines 3",
         "passage-dedup in out",

@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+import pytest
+
 from freightloom.llm import queries, sql
 from freightloom.llm.exact_dedup import DigestIndex
 from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
@@ -36,6 +38,26 @@ def test_the_index_outlasts_its_job_takes_a_batch_once_and_is_never_shuffled(spa
     assert index.buckets == 3 and spark.catalog.listTables() == tables_before
 
 
+@pytest.mark.parametrize(("buckets", "n_files"), [(None, 2), (5, 5)])
+def test_a_compacted_index_gives_the_same_answers_and_is_merged_without_a_sort(spark, tmp_path, buckets, n_files):
+    def sorts(index):
+        with index.as_table() as table:
+            offers = spark.range(9).selectExpr("binary(string(id)) AS digest")
+            plan = physical_plan(index.merge_join(offers, table, "left_anti"))
+        return len(re.findall(r"^\(\d+\) Sort$", plan, re.MULTILINE))
+
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    for first in (0, 50):
+        index.admit(documents(spark, {n: f"text {n}" for n in range(first, first + 50)}))
+    compact = index.compacted(str(tmp_path / "compact"), buckets)
+    assert (compact.buckets, len(list((tmp_path / "compact").rglob("*.parquet")))) == (n_files, n_files)
+    assert (sorts(index), sorts(compact)) == (2, 1)
+    later = documents(spark, {1000 + n: f"text {n}" for n in range(120)})
+    assert by_id(compact.admit(later), "keep_id") == {1000 + n: n if n < 100 else 1000 + n for n in range(120)}
+    with pytest.raises(FileExistsError):
+        compact.compacted(str(tmp_path / "grown"))
+
+
 def test_odd_rows_and_an_empty_table(spark, odd_docs, no_docs):
     verdicts = by_id(DigestIndex(spark).admit(odd_docs))
     assert [verdicts[n][1:3] for n in range(1, 8)] == [(1, 2), (1, 2), (5, 3), (5, 3), (5, 3), (6, 1), (7, 1)]
