@@ -9,6 +9,11 @@ and an empty table gives an empty result. From the second stage on, repeated row
 gets a stand-in, as ``freightloom.llm.corpus.identified`` describes.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +24,9 @@ from freightloom.llm.quality_classifier import train_quality_model
 from freightloom.llm.queries import packing_plan
 from freightloom.llm.similarity import Similarity
 from freightloom.llm.substring_dedup import remove_repeated_passages
-from freightloom.llm.tables import store
+from freightloom.session import RECOMMENDED_SETTINGS
+from freightloom.sources.files import Folder
+from freightloom.sources.scratch import scratch_folder, short_lived
 
 NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 
@@ -65,9 +72,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).rows
+def run(spark: SparkSession, sf_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    With a ``results_dir``, which must serve this one input only, every result stays there, and a later run goes on
+    after the last complete one. Without, a result lies in the shared folder only until the next is written.
+    """
+    results = Folder(spark, results_dir or scratch_folder(spark, "stages"))
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        attempt = _complete_or_unused_attempt(results, name)
+        if not results.contains(attempt):
+            with short_lived(spark, partial(stage, spark, docs, sf_dir)) as result:
+                result.write.parquet(results.new_child(attempt))
+        if previous and not results_dir:
+            results.remove_if_own(previous)
+        docs, previous = spark.read.parquet(results.child(attempt)), attempt
     return docs
+
+
+def _complete_or_unused_attempt(results: Folder, stage: str) -> str:
+    """A stage writes to ``<stage>-0``, or to the next number if a run broke off there."""
+    attempts = (f"{stage}-{number}" for number in count())
+    return next(name for name in attempts if results.contains(f"{name}/_SUCCESS") or not results.contains(name))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a plan of packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("results_dir", help="gets each stage's result; name it again to resume a run that broke off")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    run(spark, arguments.data_dir, arguments.results_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,14 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
+from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
+from freightloom.llm import tables
 from freightloom.llm.queries import packing_plan
+from freightloom.sources.scratch import materialize, shared_folder
 from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.building import by_id, documents, edited, prose, stand_ins
 
@@ -26,11 +33,52 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_decision_takes_effect_and_clean_documents_are_packed_whole(spark, data_dir):
-    expected = {n: text for n, text in CLEAN.items() if n != 5} | {
-        200: CLEAN[5], 202: f"{prose(500, 90)} {prose(501, 90)}"
-    }
-    assert_same_rows(corpus_pipeline.run(spark, data_dir), packing_plan(documents(spark, expected)))
+def expected_plan(spark):
+    kept = {n: text for n, text in CLEAN.items() if n != 5}
+    return packing_plan(documents(spark, kept | {200: CLEAN[5], 202: f"{prose(500, 90)} {prose(501, 90)}"}))
+
+
+def scratch_files(spark) -> set[str]:
+    return {path.as_uri() for path in Path(urlparse(shared_folder(spark)).path).rglob("*.parquet")}
+
+
+def test_every_decision_takes_effect_and_only_the_plan_is_left_in_the_shared_folder(spark, data_dir):
+    expected, files_before = expected_plan(spark), scratch_files(spark)
+    plan = corpus_pipeline.run(spark, data_dir)
+    assert_same_rows(plan, expected)
+    assert scratch_files(spark) - files_before == set(plan.inputFiles())
+
+
+def test_the_plan_is_the_same_if_every_step_loses_a_task_that_has_written_its_rows(spark, data_dir, monkeypatch):
+    def fail_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == task.attemptNumber() == 0:
+            raise RuntimeError("This loss is made up for the test.")
+
+    expected, steps = expected_plan(spark), []
+
+    def materialize_with_a_loss(rows):
+        steps.append(rows)
+        return materialize(rows.mapInArrow(fail_once, rows.schema))
+
+    monkeypatch.setattr(tables, "materialize", materialize_with_a_loss)
+    assert_same_rows(corpus_pipeline.run(spark, data_dir), expected)
+    assert len(steps) > len(corpus_pipeline.STAGES)
+
+
+def test_a_run_that_broke_off_goes_on_after_its_last_complete_stage(spark, data_dir, tmp_path, monkeypatch):
+    conditions = ["doc_id < 20", "raise_error('broken off') IS NULL", "doc_id > 17"]
+
+    def stage(spark, docs, sf_dir):
+        return docs.where(conditions.pop(0))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(SparkRuntimeException, match="broken off"):
+        corpus_pipeline.main([data_dir, str(tmp_path)])
+    for _ in range(2):
+        assert sorted(by_id(corpus_pipeline.run(spark, data_dir, str(tmp_path)))) == [18, 19]
+    assert sorted(path.parent.name for path in tmp_path.glob("*/_SUCCESS")) == ["first-0", "second-1"]
 
 
 def test_a_passage_is_cut_once_and_the_length_corrected(spark, data_dir):
