@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.llm import bpe, packing
-from freightloom.llm.compression_rules import apply_rules
+from freightloom.llm.compression_rules import CompressionRules, apply_rules, fit_bands
 from freightloom.llm.exact_dedup import DigestIndex
 from freightloom.llm.jaccard_join import drop_near_duplicates
 from freightloom.llm.language_id import LanguageModel, Training, train_language_model
@@ -38,9 +38,10 @@ def filter_quality(docs: DataFrame, output: str, model: str) -> None:
     QualityModel.load(docs.sparkSession, model).keep_accepted(docs).write.parquet(output)
 
 
-def rules(docs: DataFrame, output: str) -> None:
+def rules(docs: DataFrame, output: str, like: str | None) -> None:
     """Add word counts, compression ratios and the verdict of the quality rules."""
-    apply_rules(docs).write.parquet(output)
+    limits = fit_bands(docs.sparkSession.read.parquet(like)) if like else CompressionRules()
+    apply_rules(docs, limits).write.parquet(output)
 
 
 def exact_dedup(docs: DataFrame, output: str, index: str | None, compact_into: str | None) -> None:
@@ -101,7 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(identify_language, "model")
     add(train_quality, "labels")
     add(filter_quality, "model")
-    add(rules)
+    add(rules).add_argument("--like", metavar="PATH", help="good documents to take the compression limits from")
     exact_command = add(exact_dedup)
     exact_command.add_argument("--index", metavar="PATH")
     exact_command.add_argument("--compact-into", metavar="PATH", help="a new folder, to be the next run's index")

@@ -6,16 +6,18 @@ the whole, because a repetitive part and a random part would otherwise hide each
 """
 
 from bisect import bisect_right
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
-from freightloom.llm.batches import with_text_columns
+from freightloom.llm.batches import map_portions, whole_text, with_text_columns
 from freightloom.llm.words import Words, byte_class
 
 REPETITIVE, INCOMPRESSIBLE = "repetitive", "incompressible"
@@ -54,6 +56,12 @@ class CompressionRules:
     min_words: int = 50
     max_repeat_percent: int = 50
 
+    def compressor(self) -> ZstdCompressor:
+        return ZstdCompressor(level=self.level, write_content_size=False)
+
+    def chunks(self, content: bytes) -> Iterator[bytes]:
+        return (content[start : start + self.chunk_bytes] for start in range(0, len(content), self.chunk_bytes))
+
     def fault(self, size: int, ratio: float) -> str | None:
         passed = bisect_right(self.bands, size, key=lambda band: band.from_bytes)
         if not passed:
@@ -87,11 +95,37 @@ def apply_rules(docs: DataFrame, rules: CompressionRules = CompressionRules()) -
     )
 
 
+def fit_bands(
+    prose: DataFrame, rules: CompressionRules = CompressionRules(), tail: float = 0.005, margin: float = 0.05
+) -> CompressionRules:
+    """``rules`` with limits that suit ``prose``, a table of good documents in another script or of another kind.
+
+    In each band, the ratios of all whole texts and chunks of that length are gathered to the nearest hundredth. The
+    limits lie ``margin`` beyond what is left when a share of ``tail`` is cut from either end. A band without an example
+    keeps its limits, so null and empty texts, like an empty table, change nothing. Only ``text`` is read.
+    """
+
+    def measure_ratios(docs: pa.RecordBatch) -> dict:
+        compressor, contents = rules.compressor(), docs["text"].cast(pa.binary()).to_pylist()
+        chunks = [chunk for content in contents if len(content) > rules.chunk_bytes for chunk in rules.chunks(content)]
+        sizes, compressed = np.array([(len(part), len(compressor.compress(part))) for part in contents + chunks]).T
+        band = np.searchsorted([band.from_bytes for band in rules.bands], sizes, "right") - 1
+        return {"band": band, "ratio": np.round(compressed / np.maximum(sizes, 1), 2)}
+
+    ratios = map_portions(prose.select(whole_text().alias("text")), measure_ratios, "band long, ratio double")
+    # An exact percentile keeps a count per distinct value, and rounded ratios have only about a hundred.
+    ranges = ratios.where("band >= 0").groupBy("band").agg(F.percentile("ratio", [tail, 1 - tail]))
+    bands = list(rules.bands)
+    for place, (lowest, highest) in ranges.collect():
+        bands[place] = Band(bands[place].from_bytes, lowest - margin, highest + margin)
+    return replace(rules, bands=tuple(bands))
+
+
 def _judge_texts(texts: pa.Array, rules: CompressionRules) -> dict:
     words, contents = Words.of(texts), texts.cast(pa.binary()).to_pylist()
     n_words, n_repeat_words = words.codes.sizes, words.in_repeated_windows(REPEAT_WINDOW)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
-    compressor = ZstdCompressor(level=rules.level, write_content_size=False)
+    compressor = rules.compressor()
     ratios, bad_shares, faults = zip(*(_compress(content, compressor, rules) for content in contents))
     return {
         "n_words": n_words,
@@ -118,8 +152,7 @@ def _compress(content: bytes, compressor: ZstdCompressor, rules: CompressionRule
         return 1.0, 0.0, None
     ratio = len(compressor.compress(content)) / len(content)
     bad_bytes = {REPETITIVE: 0, INCOMPRESSIBLE: 0}
-    for start in range(0, len(content), rules.chunk_bytes):
-        chunk = content[start : start + rules.chunk_bytes]
+    for chunk in rules.chunks(content):
         chunk_ratio = ratio if len(chunk) == len(content) else len(compressor.compress(chunk)) / len(chunk)
         if fault := rules.fault(len(chunk), chunk_ratio):
             bad_bytes[fault] += len(chunk)

@@ -2,10 +2,10 @@ import base64
 import random
 
 from freightloom.llm import queries
-from freightloom.llm.compression_rules import INCOMPRESSIBLE, REPETITIVE, Band, CompressionRules, apply_rules
+from freightloom.llm.compression_rules import INCOMPRESSIBLE, REPETITIVE, Band, CompressionRules, apply_rules, fit_bands
 from tests.comparing import physical_plan
 from tests.llm import plain
-from tests.llm.building import ODD_ROWS, by_id, documents, prose, texts_in
+from tests.llm.building import ODD_ROWS, ORDINARY, by_id, documents, prose, texts_in
 
 
 def noise(n_bytes):
@@ -66,3 +66,19 @@ def test_odd_rows_are_all_judged_and_an_empty_table_stays_empty(odd_docs, no_doc
         assert (row.kept, row.row) == (row.doc_id in (1, 2, 6, None), "mine")
     assert {row.compression_ratio for row in rows if not row.text} == {1}
     assert apply_rules(no_docs).collect() == []
+
+
+def test_fitted_bands_keep_a_denser_script_and_still_reject_repetition(spark):
+    # The script is made up for the test: its many signs compress worse than the default limits allow.
+    signs = [chr(point) for point in (*range(0x21, 0x7F), *range(0x100, 0x800, 19), *range(0x1000, 0xD000, 251))]
+    rules = fit_bands(documents(spark, {n: prose(n, 60 + 9 * n, signs) for n in range(200)}))
+    unseen = {n: prose(1000 + n, 200 * n, signs) for n in range(1, 8)}
+    docs = documents(spark, unseen | {0: " ".join(f"{'pad' * 20}{n}" for n in range(200))})
+    assert not any(by_id(apply_rules(docs), "kept").values())
+    assert by_id(apply_rules(docs, rules), "compression_fault") == dict.fromkeys(unseen) | {0: "repetitive"}
+
+
+def test_bands_without_examples_keep_their_limits(odd_docs, no_docs):
+    changed = set(fit_bands(odd_docs.where("doc_id < 6")).bands) - set(CompressionRules().bands)
+    assert [band.from_bytes for band in changed] == [1 << len(ORDINARY).bit_length() - 1]
+    assert fit_bands(no_docs) == CompressionRules()
