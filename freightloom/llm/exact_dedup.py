@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.llm.corpus import identified, texts_of, without_documents
-from freightloom.llm.tables import store
+from freightloom.llm.tables import hot_keys, store
 from freightloom.operators.joins import salted_join
-from freightloom.operators.skew import HotKeys
 from freightloom.session import setting, shuffle_partitions
 from freightloom.sources.files import Folder
-from freightloom.sources.scratch import scratch_folder
+from freightloom.sources.scratch import scratch_folder, short_lived
 
 _LAYOUT_PREFIX = "buckets-"
 _MAY_IGNORE_BUCKETS = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
@@ -56,12 +55,14 @@ class DigestIndex:
         Null and repeated ids are settled by ``identified``, other columns are ignored, and an empty batch
         changes nothing.
         """
-        return self._admit(identified(docs))
+        with short_lived(self._spark, lambda: self._admit(identified(docs))) as verdicts:
+            return store(verdicts).rows
 
     def keep_new(self, docs: DataFrame) -> DataFrame:
         """Admit a batch and return the documents that stay, with the columns that they came with."""
         docs = identified(docs)
-        return without_documents(docs, store(self._admit(docs).where("NOT kept").select("doc_id")))
+        with short_lived(self._spark, lambda: self._admit(docs)) as verdicts:
+            return without_documents(docs, store(verdicts.where("NOT kept").select("doc_id")))
 
     def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """A copy in the new folder ``path`` with one sorted file per bucket, and perhaps with more ``buckets``.
@@ -90,13 +91,11 @@ class DigestIndex:
         digests = store(texts_of(docs).select("doc_id", digest, size))
         best = F.min(F.struct(-F.col("size"), "doc_id"))["doc_id"]
         groups = store(digests.rows.groupBy("digest").agg(best.alias("best_id"), F.count("*").alias("group_size"))).rows
-        hot = HotKeys.probed(digests.rows, "digest", digests.count)
         with self.as_table() as table:
             self.merge_join(groups, table, "left_anti").select("digest", "best_id").write.insertInto(table)
-            keepers = self.merge_join(groups.drop("best_id"), table, "inner")
-            verdicts = salted_join(digests.rows, keepers, "digest", hot, spread_by="doc_id")
-            verdicts = verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest")
-            return store(verdicts).rows
+            keepers = store(self.merge_join(groups.drop("best_id"), table, "inner")).rows
+        verdicts = salted_join(digests.rows, keepers, "digest", hot_keys(digests, "digest"), spread_by="doc_id")
+        return verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest")
 
 
 @contextmanager

@@ -28,6 +28,7 @@ from freightloom.llm.ragged import Ragged, mix
 from freightloom.llm.similarity import Similarity
 from freightloom.llm.tables import hot_keys, keys_of, store, with_group_totals
 from freightloom.operators.joins import salted_join
+from freightloom.sources.scratch import short_lived
 
 # Segments beyond the necessary number give each set a choice of where to spend.
 _SPARE_SEGMENT_PERCENT, _SPARE_SEGMENTS = 15, 4
@@ -49,7 +50,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), c
         return {"n_shingles": similarity.sets(batch).sizes}
 
     sizes = with_text_columns(texts, count_shingles, n_shingles="long").drop("text")
-    classes = sizes.join(_linked_documents(texts, similarity, count_links), "doc_id", "left")
+    with short_lived(docs.sparkSession, lambda: _linked_documents(texts, similarity, count_links)) as linked:
+        classes = sizes.join(store(linked).rows, "doc_id", "left")
     classes = classes.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return classes.fillna({"n_links": 0}) if count_links else classes
 
@@ -57,8 +59,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), c
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each class of ``similarity_classes``, the document with the smallest id, with its own columns."""
     docs = identified(docs)
-    later = store(_linked_documents(texts_of(docs), similarity).where("doc_id != component_id").select("doc_id"))
-    return without_documents(docs, later)
+    with short_lived(docs.sparkSession, lambda: _linked_documents(texts_of(docs), similarity)) as linked:
+        return without_documents(docs, store(linked.where("doc_id != component_id").select("doc_id")))
 
 
 def _linked_documents(texts: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:

@@ -18,6 +18,7 @@ from freightloom.llm.ragged import Ragged
 from freightloom.llm.spans import cut_spans
 from freightloom.llm.suffix_array import earlier_matches
 from freightloom.llm.tables import store, with_group_totals
+from freightloom.sources.scratch import short_lived
 
 MIN_RUN_BYTES = 40
 
@@ -31,7 +32,8 @@ def remove_repeated_lines(
     ids are settled by ``identified``, other columns pass through, and an empty table stays empty.
     """
     docs = identified(docs)
-    return cut_spans(docs, _repeated_runs(texts_of(docs), min_lines, min_bytes), report_as)
+    with short_lived(docs.sparkSession, lambda: _repeated_runs(texts_of(docs), min_lines, min_bytes)) as runs:
+        return cut_spans(docs, runs, report_as)
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 1, min_bytes: int = MIN_RUN_BYTES) -> DataFrame:

@@ -39,6 +39,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, report_as: str | None = None) -
 
     A cut never joins two lines, and one at the end of a text takes the white space before it along.
     ``report_as`` names a column to receive the list of spans that were cut from the original text.
+    ``spans`` are read during the call and never again.
     """
     cuts = span_lists(spans.select("doc_id", "start", "end"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))

@@ -32,6 +32,7 @@ from freightloom.llm.spans import cut_spans, for_joining, span_lists
 from freightloom.llm.tables import store, with_group_totals
 from freightloom.llm.words import Words, shingles
 from freightloom.operators.joins import narrow_to_batch
+from freightloom.sources.scratch import short_lived
 
 # A tag holds a span's end and start in 31 bits each, and above them whether it is a written paragraph.
 _OFFSET_BITS = 31
@@ -70,7 +71,8 @@ def remove_repeated_passages(
     ids are settled by ``identified``, other columns pass through, and an empty table stays empty.
     """
     docs = identified(docs)
-    return cut_spans(docs, _repeated_spans(texts_of(docs), rules), report_as)
+    with short_lived(docs.sparkSession, lambda: _repeated_spans(texts_of(docs), rules)) as spans:
+        return cut_spans(docs, spans, report_as)
 
 
 def _repeated_spans(texts: DataFrame, rules: PassageRules) -> DataFrame:
