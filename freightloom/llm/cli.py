@@ -10,7 +10,7 @@ from freightloom.llm.compression_rules import CompressionRules, apply_rules, fit
 from freightloom.llm.exact_dedup import DigestIndex
 from freightloom.llm.jaccard_join import drop_near_duplicates
 from freightloom.llm.language_id import LanguageModel, Training, train_language_model
-from freightloom.llm.line_dedup import MIN_RUN_BYTES, remove_repeated_lines
+from freightloom.llm.line_dedup import remove_repeated_lines
 from freightloom.llm.quality_classifier import QualityModel, train_quality_model
 from freightloom.llm.sharding import assign_shards, write_shards
 from freightloom.llm.similarity import Similarity
@@ -107,7 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
     exact_command.add_argument("--index", metavar="PATH")
     exact_command.add_argument("--compact-into", metavar="PATH", help="a new folder, to be the next run's index")
     add(near_dedup, shingle_words=Similarity.shingle_words, percent=Similarity.percent)
-    add(line_dedup, min_lines=1, min_bytes=MIN_RUN_BYTES)
+    add(line_dedup, min_lines=1, min_bytes=0)
     add(passage_dedup, min_words=PassageRules.min_words)
     add(encode, "ranks")
     add(pack, "tokenizer", capacity=packing.SEQUENCE_TOKENS).add_argument("--end-id", type=int, required=True)

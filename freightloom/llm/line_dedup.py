@@ -1,9 +1,9 @@
 """Removing later copies of runs of lines, such as headers, menus and licence blocks.
 
 Each document becomes a sequence of line ids, and a suffix array over those tells for every line the longest run from
-there that has occurred before. So a run is judged as a whole: a short line like ``}`` or ``Thanks`` goes as part of
-a repeated block and stays where it stands alone. A line that the corpus has only once can be in no repeat, so it
-merely ends a sequence, and most lines never reach the suffix array.
+there that has occurred before. Every such run goes, however short. A caller who sets a least size has each run judged
+as a whole: a line like ``}`` then goes as part of a repeated block and stays where it stands alone. A line that the
+corpus has only once can be in no repeat, so it merely ends a sequence, and most lines never reach the suffix array.
 """
 
 import numpy as np
@@ -20,11 +20,9 @@ from freightloom.llm.suffix_array import earlier_matches
 from freightloom.llm.tables import store, with_group_totals
 from freightloom.sources.scratch import short_lived
 
-MIN_RUN_BYTES = 40
-
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_bytes: int = MIN_RUN_BYTES, report_as: str | None = None
+    docs: DataFrame, min_lines: int = 1, min_bytes: int = 0, report_as: str | None = None
 ) -> DataFrame:
     """``docs`` without the runs of ``repeated_runs``. ``report_as`` names a column for the byte spans that were cut.
 
@@ -36,12 +34,12 @@ def remove_repeated_lines(
         return cut_spans(docs, runs, report_as)
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 1, min_bytes: int = MIN_RUN_BYTES) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int = 1, min_bytes: int = 0) -> DataFrame:
     """The maximal runs of lines that also start earlier: in a document with a smaller id, or higher up in their own.
 
     Returns ``doc_id``, ``n_lines``, and the bytes from ``start`` to ``end``. Lines end at a line feed and are compared,
     by a 64-bit hash, without their outer white space. Blank lines neither count nor interrupt a run. A run needs
-    ``min_lines`` lines with ``min_bytes`` bytes between them.
+    ``min_lines`` lines with ``min_bytes`` bytes between them, which by default every run has.
     """
     return _repeated_runs(texts_of(identified(docs)), min_lines, min_bytes)
 

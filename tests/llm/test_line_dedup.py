@@ -17,10 +17,17 @@ def symbols(spark, sequences):
 
 def test_the_query_leaves_the_lines_that_the_plain_version_leaves(spark, sample_dir):
     rows, texts = by_id(queries.texts_without_repeated_lines(spark, sample_dir)), texts_in(sample_dir)
-    assert {doc_id: plain.filled_lines(row.text) for doc_id, row in rows.items()} == plain.lines_left(texts, 1, 40)
+    assert {doc_id: plain.filled_lines(row.text) for doc_id, row in rows.items()} == plain.lines_left(texts, 1, 0)
     assert all(row.changed == (row.text != texts[doc_id]) for doc_id, row in rows.items())
 
 
+def test_short_runs_stay_only_in_their_first_document(spark):
+    # The pages are made up for the test.
+    texts = {n: f"All rights reserved.\nbody {n}" for n in range(40)} | {40: "a\nb\nfirst", 41: "second\na\nb"}
+    expected = texts | {n: f"body {n}" for n in range(1, 40)} | {41: "second"}
+    assert by_id(remove_repeated_lines(documents(spark, texts)), "text") == expected
+
+
 def test_the_suffix_array_is_sorted_and_has_the_common_prefixes(spark):
     sequences = {1: [2, 1, 3, 1, 3, 1], 2: [1, 3, 1, 3, 2], 3: [3, 1], 4: [-5]}
     in_order = sorted({tuple(sequence[place:]) for sequence in sequences.values() for place in range(len(sequence))})
