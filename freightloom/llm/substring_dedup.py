@@ -2,7 +2,8 @@
 
 Each paragraph gets MinHash values in bands that are tuned for a given recall. Paragraphs that agree in a band are
 verified by their exact Jaccard similarity, the links are joined into components, and each component's first
-paragraph stays.
+paragraph stays. A *written* paragraph is a line of ``min_words`` words or more, or adjacent shorter lines that have as
+many together.
 
 Copied passages often begin and end in the middle of a line, where no written paragraph matches them. So every run
 of ``min_words`` words also counts as a *sliding* paragraph. These must be equal word for word, so one MinHash value
@@ -63,7 +64,7 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` without the later copies of passages. Earlier means a smaller ``doc_id``, then an earlier place.
 
-    Two things are cut. One is a line of at least ``min_words`` words that is connected to an earlier line by a
+    Two things are cut. One is a paragraph, of one line or several, that is connected to an earlier one by a
     chain of similar ones. The other is every run of ``min_words`` words that an earlier document also has,
     whatever its white space and the case of A to Z. ``report_as`` names a column for the byte spans that were cut.
 
@@ -161,15 +162,34 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _paragraph_offsets(words: Words, min_words: int) -> np.ndarray:
+    """The word numbers at which paragraphs start, and the last one ends.
+
+    A long line stands alone, so that its copy takes no heading along. Adjacent short lines are joined until they have
+    ``min_words`` words, and a rest with fewer goes to the last paragraph that they made.
+    """
+    lines = words.lines()
+    is_long = lines.sizes >= min_words
+    opens_block = is_long | changes(is_long) | changes(words.codes.rows[lines.starts])
+    offsets = [lines.offsets[np.append(opens_block, True)]]
+    starts, limits = offsets[0][:-1], offsets[0][1:]
+    while len(starts):
+        ends = lines.offsets[np.searchsorted(lines.offsets, np.minimum(starts + min_words, limits))]
+        goes_on = limits - ends >= min_words
+        starts, limits = ends[goes_on], limits[goes_on]
+        offsets.append(starts)
+    return np.sort(np.concatenate(offsets))
+
+
 def _document_postings(docs: pa.RecordBatch, rules: PassageRules) -> Iterator[np.ndarray]:
     words = Words.of(pc.ascii_lower(docs["text"]))
     hashes, owners = words.hashes, words.codes.spread(numbers(docs["doc_id"]))
 
-    lines = Ragged(hashes.values, words.lines().offsets)
-    is_long = lines.sizes >= rules.min_words
-    firsts = lines.starts[is_long]
-    tags = _WRITTEN + _span_tags(words, firsts, lines.sizes[is_long])
-    for keys in _band_keys(lines.take(is_long), rules):
+    paragraphs = Ragged(hashes.values, _paragraph_offsets(words, rules.min_words))
+    is_long = paragraphs.sizes >= rules.min_words
+    firsts = paragraphs.starts[is_long]
+    tags = _WRITTEN + _span_tags(words, firsts, paragraphs.sizes[is_long])
+    for keys in _band_keys(paragraphs.take(is_long), rules):
         yield postings(keys, owners[firsts], tags)
 
     # A sliding paragraph's shingles are half its length, so that common phrases do not collide.

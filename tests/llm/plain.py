@@ -4,7 +4,7 @@ import base64
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 from pathlib import Path
 
 import tiktoken
@@ -99,6 +99,20 @@ def lines_left(texts, min_lines, min_bytes):
     return {key: [line for place, line in enumerate(found) if (key, place) not in gone] for key, found in lines.items()}
 
 
+def joined_lines(text, min_words):
+    paragraphs = []
+    for _, lines in groupby(filled_lines(text), lambda line: len(words(line)) >= min_words):
+        block = [[]]
+        for line in lines:
+            if len(block[-1]) >= min_words:
+                block.append([])
+            block[-1] += words(line)
+        if len(block) > 1 and len(block[-1]) < min_words:
+            block[-2:] = [block[-2] + block[-1]]
+        paragraphs += map(" ".join, block)
+    return paragraphs
+
+
 def words_left(texts, min_words, width, percent):
     gone, first_holder, paragraphs = set(), {}, {}
     for key, text in sorted(texts.items()):
@@ -106,7 +120,7 @@ def words_left(texts, min_words, width, percent):
             if first_holder.setdefault(hash(run), key) != key:
                 gone.update((key, start + step) for step in range(min_words))
         start = 0
-        for line in (text or "").split("\n"):
+        for line in joined_lines(text, min_words):
             if len(words(line)) >= min_words:
                 paragraphs[key, start] = line
             start += len(words(line))

@@ -45,6 +45,19 @@ def test_edited_paragraphs_are_clustered_with_the_promised_recall_and_unlike_one
     assert left[3000] == ""
 
 
+def test_an_edited_passage_is_cut_when_it_is_spread_over_short_lines(spark):
+    def wrapped(text, width, *edits):
+        words = [f"{word}!" if place in edits else word for place, word in enumerate(text.split())]
+        return "\n".join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+    # The edits leave no 50 words in a row.
+    one, three, own = prose(1, 90), prose(2, 200), prose(3, 60)
+    texts = {1: one, 2: wrapped(one, 20, 45), 3: f"{own}\n{wrapped(one, 7, 44)}", 4: wrapped(one, 20, 20, 45, 70, 80)}
+    texts |= {5: wrapped(three, 20), 6: wrapped(three, 20, 40, 85, 130, 155, 179)}
+    left = by_id(remove_repeated_passages(documents(spark, texts)), "text")
+    assert left == texts | {2: "", 3: own, 6: "\n".join(texts[6].split("\n")[6:])}
+
+
 def test_a_large_family_of_overlapping_copies_equals_the_plain_version(spark):
     base = prose(0, 60).split()
     texts = {n: edited(" ".join(base[n % 17 : 60 - n % 13]), n, n % 4) + " x y" * (n % 9) for n in range(200)}
