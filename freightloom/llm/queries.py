@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from freightloom.llm import bpe, packing
 from freightloom.llm.batches import whole_text
-from freightloom.llm.compression_rules import apply_rules
+from freightloom.llm.compression_rules import apply_rules, fit_bands
 from freightloom.llm.corpus import held_out, read_documents, read_labels
 from freightloom.llm.exact_dedup import DigestIndex
 from freightloom.llm.jaccard_join import similarity_classes
@@ -47,8 +47,14 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts, compression ratios and whether it is kept."""
-    return apply_rules(_texts(spark, data_dir)).drop("text")
+    """Each document's word counts, compression ratios and whether it is kept.
+
+    The compression limits are fitted to all documents that pass the base rules and the wide default limits, so that
+    plain junk cannot stretch them however much of it there is.
+    """
+    texts = _texts(spark, data_dir)
+    rules = fit_bands(apply_rules(texts).where("kept"))
+    return apply_rules(texts, rules).drop("text")
 
 
 def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

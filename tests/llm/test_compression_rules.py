@@ -29,6 +29,16 @@ def test_counts_equal_the_plain_ones_and_prose_is_kept_without_a_shuffle(spark,
     assert sum(row.kept for row in rows.values()) >= 0.98 * sum(not row.base_failed for row in rows.values())
 
 
+def test_the_query_fits_its_limits_to_the_corpus_and_junk_does_not_stretch_them(spark, tmp_path):
+    # The monotonous text is made up for the test: it passes the base rules and the default limits.
+    texts = {n: prose(n, 900) for n in range(400)} | {400: prose(400, 900, ["ba", "de", "ki", "lo", "mu"])}
+    docs = documents(spark, texts | {500 + n: noise(4000 + n) for n in range(40)})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(apply_rules(docs), "kept")[400]
+    faults = by_id(queries.quality_rule_verdicts(spark, str(tmp_path)).where("NOT kept"), "compression_fault")
+    assert faults == {400: REPETITIVE} | dict.fromkeys(range(500, 540), INCOMPRESSIBLE)
+
+
 def test_the_base_rules_at_their_limits(spark):
     half, rest = prose(1, 25), prose(2, 50)
     texts = [prose(3, 49), prose(3, 50), f"{half} {rest} {half}", f"{half} {rest[rest.index(' '):]} {half}"]
