@@ -27,7 +27,7 @@ from freightloom.llm.batches import map_portions, numbers
 from freightloom.llm.collisions import collisions, postings
 from freightloom.llm.corpus import TYPICAL_WORD_BYTES, estimated_words, identified, texts_of
 from freightloom.llm.linking import linked_components
-from freightloom.llm.ragged import Ragged, changes, mix, span_hashes
+from freightloom.llm.ragged import Ragged, changes, mix, occurring_more_than, places_of, span_hashes
 from freightloom.llm.similarity import Similarity
 from freightloom.llm.spans import cut_spans, for_joining, span_lists
 from freightloom.llm.tables import store, with_group_totals
@@ -65,8 +65,9 @@ def remove_repeated_passages(
     """``docs`` without the later copies of passages. Earlier means a smaller ``doc_id``, then an earlier place.
 
     Two things are cut. One is a paragraph, of one line or several, that is connected to an earlier one by a
-    chain of similar ones. The other is every run of ``min_words`` words that an earlier document also has,
-    whatever its white space and the case of A to Z. ``report_as`` names a column for the byte spans that were cut.
+    chain of similar ones. The other is every run of ``min_words`` words that an earlier document also has, or its
+    own document wholly before it, whatever its white space and the case of A to Z. ``report_as`` names a column for
+    the byte spans that were cut.
 
     Every document stays, even if nothing is left of its text. Null and empty texts are unchanged. Null and repeated
     ids are settled by ``identified``, other columns pass through, and an empty table stays empty.
@@ -95,6 +96,8 @@ def _repeated_spans(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
     stretches = originals.where("NOT is_written").select("doc_id", "start", "text")
     runs = collisions(stretches, partial(_run_postings, width=rules.min_words), n_words).where("NOT is_first")
+    own_runs = map_portions(texts, partial(_own_repeats, width=rules.min_words), "owner long, tag long")
+    runs = runs.select(own_runs.columns).union(own_runs)
     return judged.rows.where("is_copy").select(span).union(similar.select(span)).union(_tagged_spans(runs).select(span))
 
 
@@ -217,3 +220,18 @@ def _run_postings(stretches: pa.RecordBatch, width: int) -> Iterator[np.ndarray]
     tags = _span_tags(words, runs.values, width) + (shifts << _OFFSET_BITS) + shifts
     fingerprints = span_hashes(words.hashes.values, runs.values, width)
     yield postings(fingerprints, runs.spread(numbers(stretches["doc_id"])), tags)
+
+
+def _own_repeats(docs: pa.RecordBatch, width: int) -> dict:
+    """The stretches of runs of ``width`` words that start after the end of their first copy in the same document."""
+    words = Words.of(pc.ascii_lower(docs["text"]))
+    runs = words.hashes.windows(width)
+    keys = span_hashes(words.hashes.values, runs.values, width) + runs.spread(mix(np.arange(len(runs))))
+    repeated = places_of(occurring_more_than(keys, 1), keys)
+    starts = runs.values[repeated]
+    _, firsts, kinds = np.unique(keys[repeated], return_index=True, return_inverse=True)
+    later = starts[starts >= starts[firsts][kinds] + width]
+    rows = words.codes.rows[later]
+    stretches = Ragged.split_at(later, changes(later - np.arange(len(later))) | changes(rows))
+    tags = _span_tags(words, later[stretches.starts], stretches.sizes + width - 1)
+    return {"owner": numbers(docs["doc_id"])[rows[stretches.starts]], "tag": tags}

@@ -117,7 +117,8 @@ def words_left(texts, min_words, width, percent):
     gone, first_holder, paragraphs = set(), {}, {}
     for key, text in sorted(texts.items()):
         for start, run in enumerate(runs(lower_words(text), min_words)):
-            if first_holder.setdefault(hash(run), key) != key:
+            holder, first_start = first_holder.setdefault(hash(run), (key, start))
+            if holder != key or start >= first_start + min_words:
                 gone.update((key, start + step) for step in range(min_words))
         start = 0
         for line in joined_lines(text, min_words):

@@ -29,6 +29,14 @@ def test_passages_are_cut_wherever_they_lie_and_shorter_ones_stay(spark):
     assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == expected
 
 
+def test_a_passage_that_repeats_only_within_its_document_keeps_its_first_copy(spark):
+    passage, short = prose(1, 50), prose(2, 49)
+    texts = {1: f"é {passage} b {passage.upper()} c {passage} d", 2: f"a {short} b {short} c"}
+    texts |= {3: "ha " * 300 + "end", 4: "ho " * 99 + "end"}
+    expected = texts | {1: f"é {passage} b c d", 3: "ha " * 50 + "end"}
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == expected
+
+
 def test_edited_paragraphs_are_clustered_with_the_promised_recall_and_unlike_ones_stay(spark):
     def changed(text, *places):
         return " ".join(f"{word}!" if place in places else word for place, word in enumerate(text.split()))
