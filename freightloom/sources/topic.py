@@ -138,12 +138,12 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def live_subscription(topic: Topic) -> Topic:
+def live_subscription(topic: Topic, batch_limit: int | None = LIVE_BATCH_MESSAGES) -> Topic:
     """The topic for a consumer that prefers fresh messages to complete ones.
 
-    It starts at the latest offset, takes at most 1,000 messages per batch and tolerates lost ones.
+    It starts at the latest offset, takes at most ``batch_limit`` messages per batch and tolerates lost ones.
     """
-    return replace(topic, starting_offsets=LATEST, max_messages_per_batch=LIVE_BATCH_MESSAGES, fail_on_data_loss=False)
+    return replace(topic, starting_offsets=LATEST, max_messages_per_batch=batch_limit, fail_on_data_loss=False)
 
 
 def _task_and_file_number(name: str) -> tuple[int, ...]:

@@ -26,13 +26,26 @@ from freightloom.streaming.monitor import Monitor
 from freightloom.streaming.replay import limited_topic, replay, replay_settings
 
 
-def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source(
+    spark: SparkSession,
+    data_dir: str,
+    batch_limit: int | None = LIVE_BATCH_MESSAGES,
+    messages_per_file: int | None = None,
+) -> DataFrame:
     """Subscribe as a live consumer does, then let the messages arrive, and return those that were received.
 
-    The subscription starts at the latest offset, takes at most 1,000 messages per batch and tolerates lost files.
+    The subscription starts at the latest offset, takes at most ``batch_limit`` messages per batch and tolerates lost
+    files. Batches run, and files land, one after another. So a bulk replay should raise the limit or pass ``None``:
+    it then lands a few large files that tasks write and read in parallel. Their size follows the limit unless
+    ``messages_per_file`` is given.
     """
     root = scratch_folder(spark, "subscription")
-    topic = live_subscription(limited_topic(spark, f"{root}/topic", LIVE_BATCH_MESSAGES))
+    path = f"{root}/topic"
+    if messages_per_file is not None:
+        topic = FolderTopic(path, messages_per_file=messages_per_file)
+    else:
+        topic = FolderTopic(path) if batch_limit is None else limited_topic(spark, path, batch_limit)
+    topic = live_subscription(topic, batch_limit)
     received = topic.subscribe(spark, root).select(
         "msg_offset", "received_at", payload_text(F.col("payload")).alias("value")
     )

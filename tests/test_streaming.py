@@ -23,7 +23,7 @@ from freightloom.sources.folder_table import FolderTable
 from freightloom.sources.live_tables import UpsertTable
 from freightloom.sources.store import TableStore
 from freightloom.sources.topic import LATEST, FolderTopic, KafkaTopic, live_subscription
-from freightloom.streaming import dashboards, fleet, shipment_watch, sql, topic_health
+from freightloom.streaming import dashboards, fleet, queries, shipment_watch, sql, topic_health
 from freightloom.streaming.archive import read_archive, start_archive
 from freightloom.streaming.ingest import TableLoader, run_ingest
 from freightloom.streaming.job import StreamJob, await_all
@@ -217,6 +217,21 @@ def test_a_live_subscription_skips_the_backlog_once_and_keeps_its_batch_limit(sp
     assert max(map(len, recorder.batches)) <= 4
 
 
+@pytest.mark.parametrize(
+    ("batch_limit", "messages_per_file", "n_files", "n_batches"), [(None, None, 1, 1), (3000, 1500, 4, 2)]
+)
+def test_a_bulk_replay_takes_few_files_and_batches(
+    spark, tmp_path, monkeypatch, batch_limit, messages_per_file, n_files, n_batches
+):
+    sent = spark.range(6000).selectExpr("id AS msg_offset", "localtimestamp() AS received_at", "X'7B7D' AS payload")
+    sent.write.parquet(str(tmp_path / "shipment_messages.parquet"))
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
+    received = queries.stream_source(spark, str(tmp_path), batch_limit, messages_per_file)
+    assert_same_rows(received.select("msg_offset", "value"), [(offset, "{}") for offset in range(6000)])
+    assert len(list(tmp_path.glob("topic/part-*"))) == n_files
+    assert len(list(tmp_path.glob("inbox/_spark_metadata/[0-9]*"))) == n_batches
+
+
 def test_offsets_rise_from_batch_to_batch_however_the_messages_lay(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), max_messages_per_batch=6, messages_per_file=2)
     for first_offset in (0, 30):
