@@ -21,6 +21,9 @@ LATEST = "latest"
 LIVE_BATCH_MESSAGES = 1000
 KAFKA_TIMEOUTS = {"kafka.session.timeout.ms": "30000", "kafka.request.timeout.ms": "40000"}
 
+# The consumers of a folder topic share its files by the last two digits of their numbers.
+MAX_CONSUMERS = 100
+
 _LANDED_FILE = re.compile(r"part-(\d{15})\.parquet")
 
 
@@ -101,13 +104,23 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession, progress_dir: str) -> DataFrame:
         """The message stream. ``progress_dir`` remembers what "latest" was at the first launch."""
+        return self.subscribe_group(spark, progress_dir, 1)[0]
+
+    def subscribe_group(self, spark: SparkSession, progress_dir: str, consumers: int) -> list[DataFrame]:
+        """A stream for each consumer of a group. Every file that ``publish`` lands goes to exactly one of them.
+
+        All start at the same offset. The batch limit and the order of messages hold for each consumer, not between
+        them. Each needs a checkpoint of its own, and their number must stay the same for as long as those are used.
+        """
+        if not 1 <= consumers <= MAX_CONSUMERS:
+            raise ValueError(f"consumers must be from 1 to {MAX_CONSUMERS}")
         Folder(spark, self.path).create()
         reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", not self.fail_on_data_loss)
         if self.max_messages_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.max_messages_per_batch // self.messages_per_file)
-        messages = reader.parquet(self.path)
+        shares = [reader.parquet(self.path, pathGlobFilter=pattern) for pattern in _file_shares(consumers)]
         skipped = self._last_skipped_offset(spark, progress_dir) if self.starting_offsets == LATEST else None
-        return messages if skipped is None else messages.where(F.col("msg_offset") > skipped)
+        return shares if skipped is None else [share.where(F.col("msg_offset") > skipped) for share in shares]
 
     def publish(self, messages: DataFrame) -> None:
         """Land messages that already have their arrival times, and offsets above those that landed before.
@@ -146,6 +159,14 @@ def live_subscription(topic: Topic, batch_limit: int | None = LIVE_BATCH_MESSAGE
     return replace(topic, starting_offsets=LATEST, max_messages_per_batch=batch_limit, fail_on_data_loss=False)
 
 
+def _file_shares(consumers: int) -> list[str | None]:
+    """The pattern of each consumer's file names. A lone consumer takes files of any name."""
+    if consumers == 1:
+        return [None]
+    endings = [f"{number:02d}" for number in range(MAX_CONSUMERS)]
+    return [f"*{{{','.join(endings[consumer::consumers])}}}.parquet" for consumer in range(consumers)]
+
+
 def _task_and_file_number(name: str) -> tuple[int, ...]:
     """Spark names an output file ``part-<task>-<job id>-c<file>``, followed by its extensions."""
     return tuple(map(int, re.match(r"part-(\d+)-[\w-]+-c(\d+)\.", name).groups()))

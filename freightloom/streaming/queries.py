@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from freightloom.config import AVAILABLE_NOW, Settings
 from freightloom.functions.payloads import payload_bytes, payload_text
-from freightloom.operators.skew import ONE_TASK_ROWS
-from freightloom.operators.stacking import stack_named
+from freightloom.operators.skew import ONE_TASK_ROWS, fits_one_task
+from freightloom.operators.stacking import stack, stack_named
 from freightloom.schema import CUSTOMERS, DELIVERY_STATUS, SHIPMENT_METADATA, SHIPMENTS, STORED_TABLES, Table
 from freightloom.session import shuffle_partitions
 from freightloom.sources.datasets import read_table
@@ -23,7 +23,7 @@ from freightloom.streaming.ingest import TableLoader, run_ingest
 from freightloom.streaming.job import StreamJob, await_all, start_query
 from freightloom.streaming.live_report import LiveRevenueReport
 from freightloom.streaming.monitor import Monitor
-from freightloom.streaming.replay import limited_topic, replay, replay_settings
+from freightloom.streaming.replay import consumers_for, light_checkpoints, limited_topic, replay, replay_settings
 
 
 def stream_source(
@@ -31,28 +31,35 @@ def stream_source(
     data_dir: str,
     batch_limit: int | None = LIVE_BATCH_MESSAGES,
     messages_per_file: int | None = None,
+    consumers: int | None = None,
 ) -> DataFrame:
     """Subscribe as a live consumer does, then let the messages arrive, and return those that were received.
 
     The subscription starts at the latest offset, takes at most ``batch_limit`` messages per batch and tolerates lost
-    files. Batches run, and files land, one after another. So a bulk replay should raise the limit or pass ``None``:
-    it then lands a few large files that tasks write and read in parallel. Their size follows the limit unless
-    ``messages_per_file`` is given.
+    files. A consumer runs its batches one after another, so a long backlog is shared by a group of ``consumers``, by
+    default up to one per core. A bulk replay may also raise the limit or pass ``None``: it then lands a few large
+    files that tasks write and read in parallel. Their size follows the limit unless ``messages_per_file`` is given.
     """
-    root = scratch_folder(spark, "subscription")
+    root, messages = scratch_folder(spark, "subscription"), _messages(spark, data_dir)
     path = f"{root}/topic"
     if messages_per_file is not None:
         topic = FolderTopic(path, messages_per_file=messages_per_file)
+    elif fits_one_task(batch_limit):
+        topic = FolderTopic(path, messages_per_file=batch_limit)
     else:
         topic = FolderTopic(path) if batch_limit is None else limited_topic(spark, path, batch_limit)
     topic = live_subscription(topic, batch_limit)
-    received = topic.subscribe(spark, root).select(
-        "msg_offset", "received_at", payload_text(F.col("payload")).alias("value")
-    )
-    topic.publish(_messages(spark, data_dir))
-    to_inbox = received.writeStream.format("parquet").option("path", f"{root}/inbox")
-    await_all([start_query(to_inbox, root, AVAILABLE_NOW)])
-    return spark.read.schema(received.schema).parquet(f"{root}/inbox")
+    shares = topic.subscribe_group(spark, root, consumers or consumers_for(messages, batch_limit))
+    columns = "msg_offset", "received_at", payload_text(F.col("payload")).alias("value")
+    folders = [root, *(f"{root}/consumer-{number}" for number in range(1, len(shares)))]
+    received = {folder: share.select(*columns) for folder, share in zip(folders, shares)}
+    topic.publish(messages)
+    with light_checkpoints(spark, root):
+        await_all(
+            start_query(rows.writeStream.format("parquet").option("path", f"{folder}/inbox"), folder, AVAILABLE_NOW)
+            for folder, rows in received.items()
+        )
+    return stack(spark.read.schema(rows.schema).parquet(f"{folder}/inbox") for folder, rows in received.items())
 
 
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:

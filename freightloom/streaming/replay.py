@@ -2,20 +2,27 @@
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.config import AVAILABLE_NOW, Settings
+from freightloom.session import setting
+from freightloom.sources.files import Folder
 from freightloom.sources.scratch import scratch_folder
-from freightloom.sources.topic import FolderTopic
+from freightloom.sources.topic import MAX_CONSUMERS, FolderTopic
 
 # Even a short replay crosses a restart. A long one is cut so that a batch, which is cached, fits a cluster.
 MIN_BATCHES = 2
 MAX_BATCH_MESSAGES = 500_000_000
 
 _LEAST_FILE_MESSAGES = 250
+_LEAST_CONSUMER_BATCHES = 4
+
+CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def replay_settings(
@@ -39,6 +46,25 @@ def limited_topic(spark: SparkSession, path: str, batch_limit: int) -> FolderTop
     return FolderTopic(path, max_messages_per_batch=batch_limit, messages_per_file=batch_limit // files)
 
 
+def consumers_for(messages: DataFrame, batch_limit: int | None) -> int:
+    """How many consumers should share the messages: one per core, as far as each then gets several batches."""
+    if batch_limit is None:
+        return 1
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, MAX_CONSUMERS, messages.count() // (batch_limit * _LEAST_CONSUMER_BATCHES)))
+
+
+def light_checkpoints(spark: SparkSession, folder: str) -> AbstractContextManager:
+    """Make batches cheaper to commit inside the block, for queries that each have a new checkpoint under ``folder``.
+
+    On a mounted file system, Spark by default starts several processes for every file that a batch commits. A plain
+    rename does as well where no other writer exists. Other stores, and a session's own choice, are left alone.
+    """
+    if spark.conf.get(CHECKPOINT_MANAGER, None) or not Folder(spark, folder).qualified_path().startswith("file:"):
+        return nullcontext()
+    return setting(spark, CHECKPOINT_MANAGER, _PLAIN_RENAMES)
+
+
 def offset_ranges(messages: DataFrame, min_parts: int = MIN_BATCHES) -> list[DataFrame]:
     """Split the messages into consecutive offset ranges of equal width, which the scan can skip to."""
     count, first, last = messages.select(F.count("*"), F.min("msg_offset"), F.max("msg_offset")).first()

@@ -1,3 +1,4 @@
+import json
 import re
 import threading
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from freightloom.events.sql import PAYLOAD_TEXTS, REJECTED_MESSAGES
 from freightloom.loading.loads import Batch
 from freightloom.operators import joins
 from freightloom.schema import CUSTOMERS, SHIPMENT_METADATA, SHIPMENTS
-from freightloom.session import run_together
+from freightloom.session import run_together, setting
 from freightloom.sources.datasets import read_table
 from freightloom.sources.folder_table import FolderTable
 from freightloom.sources.live_tables import UpsertTable
@@ -26,9 +27,9 @@ from freightloom.sources.topic import LATEST, FolderTopic, KafkaTopic, live_subs
 from freightloom.streaming import dashboards, fleet, queries, shipment_watch, sql, topic_health
 from freightloom.streaming.archive import read_archive, start_archive
 from freightloom.streaming.ingest import TableLoader, run_ingest
-from freightloom.streaming.job import StreamJob, await_all
+from freightloom.streaming.job import StreamJob, await_all, start_query
 from freightloom.streaming.live_report import LiveRevenueReport
-from freightloom.streaming.replay import limited_topic, offset_ranges
+from freightloom.streaming.replay import CHECKPOINT_MANAGER, light_checkpoints, limited_topic, offset_ranges
 from tests.building import at, column, messages
 from tests.comparing import assert_same_rows, physical_plan, sql_rows
 
@@ -232,6 +233,47 @@ def test_a_bulk_replay_takes_few_files_and_batches(
     assert len(list(tmp_path.glob("inbox/_spark_metadata/[0-9]*"))) == n_batches
 
 
+def test_a_long_backlog_is_shared_by_consumers_that_each_keep_the_batch_limit(spark, tmp_path, monkeypatch):
+    sent = spark.range(8000).selectExpr("id AS msg_offset", "localtimestamp() AS received_at", "X'7B7D' AS payload")
+    sent.write.parquet(str(tmp_path / "shipment_messages.parquet"))
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    received = queries.stream_source(spark, str(tmp_path))
+    assert_same_rows(received.select("msg_offset", "value"), [(offset, "{}") for offset in range(8000)])
+    assert len(list(tmp_path.glob("topic/part-*"))) == 8
+    batches = list(tmp_path.glob("**/inbox/_spark_metadata/[0-9]*"))
+    assert len({batch.parent for batch in batches}) == 2
+    for batch in batches:
+        files = [json.loads(entry)["path"] for entry in batch.read_text().splitlines()[1:]]
+        assert sum(pq.read_table(file).num_rows for file in files) == 1000
+
+
+def test_a_consumer_group_skips_the_backlog_once_and_receives_each_later_message_once(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), LATEST, max_messages_per_batch=2, messages_per_file=2)
+    batches = [[], [], []]
+
+    def start(consumer, share):
+        writer = share.writeStream.foreachBatch(lambda rows, _: batches[consumer].append(column(rows, "msg_offset")))
+        return start_query(writer, str(tmp_path / f"consumer-{consumer}"), AVAILABLE_NOW)
+
+    for first_offset in (0, 7, 14):
+        topic.publish(messages(spark, [{}] * 7, first_offset))
+        with light_checkpoints(spark, str(tmp_path)):
+            await_all(map(start, range(3), topic.subscribe_group(spark, str(tmp_path), 3)))
+    offsets = [sum(own, []) for own in batches]
+    assert sorted(sum(offsets, [])) == list(range(7, 21))
+    assert all(own and own == sorted(own) for own in offsets)
+    assert max(map(len, sum(batches, []))) == 2
+
+
+def test_light_checkpoints_leave_the_session_as_it_was(spark, tmp_path):
+    with light_checkpoints(spark, str(tmp_path)):
+        assert spark.conf.get(CHECKPOINT_MANAGER).endswith("FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(CHECKPOINT_MANAGER, None) is None
+    with setting(spark, CHECKPOINT_MANAGER, "example.Manager"), light_checkpoints(spark, str(tmp_path)):
+        assert spark.conf.get(CHECKPOINT_MANAGER) == "example.Manager"
+
+
 def test_offsets_rise_from_batch_to_batch_however_the_messages_lay(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), max_messages_per_batch=6, messages_per_file=2)
     for first_offset in (0, 30):
