@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from freightloom.llm.batches import numbers
 from freightloom.llm.tables import Stored, store
-from freightloom.operators.joins import narrow_to_batch, salted_join
+from freightloom.operators.joins import narrow_to_batch
 from freightloom.operators.skew import HotKeys
 from freightloom.operators.sliced_window import OrderedWindow, per_key_in_order, position, previous
 from freightloom.session import shuffle_partitions
@@ -48,7 +48,8 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
     halves, width, finished = ["head", "tail"], 1, []
     while True:
         tail = F.when(F.col("length") > width, F.lead("head", width).over(in_document)).otherwise(F.lit(_END))
-        is_active = F.col("sequence_length") >= width
+        # A shorter suffix needs another rank only as the second half of a longer one in the next pass.
+        is_active = (F.col("length") >= width) | (F.col("sequence_length") > 2 * width)
         paired = store(state.withColumn("tail", tail), summing=is_active.cast("int"))
         finished.append(paired.rows.where(~is_active).select("doc_id", "place", "length", "ranks"))
         if not paired.total:
@@ -58,11 +59,19 @@ def rank_suffixes(symbols: DataFrame) -> DataFrame:
         in_order = active.select(halves).distinct().orderBy(halves)
         names = store(in_order.withColumn("rank", F.monotonically_increasing_id())).rows
         ranks = F.when(F.col("length") >= width, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks"))
-        hot = HotKeys.find(active, halves, paired.total)
-        named = salted_join(active, names, halves, hot, spread_by="doc_id")
+        named = _look_up_ranks(active, names, halves, HotKeys.find(active, halves, paired.total))
         state, width = named.withColumns({"ranks": ranks, "head": F.col("rank")}).drop("tail", "rank"), 2 * width
 
 
+def _look_up_ranks(suffixes: DataFrame, names: DataFrame, halves: list[str], hot: HotKeys) -> DataFrame:
+    """Give each suffix the one rank of its ``halves``. The few hot ranks are broadcast, so their suffixes stay put."""
+    if not hot.hashes:
+        return suffixes.join(names, halves)
+    is_hot = hot.holds(halves)
+    frequent = suffixes.where(is_hot).join(F.broadcast(names.where(is_hot)), halves)
+    return suffixes.where(~is_hot).join(names, halves).unionByName(frequent)
+
+
 def suffix_array(suffixes: DataFrame) -> DataFrame:
     """The distinct suffixes in order: ``slot`` (from 1), the ``doc_id`` and ``place`` of the first occurrence, and
     ``shared``, the length of the longest common prefix with the suffix in the slot before.

@@ -4,8 +4,9 @@ from os.path import commonprefix
 from freightloom.llm import queries
 from freightloom.llm.line_dedup import remove_repeated_lines, repeated_runs
 from freightloom.llm.suffix_array import earlier_matches, rank_suffixes, suffix_array
+from freightloom.llm.tables import store
 from freightloom.session import setting
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.llm import plain
 from tests.llm.building import ODD_ROWS, WITHOUT_ID, by_id, documents, stand_ins, texts_in
 
@@ -47,6 +48,26 @@ def test_matches_are_exact_across_the_slices_of_the_array(spark, always_probe, m
     assert {(doc_id, place): matched for doc_id, place, matched in found} == plain.longest_earlier_matches(sequences)
 
 
+def test_ranking_looks_up_only_needed_suffixes_and_repeats_no_hot_rank(spark, always_probe, monkeypatch):
+    """All sequences are equal, so every pair of halves is hot."""
+    plans, looked_up = [], []
+
+    def watched_store(rows, summing=None):
+        plans.append(physical_plan(rows))
+        stored = store(rows, summing)
+        if summing is not None:
+            looked_up.append(stored.total)
+        return stored
+
+    monkeypatch.setattr("freightloom.llm.suffix_array.store", watched_store)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        ranked = rank_suffixes(symbols(spark, dict.fromkeys(range(200), [4, 2, 3, 1])))
+    in_order = ranked.groupBy("ranks", "place").count().orderBy("ranks").drop("ranks")
+    assert list(map(tuple, in_order.collect())) == [(3, 200), (1, 200), (2, 200), (0, 200)]
+    assert looked_up == [800, 600, 200, 0]
+    assert any("BroadcastHashJoin" in plan for plan in plans) and not any("Generate" in plan for plan in plans)
+
+
 def test_only_maximal_runs_of_enough_lines_and_bytes_are_reported(spark):
     texts = {
         1: "header\nmenu\n}\nfirst\na\nb", 2: "é\n header\r\n\nmenu\n}\nsecond\n}", 3: "a\nb\nheader", 4: "menu\n}"
