@@ -15,7 +15,7 @@ from freightloom.reports.catalog import ALL_REPORTS, HISTORICAL, OPERATIONAL, Re
 from freightloom.reports.store import ReportStore
 from freightloom.session import run_together
 from freightloom.sources.datasets import read_table
-from freightloom.sources.scratch import materialize, scratch_folder
+from freightloom.sources.scratch import materialize, scratch_folder, short_lived
 from freightloom.sources.store import scratch_store
 from freightloom.sources.warehouse import FOLDERS, Placement, Warehouse
 from freightloom.streaming.ingest import run_ingest
@@ -88,10 +88,15 @@ def live_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     repair_keyed_tables(store)
     refresh(store, settings.open_reports(spark), ALL_REPORTS, views="all")
 
+    def view_totals() -> DataFrame:
+        views = ReportStore(spark, settings.zone("reports")).read_reports(share_inputs=True)
+        return control_totals(views, "report_name")
+
     def read_views() -> DataFrame:
-        return control_totals(ReportStore(spark, settings.zone("reports")).read_reports(), "report_name")
+        with short_lived(spark, view_totals) as totals:
+            return materialize(totals)
 
-    before = materialize(read_views())
+    before = read_views()
     replay(read_table(spark, data_dir, "shipment_messages"), settings.topic, lambda: run_ingest(spark, settings))
     return stack_named({"before": before, "after": read_views()}, "stage")
 

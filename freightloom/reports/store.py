@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from freightloom.reports.catalog import ALL_REPORTS, Report
+from freightloom.reports.catalog import ALL_REPORTS, Report, with_shared_inputs
 from freightloom.sources.files import Folder
 from freightloom.sources.store import TableStore
 
@@ -32,14 +32,21 @@ class ReportStore(TableStore):
     def read(self, name: str) -> DataFrame:
         return self.read_reports([name])[name]
 
-    def read_reports(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        """Copies and views alike, by default all. Views over one store see it at one moment."""
+    def read_reports(self, names: Iterable[str] | None = None, share_inputs: bool = False) -> dict[str, DataFrame]:
+        """Copies and views alike, by default all. Views over one store see it at one moment.
+
+        A reader who will use them all should ``share_inputs``. The join that several views roll up is then computed
+        now, into the reader's scratch space, instead of once for each. No other call ever uses that result.
+        """
+        names = list(self.names() if names is None else names)
         definitions, opened, found = self._definitions(), {}, {}
-        for name in self.names() if names is None else names:
+        for name in names:
             if name in definitions:
                 source = json.dumps(definitions[name])
                 if source not in opened:
-                    opened[source] = TableStore(self.spark, **definitions[name]).read_stored_tables()
+                    tables = TableStore(self.spark, **definitions[name]).read_stored_tables()
+                    views = [_REPORTS[other] for other in names if definitions.get(other) == definitions[name]]
+                    opened[source] = with_shared_inputs(tables, views) if share_inputs else tables
                 found[name] = _REPORTS[name].build(opened[source])
             else:
                 found[name] = super().read(name)

@@ -131,6 +131,23 @@ def test_a_refresh_copies_no_large_report_and_its_views_outlast_a_blocked_one(sp
     assert_same_rows(reopened().read("total_shipments_by_shipment_type"), [(None, 1)])
 
 
+def test_views_that_share_their_join_stay_live_and_keep_no_rows(spark, store, tmp_path):
+    def load(number):
+        event = {"shipment_id": f"S{number}", "customer_id": f"C{number}", "order_date": "2025-07-01"}
+        load_batch(Batch.of(cleaned(spark, {**event, "revenue_generated": 10.0, "shipment_cost": 1.0})), store)
+
+    reports = ReportStore(spark, str(tmp_path / "reports"))
+    reports.define_views(HISTORICAL, store)
+    for loads in (1, 2):
+        load(loads)
+        shared = reports.read_reports(share_inputs=True)
+        assert_same_rows(shared["monthly_revenue_cost"], [(7, 10.0 * loads, 1.0 * loads)])
+    for name, rows in reports.read_reports().items():
+        assert_same_rows(shared[name], rows)
+        assert not any("/shipments/" in file for file in shared[name].inputFiles())
+    assert not list((tmp_path / "reports").rglob("*.parquet"))
+
+
 def test_views_and_copies_take_each_others_place(spark, store, tmp_path):
     def volume_after_refresh_and_load(views):
         refresh(store, ReportStore(spark, str(tmp_path)), [Report(historical.shipment_vol_by_season)], views)
